@@ -90,6 +90,12 @@ def local_day_span(
     return local_midnight(first_day, zone), local_midnight(F.date_add(last_day, 1), zone)
 
 
+def local_period(instant: ColumnOrName, zone: str = LONDON) -> Column:
+    """Which half hour of its local day holds the instant, from 1 to 46, 48 or 50."""
+    elapsed = seconds_between(local_midnight(local_date(instant, zone), zone), instant)
+    return (F.floor(elapsed / HALF_HOUR) + 1).cast("int")
+
+
 def local_period_start(day: ColumnOrName, period: Column, zone: str = LONDON) -> Column:
     """When a numbered period of a local day begins.
 

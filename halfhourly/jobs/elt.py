@@ -5,12 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from halfhourly.jobs.ingestion import Ingestion
-from halfhourly.jobs.marts import MartStore
 from halfhourly.jobs.quality import CheckReport
-from halfhourly.jobs.warehouse import Warehouse
 from halfhourly.plans.marts import HALF_HOUR_FACT
 from halfhourly.sources.raw import SNAPSHOT_COLUMNS
-from halfhourly.sources.transport import Transport
 
 
 @dataclass(frozen=True)
@@ -20,11 +17,7 @@ class EltResult:
 
 
 def run_elt(
-    launches: DataFrame,
-    catalog: DataFrame,
-    transport: Transport,
-    path: str,
-    history: DataFrame | None = None,
+    ingestion: Ingestion, launches: DataFrame, history: DataFrame | None = None
 ) -> EltResult:
     """Fetch and land the launches, stage and check the stored log, and publish the fact table.
 
@@ -32,15 +25,13 @@ def run_elt(
     rather than copied. After a stop, run it again: the log then holds some responses twice, which
     changes no latest value, and every other table is replaced whole.
     """
-    spark = launches.sparkSession
-    ingestion = Ingestion(catalog, transport, path)
+    lake = ingestion.lake
     ingestion.run(launches)
 
-    snapshots = ingestion.log.read().select(*SNAPSHOT_COLUMNS)
+    snapshots = lake.log.read().select(*SNAPSHOT_COLUMNS)
     if history is not None:
         snapshots = snapshots.unionByName(history)
-    warehouse = Warehouse(spark, f"{path}/staging")
-    checks = warehouse.build(snapshots)
+    checks = lake.warehouse.build(snapshots)
 
-    fact = MartStore(spark, f"{path}/marts").publish(HALF_HOUR_FACT, warehouse.latest)
+    fact = lake.marts.publish(HALF_HOUR_FACT, lake.warehouse.latest)
     return EltResult(fact.read(), checks)

@@ -2,17 +2,18 @@
 
 import secrets
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfhourly.functions import clock
+from halfhourly.jobs.lake import Lake
 from halfhourly.operators.frames import literal_table
 from halfhourly.operators.revisions import latest
 from halfhourly.plans import requests
 from halfhourly.plans.requests import LAUNCH_COLUMNS
-from halfhourly.sources.snapshot_log import SnapshotLog
 from halfhourly.sources.tables import SCHEMAS
 from halfhourly.sources.transport import Transport
 from halfhourly.storage.scratch import checkpointed
@@ -22,19 +23,17 @@ Bound = date | datetime | str | None
 FETCHED = "fetch"
 
 
+@dataclass(frozen=True)
 class Ingestion:
-    """Lands responses in the snapshot log under ``path``, beside the audit table of its runs.
+    """Lands responses in a lake's snapshot log, and keeps the audit table of its runs.
 
     ``run`` takes a whole table of launches. The methods named after the jobs launch one each, for
     a scheduler or an operator to call, and return its audit record.
     """
 
-    def __init__(self, catalog: DataFrame, transport: Transport, path: str):
-        self.spark = catalog.sparkSession
-        self.catalog = catalog
-        self.transport = transport
-        self.log = SnapshotLog(self.spark, f"{path}/snapshots")
-        self._audit_path = f"{path}/run_audit"
+    lake: Lake
+    catalog: DataFrame
+    transport: Transport
 
     def land(self, launches: DataFrame, delay: timedelta = timedelta()) -> DataFrame:
         """Fetch the launches' requests and append what lands; returns every request's outcome.
@@ -46,7 +45,7 @@ class Ingestion:
         fetched = self.transport.fetch(due, stop_runs=True)
         # The log and the audit must see the same fetch, whatever is recomputed later.
         outcomes = checkpointed(requests.stop_at_first_failure(fetched))
-        self.log.append(outcomes.where("outcome = 'landed'"), origin=FETCHED)
+        self.lake.log.append(outcomes.where("outcome = 'landed'"), origin=FETCHED)
         return outcomes
 
     def run(self, launches: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ class Ingestion:
 
     def audit(self) -> DataFrame:
         """The stored record of every pass of every run."""
-        return self.spark.read.parquet(self._audit_path)
+        return self.lake.spark.read.parquet(self.lake.run_audit_path)
 
     def launch(
         self,
@@ -84,7 +83,7 @@ class Ingestion:
         run_id = secrets.randbits(63)
         bounds = [bound.isoformat() if isinstance(bound, date) else bound for bound in (start, end)]
         row = (run_id, job, as_of, endpoint, *bounds, list(years))
-        launches = literal_table(self.spark, [row], SCHEMAS["ingest_runs"])
+        launches = literal_table(self.lake.spark, [row], SCHEMAS["ingest_runs"])
         if rejected := requests.rejected_launches(launches).first():
             raise ValueError(f"{job} was not started: {rejected.rejection}")
         self.run(launches)
@@ -136,5 +135,6 @@ class Ingestion:
 
     def _land_and_record(self, launches: DataFrame, delay: timedelta) -> DataFrame:
         outcomes = self.land(launches, delay)
-        requests.audit_runs(launches, outcomes).write.mode("append").parquet(self._audit_path)
+        records = requests.audit_runs(launches, outcomes)
+        records.write.mode("append").parquet(self.lake.run_audit_path)
         return outcomes

@@ -12,15 +12,20 @@ from halfhourly.plans.expectations import Severities
 from halfhourly.plans.latest import Resolution
 from halfhourly.plans.staging import StagingModel
 from halfhourly.session import concurrently
-from halfhourly.storage.table import Table, month_part
+from halfhourly.storage.table import Table
 
+KEPT = "kept"
 REJECTED = "rejected"
 CHECK_REPORT = "check_report"
 
 
 def staging_part() -> Column:
-    """Where a flattened row is filed: under its month, or aside if it has an unreadable value."""
-    return F.when(F.col("rejected"), REJECTED).otherwise(month_part("settlement_date"))
+    """Where a flattened row is filed, so that one pass writes both the model and its quarantine.
+
+    There are no folders by date. Snapshots lie roughly in time order, so Parquet's statistics
+    already skip most files for a date range, without a shuffle or a file per task and date.
+    """
+    return F.expr(f"IF(rejected, '{REJECTED}', '{KEPT}')")
 
 
 class Warehouse:
@@ -54,8 +59,7 @@ class Warehouse:
 
     def staged(self, model: StagingModel) -> DataFrame:
         """A model's stored rows."""
-        table = self._table(model.name)
-        return table.read(set(table.parts()) - {REJECTED}).selectExpr(*model.columns)
+        return self._table(model.name).read([KEPT]).selectExpr(*model.columns)
 
     def rejected(self, model: StagingModel) -> DataFrame:
         """The rows that a model set aside, with their snapshot ``id`` and ``unreadable`` texts."""

@@ -79,6 +79,16 @@ def error_quantiles_by_lead(forecasts: DataFrame, outturn: DataFrame) -> DataFra
     return sketched.selectExpr("lead_hours", "n", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
 
 
+def publication_reach(forecasts: DataFrame) -> DataFrame:
+    """Per publication of the demand forecast, its half hours and its shortest and longest lead."""
+    lead = clock.seconds_between("publish_time", "start_time")
+    return forecasts.groupBy("publish_time").agg(
+        F.count("*").alias("n_periods"),
+        F.min(lead).alias("shortest_lead_seconds"),
+        F.max(lead).alias("longest_lead_seconds"),
+    )
+
+
 def _published(forecasts: DataFrame) -> DataFrame:
     return forecasts.where("national_demand_forecast IS NOT NULL")
 

@@ -156,7 +156,7 @@ def plan_requests(launches: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``url`` is null where the catalog has no route, as for a year that the portal doesn't offer.
     """
-    requests = _one_row_per_request(resolve_windows(launches))
+    requests = _pieces(_steps(resolve_windows(launches)))
     bound_from, bound_to = _request_bounds()
     kind = f"""CASE cut
         WHEN '{UNBOUNDED}' THEN 'latest'
@@ -178,6 +178,27 @@ def plan_requests(launches: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def dated_spans(launches: DataFrame) -> DataFrame:
+    """The span of each valid launch between dates. A clock change adds or takes an hour."""
+    hours = (clock.seconds_between("span_start", "span_end") / clock.HOUR).alias("hours")
+    dated = resolve_windows(launches).where(f"rejection IS NULL AND bounds = '{DATES}'")
+    return dated.select("run_id", "first_day", "last_day", "span_start", "span_end", hours)
+
+
+def planned_chunks(launches: DataFrame) -> DataFrame:
+    """The chunks behind the requests of chunked steps, before their bounds are cut for a url."""
+    steps = _steps(resolve_windows(launches)).where(F.col("cut") == PER_CHUNK)
+    chunks = ranges.chunk_ranges(steps, "span_start", "span_end", F.col("days"))
+    return chunks.select("run_id", "endpoint", "chunk_no", "chunk_start", "chunk_end")
+
+
+def planned_dates(launches: DataFrame) -> DataFrame:
+    """The dates behind the requests of steps that ask date by date."""
+    steps = _steps(resolve_windows(launches)).where(F.col("cut") == PER_DATE)
+    dates = ranges.expand_dates(steps, "first_day", "last_day")
+    return dates.select("run_id", "endpoint", "day_no", "day")
+
+
 def with_url(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the catalog's ``url`` for each ``endpoint`` and ``kind``, with the bounds filled in."""
     routes = catalog.select("endpoint", "kind", "url_template")
@@ -247,9 +268,9 @@ def _job_table(spark: SparkSession) -> DataFrame:
     )
 
 
-def _one_row_per_request(windows: DataFrame) -> DataFrame:
-    """Expand runs into their steps, and steps into pieces numbered from 1."""
-    steps = windows.selectExpr(
+def _steps(windows: DataFrame) -> DataFrame:
+    """One row per step of each valid run."""
+    return windows.selectExpr(
         "run_id",
         "started_at",
         "first_day",
@@ -259,6 +280,10 @@ def _one_row_per_request(windows: DataFrame) -> DataFrame:
         f"IF(size(year_list) > 0, year_list, array{HISTORY_YEARS}) AS years",
         "inline(IF(rejection IS NULL, steps, NULL))",
     )
+
+
+def _pieces(steps: DataFrame) -> DataFrame:
+    """One row per request of each step, numbered by ``piece`` from 1."""
     cut = F.col("cut")
     pieces = (
         F.when(cut == PER_DATE, ranges.date_count("first_day", "last_day"))

@@ -7,22 +7,36 @@ from halfhourly.jobs.elt import run_elt
 from halfhourly.jobs.ingestion import Ingestion
 from halfhourly.operators.frames import union_all
 from halfhourly.plans import requests
+from halfhourly.queries.inputs import scratch_lake, scratch_table
 from halfhourly.sources.live import LiveTransport
 from halfhourly.sources.raw import read_snapshots
 from halfhourly.sources.recorded import RecordedTransport
 from halfhourly.sources.tables import read_table
-from halfhourly.storage.scratch import fresh_folder
-from halfhourly.storage.table import Table
 
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: every request that the launches would make. Invalid launches are set aside."""
     launches = _launches(spark, data_dir)
-    set_aside = Table(spark, fresh_folder(spark, "rejected-launches"))
+    set_aside = scratch_table(spark, "rejected-launches")
     set_aside.replace(requests.rejected_launches(launches))
     return requests.plan_requests(launches, _catalog(spark, data_dir)).drop("due_at")
 
 
+def local_day_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The UTC span of each launch that is bounded by London dates, and its length in hours."""
+    return requests.dated_spans(_launches(spark, data_dir))
+
+
+def chunk_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact chunks into which each backfill cuts its span, feed by feed."""
+    return requests.planned_chunks(_launches(spark, data_dir))
+
+
+def expand_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The London dates that each launch asks for one by one."""
+    return requests.planned_dates(_launches(spark, data_dir))
+
+
 def fetch_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each planned request ends under the retry policy, regardless of the rest of its run."""
     planned = requests.plan_requests(_launches(spark, data_dir), _catalog(spark, data_dir))
@@ -32,7 +46,7 @@ def fetch_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_live_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the launches over the network, at the catalog's urls, and tell how each went."""
-    ingestion = Ingestion(_catalog(spark, data_dir), LiveTransport(), fresh_folder(spark, "lake"))
+    ingestion = Ingestion(scratch_lake(spark), _catalog(spark, data_dir), LiveTransport())
     return ingestion.land(_launches(spark, data_dir))
 
 
@@ -82,7 +96,7 @@ def ingest_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     launches = _launches(spark, data_dir)
     planned = requests.plan_requests(launches, _catalog(spark, data_dir))
     outcomes = requests.stop_at_first_failure(_recorded(spark, data_dir).fetch(planned))
-    audit = Table(spark, fresh_folder(spark, "run-audit"))
+    audit = scratch_table(spark, "run-audit")
     audit.replace(requests.audit_runs(launches, outcomes))
     return audit.read().drop("endpoint", "range_from", "range_to", "year_list", "rejection")
 
@@ -96,7 +110,7 @@ def ingest_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
         [
             first.selectExpr("run_id", "seq", "endpoint", "url", "outcome AS first_outcome"),
             second.selectExpr("run_id", "seq", "outcome AS second_outcome"),
-            ingestion.log.read().selectExpr("run_id", "seq", "true AS is_stored"),
+            ingestion.lake.log.read().selectExpr("run_id", "seq", "true AS is_stored"),
         ]
     )
     told_once = ("endpoint", "url", "first_outcome", "second_outcome")
@@ -108,13 +122,8 @@ def ingest_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elt_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all launches have been fetched, landed, staged and checked."""
-    return run_elt(
-        _launches(spark, data_dir),
-        _catalog(spark, data_dir),
-        _recorded(spark, data_dir),
-        fresh_folder(spark, "lake"),
-        history=read_snapshots(spark, data_dir),
-    ).fact
+    history = read_snapshots(spark, data_dir)
+    return run_elt(_replay(spark, data_dir), _launches(spark, data_dir), history).fact
 
 
 def _launches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +139,7 @@ def _recorded(spark: SparkSession, data_dir: str) -> RecordedTransport:
 
 
 def _replay(spark: SparkSession, data_dir: str) -> Ingestion:
-    lake = fresh_folder(spark, "lake")
-    return Ingestion(_catalog(spark, data_dir), _recorded(spark, data_dir), lake)
+    return Ingestion(scratch_lake(spark), _catalog(spark, data_dir), _recorded(spark, data_dir))
 
 
 def _land(spark: SparkSession, data_dir: str, *jobs: str) -> DataFrame:

@@ -1,13 +1,26 @@
-"""What many queries start from, read from only those raw tables that they need."""
+"""What many queries start from: a place to work, and the resolved feeds."""
 
 from collections.abc import Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfhourly.jobs.lake import Lake
 from halfhourly.plans.facts import measured_half_hours
 from halfhourly.plans.latest import Latest, latest_from
 from halfhourly.sources.raw import read_snapshots
+from halfhourly.storage.scratch import fresh_folder
+from halfhourly.storage.table import Table
+
+
+def scratch_lake(spark: SparkSession) -> Lake:
+    """An empty lake for one query to work in."""
+    return Lake(spark, fresh_folder(spark, "lake"))
+
+
+def scratch_table(spark: SparkSession, purpose: str) -> Table:
+    """A table, not yet written, for one query to store something in."""
+    return Table(spark, fresh_folder(spark, purpose))
 
 
 def latest_values(spark: SparkSession, data_dir: str) -> Latest:

@@ -5,16 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from halfhourly.jobs.landing import land_envelopes
-from halfhourly.jobs.marts import MartStore
 from halfhourly.operators.frames import spread
 from halfhourly.plans import facts, marts
 from halfhourly.plans.reports import accuracy, imports, prices, timing
 from halfhourly.queries import revisions
-from halfhourly.queries.inputs import latest_values, measures
+from halfhourly.queries.inputs import latest_values, measures, scratch_lake
 from halfhourly.sources.raw import read_snapshots
-from halfhourly.sources.snapshot_log import SnapshotLog
 from halfhourly.sources.tables import read_table
-from halfhourly.storage.scratch import fresh_folder
 
 
 def half_hour_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +21,11 @@ def half_hour_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def half_hour_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after the envelopes have landed and their months been rewritten."""
-    lake = fresh_folder(spark, "lake")
-    store = MartStore(spark, f"{lake}/marts")
-    store.refresh(read_snapshots(spark, data_dir), [marts.HALF_HOUR_FACT])
+    lake = scratch_lake(spark)
+    lake.marts.refresh(read_snapshots(spark, data_dir), [marts.HALF_HOUR_FACT])
     envelopes = spread(read_table(spark, data_dir, "fetch_envelopes"))
-    landed = land_envelopes(envelopes, SnapshotLog(spark, f"{lake}/snapshots"))
-    store.refresh(landed, [marts.HALF_HOUR_FACT])
-    return store.read(marts.HALF_HOUR_FACT)
+    lake.marts.refresh(land_envelopes(envelopes, lake.log), [marts.HALF_HOUR_FACT])
+    return lake.marts.read(marts.HALF_HOUR_FACT)
 
 
 def regional_half_hour_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +85,11 @@ def demand_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ahead each publication of the demand forecast reached, which shows cut-off ones."""
+    return accuracy.publication_reach(revisions.latest_demand_forecast(spark, data_dir))
+
+
 def approx_forecast_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and tail errors of all demand forecast publications, by lead time."""
     return accuracy.error_quantiles_by_lead(
@@ -119,5 +119,5 @@ def interconnector_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFrame:
-    store = MartStore(spark, fresh_folder(spark, "marts"))
+    store = scratch_lake(spark).marts
     return store.publish(mart, latest_values(spark, data_dir)).read()

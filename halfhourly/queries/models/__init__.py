@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from halfhourly.models import day_types, demand, intensity, price
 from halfhourly.plans.reports import prices
 from halfhourly.queries import revisions
-from halfhourly.queries.inputs import measures
+from halfhourly.queries.inputs import measures, scratch_table
 from halfhourly.storage.scratch import fresh_folder
-from halfhourly.storage.table import Table
 
 
 def imbalance_price_robust_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +16,7 @@ def imbalance_price_robust_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_day_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days grouped into four typical demand profiles."""
-    centres = Table(spark, fresh_folder(spark, "day-types"))
+    centres = scratch_table(spark, "day-types")
     return day_types.cluster_days(measures(spark, data_dir, day_types.MEASURES), centres)
 
 

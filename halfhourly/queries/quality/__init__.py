@@ -7,10 +7,9 @@ from halfhourly.jobs.quality import run_checks
 from halfhourly.operators import checks
 from halfhourly.plans import expectations
 from halfhourly.plans.calendar import CALENDAR, SPINE
+from halfhourly.queries.inputs import scratch_table
 from halfhourly.sources.raw import raw_table_name, read_snapshots
 from halfhourly.sources.tables import read_table
-from halfhourly.storage.scratch import fresh_folder
-from halfhourly.storage.table import Table
 
 
 def check_suite(
@@ -20,7 +19,7 @@ def check_suite(
     warn_limit: int | None = None,
 ) -> DataFrame:
     """The stored report of all 126 assertions, each with its failures and status."""
-    report = Table(spark, fresh_folder(spark, "check-report"))
+    report = scratch_table(spark, "check-report")
     return run_checks(_models(spark, data_dir), report, severities, warn_limit).rows
 
 

@@ -5,18 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from halfhourly import feeds
 from halfhourly.jobs import landing, quality
 from halfhourly.operators.frames import spread
+from halfhourly.plans import staging
+from halfhourly.plans.audits import records
 from halfhourly.plans.audits import snapshots as snapshot_audits
+from halfhourly.queries.inputs import scratch_lake, scratch_table
 from halfhourly.sources import dump
 from halfhourly.sources.raw import feed_history, read_snapshots, scan_snapshots
-from halfhourly.sources.snapshot_log import SnapshotLog
 from halfhourly.sources.tables import read_table
 from halfhourly.storage.scratch import fresh_folder
-from halfhourly.storage.table import Table
 
 
 def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory of a snapshot log that starts from the raw tables and takes the envelopes."""
-    log = SnapshotLog(spark, fresh_folder(spark, "snapshots"))
+    log = scratch_lake(spark).log
     log.append(scan_snapshots(spark, data_dir), origin=landing.IMPORTED)
     landing.land_envelopes(spread(read_table(spark, data_dir, "fetch_envelopes")), log)
     return landing.log_inventory(log)
@@ -43,7 +44,7 @@ def raw_dump_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored response's status and number of records. Bad ones are copied to a quarantine."""
-    quarantine = Table(spark, fresh_folder(spark, "invalid-snapshots"))
+    quarantine = scratch_table(spark, "invalid-snapshots")
     return quality.quarantine_invalid_snapshots(read_snapshots(spark, data_dir), quarantine)
 
 
@@ -55,3 +56,28 @@ def payload_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response told anything that its feed's previous one hadn't."""
     return snapshot_audits.content_changes(read_snapshots(spark, data_dir))
+
+
+def json_explode(
+    spark: SparkSession, data_dir: str, feed: feeds.Feed = feeds.IMBALANCE
+) -> DataFrame:
+    """Every record of one feed as JSON text, to get at keys that staging doesn't read."""
+    return records.feed_records(read_snapshots(spark, data_dir, feed.source), feed)
+
+
+def json_object_or_array(
+    spark: SparkSession, data_dir: str, feed: feeds.Feed = feeds.GENERATION
+) -> DataFrame:
+    """Day by day, how many of a feed's records came alone and how many in arrays."""
+    return records.shapes_per_day(read_snapshots(spark, data_dir, feed.source), feed)
+
+
+def json_explode_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many regions and fuels each regional fetch held, which shows responses that lack some."""
+    snapshots = read_snapshots(spark, data_dir, feeds.CARBON)
+    return records.regional_breadth(staging.REGIONAL_GENERATION.stage(snapshots))
+
+
+def json_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which texts could not be read as their field's type, and how many rows each has cost."""
+    return records.unreadable_values(read_snapshots(spark, data_dir))

@@ -6,15 +6,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from halfhourly import feeds
-from halfhourly.jobs.marts import MartStore
 from halfhourly.operators.revisions import merge_actions
 from halfhourly.plans import latest
 from halfhourly.plans.envelopes import accepted_snapshots, validate_envelopes
-from halfhourly.queries.inputs import latest_values
-from halfhourly.queries.staging import stg_ci_national, stg_elexon_imbalance
+from halfhourly.queries.inputs import latest_values, scratch_lake
+from halfhourly.queries.staging import stg_elexon_imbalance
 from halfhourly.sources.raw import read_snapshots
 from halfhourly.sources.tables import read_table
-from halfhourly.storage.scratch import fresh_folder
 
 # Shortly after each clock change, while the days around it were still being revised.
 AFTER_THE_CLOCK_CHANGES = (datetime(2024, 10, 30, tzinfo=UTC), datetime(2025, 3, 31, tzinfo=UTC))
@@ -73,20 +71,31 @@ def latest_value_as_of(
     return latest.IMBALANCE.resolve_as_of(stg_elexon_imbalance(spark, data_dir), moments)
 
 
+def revision_history(
+    spark: SparkSession,
+    data_dir: str,
+    resolution: latest.Resolution = latest.MARKET_INDEX,
+    version: str = "ingested_at",
+) -> DataFrame:
+    """Each change of any feed's values; by default how the providers' zeros became prices."""
+    model = resolution.model
+    staged = model.stage(read_snapshots(spark, data_dir, model.feed.source))
+    return resolution.history(staged, version).drop("replaced")
+
+
 def imbalance_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each real revision of a half hour's imbalance values, dated by its publication."""
-    staged = stg_elexon_imbalance(spark, data_dir)
-    return latest.IMBALANCE.history(staged, version="created_datetime").drop("replaced")
+    return revision_history(spark, data_dir, latest.IMBALANCE, version="created_datetime")
 
 
 def carbon_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of a half hour's national intensity, dated by receipt for want of better."""
-    return latest.NATIONAL.history(stg_ci_national(spark, data_dir)).drop("replaced")
+    return revision_history(spark, data_dir, latest.NATIONAL)
 
 
 def merge_latest_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored latest imbalance values after the envelopes are merged in, and what that did."""
-    store = MartStore(spark, fresh_folder(spark, "marts"))
+    store = scratch_lake(spark).marts
     store.merge(latest.IMBALANCE, read_snapshots(spark, data_dir, feeds.ELEXON))
     before = store.latest(latest.IMBALANCE)
     envelopes = validate_envelopes(read_table(spark, data_dir, "fetch_envelopes"))

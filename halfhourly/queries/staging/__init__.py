@@ -5,12 +5,12 @@ With ``strict``, a value that can't be read fails the query instead of costing i
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfhourly import feeds
 from halfhourly.jobs import quality
-from halfhourly.jobs.warehouse import Warehouse
-from halfhourly.plans import staging
+from halfhourly.plans import crosswalk, staging
+from halfhourly.plans.audits.coverage import portal_periods
+from halfhourly.queries.inputs import scratch_lake, scratch_table
 from halfhourly.sources.raw import read_snapshots
-from halfhourly.storage.scratch import fresh_folder
-from halfhourly.storage.table import Table
 
 
 def stg_ci_national(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -66,15 +66,25 @@ def stg_neso(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFr
     return _stage(spark, data_dir, staging.PORTAL_DEMAND, strict)
 
 
+def utc_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instant with an imbalance price, numbered on the UTC and on the London clock."""
+    return crosswalk.from_instants(stg_elexon_imbalance(spark, data_dir))
+
+
+def local_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each London date and period that the portal has sent, and where it lies on the UTC clock."""
+    return crosswalk.from_local_periods(portal_periods(read_snapshots(spark, data_dir, feeds.NESO)))
+
+
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each model loses from each snapshot. The rows go to a quarantine."""
-    quarantine = Table(spark, fresh_folder(spark, "rejected-rows"))
+    quarantine = scratch_table(spark, "rejected-rows")
     return quality.quarantine_rejected_rows(read_snapshots(spark, data_dir), quarantine)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all staging models and the calendar, check them, and summarise each."""
-    warehouse = Warehouse(spark, fresh_folder(spark, "staging"))
+    warehouse = scratch_lake(spark).warehouse
     warehouse.build(read_snapshots(spark, data_dir))
     return warehouse.summary()
 

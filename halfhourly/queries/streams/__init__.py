@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfhourly import feeds
-from halfhourly.jobs.marts import MartStore
 from halfhourly.plans import latest, marts
 from halfhourly.plans.audits.refetching import fetches_per_day
+from halfhourly.queries.inputs import scratch_lake
 from halfhourly.sources.raw import stream_snapshots
-from halfhourly.sources.snapshot_log import SnapshotLog
 from halfhourly.sources.tables import stream_table
 from halfhourly.storage.scratch import fresh_folder
 from halfhourly.streaming import landing
@@ -18,7 +17,7 @@ from halfhourly.streaming.staging import read_staged, start_staging
 
 def stream_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A snapshot log filled from the stream of envelopes, each accepted one exactly once."""
-    log = SnapshotLog(spark, fresh_folder(spark, "snapshots"))
+    log = scratch_lake(spark).log
     await_all(landing.start_landing(stream_table(spark, data_dir, "fetch_envelopes"), log))
     return log.read().select("source_name", "endpoint", "ingested_at", "ingest_date", "payload")
 
@@ -47,7 +46,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest imbalance values, upserted as their snapshots arrive."""
-    store = MartStore(spark, fresh_folder(spark, "marts"))
+    store = scratch_lake(spark).marts
     snapshots = stream_snapshots(spark, data_dir, feeds.ELEXON)
     await_all(start_latest(snapshots, store.path, latest.IMBALANCE))
     return store.latest(latest.IMBALANCE)
@@ -64,7 +63,7 @@ def stream_greenest_vs_cheapest(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _follow(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFrame:
-    store = MartStore(spark, fresh_folder(spark, "marts"))
+    store = scratch_lake(spark).marts
     sources = dict.fromkeys(resolution.model.feed.source for resolution in mart.inputs)
     await_all(start_marts(stream_snapshots(spark, data_dir, *sources), store.path, [mart]))
     return store.read(mart)

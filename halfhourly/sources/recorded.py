@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halfhourly.functions.documents import is_json
 from halfhourly.operators.as_of import as_of_match
+from halfhourly.operators.frames import spread
 from halfhourly.sources import transport
 from halfhourly.sources.transport import RetryPolicy
 
@@ -61,7 +62,8 @@ class RecordedTransport:
             .otherwise(transport.NOT_JSON)
         )
         return (
-            self.replies.withColumn("final_attempt", final_attempt)
+            spread(self.replies, "reply_id")
+            .withColumn("final_attempt", final_attempt)
             .withColumn("result", result)
             .select(
                 "reply_id",

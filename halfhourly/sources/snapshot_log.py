@@ -61,18 +61,33 @@ class SnapshotLog:
 
     def read(self) -> DataFrame:
         """All snapshots. Filters on source, endpoint and ingest date skip whole folders."""
-        areas = [f"{self.path}/{area}" for area in (_BATCH_AREA, _STREAM_AREA)]
+        areas = [area for area in self._areas if Folder(self.spark, area).exists()]
         reader = self.spark.read.schema(_STORED_SCHEMA)
         # Left alone, Spark lists the log with one task for every folder.
         listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
         cores = str(self.spark.sparkContext.defaultParallelism)
         with scoped_setting(self.spark, listing_tasks, cores):
-            scans = [reader.parquet(area) for area in areas if Folder(self.spark, area).exists()]
+            scans = [reader.parquet(area) for area in areas]
         stored = union_all(scans or [literal_table(self.spark, [], _STORED_SCHEMA)])
+        # Two branches rather than one coalesce, which would keep filters from reaching folders.
         is_odd = F.col("endpoint") == _ODD_FOLDER
         odd = stored.where(is_odd).withColumn("endpoint", F.col("odd_endpoint"))
         return stored.where(~is_odd).unionByName(odd).selectExpr(*_COLUMNS)
 
+    def stream(self) -> DataFrame:
+        """The snapshots that the log has and those that are appended to it, as a stream."""
+        for area in self._areas:
+            Folder(self.spark, area).create()
+        stored = union_all(
+            self.spark.readStream.schema(_STORED_SCHEMA).parquet(area) for area in self._areas
+        )
+        spelled = stored.withColumn("endpoint", F.coalesce("odd_endpoint", "endpoint"))
+        return spelled.selectExpr(*_COLUMNS)
+
+    @property
+    def _areas(self) -> list[str]:
+        return [f"{self.path}/{area}" for area in (_BATCH_AREA, _STREAM_AREA)]
+
     def _using_all_cores(self) -> AbstractContextManager:
         """A small append costs by the file, not the byte, so it shouldn't shrink to one task."""
         name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
