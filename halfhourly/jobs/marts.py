@@ -59,13 +59,13 @@ class MartStore:
         refresh that stopped between the merge and the rewrite still finishes it.
         """
         inputs = list(dict.fromkeys(resolution for mart in marts for resolution in mart.inputs))
-        merged = concurrently(self.spark, partial(self.merge, snapshots=snapshots), inputs)
+        merged = concurrently(partial(self.merge, snapshots=snapshots), inputs)
         touched = dict(zip(inputs, merged, strict=True))
 
         def rewrite(mart: Mart) -> None:
             self._rewrite(mart, set().union(*(touched[resolution] for resolution in mart.inputs)))
 
-        concurrently(self.spark, rewrite, marts)
+        concurrently(rewrite, marts)
 
     def _rewrite(self, mart: Mart, months: set[str]) -> None:
         table = self.table(mart)

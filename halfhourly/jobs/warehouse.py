@@ -53,7 +53,7 @@ class Warehouse:
         def write(model: StagingModel) -> None:
             self._table(model.name).replace(model.flatten(snapshots), staging_part(), gather=False)
 
-        concurrently(self.spark, write, staging.MODELS)
+        concurrently(write, staging.MODELS)
         self._table(SPINE).replace(CALENDAR.spine(self.spark))
         return run_checks(self.register_views(), self._table(CHECK_REPORT), severities, warn_limit)
 

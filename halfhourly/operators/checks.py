@@ -3,6 +3,8 @@
 Every check is a count of some rows, grouped by some details: null rows with no details, unknown
 labels by label, or all rows by their key. So a table's checks share one scan and one aggregation,
 and counts are combined in each task before the shuffle, however hot a key is.
+
+A table may have a column ``n_copies``; each of its rows then counts that many times.
 """
 
 from abc import ABC, abstractmethod
@@ -14,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfhourly.operators.frames import literal_table, union_all
+from halfhourly.session import concurrently
 
 PASS = "pass"
 WARN = "warn"
 ERROR = "error"
 
+COPIES = "n_copies"
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -186,7 +191,7 @@ def _count_groups(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> l
     by_model: dict[str, dict[int, Check]] = {}
     for number, check in enumerate(checks):
         by_model.setdefault(check.model, {})[number] = check
-    return [_count_model_groups(tables[model], own) for model, own in by_model.items()]
+    return concurrently(lambda name: _count_model_groups(tables[name], by_model[name]), by_model)
 
 
 def _count_model_groups(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
@@ -197,4 +202,5 @@ def _count_model_groups(rows: DataFrame, checks: Mapping[int, Check]) -> DataFra
         for name, value in check.details().items():
             details.setdefault(name, []).append(F.when(F.expr(f"check_no = {number}"), value))
     groups = [F.coalesce(*choices).alias(name) for name, choices in details.items()]
-    return counted.groupBy("check_no", *groups).agg(F.expr("count(*) AS n_rows"))
+    n_rows = F.sum(COPIES) if COPIES in rows.columns else F.count("*")
+    return counted.groupBy("check_no", *groups).agg(n_rows.alias("n_rows"))

@@ -1,7 +1,6 @@
 """Small conveniences for putting DataFrames together."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,12 @@ from pyspark.sql.types import StructType
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    first, *others = frames = list(frames)
+    if not others:
+        return first
+    # Each union analyses all that lies beneath it, so halves are cheaper than a chain.
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

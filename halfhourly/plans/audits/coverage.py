@@ -95,13 +95,13 @@ def missed_polls(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def portal_periods(snapshots: DataFrame) -> DataFrame:
+def portal_periods(distinct_payloads: DataFrame) -> DataFrame:
     """How many portal records name each London date and period number."""
     feed = feeds.PORTAL_DEMAND
     layout = Records(feed.records_path, staging.LOCAL_PERIOD)
-    records = flatten(snapshots.where(feed.selector), layout, keep=())
-    dated = records.select("local_date", "local_period").dropna()
-    return dated.groupBy(*dated.columns).agg(F.count("*").alias("n_records"))
+    records = flatten(distinct_payloads.where(feed.selector), layout, keep=["n_copies"])
+    key = ["local_date", "local_period"]
+    return records.dropna(subset=key).groupBy(*key).agg(F.sum("n_copies").alias("n_records"))
 
 
 def local_day_completeness(periods: DataFrame) -> DataFrame:

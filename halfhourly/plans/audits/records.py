@@ -7,6 +7,7 @@ from halfhourly import feeds
 from halfhourly.functions import clock, documents
 from halfhourly.operators.frames import union_all
 from halfhourly.plans import staging
+from halfhourly.session import concurrently
 
 
 def feed_records(snapshots: DataFrame, feed: feeds.Feed) -> DataFrame:
@@ -44,20 +45,20 @@ def regional_breadth(regional_mix: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_values(snapshots: DataFrame) -> DataFrame:
+def unreadable_values(distinct_payloads: DataFrame) -> DataFrame:
     """Each text that a model couldn't read at a key, with the rows that it cost and when."""
-    rejects = union_all(
-        model.flatten(snapshots)
-        .where("rejected")
-        .selectExpr(f"'{model.name}' AS model", "ingested_at", "unreadable")
-        for model in staging.MODELS
-    )
-    offences = rejects.selectExpr(
+    copies = ("n_copies", "first_seen")
+
+    def rejects(model: staging.StagingModel) -> DataFrame:
+        rows = model.flatten(distinct_payloads, copies).where("rejected")
+        return rows.selectExpr(f"'{model.name}' AS model", *copies, "ingested_at", "unreadable")
+
+    offences = union_all(concurrently(rejects, staging.MODELS)).selectExpr(
         "*", "explode(from_json(unreadable, 'map<string, string>')) AS (record_key, bad_value)"
     )
     return offences.groupBy("model", "record_key", "bad_value").agg(
-        F.count("*").alias("n_rows"),
-        F.min("ingested_at").alias("first_seen"),
+        F.sum("n_copies").alias("n_rows"),
+        F.min("first_seen").alias("first_seen"),
         F.max("ingested_at").alias("last_seen"),
     )
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from halfhourly.functions import clock
 from halfhourly.operators.frames import union_all
+from halfhourly.plans import staging
+from halfhourly.session import concurrently
 
 # A sketch of 2**16 buckets has a standard error of 0.4%.
 _SKETCH_BITS = 16
@@ -43,23 +45,25 @@ def most_refetched(staged: Mapping[str, DataFrame], top: int = 10) -> DataFrame:
     return periods.select("model", place, *periods.columns[1:]).where(F.col("place") <= top)
 
 
-def redundancy(staged: Mapping[str, DataFrame]) -> DataFrame:
+def redundancy(distinct_payloads: DataFrame) -> DataFrame:
     """Per model, an estimate of the share of rows that differ from another only in receipt time.
 
-    Each task sends one small sketch per model, so no rows are shuffled.
+    Each task sends one small sketch per model, so no staged rows are shuffled.
     """
 
-    def hashed(name: str, rows: DataFrame) -> DataFrame:
-        content = [column for column in rows.columns if column != "ingested_at"]
+    def hashed(model: staging.StagingModel) -> DataFrame:
+        content = [column for column in model.columns if column != "ingested_at"]
         # The hash skips nulls, so it must also be told where they are.
         inputs = ", ".join(f"{column}, {column} IS NULL" for column in content)
-        return rows.selectExpr(f"'{name}' AS model", f"xxhash64({inputs}) AS content")
+        return model.stage(distinct_payloads, keep=["n_copies"]).selectExpr(
+            f"'{model.name}' AS model", f"xxhash64({inputs}) AS content", "n_copies"
+        )
 
     sketched = (
-        union_all(hashed(name, rows) for name, rows in staged.items())
+        union_all(concurrently(hashed, staging.MODELS))
         .groupBy("model")
         .agg(
-            F.count("*").alias("n_rows"),
+            F.sum("n_copies").alias("n_rows"),
             F.hll_sketch_estimate(F.hll_sketch_agg("content", _SKETCH_BITS)).alias("estimate"),
         )
     )

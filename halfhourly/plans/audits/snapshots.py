@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from halfhourly import feeds
 from halfhourly.functions import clock, documents
-from halfhourly.operators.frames import union_all
+from halfhourly.operators.frames import spread, union_all
 from halfhourly.operators.series import OrderedSeries, max_before
 from halfhourly.plans import staging
-from halfhourly.storage.scratch import checkpointed
+from halfhourly.session import concurrently
 
 VALID = "valid"
 FEED = ("source_name", "endpoint")
@@ -52,10 +52,10 @@ def feed_health(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def shape_drift(snapshots: DataFrame) -> DataFrame:
+def shape_drift(distinct_payloads: DataFrame) -> DataFrame:
     """Which top-level record keys each feed has sent, in an array or alone, how often and when.
 
-    A snapshot lists its distinct keys ahead of all their occurrences. Records and snapshots can
+    A payload lists its distinct keys ahead of all their occurrences. Records and snapshots can
     then both be counted by one aggregation, whose groups don't grow with the data.
     """
     keys_only = f"map<string, {documents.ANY_OBJECT}>"
@@ -63,28 +63,36 @@ def shape_drift(snapshots: DataFrame) -> DataFrame:
     keys = F.flatten(F.transform(F.array_compact(records), F.map_keys))
     container = F.when(_holds_lone_record(), "object").otherwise("array")
     listed = (
-        snapshots.withColumn(_DOCUMENT, documents.parse_document("payload"))
-        .select(*FEED, "ingested_at", container.alias("container"), keys.alias("keys"))
+        distinct_payloads.withColumn(_DOCUMENT, documents.parse_document("payload"))
+        .withColumns({"container": container, "keys": keys})
         .withColumn("distinct_keys", F.array_distinct("keys"))
         .withColumn("n_distinct", F.array_size("distinct_keys"))
         .selectExpr("*", "posexplode(concat(distinct_keys, keys)) AS (position, record_key)")
     )
     return listed.groupBy(*FEED, "container", "record_key").agg(
-        F.expr("count_if(position >= n_distinct) AS n_records"),
-        F.expr("count_if(position < n_distinct) AS n_snapshots"),
-        F.expr("min(ingested_at) AS first_seen"),
+        F.expr("sum(n_copies) FILTER (WHERE position >= n_distinct) AS n_records"),
+        F.expr("sum(n_copies) FILTER (WHERE position < n_distinct) AS n_snapshots"),
+        F.expr("min(first_seen) AS first_seen"),
         F.expr("max(ingested_at) AS last_seen"),
     )
 
 
-def content_changes(snapshots: DataFrame) -> DataFrame:
-    """Whether each snapshot differs from its feed's previous one, spacing and key order aside."""
+def content_changes(scan: DataFrame) -> DataFrame:
+    """Whether each snapshot differs from its feed's previous one, spacing and key order aside.
+
+    Rewriting JSON canonically costs fifty times as much as hashing it, so it is done once per
+    distinct text and joined back by hash. Adaptive execution splits a text with very many copies.
+    """
+    text_hash = F.unhex(F.sha2("payload", 256)).alias("text_hash")
     content = F.coalesce(documents.canonical_text(_DOCUMENT), "payload")
-    hashed = snapshots.withColumn(_DOCUMENT, documents.parse_document("payload")).select(
-        "source_name", "id", "endpoint", "ingested_at", F.sha2(content, 256).alias("content_hash")
+    contents = (
+        spread(scan.select("payload").distinct(), "payload", sized_like=scan)
+        .withColumn(_DOCUMENT, documents.parse_document("payload"))
+        .select(text_hash, F.sha2(content, 256).alias("content_hash"))
     )
-    # Ordering reads its input twice, which the checkpoint keeps from meaning two parses.
-    compared = OrderedSeries.of(checkpointed(hashed), FEED, ["ingested_at", "id"]).scan(
+    receipts = scan.select("source_name", "id", "endpoint", "ingested_at", text_hash)
+    hashed = receipts.join(contents.hint("merge"), "text_hash", "left").drop("text_hash")
+    compared = OrderedSeries.of(hashed, FEED, ["ingested_at", "id"]).scan(
         previous=max_before(F.struct("ingested_at", "id", "content_hash"))
     )
     return compared.rows.selectExpr(
@@ -106,7 +114,7 @@ def staging_outcomes(snapshots: DataFrame) -> DataFrame:
             f"'{model.name}' AS model", "id", "ingested_at", "unreadable", f"{readable} AS readable"
         )
 
-    rows = union_all(lines(model) for model in staging.MODELS)
+    rows = union_all(concurrently(lines, staging.MODELS))
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
 
 

@@ -1,7 +1,5 @@
 """Audits of when values arrive, how late they are revised, and how the collector's runs go."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,15 +24,16 @@ CARRIES_VALUE = {
 }
 
 
-def publication_latency(staged: Mapping[str, DataFrame]) -> DataFrame:
+def publication_latency(distinct_payloads: DataFrame) -> DataFrame:
     """Per model and half hour, when its value was first seen and how long after its end."""
+    staged = staging.stage_all(distinct_payloads, CARRIES_VALUE, keep=["first_seen"])
     sightings = union_all(
         staged[model.name]
         .where(f"start_time IS NOT NULL AND {carries_value}")
-        .selectExpr(f"'{model.name}' AS model", "start_time", "ingested_at")
+        .selectExpr(f"'{model.name}' AS model", "start_time", "first_seen")
         for model, carries_value in CARRIES_VALUE.items()
     )
-    first = sightings.groupBy("model", "start_time").agg(F.min("ingested_at").alias("first_seen"))
+    first = sightings.groupBy("model", "start_time").agg(F.min("first_seen").alias("first_seen"))
     latency = clock.seconds_between(clock.period_end("start_time"), "first_seen")
     return first.withColumn("latency_seconds", latency)
 

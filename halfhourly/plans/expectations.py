@@ -4,7 +4,7 @@ A gap that a publisher is known to leave only warns. Anything else suggests a fa
 is an error.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -69,9 +69,9 @@ def checks_of(kind: type[Check]) -> list[Check]:
     return [check for check in all_checks() if isinstance(check, kind)]
 
 
-def checked_models(snapshots: DataFrame) -> dict[str, DataFrame]:
+def checked_models(snapshots: DataFrame, keep: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The ten models that the assertions are about, computed from raw snapshots."""
-    return staging.stage_all(snapshots) | {SPINE: CALENDAR.spine(snapshots.sparkSession)}
+    return staging.stage_all(snapshots, keep=keep) | {SPINE: CALENDAR.spine(snapshots.sparkSession)}
 
 
 def _staging_checks(model: staging.StagingModel) -> Iterator[Check]:

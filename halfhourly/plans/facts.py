@@ -16,6 +16,7 @@ from halfhourly.operators.frames import union_all
 from halfhourly.plans import latest, staging
 from halfhourly.plans.calendar import CALENDAR, Calendar
 from halfhourly.plans.latest import Latest, Resolution
+from halfhourly.session import concurrently
 
 RENEWABLE_FUELS = ("wind", "solar", "hydro")
 
@@ -62,6 +63,9 @@ class Contribution:
     measures: tuple[str, ...]
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
+    def rows(self, resolved: Latest) -> DataFrame:
+        return self.derive(resolved(self.resolution)).selectExpr("start_time", *self.measures)
+
 
 CONTRIBUTIONS = (
     Contribution(latest.NATIONAL, ("intensity_forecast", "intensity_actual")),
@@ -88,10 +92,7 @@ def measured_half_hours(
 
     The feeds are stacked and aggregated, which takes one small shuffle in place of a join each.
     """
-    stacked = union_all(
-        each.derive(resolved(each.resolution)).selectExpr("start_time", *each.measures)
-        for each in contributions_to(measures)
-    )
+    stacked = union_all(concurrently(lambda each: each.rows(resolved), contributions_to(measures)))
     merged = (
         stacked.where(calendar.has())
         .groupBy("start_time")

@@ -118,7 +118,10 @@ Latest = Callable[[Resolution], DataFrame]
 
 
 def latest_from(snapshots: DataFrame) -> Latest:
-    """Resolve feeds straight from raw snapshots, reading only those that are asked for."""
+    """Resolve feeds straight from raw snapshots, reading only those that are asked for.
+
+    A later copy of a payload outranks every earlier one, so distinct payloads serve just as well.
+    """
     return lambda resolution: resolution.resolve(resolution.model.stage(snapshots))
 
 

@@ -4,7 +4,7 @@ Staging never joins, shuffles or deduplicates. Every fetch of every half hour st
 plans serve batches and streams, and revisions are resolved afterwards.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,6 +23,7 @@ from halfhourly.operators.flatten import (
     Records,
     flatten,
 )
+from halfhourly.session import concurrently
 
 # The ten interconnectors, in MW with imports positive. The Scottish transfer is internal.
 FLOWS = (
@@ -71,24 +72,27 @@ class StagingModel:
             self.feed.records_path, self.fields, self.nested, self.feed.sends_lone_record
         )
 
-    def flatten(self, snapshots: DataFrame) -> DataFrame:
-        """All rows of the model's feed with their snapshot ``id``, rejected ones included."""
+    def flatten(self, snapshots: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
+        """All rows of the model's feed, rejected ones included, after the snapshot's ``keep``."""
         own = snapshots.where(self.feed.selector)
-        rows = flatten(own, self.records, keep=("id", "ingested_at"))
+        rows = flatten(own, self.records, keep=(*keep, "ingested_at"))
         for derive in self.derivations:
             rows = derive(rows)
         rows = rows.select("*", *clock.settlement_columns())
-        return rows.selectExpr("id", *self.columns, "rejected", "unreadable")
+        return rows.selectExpr(*keep, *self.columns, "rejected", "unreadable")
 
-    def stage(self, snapshots: DataFrame, strict: bool = False) -> DataFrame:
+    def stage(
+        self, snapshots: DataFrame, strict: bool = False, keep: Sequence[str] = ()
+    ) -> DataFrame:
         """The model's rows. Those with an unreadable value are left out, or fail a strict job."""
-        keep = F.expr("NOT rejected")
+        readable = F.expr("NOT rejected")
         if strict:
             problem = F.format_string(
                 f"{self.name}: snapshot %d has unreadable values %s", "id", "unreadable"
             )
-            keep = F.when(keep, True).otherwise(F.raise_error(problem))
-        return self.flatten(snapshots).where(keep).selectExpr(*self.columns)
+            readable = F.when(readable, True).otherwise(F.raise_error(problem))
+        rows = self.flatten(snapshots, ("id", *keep))
+        return rows.where(readable).selectExpr(*keep, *self.columns)
 
 
 def _add_end_time(rows: DataFrame) -> DataFrame:
@@ -274,7 +278,7 @@ MODELS = (
 
 
 def stage_all(
-    snapshots: DataFrame, models: Iterable[StagingModel] = MODELS
+    snapshots: DataFrame, models: Collection[StagingModel] = MODELS, keep: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """The rows of several models, by name."""
-    return {model.name: model.stage(snapshots) for model in models}
+    return dict(concurrently(lambda each: (each.name, each.stage(snapshots, keep=keep)), models))

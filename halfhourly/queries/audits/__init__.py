@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfhourly import feeds
-from halfhourly.plans import latest, staging
+from halfhourly.plans import staging
 from halfhourly.plans.audits import coverage, refetching, timeliness
 from halfhourly.queries import revisions
-from halfhourly.queries.inputs import measures
-from halfhourly.queries.staging import stg_elexon_imbalance
-from halfhourly.sources.raw import read_snapshots, scan_snapshots
+from halfhourly.queries.inputs import imbalance_revisions, measures
+from halfhourly.sources.raw import read_distinct_payloads, read_snapshots, scan_snapshots
 from halfhourly.sources.tables import read_table
 
 
@@ -32,7 +31,7 @@ def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the portal's London days has all of its 46, 48 or 50 periods."""
-    periods = coverage.portal_periods(read_snapshots(spark, data_dir, feeds.NESO))
+    periods = coverage.portal_periods(read_distinct_payloads(spark, data_dir, feeds.NESO))
     return coverage.local_day_completeness(periods)
 
 
@@ -45,8 +44,7 @@ def demand_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def publication_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after a half hour's end each feed's value was first seen."""
-    staged = staging.stage_all(read_snapshots(spark, data_dir), timeliness.CARRIES_VALUE)
-    return timeliness.publication_latency(staged)
+    return timeliness.publication_latency(read_distinct_payloads(spark, data_dir))
 
 
 def snapshot_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +54,7 @@ def snapshot_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how large imbalance revisions are, to judge the sweeps' windows."""
-    staged = stg_elexon_imbalance(spark, data_dir)
-    return timeliness.revision_ages(latest.IMBALANCE.history(staged, version="created_datetime"))
+    return timeliness.revision_ages(imbalance_revisions(spark, data_dir))
 
 
 def most_refetched_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +64,7 @@ def most_refetched_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_refetch_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how much of each model is mere refetching, to tune the polling."""
-    return refetching.redundancy(staging.stage_all(read_snapshots(spark, data_dir)))
+    return refetching.redundancy(read_distinct_payloads(spark, data_dir))
 
 
 def _measure_series(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:

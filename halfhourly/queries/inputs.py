@@ -1,14 +1,14 @@
 """What many queries start from: a place to work, and the resolved feeds."""
 
 from collections.abc import Sequence
-from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfhourly import feeds
 from halfhourly.jobs.lake import Lake
 from halfhourly.plans.facts import measured_half_hours
-from halfhourly.plans.latest import Latest, latest_from
-from halfhourly.sources.raw import read_snapshots
+from halfhourly.plans.latest import IMBALANCE, Latest, Resolution, latest_from
+from halfhourly.sources.raw import read_distinct_payloads
 from halfhourly.storage.scratch import fresh_folder
 from halfhourly.storage.table import Table
 
@@ -24,11 +24,21 @@ def scratch_table(spark: SparkSession, purpose: str) -> Table:
 
 
 def latest_values(spark: SparkSession, data_dir: str) -> Latest:
-    """Supplies any feed's latest values; a raw table is opened when it is first asked for."""
-    snapshots_of = cache(partial(read_snapshots, spark, data_dir))
-    return lambda resolution: latest_from(snapshots_of(resolution.model.feed.source))(resolution)
+    """Supplies any feed's latest values, opening only the raw table that holds the feed."""
+
+    def resolve(resolution: Resolution) -> DataFrame:
+        payloads = read_distinct_payloads(spark, data_dir, resolution.model.feed.source)
+        return latest_from(payloads)(resolution)
+
+    return resolve
 
 
 def measures(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Some columns of the fact table, for the half hours that their feeds cover."""
     return measured_half_hours(latest_values(spark, data_dir), columns)
+
+
+def imbalance_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of imbalance values by publication, to which a refetched copy adds nothing."""
+    staged = IMBALANCE.model.stage(read_distinct_payloads(spark, data_dir, feeds.ELEXON))
+    return IMBALANCE.history(staged, version="created_datetime")

@@ -10,7 +10,7 @@ from halfhourly.plans import facts, marts
 from halfhourly.plans.reports import accuracy, imports, prices, timing
 from halfhourly.queries import revisions
 from halfhourly.queries.inputs import latest_values, measures, scratch_lake
-from halfhourly.sources.raw import read_snapshots
+from halfhourly.sources.raw import read_distinct_payloads
 from halfhourly.sources.tables import read_table
 
 
@@ -22,7 +22,7 @@ def half_hour_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def half_hour_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after the envelopes have landed and their months been rewritten."""
     lake = scratch_lake(spark)
-    lake.marts.refresh(read_snapshots(spark, data_dir), [marts.HALF_HOUR_FACT])
+    lake.marts.refresh(read_distinct_payloads(spark, data_dir), [marts.HALF_HOUR_FACT])
     envelopes = spread(read_table(spark, data_dir, "fetch_envelopes"))
     lake.marts.refresh(land_envelopes(envelopes, lake.log), [marts.HALF_HOUR_FACT])
     return lake.marts.read(marts.HALF_HOUR_FACT)

@@ -10,7 +10,12 @@ from halfhourly.plans.audits import records
 from halfhourly.plans.audits import snapshots as snapshot_audits
 from halfhourly.queries.inputs import scratch_lake, scratch_table
 from halfhourly.sources import dump
-from halfhourly.sources.raw import feed_history, read_snapshots, scan_snapshots
+from halfhourly.sources.raw import (
+    feed_history,
+    read_distinct_payloads,
+    read_snapshots,
+    scan_snapshots,
+)
 from halfhourly.sources.tables import read_table
 from halfhourly.storage.scratch import fresh_folder
 
@@ -50,12 +55,12 @@ def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record keys and shapes that each feed has sent, so that a schema change is noticed."""
-    return snapshot_audits.shape_drift(read_snapshots(spark, data_dir))
+    return snapshot_audits.shape_drift(read_distinct_payloads(spark, data_dir))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response told anything that its feed's previous one hadn't."""
-    return snapshot_audits.content_changes(read_snapshots(spark, data_dir))
+    return snapshot_audits.content_changes(scan_snapshots(spark, data_dir))
 
 
 def json_explode(
@@ -80,4 +85,4 @@ def json_explode_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which texts could not be read as their field's type, and how many rows each has cost."""
-    return records.unreadable_values(read_snapshots(spark, data_dir))
+    return records.unreadable_values(read_distinct_payloads(spark, data_dir))

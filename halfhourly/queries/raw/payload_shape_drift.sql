@@ -1,9 +1,9 @@
 -- The top-level record keys of each feed, by the shape that they came in.
-WITH elements AS (
+WITH listed AS MATERIALIZED (
     SELECT
         source_name, endpoint, id, ingested_at,
         lower(json_type(records)) AS container,
-        unnest(IF(container = 'object', [records], json_extract(records, '$[*]'))) AS record
+        IF(container = 'object', json_keys(records), flatten(json_keys(records, '$[*]'))) AS keys
     FROM parsed_snapshots
     WHERE json_type(records) IN ('ARRAY', 'OBJECT')
 )
@@ -13,5 +13,5 @@ SELECT
     count(DISTINCT id) AS n_snapshots,
     min(ingested_at) AS first_seen,
     max(ingested_at) AS last_seen
-FROM (SELECT *, unnest(json_keys(record)) AS record_key FROM elements)
+FROM (SELECT * EXCLUDE (keys), unnest(keys) AS record_key FROM listed)
 GROUP BY ALL

@@ -9,9 +9,9 @@ from halfhourly import feeds
 from halfhourly.operators.revisions import merge_actions
 from halfhourly.plans import latest
 from halfhourly.plans.envelopes import accepted_snapshots, validate_envelopes
-from halfhourly.queries.inputs import latest_values, scratch_lake
+from halfhourly.queries.inputs import imbalance_revisions, latest_values, scratch_lake
 from halfhourly.queries.staging import stg_elexon_imbalance
-from halfhourly.sources.raw import read_snapshots
+from halfhourly.sources.raw import read_distinct_payloads, read_snapshots
 from halfhourly.sources.tables import read_table
 
 # Shortly after each clock change, while the days around it were still being revised.
@@ -72,20 +72,17 @@ def latest_value_as_of(
 
 
 def revision_history(
-    spark: SparkSession,
-    data_dir: str,
-    resolution: latest.Resolution = latest.MARKET_INDEX,
-    version: str = "ingested_at",
+    spark: SparkSession, data_dir: str, resolution: latest.Resolution = latest.MARKET_INDEX
 ) -> DataFrame:
     """Each change of any feed's values; by default how the providers' zeros became prices."""
     model = resolution.model
     staged = model.stage(read_snapshots(spark, data_dir, model.feed.source))
-    return resolution.history(staged, version).drop("replaced")
+    return resolution.history(staged).drop("replaced")
 
 
 def imbalance_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each real revision of a half hour's imbalance values, dated by its publication."""
-    return revision_history(spark, data_dir, latest.IMBALANCE, version="created_datetime")
+    return imbalance_revisions(spark, data_dir).drop("replaced")
 
 
 def carbon_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +93,7 @@ def carbon_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_latest_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored latest imbalance values after the envelopes are merged in, and what that did."""
     store = scratch_lake(spark).marts
-    store.merge(latest.IMBALANCE, read_snapshots(spark, data_dir, feeds.ELEXON))
+    store.merge(latest.IMBALANCE, read_distinct_payloads(spark, data_dir, feeds.ELEXON))
     before = store.latest(latest.IMBALANCE)
     envelopes = validate_envelopes(read_table(spark, data_dir, "fetch_envelopes"))
     store.merge(latest.IMBALANCE, accepted_snapshots(envelopes))

@@ -10,7 +10,7 @@ from halfhourly.jobs import quality
 from halfhourly.plans import crosswalk, staging
 from halfhourly.plans.audits.coverage import portal_periods
 from halfhourly.queries.inputs import scratch_lake, scratch_table
-from halfhourly.sources.raw import read_snapshots
+from halfhourly.sources.raw import read_distinct_payloads, read_snapshots
 
 
 def stg_ci_national(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -68,12 +68,14 @@ def stg_neso(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFr
 
 def utc_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instant with an imbalance price, numbered on the UTC and on the London clock."""
-    return crosswalk.from_instants(stg_elexon_imbalance(spark, data_dir))
+    payloads = read_distinct_payloads(spark, data_dir, feeds.ELEXON)
+    return crosswalk.from_instants(staging.IMBALANCE.stage(payloads))
 
 
 def local_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each London date and period that the portal has sent, and where it lies on the UTC clock."""
-    return crosswalk.from_local_periods(portal_periods(read_snapshots(spark, data_dir, feeds.NESO)))
+    payloads = read_distinct_payloads(spark, data_dir, feeds.NESO)
+    return crosswalk.from_local_periods(portal_periods(payloads))
 
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,10 @@ def stream_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine staging tables filled from streams, summarised by model and date."""
     path = fresh_folder(spark, "staging")
-    streams = {source: stream_snapshots(spark, data_dir, source) for source in feeds.SOURCES}
+    streams = {
+        source: stream_snapshots(spark, data_dir, source, spread_out=True)
+        for source in feeds.SOURCES
+    }
     await_all(start_staging(streams, path))
     return fetches_per_day(read_staged(spark, path))
 
@@ -40,7 +43,7 @@ def stream_distinct_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's volume and bad responses, in half-hour windows of receipt."""
     path = fresh_folder(spark, "feed-health")
-    await_all(landing.start_feed_health(stream_snapshots(spark, data_dir), path))
+    await_all(landing.start_feed_health(stream_snapshots(spark, data_dir, spread_out=True), path))
     return landing.read_feed_health(spark, path)
 
 

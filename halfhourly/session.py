@@ -50,11 +50,9 @@ def scoped_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]
             spark.conf.set(name, before)
 
 
-def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit a few independent Spark actions together, so that the tail of one idles no cores."""
-    items = list(items)
+def concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Plan or run a few independent pieces of Spark work together, in the caller's job group."""
+    spark, items = SparkSession.active(), list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -30,7 +30,7 @@ def dump_raw(spark: SparkSession, data_dir: str, dump_dir: str, compression: str
         writer = spread(read_table(spark, data_dir, name), "id").write.options(**_TEXT_FORMAT)
         writer.json(f"{dump_dir}/{name}", compression=compression)
 
-    concurrently(spark, dump, _TABLES)
+    concurrently(dump, _TABLES)
 
 
 def restore_raw(spark: SparkSession, dump_dir: str, data_dir: str) -> None:
@@ -40,7 +40,7 @@ def restore_raw(spark: SparkSession, dump_dir: str, data_dir: str) -> None:
         reader = spark.read.schema(SCHEMAS[name]).options(mode="FAILFAST", **_TEXT_FORMAT)
         reader.json(f"{dump_dir}/{name}").write.parquet(table_path(data_dir, name))
 
-    concurrently(spark, restore, _TABLES)
+    concurrently(restore, _TABLES)
 
 
 def fingerprints(snapshots: DataFrame) -> DataFrame:

@@ -35,16 +35,48 @@ def read_snapshots(spark: SparkSession, data_dir: str, *sources: str) -> DataFra
     )
 
 
+def read_distinct_payloads(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
+    """The ``distinct_payloads`` of the named sources, or of all three."""
+    return union_all(
+        distinct_payloads(scan_snapshots(spark, data_dir, source))
+        for source in sources or feeds.SOURCES
+    )
+
+
+def distinct_payloads(scan: DataFrame) -> DataFrame:
+    """Each feed's payloads once, as their last snapshot with ``first_seen`` and ``n_copies``.
+
+    The more often a feed is polled, the more of its responses are exact copies, and comparing a
+    payload costs a small fraction of parsing it. Copies lie close together, so most are dropped in
+    the task that reads them. Use this for any job that needs only these totals of the copies.
+    """
+    payloads = scan.groupBy("source_name", "endpoint", "payload").agg(
+        F.expr("max_by(id, ingested_at) AS id"),
+        F.expr("min(ingested_at) AS first_seen"),
+        F.expr("max(ingested_at) AS ingested_at"),
+        F.expr("count(*) AS n_copies"),
+    )
+    return spread(payloads, "payload", sized_like=scan)
+
+
 def stream_snapshots(
-    spark: SparkSession, data_dir: str, *sources: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *sources: str,
+    files_per_batch: int | None = None,
+    spread_out: bool = False,
 ) -> DataFrame:
-    """The snapshots of the named sources, or of all three, as a stream."""
+    """The snapshots of the named sources, or of all three, as a stream.
+
+    ``spread_out`` does for it what ``read_snapshots`` does for a scan.
+    """
 
     def stream(source: str) -> DataFrame:
         name = raw_table_name(source)
         files = stream_table(spark, data_dir, name, files_per_batch)
-        backlog = read_table(spark, data_dir, name)
-        return _as_snapshots(spread(files, "id", sized_like=backlog), source)
+        if spread_out:
+            files = spread(files, "id", sized_like=read_table(spark, data_dir, name))
+        return _as_snapshots(files, source)
 
     return union_all(map(stream, sources or feeds.SOURCES))
 

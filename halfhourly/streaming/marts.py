@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from halfhourly.jobs.marts import MartStore
 from halfhourly.plans.latest import Resolution
 from halfhourly.plans.marts import MARTS, Mart
+from halfhourly.sources.raw import distinct_payloads
 from halfhourly.streaming.control import for_each_batch, resumable
 
 
@@ -24,7 +25,7 @@ def start_latest(
     """Keep one feed's latest values current in the ``MartStore`` at ``path``."""
 
     def merge(batch: DataFrame) -> None:
-        MartStore(batch.sparkSession, path).merge(resolution, batch)
+        MartStore(batch.sparkSession, path).merge(resolution, distinct_payloads(batch))
 
     checkpoint = f"{path}/checkpoints/{resolution.name}"
     return [for_each_batch(resumable(_only(snapshots, [resolution]), checkpoint, interval), merge)]
@@ -36,7 +37,7 @@ def start_marts(
     """Keep marts current in the ``MartStore`` at ``path``, whichever of their feeds runs ahead."""
 
     def refresh(batch: DataFrame) -> None:
-        MartStore(batch.sparkSession, path).refresh(batch, marts)
+        MartStore(batch.sparkSession, path).refresh(distinct_payloads(batch), marts)
 
     relevant = _only(snapshots, (resolution for mart in marts for resolution in mart.inputs))
     return [for_each_batch(resumable(relevant, f"{path}/checkpoints/marts", interval), refresh)]

@@ -10,6 +10,7 @@ from halfhourly.jobs import quality
 from halfhourly.plans import staging
 from halfhourly.plans.audits import records
 from halfhourly.plans.audits.snapshots import content_changes
+from halfhourly.sources.raw import distinct_payloads
 from halfhourly.storage.table import Table
 from tests import samples
 from tests.samples import at, data, mix, region, regions, rows, snapshots, span
@@ -89,12 +90,12 @@ def test_rejected_rows_are_quarantined_with_their_offending_text(spark, tmp_path
 
 
 def test_unreadable_values_are_counted_by_key_and_text(damaged_regions):
-    found = records.unreadable_values(damaged_regions)
+    found = records.unreadable_values(distinct_payloads(damaged_regions.union(damaged_regions)))
     assert rows(found, "model", "record_key", "bad_value", "n_rows") == [
-        ("stg_ci_regional", "intensity.forecast", "?", 1),
-        ("stg_ci_regional", "regionid", "one", 1),
-        ("stg_ci_regional_generation", "perc", "?", 1),
-        ("stg_ci_regional_generation", "regionid", "one", 2),
+        ("stg_ci_regional", "intensity.forecast", "?", 2),
+        ("stg_ci_regional", "regionid", "one", 2),
+        ("stg_ci_regional_generation", "perc", "?", 2),
+        ("stg_ci_regional_generation", "regionid", "one", 4),
     ]
 
 
