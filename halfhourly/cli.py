@@ -145,7 +145,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *folders: str) -> argparse.ArgumentParser:
-        own = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.strip("_")
+        own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         own.set_defaults(run=run)
         for folder in folders:
             own.add_argument(f"--{folder}", required=True, metavar="PATH")

@@ -1,7 +1,7 @@
 """The three publishers and the eight feeds that are collected from them."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,10 +27,16 @@ class Feed:
     def records_path(self) -> str:
         return RECORDS_PATH[self.source]
 
-    @cached_property
+    @property
     def selector(self) -> Column:
         """True for this feed's snapshots. Case and white space count."""
-        return (F.col("source_name") == self.source) & (F.col("endpoint") == self.endpoint)
+        return any_of([self])
+
+
+def any_of(wanted: Iterable[Feed]) -> Column:
+    """True for the snapshots of any of the feeds."""
+    tests = (f"(source_name = '{feed.source}' AND endpoint = '{feed.endpoint}')" for feed in wanted)
+    return F.expr(" OR ".join(tests))
 
 
 NATIONAL = Feed(CARBON, "national")

@@ -4,11 +4,11 @@ Everything is epoch arithmetic. Spark's calendar functions and intervals follow
 zone, where a week can last 169 hours; these expressions give the same result in any session.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from halfhourly.session import built_once
+
 LONDON = "Europe/London"
 
 HALF_HOUR = 1800
@@ -67,8 +67,8 @@ def utc_period(instant: ColumnOrName) -> Column:
     return (F.pmod(slot_number(instant, HALF_HOUR), PERIODS_PER_DAY) + 1).cast("int")
 
 
-@cache
-def settlement_columns(start: str = "start_time") -> tuple[Column, Column]:
+@built_once
+def settlement_columns(start: str = "start_time", /) -> tuple[Column, Column]:
     """The ``settlement_date`` and ``settlement_period`` of the named column, on the UTC clock."""
     return utc_date(start).alias("settlement_date"), utc_period(start).alias("settlement_period")
 

@@ -4,16 +4,16 @@ Payloads are parsed into variants rather than with ``from_json``: a variant keep
 number, and one misshapen array element becomes null instead of taking its neighbours with it.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from halfhourly.session import built_once
+
 ANY_OBJECT = "struct<>"
 
 
-@cache
-def parse_document(text: str) -> Column:
+@built_once
+def parse_document(text: str, /) -> Column:
     """Parse the named column where it is exactly one standard JSON value; else give null.
 
     Spark's parser stops at the end of the first value and ignores what follows. The text is

@@ -16,7 +16,7 @@ from halfhourly.plans import requests
 from halfhourly.plans.requests import LAUNCH_COLUMNS
 from halfhourly.sources.tables import SCHEMAS
 from halfhourly.sources.transport import Transport
-from halfhourly.storage.scratch import checkpointed
+from halfhourly.storage.scratch import checkpointed, written_down
 
 Bound = date | datetime | str | None
 
@@ -42,9 +42,9 @@ class Ingestion:
         """
         planned = requests.plan_requests(launches, self.catalog)
         due = planned.withColumn("due_at", clock.shift("due_at", int(delay.total_seconds())))
-        fetched = self.transport.fetch(due, stop_runs=True)
         # The log and the audit must see the same fetch, whatever is recomputed later.
-        outcomes = checkpointed(requests.stop_at_first_failure(fetched))
+        fetched = written_down(self.transport.fetch(due, stop_runs=True), "fetched")
+        outcomes = requests.stop_at_first_failure(fetched)
         self.lake.log.append(outcomes.where("outcome = 'landed'"), origin=FETCHED)
         return outcomes
 
@@ -126,7 +126,7 @@ class Ingestion:
         return self.launch("demand_backfill", start=first_day, end=last_day)
 
     def neso_backfill(self, years: Sequence[int] = ()) -> DataFrame:
-        """The portal's settled history by year. An unknown year fails the run when its turn comes."""
+        """The portal's settled history by year. An unknown year fails the run in its turn."""
         return self.launch("neso_backfill", years=years)
 
     def elexon_range(self, endpoint: str, start: Bound, end: Bound) -> DataFrame:

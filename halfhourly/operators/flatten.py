@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfhourly.functions import values
 from halfhourly.functions.documents import extract_records, parse_document
+from halfhourly.session import built_once
 
 # With more conversions than this, Spark generates a method too long for the JVM to compile.
 _MAX_GENERATED_CONVERSIONS = 6
@@ -75,7 +75,8 @@ class Records:
             members[self.nested.at] = f"array<{self.nested.element_type}>"
         return _struct_type(members)
 
-    @cached_property
+    @property
+    @built_once
     def conversion(self) -> Column:
         """A one-row generator of the converted fields.
 

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
-    first, *others = frames = list(frames)
-    if not others:
-        return first
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
     # Each union analyses all that lies beneath it, so halves are cheaper than a chain.
     half = len(frames) // 2
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)

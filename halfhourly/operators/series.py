@@ -59,6 +59,7 @@ class OrderedSeries:
     blocks: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
+    n_blocks: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "OrderedSeries":
@@ -67,7 +68,8 @@ class OrderedSeries:
         Those bounds come from a sample, so the blocks are checkpointed to keep them from moving.
         """
         ranged = rows.repartitionByRange(*key, *order).withColumn(_BLOCK, F.spark_partition_id())
-        return cls(checkpointed(ranged), tuple(key), tuple(order))
+        blocks = checkpointed(ranged)
+        return cls(blocks, tuple(key), tuple(order), blocks.rdd.getNumPartitions())
 
     @property
     def rows(self) -> DataFrame:
@@ -79,22 +81,26 @@ class OrderedSeries:
     def scan(self, **scans: Scan) -> "OrderedSeries":
         """Add one column per scan."""
         segment = (_BLOCK, *self.key)
-        # A series has something to carry only where it crosses the edge of a block, and a block
-        # has two edges. That bounds the broadcast by the number of blocks.
-        carries = F.broadcast(self._carries(scans))
-        joined = self.blocks.join(carries, F.struct(*segment) == F.col("_segment"), "left")
         columns = {
             name: scan.combine(scan.over(scan.value, segment, self.order), F.col(f"_carry.{name}"))
             for name, scan in scans.items()
         }
-        return replace(self, blocks=joined.withColumns(columns).drop("_segment", "_carry"))
+        return replace(self, blocks=self._with_carry(scans).withColumns(columns).drop("_carry"))
+
+    def _with_carry(self, scans: dict[str, Scan]) -> DataFrame:
+        """Add to each row what the scans find in its series' other blocks."""
+        if self.n_blocks <= 1:
+            nothing = F.struct(*(F.lit(None).alias(name) for name in scans))
+            return self.blocks.withColumn("_carry", nothing)
 
-    def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        """For each piece of a series that spans blocks, the aggregates of its other pieces."""
+        segment = F.struct(_BLOCK, *self.key)
         totals = self.blocks.groupBy(_BLOCK, *self.key).agg(
             *(scan.aggregate(scan.value).alias(name) for name, scan in scans.items())
         )
         carried = [s.over(F.col(name), self.key, [_BLOCK]).alias(name) for name, s in scans.items()]
-        return totals.select(
-            F.struct(_BLOCK, *self.key).alias("_segment"), F.struct(*carried).alias("_carry")
-        ).where(" OR ".join(f"_carry.{name} IS NOT NULL" for name in scans))
+        carries = totals.select(segment.alias("_segment"), F.struct(*carried).alias("_carry"))
+        # A series has something to carry only where it crosses the edge of a block, and a block
+        # has two edges. That bounds the broadcast by the number of blocks.
+        crossing = carries.where(" OR ".join(f"_carry.{name} IS NOT NULL" for name in scans))
+        joined = self.blocks.join(F.broadcast(crossing), segment == F.col("_segment"), "left")
+        return joined.drop("_segment")

@@ -15,8 +15,8 @@ def feed_records(snapshots: DataFrame, feed: feeds.Feed) -> DataFrame:
     records = documents.extract_records(
         "document", feed.records_path, "variant", feed.sends_lone_record
     )
-    exploded = _parsed(snapshots, feed).select("id", "ingested_at", F.posexplode(records))
-    return exploded.selectExpr("id", "ingested_at", "pos + 1 AS record_no", "to_json(col) AS record")
+    rows = _parsed(snapshots, feed).select("id", "ingested_at", F.posexplode(records))
+    return rows.selectExpr("id", "ingested_at", "pos + 1 AS record_no", "to_json(col) AS record")
 
 
 def shapes_per_day(snapshots: DataFrame, feed: feeds.Feed) -> DataFrame:

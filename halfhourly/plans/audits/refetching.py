@@ -15,7 +15,7 @@ _SKETCH_BITS = 16
 
 
 def fetches_per_day(staged: Mapping[str, DataFrame]) -> DataFrame:
-    """Per model and settlement date: its rows, its half hours, and the fetches that brought them."""
+    """Per model and settlement date: its rows, its half hours and the fetches behind them."""
     return (
         _fetches(staged)
         .groupBy("model", clock.utc_date("start_time").alias("settlement_date"))

@@ -1,8 +1,6 @@
 """Audits of the stored responses themselves: their form, their keys and their repeats."""
 
 from collections.abc import Callable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +20,7 @@ _DOCUMENT = "_document"
 
 def label_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add each snapshot's ``status`` and ``n_records``. Values inside the records don't matter."""
-    may_be_alone = reduce(or_, (feed.selector for feed in feeds.FEEDS if feed.sends_lone_record))
+    may_be_alone = feeds.any_of(feed for feed in feeds.FEEDS if feed.sends_lone_record)
     in_array = F.array_size(_records_as(f"array<{documents.ANY_OBJECT}>"))
     counted = snapshots.withColumn(_DOCUMENT, documents.parse_document("payload")).withColumn(
         "n_records", F.when(may_be_alone & _holds_lone_record(), 1).otherwise(in_array)

@@ -16,7 +16,6 @@ from halfhourly.operators.frames import union_all
 from halfhourly.plans import latest, staging
 from halfhourly.plans.calendar import CALENDAR, Calendar
 from halfhourly.plans.latest import Latest, Resolution
-from halfhourly.session import concurrently
 
 RENEWABLE_FUELS = ("wind", "solar", "hydro")
 
@@ -78,11 +77,9 @@ CONTRIBUTIONS = (
 MEASURES = tuple(measure for each in CONTRIBUTIONS for measure in each.measures)
 
 
-def contributions_to(measures: Collection[str]) -> list[Contribution]:
-    """The feeds that have to be read for these fact columns."""
-    if unknown := set(measures) - set(MEASURES):
-        raise ValueError(f"the fact table has no measure {sorted(unknown)}")
-    return [each for each in CONTRIBUTIONS if set(each.measures) & set(measures)]
+def inputs_of(measures: Collection[str]) -> tuple[Resolution, ...]:
+    """The feeds that have to be resolved for these fact columns."""
+    return tuple(each.resolution for each in _contributions_to(measures))
 
 
 def measured_half_hours(
@@ -92,7 +89,7 @@ def measured_half_hours(
 
     The feeds are stacked and aggregated, which takes one small shuffle in place of a join each.
     """
-    stacked = union_all(concurrently(lambda each: each.rows(resolved), contributions_to(measures)))
+    stacked = union_all(each.rows(resolved) for each in _contributions_to(measures))
     merged = (
         stacked.where(calendar.has())
         .groupBy("start_time")
@@ -129,8 +126,9 @@ def regional_fact(resolved: Latest) -> DataFrame:
     national = resolved(latest.NATIONAL).selectExpr(
         "start_time", "intensity_forecast AS national_forecast"
     )
-    greenest_first = Window.partitionBy("start_time").orderBy(F.asc_nulls_last("intensity_forecast"))
-    green_rank = F.when(F.isnotnull("intensity_forecast"), F.rank().over(greenest_first))
+    forecast = F.col("intensity_forecast")
+    greenest_first = Window.partitionBy("start_time").orderBy(forecast.asc_nulls_last())
+    green_rank = F.when(forecast.isNotNull(), F.rank().over(greenest_first))
     return (
         resolved(latest.REGIONAL)
         .join(shares, key, "left")
@@ -138,3 +136,9 @@ def regional_fact(resolved: Latest) -> DataFrame:
         .select(*key, "intensity_forecast", "renewable_perc", "national_forecast")
         .withColumn("green_rank", green_rank)
     )
+
+
+def _contributions_to(measures: Collection[str]) -> list[Contribution]:
+    if unknown := set(measures) - set(MEASURES):
+        raise ValueError(f"the fact table has no measure {sorted(unknown)}")
+    return [each for each in CONTRIBUTIONS if set(each.measures) & set(measures)]

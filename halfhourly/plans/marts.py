@@ -34,10 +34,6 @@ def _settlement_date() -> Column:
     return F.col("settlement_date")
 
 
-def _feeds_of(measures: tuple[str, ...]) -> tuple[Resolution, ...]:
-    return tuple(each.resolution for each in facts.contributions_to(measures))
-
-
 def _region_dimension(resolved: Latest) -> DataFrame:
     return facts.region_dimension(resolved(latest.REGIONAL))
 
@@ -56,7 +52,7 @@ def _forecast_errors(resolved: Latest) -> DataFrame:
 
 
 HALF_HOUR_FACT = Mart(
-    "half_hour_fact", _feeds_of(facts.MEASURES), facts.half_hour_fact, _settlement_date
+    "half_hour_fact", facts.inputs_of(facts.MEASURES), facts.half_hour_fact, _settlement_date
 )
 REGIONAL_FACT = Mart(
     "regional_half_hour_fact",
@@ -65,9 +61,12 @@ REGIONAL_FACT = Mart(
     day_of_start,
 )
 REGION_DIMENSION = Mart("dim_region", (latest.REGIONAL,), _region_dimension)
-DASHBOARD = Mart("dashboard_rollup", _feeds_of(dashboard.MEASURES), _dashboard)
+DASHBOARD = Mart("dashboard_rollup", facts.inputs_of(dashboard.MEASURES), _dashboard)
 GREENEST_VS_CHEAPEST = Mart(
-    "greenest_vs_cheapest", _feeds_of(timing.MEASURES), _greenest_vs_cheapest, _settlement_date
+    "greenest_vs_cheapest",
+    facts.inputs_of(timing.MEASURES),
+    _greenest_vs_cheapest,
+    _settlement_date,
 )
 FORECAST_ERRORS = Mart(
     "hour_ahead_forecast_errors",

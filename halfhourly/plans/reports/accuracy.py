@@ -41,8 +41,9 @@ def demand_forecast_accuracy(
     Publications are first reduced to the newest in each hour of lead. Each of those then serves
     the horizons between the next newer one's lead and its own, so nothing is compared pairwise.
     """
-    leads = _published(forecasts).withColumn("lead", F.least(_lead_hours(), F.lit(max_horizon_hours)))
-    hourly = latest(leads.where("lead >= 0"), ["start_time", "lead"], _PUBLICATION)
+    lead = F.least(_lead_hours(), F.lit(max_horizon_hours))
+    ahead = _published(forecasts).withColumn("lead", lead).where("lead >= 0")
+    hourly = latest(ahead, ["start_time", "lead"], _PUBLICATION)
     newer_lead = F.lag("lead", default=-1).over(Window.partitionBy("start_time").orderBy("lead"))
     served = (
         _with_actual(hourly, outturn)

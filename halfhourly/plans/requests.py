@@ -212,15 +212,16 @@ def with_url(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 def stop_at_first_failure(fetched: DataFrame) -> DataFrame:
     """Add each request's ``outcome``: landed, failed, or skipped as its run had failed before.
 
-    Only landed requests keep a payload. A run is no longer than its own date range allows.
+    Only landed requests keep a payload. The stops are found by an aggregate, so a long run is never
+    gathered in one task, but ``fetched`` is read twice and should be stored.
     """
-    stop = F.min(F.expr(f"IF(result != '{OK}', seq, NULL)")).over(Window.partitionBy("run_id"))
-    outcome = "CASE WHEN seq = _stop THEN 'failed' WHEN seq > _stop THEN 'skipped' ELSE 'landed' END"
+    stops = fetched.where(F.col("result") != OK).groupBy("run_id").agg(F.min("seq").alias("stop"))
+    outcome = "CASE WHEN seq = stop THEN 'failed' WHEN seq > stop THEN 'skipped' ELSE 'landed' END"
     return (
-        fetched.withColumn("_stop", stop)
+        fetched.join(stops, "run_id", "left")
         .withColumn("outcome", F.expr(outcome))
         .withColumn("payload", F.expr("IF(outcome = 'landed', payload, NULL)"))
-        .drop("_stop")
+        .drop("stop")
     )
 
 
@@ -291,6 +292,7 @@ def _pieces(steps: DataFrame) -> DataFrame:
         .when(cut == PER_YEAR, F.size("years"))
         .otherwise(1)
     )
+    # This window sees a run's few steps, before they are expanded into its requests.
     so_far = F.sum("pieces").over(Window.partitionBy("run_id").orderBy("step"))
     return (
         steps.withColumn("pieces", pieces)

@@ -6,7 +6,6 @@ plans serve batches and streams, and revisions are resolved afterwards.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +65,7 @@ class StagingModel:
         """What a row describes; one snapshot should hold each key once."""
         return ("start_time", *self.dimensions)
 
-    @cached_property
+    @property
     def records(self) -> Records:
         return Records(
             self.feed.records_path, self.fields, self.nested, self.feed.sends_lone_record

@@ -3,24 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfhourly import feeds
-from halfhourly.plans import staging
+from halfhourly.plans import facts, latest, staging
 from halfhourly.plans.audits import coverage, refetching, timeliness
 from halfhourly.queries import revisions
-from halfhourly.queries.inputs import imbalance_revisions, measures
+from halfhourly.queries.inputs import imbalance_revisions, latest_values, measures
 from halfhourly.sources.raw import read_distinct_payloads, read_snapshots, scan_snapshots
 from halfhourly.sources.tables import read_table
 
 
 def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of half hours for which a measure, or a region's forecast, is absent or null."""
-    national = _measure_series(spark, data_dir, coverage.WATCHED_MEASURES)
-    regional = coverage.region_series(revisions.latest_ci_regional(spark, data_dir))
+    watched = coverage.WATCHED_MEASURES
+    resolved = latest_values(spark, data_dir, *facts.inputs_of(watched), latest.REGIONAL)
+    national = coverage.measure_series(facts.measured_half_hours(resolved, watched), watched)
+    regional = coverage.region_series(resolved(latest.REGIONAL))
     return coverage.gap_runs(national.unionByName(regional))
 
 
 def gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range requests that would fill the gaps, within each service's limit."""
-    gaps = coverage.gap_runs(_measure_series(spark, data_dir, tuple(coverage.REFETCHED_FROM)))
+    watched = tuple(coverage.REFETCHED_FROM)
+    gaps = coverage.gap_runs(coverage.measure_series(measures(spark, data_dir, watched), watched))
     return coverage.refetch_plan(gaps, read_table(spark, data_dir, "feed_catalog"))
 
 
@@ -31,8 +34,8 @@ def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the portal's London days has all of its 46, 48 or 50 periods."""
-    periods = coverage.portal_periods(read_distinct_payloads(spark, data_dir, feeds.NESO))
-    return coverage.local_day_completeness(periods)
+    payloads = read_distinct_payloads(spark, data_dir, [feeds.PORTAL_DEMAND])
+    return coverage.local_day_completeness(coverage.portal_periods(payloads))
 
 
 def demand_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,3 @@ def most_refetched_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_refetch_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how much of each model is mere refetching, to tune the polling."""
     return refetching.redundancy(read_distinct_payloads(spark, data_dir))
-
-
-def _measure_series(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
-    return coverage.measure_series(measures(spark, data_dir, columns), columns)

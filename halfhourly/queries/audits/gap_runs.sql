@@ -17,7 +17,8 @@ expected AS (
 ),
 missing AS (
     SELECT *,
-        epoch(start_time) / 1800 - row_number() OVER (PARTITION BY series ORDER BY start_time) AS run
+        epoch(start_time) / 1800 - row_number() OVER (PARTITION BY series ORDER BY start_time)
+            AS run
     FROM expected ANTI JOIN present USING (series, start_time)
 )
 SELECT series, min(start_time) AS gap_start, max(end_time) AS gap_end, count(*) AS n_periods

@@ -12,6 +12,7 @@ from halfhourly.sources.live import LiveTransport
 from halfhourly.sources.raw import read_snapshots
 from halfhourly.sources.recorded import RecordedTransport
 from halfhourly.sources.tables import read_table
+from halfhourly.storage.scratch import written_down
 
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,8 @@ def ingest_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit table: what each launch planned, landed and failed on."""
     launches = _launches(spark, data_dir)
     planned = requests.plan_requests(launches, _catalog(spark, data_dir))
-    outcomes = requests.stop_at_first_failure(_recorded(spark, data_dir).fetch(planned))
+    fetched = written_down(_recorded(spark, data_dir).fetch(planned), "fetched")
+    outcomes = requests.stop_at_first_failure(fetched)
     audit = scratch_table(spark, "run-audit")
     audit.replace(requests.audit_runs(launches, outcomes))
     return audit.read().drop("endpoint", "range_from", "range_to", "year_list", "rejection")

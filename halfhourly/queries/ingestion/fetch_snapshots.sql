@@ -10,7 +10,8 @@ met AS (
 ),
 tried AS (
     SELECT *,
-        [n FOR n IN [1, 2, 3, 4] IF statuses[n] < 500 AND statuses[n] NOT IN (0, 429)][1] AS decisive
+        [n FOR n IN [1, 2, 3, 4] IF statuses[n] < 500 AND statuses[n] NOT IN (0, 429)][1]
+            AS decisive
     FROM met
 )
 SELECT

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfhourly import feeds
 from halfhourly.jobs.lake import Lake
-from halfhourly.plans.facts import measured_half_hours
+from halfhourly.plans.facts import inputs_of, measured_half_hours
 from halfhourly.plans.latest import IMBALANCE, Latest, Resolution, latest_from
+from halfhourly.session import concurrently
 from halfhourly.sources.raw import read_distinct_payloads
 from halfhourly.storage.scratch import fresh_folder
 from halfhourly.storage.table import Table
@@ -23,22 +24,24 @@ def scratch_table(spark: SparkSession, purpose: str) -> Table:
     return Table(spark, fresh_folder(spark, purpose))
 
 
-def latest_values(spark: SparkSession, data_dir: str) -> Latest:
-    """Supplies any feed's latest values, opening only the raw table that holds the feed."""
+def latest_values(spark: SparkSession, data_dir: str, *wanted: Resolution) -> Latest:
+    """Supplies the latest values of some feeds, which share their scans of the raw tables."""
+    payloads = read_distinct_payloads(spark, data_dir, [each.model.feed for each in wanted])
+    resolved = dict(zip(wanted, concurrently(latest_from(payloads), wanted), strict=True))
+    return lambda resolution: resolved[resolution]
 
-    def resolve(resolution: Resolution) -> DataFrame:
-        payloads = read_distinct_payloads(spark, data_dir, resolution.model.feed.source)
-        return latest_from(payloads)(resolution)
 
-    return resolve
+def latest_tables(spark: SparkSession, data_dir: str, *wanted: Resolution) -> list[DataFrame]:
+    """The latest values of some feeds, in the order asked."""
+    return list(map(latest_values(spark, data_dir, *wanted), wanted))
 
 
 def measures(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Some columns of the fact table, for the half hours that their feeds cover."""
-    return measured_half_hours(latest_values(spark, data_dir), columns)
+    return measured_half_hours(latest_values(spark, data_dir, *inputs_of(columns)), columns)
 
 
 def imbalance_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of imbalance values by publication, to which a refetched copy adds nothing."""
-    staged = IMBALANCE.model.stage(read_distinct_payloads(spark, data_dir, feeds.ELEXON))
+    staged = IMBALANCE.model.stage(read_distinct_payloads(spark, data_dir, [feeds.IMBALANCE]))
     return IMBALANCE.history(staged, version="created_datetime")

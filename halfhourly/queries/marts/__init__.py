@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfhourly.jobs.landing import land_envelopes
 from halfhourly.operators.frames import spread
-from halfhourly.plans import facts, marts
+from halfhourly.plans import facts, latest, marts
 from halfhourly.plans.reports import accuracy, imports, prices, timing
 from halfhourly.queries import revisions
-from halfhourly.queries.inputs import latest_values, measures, scratch_lake
-from halfhourly.sources.raw import read_distinct_payloads
+from halfhourly.queries.inputs import latest_tables, latest_values, measures, scratch_lake
+from halfhourly.sources.raw import distinct_payloads, scan_snapshots
 from halfhourly.sources.tables import read_table
 
 
@@ -22,7 +22,7 @@ def half_hour_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def half_hour_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after the envelopes have landed and their months been rewritten."""
     lake = scratch_lake(spark)
-    lake.marts.refresh(read_distinct_payloads(spark, data_dir), [marts.HALF_HOUR_FACT])
+    lake.marts.refresh(distinct_payloads(scan_snapshots(spark, data_dir)), [marts.HALF_HOUR_FACT])
     envelopes = spread(read_table(spark, data_dir, "fetch_envelopes"))
     lake.marts.refresh(land_envelopes(envelopes, lake.log), [marts.HALF_HOUR_FACT])
     return lake.marts.read(marts.HALF_HOUR_FACT)
@@ -79,10 +79,7 @@ def carbon_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the demand forecast, by how many hours ahead it was made."""
-    return accuracy.demand_forecast_accuracy(
-        revisions.latest_demand_forecast(spark, data_dir),
-        revisions.latest_demand_outturn(spark, data_dir),
-    )
+    return accuracy.demand_forecast_accuracy(*_forecasts_and_outturn(spark, data_dir))
 
 
 def forecast_lead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +89,7 @@ def forecast_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_forecast_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and tail errors of all demand forecast publications, by lead time."""
-    return accuracy.error_quantiles_by_lead(
-        revisions.latest_demand_forecast(spark, data_dir),
-        revisions.latest_demand_outturn(spark, data_dir),
-    )
+    return accuracy.error_quantiles_by_lead(*_forecasts_and_outturn(spark, data_dir))
 
 
 def imbalance_price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +112,10 @@ def interconnector_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return imports.interconnector_flows(revisions.settled_demand(spark, data_dir))
 
 
+def _forecasts_and_outturn(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return latest_tables(spark, data_dir, latest.DEMAND_FORECAST, latest.DEMAND_OUTTURN)
+
+
 def _publish(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFrame:
     store = scratch_lake(spark).marts
-    return store.publish(mart, latest_values(spark, data_dir)).read()
+    return store.publish(mart, latest_values(spark, data_dir, *mart.inputs)).read()

@@ -11,6 +11,7 @@ from halfhourly.plans.audits import snapshots as snapshot_audits
 from halfhourly.queries.inputs import scratch_lake, scratch_table
 from halfhourly.sources import dump
 from halfhourly.sources.raw import (
+    distinct_payloads,
     feed_history,
     read_distinct_payloads,
     read_snapshots,
@@ -55,7 +56,7 @@ def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record keys and shapes that each feed has sent, so that a schema change is noticed."""
-    return snapshot_audits.shape_drift(read_distinct_payloads(spark, data_dir))
+    return snapshot_audits.shape_drift(distinct_payloads(scan_snapshots(spark, data_dir)))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,7 @@ def carbon_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_latest_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored latest imbalance values after the envelopes are merged in, and what that did."""
     store = scratch_lake(spark).marts
-    store.merge(latest.IMBALANCE, read_distinct_payloads(spark, data_dir, feeds.ELEXON))
+    store.merge(latest.IMBALANCE, read_distinct_payloads(spark, data_dir, [feeds.IMBALANCE]))
     before = store.latest(latest.IMBALANCE)
     envelopes = validate_envelopes(read_table(spark, data_dir, "fetch_envelopes"))
     store.merge(latest.IMBALANCE, accepted_snapshots(envelopes))
@@ -101,4 +101,4 @@ def merge_latest_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resolve(spark: SparkSession, data_dir: str, resolution: latest.Resolution) -> DataFrame:
-    return latest_values(spark, data_dir)(resolution)
+    return latest_values(spark, data_dir, resolution)(resolution)

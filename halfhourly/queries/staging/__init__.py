@@ -68,13 +68,13 @@ def stg_neso(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFr
 
 def utc_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instant with an imbalance price, numbered on the UTC and on the London clock."""
-    payloads = read_distinct_payloads(spark, data_dir, feeds.ELEXON)
+    payloads = read_distinct_payloads(spark, data_dir, [feeds.IMBALANCE])
     return crosswalk.from_instants(staging.IMBALANCE.stage(payloads))
 
 
 def local_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each London date and period that the portal has sent, and where it lies on the UTC clock."""
-    payloads = read_distinct_payloads(spark, data_dir, feeds.NESO)
+    payloads = read_distinct_payloads(spark, data_dir, [feeds.PORTAL_DEMAND])
     return crosswalk.from_local_periods(portal_periods(payloads))
 
 

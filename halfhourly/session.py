@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -29,7 +30,7 @@ RECOMMENDED_SETTINGS = {
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. Leave ``master`` to ``spark-submit`` on a cluster."""
+    """A session with the recommended settings. On a cluster, ``spark-submit`` sets the master."""
     builder = SparkSession.builder.appName("halfhourly")
     if master:
         builder = builder.master(master)
@@ -46,10 +47,24 @@ def scoped_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]
     finally:
         if before is None:
             spark.conf.unset(name)
-        else:
+        elif before != value:
             spark.conf.set(name, before)
 
 
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember an expression for as long as its JVM lives; each of its nodes is a call to it."""
+
+    @cache
+    def for_context(_context: SparkContext, *arguments) -> Result:
+        return build(*arguments)
+
+    @wraps(build)
+    def remembered(*arguments) -> Result:
+        return for_context(SparkContext.getOrCreate(), *arguments)
+
+    return remembered
+
+
 def concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Plan or run a few independent pieces of Spark work together, in the caller's job group."""
     spark, items = SparkSession.active(), list(items)

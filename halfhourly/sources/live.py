@@ -6,6 +6,7 @@ import threading
 import time
 import urllib.error
 import urllib.request
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -35,6 +36,7 @@ from halfhourly.sources.transport import (
     OK,
     REFUSED,
     REQUEST_COLUMNS,
+    SOURCE_DOWN,
     RetryPolicy,
 )
 
@@ -42,6 +44,8 @@ from halfhourly.sources.transport import (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(sys.modules[RetryPolicy.__module__])
 
+Get = Callable[[str, float], tuple[int, bytes]]
+
 _TIMEOUT_SECONDS = 30
 _SLOW_SOURCE_TIMEOUTS = {feeds.NESO: 120}
 _REQUESTS_IN_HAND = 64
@@ -99,16 +103,40 @@ def http_get(url: str, timeout: float) -> tuple[int, bytes]:
         return CONNECTION_FAILURE, b""
 
 
+class _Connection:
+    """A task's one connection. It gives up on a source after too many connection failures in a row.
+
+    Without that, an outage would cost every waiting run four full timeouts.
+    """
+
+    def __init__(self, get: Get, give_up_after: int):
+        self._get = get
+        self._give_up_after = give_up_after
+        self._in_use = threading.Lock()
+        self._failures = Counter()
+
+    def send(self, source: str, url: str) -> tuple[int, bytes] | None:
+        """One attempt, or none if the source is down."""
+        with self._in_use:
+            if self._failures[source] >= self._give_up_after:
+                return None
+            status, body = self._get(url, _SLOW_SOURCE_TIMEOUTS.get(source, _TIMEOUT_SECONDS))
+            failed = status == CONNECTION_FAILURE
+            self._failures[source] = self._failures[source] + 1 if failed else 0
+        return status, body
+
+
 @dataclass(frozen=True)
 class LiveTransport:
     """Sends requests from ``max_concurrent`` tasks, each with one connection at a time.
 
-    The result is a lazy plan that fetches again whenever it is computed, so checkpoint it.
+    The result is a lazy plan that fetches again whenever it is computed, so store it.
     """
 
     max_concurrent: int = 8
     policy: RetryPolicy = RetryPolicy()
-    get: Callable[[str, float], tuple[int, bytes]] = http_get
+    give_up_after: int = 12
+    get: Get = http_get
     sleep: Callable[[float], None] = time.sleep
 
     def fetch(self, requests: DataFrame, stop_runs: bool = False) -> DataFrame:
@@ -124,7 +152,7 @@ class LiveTransport:
     ) -> Iterator[pa.RecordBatch]:
         """Advance a task's runs in step, so that one run's waits hold up none of the others'."""
         requests = (request for batch in batches for request in batch.to_pylist())
-        connection = threading.Lock()
+        connection = _Connection(self.get, self.give_up_after)
         stopped = set()
 
         def fetch_unless_stopped(request: dict) -> dict:
@@ -140,15 +168,16 @@ class LiveTransport:
                         stopped.update(row["run_id"] for row in fetched if row["result"] != OK)
                     yield pa.RecordBatch.from_pylist(fetched, schema)
 
-    def _fetch_one(self, request: dict, connection: threading.Lock) -> dict:
+    def _fetch_one(self, request: dict, connection: _Connection) -> dict:
         if request["url"] is None:
             return self._ending(NO_ROUTE, 0)
-        timeout = _SLOW_SOURCE_TIMEOUTS.get(request["source_name"], _TIMEOUT_SECONDS)
         for attempt, wait in enumerate((0, *self.policy.waits), start=1):
             if wait:
                 self.sleep(wait)
-            with connection:
-                status, body = self.get(request["url"], timeout)
+            response = connection.send(request["source_name"], request["url"])
+            if response is None:
+                return self._ending(SOURCE_DOWN, attempt - 1)
+            status, body = response
             if self.policy.is_transient(status):
                 continue
             if status >= FIRST_CLIENT_ERROR:

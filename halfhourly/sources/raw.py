@@ -1,5 +1,7 @@
 """The three raw tables, read in the common shape that every job expects of snapshots."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +37,19 @@ def read_snapshots(spark: SparkSession, data_dir: str, *sources: str) -> DataFra
     )
 
 
-def read_distinct_payloads(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
-    """The ``distinct_payloads`` of the named sources, or of all three."""
-    return union_all(
-        distinct_payloads(scan_snapshots(spark, data_dir, source))
-        for source in sources or feeds.SOURCES
-    )
+def read_distinct_payloads(
+    spark: SparkSession, data_dir: str, wanted: Collection[feeds.Feed] = feeds.FEEDS
+) -> DataFrame:
+    """The ``distinct_payloads`` of some feeds, from one scan of each table that holds any."""
+
+    def of_source(source: str) -> DataFrame:
+        own = feeds.any_of(feed for feed in wanted if feed.source == source)
+        payloads = distinct_payloads(scan_snapshots(spark, data_dir, source).where(own))
+        # A generated column keeps each model's filter from being pushed beneath the shuffle. The
+        # models' inputs then stay identical, and Spark computes them once for a whole query.
+        return payloads.withColumn("endpoint", F.expr("explode(array(endpoint))"))
+
+    return union_all(map(of_source, dict.fromkeys(feed.source for feed in wanted)))
 
 
 def distinct_payloads(scan: DataFrame) -> DataFrame:

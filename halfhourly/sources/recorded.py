@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from halfhourly.functions.documents import is_json
 from halfhourly.operators.as_of import as_of_match
-from halfhourly.operators.frames import spread
 from halfhourly.sources import transport
 from halfhourly.sources.transport import RetryPolicy
 
+_NOT_FOUND = 404
+
 
 @dataclass(frozen=True)
 class RecordedTransport:
@@ -25,50 +26,44 @@ class RecordedTransport:
 
     def fetch(self, requests: DataFrame, stop_runs: bool = False) -> DataFrame:
         """Answer all requests. Nothing is really sent, so ``stop_runs`` has nothing to save."""
-        matched = as_of_match(
-            requests.select(*transport.REQUEST_COLUMNS, "due_at"),
-            self.replies,
-            key="url",
-            asked_at="due_at",
-            valid_from="served_from",
-            version="reply_id",
-        )
-        # Bodies travel only in this join. Their stored size says little about their real one, so
-        # they must never be broadcast; adaptive execution splits a reply that is asked too often.
-        answered = matched.join(self._verdicts().hint("merge"), "reply_id", "left")
-        unrouted = F.isnull("url")
-        unanswered = F.when(unrouted, transport.NO_ROUTE).otherwise(transport.REFUSED)
-        attempts = F.coalesce("attempts", F.when(unrouted, 0).otherwise(1))
-        waits = [self.policy.waited(made) for made in range(self.policy.max_attempts + 1)]
-        return answered.withColumns(
-            {
-                "result": F.coalesce("result", unanswered),
-                "attempts": attempts,
-                "wait_seconds": F.get(F.lit(waits), attempts),
-                "ingested_at": F.col("due_at"),
-            }
-        ).selectExpr(*transport.FETCH_COLUMNS)
-
-    def _verdicts(self) -> DataFrame:
-        """How a request to each reply ends, worked out once however many requests meet it."""
         limit = self.policy.max_attempts
-        is_final = F.transform(F.slice("statuses", 1, limit), lambda s: ~self.policy.is_transient(s))
-        final_attempt = F.nullif(F.array_position(is_final, True), F.lit(0)).cast("int")
-        status = F.try_element_at("statuses", F.col("final_attempt"))
+        statuses = F.slice(F.coalesce("statuses", F.lit([_NOT_FOUND])), 1, limit)
+        is_decisive = F.transform(statuses, lambda status: ~self.policy.is_transient(status))
+        decisive = F.nullif(F.array_position(is_decisive, True), F.lit(0)).cast("int")
+        final_status = F.try_element_at(statuses, F.col("decisive_attempt"))
         result = (
-            F.when(F.isnull("final_attempt"), transport.EXHAUSTED)
-            .when(status >= transport.FIRST_CLIENT_ERROR, transport.REFUSED)
+            F.when(F.isnull("url"), transport.NO_ROUTE)
+            .when(F.isnull("decisive_attempt"), transport.EXHAUSTED)
+            .when(final_status >= transport.FIRST_CLIENT_ERROR, transport.REFUSED)
             .when(is_json("body"), transport.OK)
             .otherwise(transport.NOT_JSON)
         )
+        attempts = F.expr(f"IF(url IS NULL, 0, nvl(decisive_attempt, {limit}))")
+        waits = F.lit([self.policy.waited(made) for made in range(limit + 1)])
         return (
-            spread(self.replies, "reply_id")
-            .withColumn("final_attempt", final_attempt)
-            .withColumn("result", result)
+            self._with_replies(requests)
+            .withColumn("decisive_attempt", decisive)
+            .withColumns({"result": result, "attempts": attempts})
             .select(
-                "reply_id",
+                *transport.REQUEST_COLUMNS,
                 "result",
-                F.coalesce("final_attempt", F.lit(limit)).alias("attempts"),
+                "attempts",
+                F.get(waits, "attempts").alias("wait_seconds"),
+                F.col("due_at").alias("ingested_at"),
                 F.when(F.col("result") == transport.OK, F.col("body")).alias("payload"),
             )
         )
+
+    def _with_replies(self, requests: DataFrame) -> DataFrame:
+        matched = as_of_match(
+            requests.select(*transport.REQUEST_COLUMNS, "due_at"),
+            self.replies,
+            key="url",
+            asked_at="due_at",
+            valid_from="served_from",
+            version="reply_id",
+        )
+        # Bodies travel only in this join. Their stored size says little about their real one, so
+        # they must never be broadcast; adaptive execution splits a reply that is asked too often.
+        answers = self.replies.select("reply_id", "statuses", "body").hint("merge")
+        return matched.join(answers, "reply_id", "left")

@@ -11,6 +11,7 @@ REFUSED = "refused"
 EXHAUSTED = "exhausted"
 NO_ROUTE = "no_route"
 NOT_SENT = "not_sent"
+SOURCE_DOWN = "source_down"
 
 CONNECTION_FAILURE = 0
 FIRST_CLIENT_ERROR = 400
@@ -18,7 +19,6 @@ TOO_MANY_REQUESTS = 429
 FIRST_SERVER_ERROR = 500
 
 REQUEST_COLUMNS = ("run_id", "seq", "source_name", "endpoint", "url")
-FETCH_COLUMNS = (*REQUEST_COLUMNS, "result", "attempts", "wait_seconds", "ingested_at", "payload")
 FETCH_SCHEMA = (
     "run_id bigint, seq int, source_name string, endpoint string, url string, "
     "result string, attempts int, wait_seconds int, ingested_at timestamp, payload string"
@@ -53,7 +53,7 @@ class Transport(Protocol):
     """A way of turning requests into responses."""
 
     def fetch(self, requests: DataFrame, stop_runs: bool = False) -> DataFrame:
-        """One row of ``FETCH_COLUMNS`` per row of ``REQUEST_COLUMNS`` and ``due_at``.
+        """One row of ``FETCH_SCHEMA`` per row of ``REQUEST_COLUMNS`` and ``due_at``.
 
         ``payload`` is the unchanged body if the result is ``ok``. ``stop_runs`` says that nothing
         after a run's first failure will be used, so such requests need not be sent.

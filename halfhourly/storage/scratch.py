@@ -33,3 +33,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written_down(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, for wide rows of which some readers want little."""
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -16,7 +16,7 @@ def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataS
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
-def for_each_batch(writer: DataStreamWriter, absorb: Callable[[DataFrame], object]) -> StreamingQuery:
+def for_each_batch(writer: DataStreamWriter, absorb: Callable[[DataFrame], None]) -> StreamingQuery:
     """Start handing micro-batches to ``absorb``, which sees one again after a stop midway."""
 
     def absorb_batch(batch: DataFrame, _batch_id: int) -> None:

@@ -6,12 +6,11 @@ whatever the order, the size or the repetition of the batches.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from halfhourly import feeds
 from halfhourly.jobs.marts import MartStore
 from halfhourly.plans.latest import Resolution
 from halfhourly.plans.marts import MARTS, Mart
@@ -45,5 +44,4 @@ def start_marts(
 
 def _only(snapshots: DataFrame, resolutions: Iterable[Resolution]) -> DataFrame:
     """Filter in the stream itself: a filter on a micro-batch no longer reaches the scan."""
-    wanted = dict.fromkeys(resolution.model.feed for resolution in resolutions)
-    return snapshots.where(reduce(or_, (feed.selector for feed in wanted)))
+    return snapshots.where(feeds.any_of(resolution.model.feed for resolution in resolutions))

@@ -37,6 +37,7 @@ T2_IN_SUMMER_TIME = "2024-10-27T02:00:00+01:00"
 DECEMBER = "2024-12-01T12:00Z"
 OFF_GRID = "2024-10-27T01:07:30.25Z"
 BEFORE_CALENDAR = "2023-12-31T23:30Z"
+AUTUMN, SPRING = "2024-10-27", "2025-03-30"
 EVE = "2024-10-25T20:00Z"
 EARLY, LATE, LATEST = "2024-10-27T03:00Z", "2024-10-30T00:00Z", "2024-12-20T09:59:59.999999Z"
 
@@ -45,7 +46,8 @@ RESPONSES = [
     (NATIONAL, EARLY, data(intensity(T0), intensity(T0, 100, 90, "é"), None, 5, "text", [1])),
     (NATIONAL, LATE, data(intensity(T2_IN_SUMMER_TIME, "938", -1, "LOW "), intensity(T3, 1.0))),
     (NATIONAL, LATE, data(intensity(OFF_GRID, index=7), intensity(BEFORE_CALENDAR, index=True))),
-    (NATIONAL, LATEST, data(intensity(DECEMBER), intensity(T2, 70, 0), span(T3) | {"intensity": 3})),
+    (NATIONAL, LATEST, data(intensity(DECEMBER), intensity(T2, 70, 0))),
+    (NATIONAL, LATEST, data(span(T3) | {"intensity": 3})),
     (NATIONAL, LATEST, data(intensity(T0, 2**31), intensity(T0) | {"from": "2024-02-30T00:00Z"})),
     (NATIONAL, LATEST, {"data": intensity(T0, 1, 1)}),
     (NATIONAL, LATEST, samples.text_of(data(intensity(T0, 2, 2))) + "]"),
@@ -67,45 +69,52 @@ RESPONSES = [
     (REGIONAL, LATE, data(regions(T2, region(1, 10, "Tŵr", wind=None), region(2, "?", wind=4)))),
     (REGIONAL, LATE, data(regions(T3, region(1, 10, None)), span(T1) | {"regions": region(1)})),
     (REGIONAL, LATE, data(regions(T1, region(1, wind=5, gas=9)) | {"to": "2024-10-27T01:00"})),
-    (IMBALANCE, EARLY, data(imbalance(T0, T1, -12.5), imbalance(T1, T2, 50), imbalance(T2, None, 7))),
+    (IMBALANCE, EARLY, data(imbalance(T0, T1, -12.5), imbalance(T1, T2, 50))),
+    (IMBALANCE, EARLY, data(imbalance(T2, None, 7), imbalance(None, T3, 1))),
     (IMBALANCE, LATE, data(imbalance(T0, EARLY, 20), imbalance(T1, EARLY, 50))),
     (IMBALANCE, LATE, data(imbalance(T0, LATE, -12.5), imbalance(T0, LATE, None), None)),
     (IMBALANCE, LATEST, data(imbalance(T0, T1, 1), imbalance(T1, DECEMBER, None, None))),
-    (IMBALANCE, LATEST, data(imbalance(T3, T3, True), imbalance(T3, T3, 1e12), imbalance(None, T3, 1))),
+    (IMBALANCE, LATEST, data(imbalance(T3, T3, True), imbalance(T3, T3, 1e12))),
     (IMBALANCE, LATEST, data(imbalance(DECEMBER, LATEST, "80.5"), imbalance(T3, T3, {"gbp": 1}))),
     (MARKET_INDEX, EARLY, data(trade(T0, 70.25), trade(T0, 0, 0, "N2EXMIDP"), trade(T1, 0, 0))),
     (MARKET_INDEX, LATE, data(trade(T1, -5), trade(T2, -5, 3), trade(T2, None, 9, "N2EXMIDP"))),
     (MARKET_INDEX, LATE, data(trade(T3, 9, 0), trade(T3, 8, 5, None), trade(OFF_GRID, -99))),
     (MARKET_INDEX, LATEST, data(trade(DECEMBER, 10, 1), trade(DECEMBER, 20, 2, "apxmidp"))),
     (DEMAND_FORECAST, EARLY, data(forecast(T2, EVE, 21000), forecast(T2, T0, 20500))),
-    (DEMAND_FORECAST, EARLY, data(forecast(T2, "2024-10-27T00:00:00.000001Z", 1), forecast(T2, T1, None))),
+    (DEMAND_FORECAST, EARLY, data(forecast(T2, "2024-10-27T00:00:00.000001Z", 1))),
+    (DEMAND_FORECAST, EARLY, data(forecast(T2, T1, None), forecast(T3, EVE, 1))),
     (DEMAND_FORECAST, LATE, data(forecast(T2, OFF_GRID, 20100), forecast(T0, None, 5))),
-    (DEMAND_FORECAST, LATE, data(forecast(T0, EVE, 19000), forecast(T1, EVE, 10), forecast(T3, EVE, 1))),
+    (DEMAND_FORECAST, LATE, data(forecast(T0, EVE, 19000), forecast(T1, EVE, 10))),
     (DEMAND_OUTTURN, EARLY, data(outturn(T0, T1, 19999.5), outturn(T1, T2, 0), outturn(T3, T3, 5))),
     (DEMAND_OUTTURN, LATE, data(outturn(T2, EARLY, 20000), outturn(T3, EARLY, None))),
     (DEMAND_OUTTURN, LATEST, data(outturn(T2, T3, 1), outturn(DECEMBER, None, -1))),
-    (PORTAL_DEMAND, EARLY, portal_data(portal("2024-10-27", 3, "F", ND=0), portal("2024-10-27", 5, "F"))),
+    (PORTAL_DEMAND, EARLY, portal_data(portal(AUTUMN, 3, "F", ND=0), portal(AUTUMN, 5, "F"))),
     (PORTAL_DEMAND, LATE, portal_data(portal("27-OCT-2024", "3", IFA_FLOW=500, NSL_FLOW=-200))),
     (PORTAL_DEMAND, LATE, portal_data(portal("2024-10-27T00:00:00", 4, None, GREENLINK_FLOW=None))),
-    (PORTAL_DEMAND, LATEST, portal_data(portal("2024-10-27", 3, "F"), portal("2024-10-27", 6, "a"))),
-    (PORTAL_DEMAND, LATEST, portal_data(portal("2025-03-30", 47), portal("2025-03-30", 0, TSD=None))),
-    (PORTAL_DEMAND, LATEST, portal_data(portal("31-FEB-2025", 1), portal("2025-03-30", None), None)),
+    (PORTAL_DEMAND, LATEST, portal_data(portal(AUTUMN, 3, "F"), portal(AUTUMN, 6, "a"))),
+    (PORTAL_DEMAND, LATEST, portal_data(portal(SPRING, 47), portal(SPRING, 0, TSD=None))),
+    (PORTAL_DEMAND, LATEST, portal_data(portal("31-FEB-2025", 1), portal(SPRING, None), None)),
     (PORTAL_DEMAND, LATEST, portal_data(portal("2025-04-02", 1, ND="12,5"))),
-    (PORTAL_DEMAND, LATEST, {"result": {"records": portal("2025-03-30", 1)}}),
-    (PORTAL_DEMAND, LATEST, data(portal("2025-03-30", 2))),
+    (PORTAL_DEMAND, LATEST, {"result": {"records": portal(SPRING, 1)}}),
+    (PORTAL_DEMAND, LATEST, data(portal(SPRING, 2))),
 ]
+# Some responses come again unchanged, both before and after newer ones.
+RESPONSES += [(feed, EVE, payload) for feed, _, payload in RESPONSES[::3]]
+RESPONSES += [(feed, DECEMBER, payload) for feed, _, payload in RESPONSES[::7]]
 
 RECEIVED = "2024-12-21T00:30:00.5+01:00"
+ODD_ENDPOINTS = ("", "Imbalance ", "a/%2F=:*", "é", "0-other", "x" * 300)
 ENVELOPES = [
     (received, source, endpoint, payload and samples.text_of(payload))
     for received, source, endpoint, payload in [
-        *2 * [(RECEIVED, "elexon", "imbalance", data(imbalance(T1, LATEST, 3), imbalance(T3, T3, 4)))],
+        (RECEIVED, "elexon", "imbalance", data(imbalance(T1, LATEST, 3), imbalance(T3, T3, 4))),
+        (RECEIVED, "elexon", "imbalance", data(imbalance(T1, LATEST, 3), imbalance(T3, T3, 4))),
         (RECEIVED, "elexon", "imbalance", data(imbalance(T0, T1, 77), imbalance(T2, T3, "n/a"))),
         (LATEST, "elexon", "imbalance", data(imbalance(DECEMBER, LATEST, 80.5))),
         (RECEIVED, "carbon_intensity", "national", data(intensity(T0, None, None))),
-        (RECEIVED, "neso", None, portal_data(portal("2024-10-27", 5))),
+        (RECEIVED, "neso", None, portal_data(portal(AUTUMN, 5))),
         (RECEIVED, "neso", "anything", "null"),
-        *((RECEIVED, "elexon", name, "[]") for name in ("", "Imbalance ", "é/%2F=", "0-other", "x" * 300)),
+        *((RECEIVED, "elexon", name, "[]") for name in ODD_ENDPOINTS),
         *((RECEIVED, source, "national", "{}") for source in (None, "ELEXON", "weather")),
         *((time, "neso", None, "{}") for time in (None, "shortly", "2024-12-21T00:30:00")),
         *((RECEIVED, "neso", None, text) for text in (None, "", "<html>", "{} {}")),
@@ -140,7 +149,9 @@ LAUNCHES = [
     launch(23, "elexon_range", "2024-10-26", "2024-10-27", endpoint="imbalance", now=LATEST),
     launch(24, "elexon_range", "2024-10-26", "2024-10-27", endpoint="demand-forecast"),
     launch(25, "elexon_range", None, "2024-10-27", endpoint="imbalance"),
-    *(launch(26 + i, "elexon_range", T0, T1, endpoint=e) for i, e in enumerate([None, "", "national"])),
+    launch(26, "elexon_range", T0, T1),
+    launch(27, "elexon_range", T0, T1, endpoint=""),
+    launch(28, "elexon_range", T0, T1, endpoint="national"),
     launch(29, "Carbon_Latest"),
 ]
 

@@ -52,3 +52,10 @@ def many_blocks(spark):
     """Keeps even a few rows spread over all shuffle partitions, as a large table would be."""
     with scoped_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         yield
+
+
+@pytest.fixture(params=["one block", "many blocks"])
+def any_size(request):
+    """Runs a test both as a small table is processed and as a large one is."""
+    if request.param == "many blocks":
+        request.getfixturevalue("many_blocks")

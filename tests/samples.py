@@ -52,7 +52,9 @@ def span(start: str) -> dict:
     return {"from": start, "to": (at(start) + HALF_HOUR).isoformat()}
 
 
-def intensity(start: str, forecast: object = 100, actual: object = 90, index: object = "low") -> dict:
+def intensity(
+    start: str, forecast: object = 100, actual: object = 90, index: object = "low"
+) -> dict:
     return span(start) | {"intensity": {"forecast": forecast, "actual": actual, "index": index}}
 
 

@@ -2,7 +2,6 @@ import pytest
 
 from halfhourly.cli import main
 from halfhourly.plans.marts import HALF_HOUR_FACT
-from tests import awkward
 from tests.samples import rows
 
 

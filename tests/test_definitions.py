@@ -1,6 +1,7 @@
 """Every query returns what its SQL definition says, on generated and on awkward tables."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,6 +18,20 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' results, computed ahead a few at a time as each barely fills a core."""
+    selected = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    names = dict.fromkeys(each["query_name"] for each in selected if "query_name" in each)
+
+    def compute(name: str):
+        return DEFINED[name](spark, data_dir).drop("content_hash").toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compute, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def database(data_dir):
     with connect(data_dir) as connection:
@@ -33,10 +48,10 @@ def add_snapshots(database, new_snapshots: str) -> None:
         )
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data_dir, database, name):
-    result = DEFINED[name](spark, data_dir).drop("content_hash")
-    assert_same_rows(result, database.sql(definition(name)).to_arrow_table())
+@pytest.mark.parametrize("query_name", DEFINED)
+def test_query_matches_its_definition(results, database, query_name):
+    expected = database.sql(definition(query_name)).to_arrow_table()
+    assert_same_rows(results[query_name].result(), expected)
 
 
 def test_refreshed_fact_equals_a_rebuild_with_the_envelopes(spark, data_dir, database):

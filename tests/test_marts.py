@@ -13,7 +13,7 @@ from halfhourly.plans.reports import imports, prices
 from halfhourly.sources.raw import scan_snapshots
 from tests import samples
 from tests.comparison import assert_same_rows
-from tests.samples import at, data, imbalance, intensity, portal, portal_data, rows, snapshots, trade
+from tests.samples import at, data, imbalance, intensity, portal, rows, snapshots, trade
 
 JUNE, JULY = "2025-06-10T00:00Z", "2025-07-01T00:00Z"
 EARLY, LATE = "2025-07-02T00:00Z", "2025-07-03T00:00Z"
@@ -42,8 +42,8 @@ def test_settled_rows_beat_later_forecasts_and_alone_count_as_imports(spark):
     forecasts = (portal("2025-07-01", period, "F", ND=0, TSD=0) for period in (3, 4))
     fetched = snapshots(
         spark,
-        (feeds.PORTAL_DEMAND, EARLY, portal_data(settled)),
-        (feeds.PORTAL_DEMAND, LATE, portal_data(*forecasts)),
+        (feeds.PORTAL_DEMAND, EARLY, samples.portal_data(settled)),
+        (feeds.PORTAL_DEMAND, LATE, samples.portal_data(*forecasts)),
     )
     demand = latest.settled_demand(latest_from(fetched)(latest.PORTAL_DEMAND))
     assert rows(demand, "is_settled", "national_demand", "embedded_wind_generation") == [

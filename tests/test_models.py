@@ -15,14 +15,14 @@ from halfhourly.queries import models
 from halfhourly.queries.inputs import latest_values
 from halfhourly.storage.scratch import checkpointed
 from halfhourly.storage.table import Table
-from tests.samples import rows
+from tests.samples import column, rows
 
 PRICED = "system_buy_price double, national_demand double, renewable_perc double"
 
 
 @pytest.fixture(scope="module")
 def resolved(spark, medium_tables):
-    source = latest_values(spark, medium_tables)
+    source = latest_values(spark, medium_tables, *latest.RESOLUTIONS)
     return cache(lambda resolution: checkpointed(source(resolution)))
 
 
@@ -121,7 +121,7 @@ def test_the_price_model_beats_the_median_without_seeing_the_last_hour(
     assert rows(blind, "start_time", "predicted")[100] == (moment, pytest.approx(predicted))
 
 
-def test_the_intensity_model_beats_the_forecast_and_fills_every_gap(spark, tmp_path, fact, resolved):
+def test_the_intensity_model_beats_the_forecast_and_fills_gaps(spark, tmp_path, fact, resolved):
     found = intensity.train_and_fill(fact, resolved(latest.NATIONAL_GENERATION), str(tmp_path))
     tested = found.where("row_kind = 'test'")
     baseline = mean_error(tested, "intensity_forecast", "intensity_actual")
@@ -157,7 +157,7 @@ def test_day_clusters_have_converged(spark, tmp_path, fact):
     assert distances == pytest.approx(to_centres.min(axis=1))
     assert (np.diff(centres.mean(axis=1)) > 0).all()
     assert np.square(distances).sum() < np.square(profiles - profiles.mean(axis=0)).sum() / 2
-    assert np.allclose([row.centre for row in table.read().orderBy("cluster_id").collect()], centres)
+    assert np.allclose(column(table.read().orderBy("cluster_id"), "centre"), centres)
 
 
 @pytest.mark.parametrize("levels, clusters", [([], []), ([9, 5, 9, 9, 5], [2, 1, 2, 2, 1])])

@@ -20,8 +20,6 @@ from halfhourly.operators.revisions import latest, latest_as_of, revisions
 from tests.comparison import assert_same_rows
 from tests.samples import at, rows
 
-pytestmark = pytest.mark.usefixtures("many_blocks")
-
 SCHEMA = "key string, time int, value int"
 SKEWED_KEYS = ["hot"] * 6 + ["a", "b", "z"]
 
@@ -35,7 +33,7 @@ def nulls_lowest(row):
     return [(value is not None, value) for value in row]
 
 
-def test_scans_equal_plain_windows(spark):
+def test_scans_equal_plain_windows(spark, any_size):
     table = literal_table(spark, skewed_rows([*SKEWED_KEYS, None, None, None]), SCHEMA)
     value, time = F.col("value"), F.col("time")
     ordered = series.OrderedSeries.of(table, ["key"], ["time"])
@@ -59,13 +57,13 @@ def test_scans_equal_plain_windows(spark):
     assert_same_rows(scanned.rows, expected)
 
 
-def test_a_long_series_is_cut_into_even_blocks(spark):
+def test_a_long_series_is_cut_into_even_blocks(spark, many_blocks):
     table = literal_table(spark, skewed_rows(["hot"]), SCHEMA)
     blocks = series.OrderedSeries.of(table, ["key"], ["time"]).blocks
     assert max(row["count"] for row in blocks.groupBy("_block").count().collect()) < 600 / 4
 
 
-def test_as_of_match_finds_the_version_in_force(spark):
+def test_as_of_match_finds_the_version_in_force(spark, any_size):
     chance = random.Random(1)
     versions = [(chance.choice(SKEWED_KEYS), chance.randrange(2, 9), n) for n in range(200)]
     questions = [(chance.choice([*SKEWED_KEYS, None]), chance.randrange(9), n) for n in range(300)]
@@ -119,7 +117,7 @@ def test_latest_as_of_ignores_what_came_later(spark):
         latest_as_of(table, ["key"], ["ingested_at"], [noon.replace(tzinfo=None)])
 
 
-def test_revisions_collapse_repeats_and_count_returns(spark):
+def test_revisions_collapse_repeats_and_count_returns(spark, any_size):
     versions = skewed_rows()
     expected = []
     for key, own in groupby(sorted(versions), lambda row: row[0]):
@@ -131,7 +129,7 @@ def test_revisions_collapse_repeats_and_count_returns(spark):
     assert rows(history.drop("replaced")) == expected
 
 
-def test_percentiles_are_exact(spark):
+def test_percentiles_are_exact(spark, any_size):
     chance = random.Random(2)
     samples = {
         "hot": [round(chance.expovariate(1), 2) for _ in range(1001)],

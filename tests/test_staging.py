@@ -39,7 +39,8 @@ def test_a_lone_fuel_mix_gives_the_same_rows_as_an_array_of_one(spark):
 
 
 def test_a_summer_portal_day_begins_on_the_previous_utc_date(spark, any_zone):
-    staged = stage(spark, staging.PORTAL_DEMAND, samples.portal_data(samples.portal("01-JUL-2025", 1)))
+    payload = samples.portal_data(samples.portal("01-JUL-2025", 1))
+    staged = stage(spark, staging.PORTAL_DEMAND, payload)
     assert rows(staged, "start_time", "end_time", "settlement_date", "settlement_period") == [
         (at("2025-06-30T23:00Z"), at("2025-06-30T23:30Z"), date(2025, 6, 30), 47)
     ]
@@ -114,7 +115,7 @@ def test_invalid_snapshots_are_quarantined_whole(spark, tmp_path):
     assert [payload for _, payload in rows(quarantine.read(), "id", "payload")] == [*verdicts][1:]
 
 
-def test_content_hashes_ignore_only_spacing_and_key_order(spark, many_blocks):
+def test_content_hashes_ignore_only_spacing_and_key_order(spark, any_size):
     texts = ['{"a":[1,2],"b":{"x":1,"y":2}}', '{ "b": {"y":2, "x":1}, "a": [1, 2] }']
     texts += ["[1,2]", "[2,1]", '["2",1]', "1", '"1"', "{", "{ ", "{ "]
     found = content_changes(snapshots(spark, *((feeds.NATIONAL, RECEIVED, t) for t in texts)))

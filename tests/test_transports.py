@@ -94,6 +94,15 @@ def test_a_live_run_sends_nothing_after_its_first_failure(spark, tmp_path):
     assert all(began <= stamp <= datetime.now(UTC) for stamp in stamps)
 
 
+def test_a_source_that_is_down_is_given_up(spark):
+    transport = LiveTransport(1, give_up_after=5, get=lambda *_: (0, b""), sleep=lambda _: None)
+    fetched = transport.fetch(request_table(spark, *((run_id, 1, "url") for run_id in range(30))))
+    results, attempts = zip(*rows(fetched, "result", "attempts"))
+    assert len(results) == 30
+    assert results.count("source_down") >= 29
+    assert sum(attempts) == 5
+
+
 def test_live_requests_stay_within_the_concurrency_limit(spark, tmp_path):
     note = journal(tmp_path / "open")
 

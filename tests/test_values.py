@@ -74,7 +74,8 @@ def test_numbers_keep_every_digit_and_round_half_away_from_zero(spark, any_ansi_
     expected = {text: Decimal(number) for text, number in bare.items()}
     expected |= dict.fromkeys(["999999999999.9999995", "1e12", "1e999999999", "true", "null"])
     expected |= {f'"{text}"': number for text, number in expected.items()}
-    expected |= dict.fromkeys(map(json.dumps, ["", " 1", "+1", "01", ".5", "5.", "12,5", "NaN", [1]]))
+    lookalikes = ["", " 1", "+1", "01", ".5", "5.", "12,5", "NaN", [1]]
+    expected |= dict.fromkeys(map(json.dumps, lookalikes))
     assert read_all(spark, expected, values.read_number(F.parse_json("text"))) == expected
 
 
