@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from halfhourly.jobs.marts import MartStore
 from halfhourly.jobs.warehouse import Warehouse
-from halfhourly.sources.snapshot_log import SnapshotLog
+from halfhourly.sources.snapshot_log import BY_DATE, SnapshotLog
 
 
 @dataclass(frozen=True)
@@ -15,10 +15,11 @@ class Lake:
 
     spark: SparkSession
     path: str
+    log_filed: str = BY_DATE
 
     @property
     def log(self) -> SnapshotLog:
-        return SnapshotLog(self.spark, f"{self.path}/snapshots")
+        return SnapshotLog(self.spark, f"{self.path}/snapshots", self.log_filed)
 
     @property
     def run_audit_path(self) -> str:

@@ -29,7 +29,7 @@ def log_inventory(log: SnapshotLog) -> DataFrame:
     """Per folder of the log, its snapshots, how many came as envelopes, and their size."""
     return (
         log.read()
-        .groupBy("source_name", "endpoint", "ingest_date")
+        .groupBy("source_name", "endpoint", log.filed)
         .agg(
             F.count("*").alias("n_snapshots"),
             F.count_if(F.col("origin") == ENVELOPE).alias("n_appended"),

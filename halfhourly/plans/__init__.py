@@ -1 +1 @@
-"""The transformations of the warehouse, as lazy DataFrame plans."""
+"""The transformations of the warehouse, as functions from DataFrames to DataFrames."""

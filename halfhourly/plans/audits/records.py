@@ -50,7 +50,7 @@ def unreadable_values(distinct_payloads: DataFrame) -> DataFrame:
     copies = ("n_copies", "first_seen")
 
     def rejects(model: staging.StagingModel) -> DataFrame:
-        rows = model.flatten(distinct_payloads, copies).where("rejected")
+        rows = model.rejects(distinct_payloads, copies)
         return rows.selectExpr(f"'{model.name}' AS model", *copies, "ingested_at", "unreadable")
 
     offences = union_all(concurrently(rejects, staging.MODELS)).selectExpr(

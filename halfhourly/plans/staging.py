@@ -83,7 +83,7 @@ class StagingModel:
     def stage(
         self, snapshots: DataFrame, strict: bool = False, keep: Sequence[str] = ()
     ) -> DataFrame:
-        """The model's rows. Those with an unreadable value are left out, or fail a strict job."""
+        """The model's rows. Those with an unreadable value are set aside, or fail a strict job."""
         readable = F.expr("NOT rejected")
         if strict:
             problem = F.format_string(
@@ -93,6 +93,10 @@ class StagingModel:
         rows = self.flatten(snapshots, ("id", *keep))
         return rows.where(readable).selectExpr(*keep, *self.columns)
 
+    def rejects(self, snapshots: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
+        """The rows that ``stage`` sets aside, each with its ``unreadable`` keys and texts."""
+        return self.flatten(snapshots, keep).where("rejected").drop("rejected")
+
 
 def _add_end_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("end_time", clock.period_end("start_time"))

@@ -12,6 +12,7 @@ from halfhourly.sources.live import LiveTransport
 from halfhourly.sources.raw import read_snapshots
 from halfhourly.sources.recorded import RecordedTransport
 from halfhourly.sources.tables import read_table
+from halfhourly.sources.transport import Transport
 from halfhourly.storage.scratch import written_down
 
 
@@ -38,10 +39,12 @@ def expand_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.planned_dates(_launches(spark, data_dir))
 
 
-def fetch_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_snapshots(
+    spark: SparkSession, data_dir: str, transport: Transport | None = None
+) -> DataFrame:
     """How each planned request ends under the retry policy, regardless of the rest of its run."""
     planned = requests.plan_requests(_launches(spark, data_dir), _catalog(spark, data_dir))
-    fetched = _recorded(spark, data_dir).fetch(planned)
+    fetched = (transport or _recorded(spark, data_dir)).fetch(planned)
     return fetched.select("run_id", "seq", "url", "result", "attempts", "wait_seconds", "payload")
 
 

@@ -10,13 +10,14 @@ from halfhourly.plans.facts import inputs_of, measured_half_hours
 from halfhourly.plans.latest import IMBALANCE, Latest, Resolution, latest_from
 from halfhourly.session import concurrently
 from halfhourly.sources.raw import read_distinct_payloads
+from halfhourly.sources.snapshot_log import BY_MONTH
 from halfhourly.storage.scratch import fresh_folder
 from halfhourly.storage.table import Table
 
 
-def scratch_lake(spark: SparkSession) -> Lake:
-    """An empty lake for one query to work in."""
-    return Lake(spark, fresh_folder(spark, "lake"))
+def scratch_lake(spark: SparkSession, log_filed: str = BY_MONTH) -> Lake:
+    """An empty lake for one query to work in, which lands all history at once if anything."""
+    return Lake(spark, fresh_folder(spark, "lake"), log_filed)
 
 
 def scratch_table(spark: SparkSession, purpose: str) -> Table:

@@ -17,13 +17,14 @@ from halfhourly.sources.raw import (
     read_snapshots,
     scan_snapshots,
 )
+from halfhourly.sources.snapshot_log import BY_DATE
 from halfhourly.sources.tables import read_table
 from halfhourly.storage.scratch import fresh_folder
 
 
 def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory of a snapshot log that starts from the raw tables and takes the envelopes."""
-    log = scratch_lake(spark).log
+    log = scratch_lake(spark, BY_DATE).log
     log.append(scan_snapshots(spark, data_dir), origin=landing.IMPORTED)
     landing.land_envelopes(spread(read_table(spark, data_dir, "fetch_envelopes")), log)
     return landing.log_inventory(log)

@@ -95,8 +95,8 @@ def merge_latest_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_lake(spark).marts
     store.merge(latest.IMBALANCE, read_distinct_payloads(spark, data_dir, [feeds.IMBALANCE]))
     before = store.latest(latest.IMBALANCE)
-    envelopes = validate_envelopes(read_table(spark, data_dir, "fetch_envelopes"))
-    store.merge(latest.IMBALANCE, accepted_snapshots(envelopes))
+    envelopes = read_table(spark, data_dir, "fetch_envelopes").where(feeds.IMBALANCE.selector)
+    store.merge(latest.IMBALANCE, accepted_snapshots(validate_envelopes(envelopes)))
     return merge_actions(before, store.latest(latest.IMBALANCE), latest.IMBALANCE.key)
 
 

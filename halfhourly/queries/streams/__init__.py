@@ -7,6 +7,7 @@ from halfhourly.plans import latest, marts
 from halfhourly.plans.audits.refetching import fetches_per_day
 from halfhourly.queries.inputs import scratch_lake
 from halfhourly.sources.raw import stream_snapshots
+from halfhourly.sources.snapshot_log import BY_DATE
 from halfhourly.sources.tables import stream_table
 from halfhourly.storage.scratch import fresh_folder
 from halfhourly.streaming import landing
@@ -17,7 +18,7 @@ from halfhourly.streaming.staging import read_staged, start_staging
 
 def stream_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A snapshot log filled from the stream of envelopes, each accepted one exactly once."""
-    log = scratch_lake(spark).log
+    log = scratch_lake(spark, BY_DATE).log
     await_all(landing.start_landing(stream_table(spark, data_dir, "fetch_envelopes"), log))
     return log.read().select("source_name", "endpoint", "ingested_at", "ingest_date", "payload")
 

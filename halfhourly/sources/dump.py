@@ -17,6 +17,8 @@ _TEXT_FORMAT = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# Spark's JSON reader refuses a string of over 20 million characters, so payloads go in pieces.
+_PIECE_LENGTH = 4_000_000
 
 
 class RestoreMismatch(Exception):
@@ -25,10 +27,12 @@ class RestoreMismatch(Exception):
 
 def dump_raw(spark: SparkSession, data_dir: str, dump_dir: str, compression: str = "none") -> None:
     """Write each raw table to a new folder of text files, one snapshot per line."""
+    starts = F.sequence(F.lit(1), F.length("payload") + 1, F.lit(_PIECE_LENGTH))
+    pieces = F.transform(starts, lambda start: F.substring("payload", start, _PIECE_LENGTH))
 
     def dump(name: str) -> None:
-        writer = spread(read_table(spark, data_dir, name), "id").write.options(**_TEXT_FORMAT)
-        writer.json(f"{dump_dir}/{name}", compression=compression)
+        lines = spread(read_table(spark, data_dir, name), "id").withColumn("payload", pieces)
+        lines.write.options(**_TEXT_FORMAT).json(f"{dump_dir}/{name}", compression=compression)
 
     concurrently(dump, _TABLES)
 
@@ -37,8 +41,10 @@ def restore_raw(spark: SparkSession, dump_dir: str, data_dir: str) -> None:
     """Create the raw tables from a dump. A damaged line fails the job."""
 
     def restore(name: str) -> None:
-        reader = spark.read.schema(SCHEMAS[name]).options(mode="FAILFAST", **_TEXT_FORMAT)
-        reader.json(f"{dump_dir}/{name}").write.parquet(table_path(data_dir, name))
+        schema = SCHEMAS[name].replace("payload string", "payload array<string>")
+        reader = spark.read.schema(schema).options(mode="FAILFAST", **_TEXT_FORMAT)
+        table = reader.json(f"{dump_dir}/{name}").withColumn("payload", F.array_join("payload", ""))
+        table.write.parquet(table_path(data_dir, name))
 
     concurrently(restore, _TABLES)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halfhourly.functions.documents import is_json
 from halfhourly.operators.as_of import as_of_match
+from halfhourly.operators.lookup import salted_lookup
 from halfhourly.sources import transport
 from halfhourly.sources.transport import RetryPolicy
 
@@ -63,7 +64,5 @@ class RecordedTransport:
             valid_from="served_from",
             version="reply_id",
         )
-        # Bodies travel only in this join. Their stored size says little about their real one, so
-        # they must never be broadcast; adaptive execution splits a reply that is asked too often.
-        answers = self.replies.select("reply_id", "statuses", "body").hint("merge")
-        return matched.join(answers, "reply_id", "left")
+        answers = self.replies.select("reply_id", "statuses", "body")
+        return salted_lookup(matched, answers, "reply_id")

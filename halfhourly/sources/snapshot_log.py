@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,10 @@ from halfhourly.session import scoped_setting
 from halfhourly.sources.raw import SNAPSHOT_COLUMNS
 from halfhourly.storage.folder import Folder
 
-_FOLDERS = ("source_name", "endpoint", "ingest_date")
-_STORED_SCHEMA = (
-    "id bigint, ingested_at timestamp, payload string, origin string, run_id bigint, seq int, "
-    "odd_endpoint string, source_name string, endpoint string, ingest_date date"
-)
-_COLUMNS = (*SNAPSHOT_COLUMNS, "ingest_date", "origin", "run_id", "seq")
+BY_DATE = "ingest_date"
+BY_MONTH = "ingest_month"
+_TIME_FOLDERS = {BY_DATE: clock.utc_date, BY_MONTH: clock.utc_month}
+
 _OPTIONAL_COLUMNS = {"id": "bigint", "run_id": "bigint", "seq": "int"}
 
 # An endpoint that can't name a folder (empty, very long or not ASCII) is filed under a shared
@@ -32,93 +31,99 @@ _BATCH_AREA = "batch"
 _STREAM_AREA = "stream"
 
 
+@dataclass(frozen=True)
 class SnapshotLog:
     """Responses are only ever added: no stored row is changed, and repeats are kept.
 
-    One batch job and one stream may append at the same time.
+    One batch job and one stream may append at the same time. An append writes at least a file per
+    folder that it touches, so a log that takes years of receipts at once is better ``filed`` by
+    month. The choice holds for the life of the log.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    spark: SparkSession
+    path: str
+    filed: str = BY_DATE
 
     def append(self, snapshots: DataFrame, origin: str) -> None:
         """Add snapshots, labelled with where they came from.
 
         Those without an ``id`` get a random one. A request's ``run_id`` and ``seq`` are kept.
         """
-        writer = _stored_form(snapshots, origin).write.mode("append").partitionBy(*_FOLDERS)
+        writer = self._stored_form(snapshots, origin).write.partitionBy(*self._folders)
         with self._using_all_cores():
-            writer.parquet(f"{self.path}/{_BATCH_AREA}")
+            writer.mode("append").parquet(f"{self.path}/{_BATCH_AREA}")
 
     def append_stream(
         self, snapshots: DataFrame, origin: str, writer: Callable[[DataFrame], DataStreamWriter]
     ) -> StreamingQuery:
         """Start adding a stream's snapshots, each once. ``writer`` sets checkpoint and trigger."""
-        partitioned = writer(_stored_form(snapshots, origin)).partitionBy(*_FOLDERS)
+        partitioned = writer(self._stored_form(snapshots, origin)).partitionBy(*self._folders)
         with self._using_all_cores():
             return partitioned.start(f"{self.path}/{_STREAM_AREA}", "parquet")
 
     def read(self) -> DataFrame:
-        """All snapshots. Filters on source, endpoint and ingest date skip whole folders."""
+        """All snapshots. Filters on the columns that name folders skip those folders."""
         areas = [area for area in self._areas if Folder(self.spark, area).exists()]
-        reader = self.spark.read.schema(_STORED_SCHEMA)
         # Left alone, Spark lists the log with one task for every folder.
         listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
         cores = str(self.spark.sparkContext.defaultParallelism)
         with scoped_setting(self.spark, listing_tasks, cores):
-            scans = [reader.parquet(area) for area in areas]
-        stored = union_all(scans or [literal_table(self.spark, [], _STORED_SCHEMA)])
+            scans = [self.spark.read.schema(self._schema).parquet(area) for area in areas]
+        stored = union_all(scans or [literal_table(self.spark, [], self._schema)])
         # Two branches rather than one coalesce, which would keep filters from reaching folders.
         is_odd = F.col("endpoint") == _ODD_FOLDER
         odd = stored.where(is_odd).withColumn("endpoint", F.col("odd_endpoint"))
-        return stored.where(~is_odd).unionByName(odd).selectExpr(*_COLUMNS)
+        return stored.where(~is_odd).unionByName(odd).selectExpr(*self._columns)
 
     def stream(self) -> DataFrame:
         """The snapshots that the log has and those that are appended to it, as a stream."""
         for area in self._areas:
             Folder(self.spark, area).create()
         stored = union_all(
-            self.spark.readStream.schema(_STORED_SCHEMA).parquet(area) for area in self._areas
+            self.spark.readStream.schema(self._schema).parquet(area) for area in self._areas
         )
         spelled = stored.withColumn("endpoint", F.coalesce("odd_endpoint", "endpoint"))
-        return spelled.selectExpr(*_COLUMNS)
+        return spelled.selectExpr(*self._columns)
 
     @property
     def _areas(self) -> list[str]:
         return [f"{self.path}/{area}" for area in (_BATCH_AREA, _STREAM_AREA)]
 
-    def _using_all_cores(self) -> AbstractContextManager:
-        """A small append costs by the file, not the byte, so it shouldn't shrink to one task."""
-        name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-        return scoped_setting(self.spark, name, "1k")
+    @property
+    def _folders(self) -> tuple[str, ...]:
+        return "source_name", "endpoint", self.filed
+
+    @property
+    def _columns(self) -> tuple[str, ...]:
+        return *SNAPSHOT_COLUMNS, self.filed, "origin", "run_id", "seq"
 
+    @property
+    def _schema(self) -> str:
+        return (
+            "id bigint, ingested_at timestamp, payload string, origin string, run_id bigint, "
+            f"seq int, odd_endpoint string, source_name string, endpoint string, {self.filed} date"
+        )
 
-def _stored_form(snapshots: DataFrame, origin: str) -> DataFrame:
-    endpoint = F.col("endpoint")
-    folder_safe = matches(endpoint, _FOLDER_SAFE)
-    absent = {
-        name: F.lit(None).cast(data_type)
-        for name, data_type in _OPTIONAL_COLUMNS.items()
-        if name not in snapshots.columns
-    }
-    filed = snapshots.withColumns(
-        {
-            **absent,
+    def _stored_form(self, snapshots: DataFrame, origin: str) -> DataFrame:
+        endpoint = F.col("endpoint")
+        folder_safe = matches(endpoint, _FOLDER_SAFE)
+        absent = {
+            name: F.lit(None).cast(data_type)
+            for name, data_type in _OPTIONAL_COLUMNS.items()
+            if name not in snapshots.columns
+        }
+        labels = {
             "odd_endpoint": F.when(~folder_safe, endpoint),
             "endpoint": F.when(folder_safe, endpoint).otherwise(_ODD_FOLDER),
-            "ingest_date": clock.utc_date("ingested_at"),
+            self.filed: _TIME_FOLDERS[self.filed]("ingested_at"),
             "origin": F.lit(origin),
         }
-    )
-    # Rebalancing gives a quiet day one file and splits a busy day among as many tasks as it needs.
-    return filed.hint("rebalance", *_FOLDERS).selectExpr(
-        "nvl(id, xxhash64(uuid())) AS id",
-        "ingested_at",
-        "payload",
-        "origin",
-        "run_id",
-        "seq",
-        "odd_endpoint",
-        *_FOLDERS,
-    )
+        # Rebalancing gives a quiet folder one file and splits a busy one among several tasks.
+        balanced = snapshots.withColumns(absent | labels).hint("rebalance", *self._folders)
+        identified = balanced.withColumn("id", F.expr("nvl(id, xxhash64(uuid()))"))
+        return identified.selectExpr(*self._columns, "odd_endpoint")
+
+    def _using_all_cores(self) -> AbstractContextManager:
+        """A small append costs by the file, not the byte, so it shouldn't shrink to one task."""
+        name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+        return scoped_setting(self.spark, name, "1k")

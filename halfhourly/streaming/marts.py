@@ -33,7 +33,10 @@ def start_latest(
 def start_marts(
     snapshots: DataFrame, path: str, marts: Sequence[Mart] = MARTS, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep marts current in the ``MartStore`` at ``path``, whichever of their feeds runs ahead."""
+    """Keep marts current in the ``MartStore`` at ``path``, whichever of their feeds runs ahead.
+
+    A resumed stream doesn't go back for feeds that it skipped, so further marts need a new path.
+    """
 
     def refresh(batch: DataFrame) -> None:
         MartStore(batch.sparkSession, path).refresh(distinct_payloads(batch), marts)

@@ -15,6 +15,7 @@ from halfhourly.operators import series
 from halfhourly.operators.as_of import as_of_match
 from halfhourly.operators.frames import literal_table
 from halfhourly.operators.gaps import missing_runs
+from halfhourly.operators.lookup import salted_lookup
 from halfhourly.operators.percentiles import exact_percentiles
 from halfhourly.operators.revisions import latest, latest_as_of, revisions
 from tests.comparison import assert_same_rows
@@ -84,6 +85,15 @@ def test_as_of_match_finds_the_version_in_force(spark, any_size):
     assert rows(matched, "question", "version") == expected
 
 
+def test_a_salted_lookup_equals_a_join_and_splits_the_hot_key(spark, many_blocks):
+    table = literal_table(spark, skewed_rows([*SKEWED_KEYS, None]), SCHEMA)
+    values = literal_table(spark, [("hot", 1), ("a", 2), ("unused", 3)], "key string, wide int")
+    found = salted_lookup(table, values, "key", rows_per_share=10)
+    assert_same_rows(found, table.join(values, "key", "left"))
+    tasks = found.where("key = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < sum(task["count"] for task in tasks) / 3
+
+
 SMALL = st.none() | st.integers(0, 2)
 
 

@@ -57,6 +57,13 @@ def test_a_report_parses_only_the_feeds_that_it_needs(spark, small_tables, plan_
     assert plan_of(marts.greenest_vs_cheapest(spark, small_tables)).count("parseJson") == 2
 
 
+def test_feeds_of_one_table_share_its_scan(spark, small_tables, plan_of):
+    accuracy = marts.demand_forecast_accuracy(spark, small_tables)
+    accuracy.collect()
+    as_run = plan_of(accuracy).partition("== Initial Plan ==")[0]
+    assert as_run.count("Scan parquet") == 1
+
+
 def test_missed_polls_read_no_payloads(spark, small_tables, plan_of):
     assert "payload#" not in plan_of(audits.missed_polls(spark, small_tables))
 

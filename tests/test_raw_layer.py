@@ -8,6 +8,7 @@ from halfhourly.operators.frames import literal_table
 from halfhourly.plans.audits.timeliness import summarise_runs
 from halfhourly.sources import dump, run_log
 from halfhourly.sources.raw import SNAPSHOT_COLUMNS, feed_history, scan_snapshots
+from halfhourly.sources.snapshot_log import BY_MONTH, SnapshotLog
 from halfhourly.sources.tables import SCHEMAS
 from halfhourly.storage.table import Table
 from tests import awkward, samples
@@ -35,6 +36,14 @@ def test_appending_again_doubles_the_rows_and_changes_no_file(spark, lake, any_z
     assert rows(lake.log.read(), *SNAPSHOT_COLUMNS) == 2 * rows(response)
 
 
+def test_a_log_can_be_filed_by_month(spark, tmp_path):
+    log = SnapshotLog(spark, str(tmp_path), BY_MONTH)
+    received = ("2025-07-01T00:00Z", "2025-08-01T00:30+01:00")
+    log.append(samples.snapshots(spark, *((feeds.IMBALANCE, t, "{}") for t in received)), "test")
+    assert [path.parent.name for path in stored_files(log)] == ["ingest_month=2025-07-01"]
+    assert log.read().count() == 2
+
+
 def test_refused_envelopes_are_quarantined_with_a_reason(spark, lake):
     accepted = (LATE_EVENING, "neso", None, "{}")
     refused = [
@@ -61,7 +70,8 @@ def test_any_feed_can_be_scanned(spark, awkward_tables):
 
 def test_a_dump_restores_exactly_and_a_changed_one_is_noticed(spark, tmp_path):
     original, text, restored, altered = (str(tmp_path / name) for name in "abcd")
-    payloads = ["", " padded\t", 'a "quote" and \\ \r\n\x00 ', "Tŵr 🌬", "null", "price 12"]
+    payloads = ["", " padded\t", 'a "quote" and \\ \r\n\x00\u2028', "Tŵr 🌬", "null"]
+    payloads += ["é🌬" * 7_000_001, "price 12"]
     received = "2024-10-27T01:00:00.000001Z"
     samples.add_responses(original, [(feeds.IMBALANCE, received, text) for text in payloads])
 

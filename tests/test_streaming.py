@@ -75,7 +75,7 @@ def test_staging(spark, inbox, path):
     everything, stored = scan_snapshots(spark, inbox), read_staged(spark, path)
     for model in staging.MODELS:
         assert_same_rows(stored[model.name], model.stage(everything))
-    rejected = staging.NATIONAL.flatten(everything).where("rejected").drop("rejected")
+    rejected = staging.NATIONAL.rejects(everything)
     assert_same_rows(read_rejected(spark, path, staging.NATIONAL), rejected)
 
 
