@@ -40,7 +40,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     if options.run is _list:
         return _list()
-    return options.run(spark or create_session(options.master), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    return options.run(spark or create_session(options.master, settings), options)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -142,6 +143,7 @@ def _ingestion(spark: SparkSession, options: argparse.Namespace) -> Ingestion:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("halfhourly", description=__doc__)
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="SETTING=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *folders: str) -> argparse.ArgumentParser:

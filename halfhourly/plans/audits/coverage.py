@@ -7,7 +7,7 @@ from halfhourly import feeds
 from halfhourly.functions import clock
 from halfhourly.functions.values import as_decimal
 from halfhourly.operators.flatten import Records, flatten
-from halfhourly.operators.frames import literal_table
+from halfhourly.operators.frames import literal_table, union_all
 from halfhourly.operators.gaps import missing_runs
 from halfhourly.operators.ranges import chunk_ranges
 from halfhourly.plans import requests, staging
@@ -80,6 +80,22 @@ def refetch_plan(gaps: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def off_calendar(distinct_payloads: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+    """Per model, each ``start_time`` that the facts ignore, why, and how many rows have it."""
+    staged = staging.stage_all(distinct_payloads, keep=["n_copies"])
+    starts = union_all(
+        rows.selectExpr(f"'{name}' AS model", "start_time", "n_copies")
+        for name, rows in staged.items()
+    )
+    on_the_half_hour = F.col("start_time") == clock.half_hour_start("start_time")
+    reason = F.when(on_the_half_hour, "outside_calendar").otherwise("off_half_hour")
+    return (
+        starts.where(~calendar.has())
+        .groupBy("model", "start_time", reason.alias("reason"))
+        .agg(F.sum("n_copies").alias("n_rows"))
+    )
+
+
 def missed_polls(snapshots: DataFrame) -> DataFrame:
     """Each stretch of a feed's polling schedule in which nothing landed. Reads no payloads."""
     is_portal = F.col("source_name") == feeds.NESO

@@ -50,6 +50,24 @@ def feed_health(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def feed_freshness(distinct_payloads: DataFrame) -> DataFrame:
+    """Per feed, when it last answered, last answered validly, and last said anything new.
+
+    A stuck source goes on sending valid copies, which only ``stale_seconds`` gives away.
+    """
+    is_valid = f"FILTER (WHERE status = '{VALID}')"
+    times = (
+        label_snapshots(distinct_payloads)
+        .groupBy(*FEED)
+        .agg(
+            F.expr("max(ingested_at) AS last_received"),
+            F.expr(f"max(ingested_at) {is_valid} AS last_valid"),
+            F.expr(f"max(first_seen) {is_valid} AS last_new"),
+        )
+    )
+    return times.withColumn("stale_seconds", clock.seconds_between("last_new", "last_received"))
+
+
 def shape_drift(distinct_payloads: DataFrame) -> DataFrame:
     """Which top-level record keys each feed has sent, in an array or alone, how often and when.
 

@@ -4,12 +4,13 @@ Where a publisher says when it issued a value, that outranks when it was fetched
 backfill or a stale cache can deliver an old publication after a new one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from halfhourly import feeds
 from halfhourly.operators import revisions
 from halfhourly.plans import staging
 
@@ -125,6 +126,11 @@ def latest_from(snapshots: DataFrame) -> Latest:
     return lambda resolution: resolution.resolve(resolution.model.stage(snapshots))
 
 
+def snapshots_for(resolutions: Iterable[Resolution], snapshots: DataFrame) -> DataFrame:
+    """Those snapshots that any of the resolutions reads."""
+    return snapshots.where(feeds.any_of(resolution.model.feed for resolution in resolutions))
+
+
 def settled_demand(portal_demand: DataFrame) -> DataFrame:
     """Resolved portal rows without the zeros that stand in for demand and flows until settlement.
 

@@ -1,6 +1,6 @@
 """The derived tables that are kept in storage, and what each is made from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,13 @@ class Mart:
     day: Callable[[], Column] | None = None
 
 
+def inputs_of(marts: Iterable[Mart]) -> list[Resolution]:
+    """Everything that some marts are made from, each once."""
+    return list(dict.fromkeys(resolution for mart in marts for resolution in mart.inputs))
+
+
 def day_of_start() -> Column:
+    """The UTC date of a row's ``start_time``."""
     return clock.utc_date("start_time")
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfhourly.functions import clock
+
 MEASURES = ("intensity_forecast", "intensity_actual", "market_price")
 BEST_KNOWN_INTENSITY = "coalesce(intensity_actual, intensity_forecast)"
 
@@ -26,6 +28,25 @@ def regional_greenest_vs_cheapest(regional: DataFrame, fact: DataFrame) -> DataF
     return _best_periods(matched, "region_id", "settlement_date")
 
 
+def best_windows(fact: DataFrame, periods: int) -> DataFrame:
+    """``greenest_vs_cheapest`` for a load that runs for ``periods`` half hours on end.
+
+    Each half hour stands for the window that begins with it and carries that window's means. A
+    window may run past midnight, but not across a half hour without an intensity or a price.
+    """
+    if periods < 1:
+        raise ValueError("a window has at least one half hour")
+    members = _comparable(fact).withColumn("place", F.expr(f"explode(sequence(0, {periods - 1}))"))
+    window_start = clock.shift("start_time", F.col("place") * -clock.HALF_HOUR)
+    windows = members.groupBy(window_start.alias("start_time")).agg(
+        F.count("*").alias("n_members"),
+        F.avg("intensity").alias("intensity"),
+        F.avg("market_price").alias("market_price"),
+    )
+    whole = windows.where(F.col("n_members") == periods).select("*", *clock.settlement_columns())
+    return _best_periods(whole, "settlement_date").withColumnRenamed("n_periods", "n_windows")
+
+
 def time_of_day_profile(fact: DataFrame) -> DataFrame:
     """Per month and time of day, the usual intensity and price, and how often it won its day."""
 

@@ -72,7 +72,7 @@ class StagingModel:
         )
 
     def flatten(self, snapshots: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
-        """All rows of the model's feed, rejected ones included, after the snapshot's ``keep``."""
+        """All rows of the feed, rejected ones too, led by the snapshots' columns to ``keep``."""
         own = snapshots.where(self.feed.selector)
         rows = flatten(own, self.records, keep=(*keep, "ingested_at"))
         for derive in self.derivations:

@@ -27,6 +27,11 @@ def gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.refetch_plan(gaps, read_table(spark, data_dir, "feed_catalog"))
 
 
+def off_calendar_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged times that never reach the facts, being off the half hour or the calendar."""
+    return coverage.off_calendar(read_distinct_payloads(spark, data_dir))
+
+
 def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a feed's scheduled fetches landed nothing."""
     return coverage.missed_polls(scan_snapshots(spark, data_dir))

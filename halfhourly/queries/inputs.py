@@ -16,7 +16,7 @@ from halfhourly.storage.table import Table
 
 
 def scratch_lake(spark: SparkSession, log_filed: str = BY_MONTH) -> Lake:
-    """An empty lake for one query to work in, which lands all history at once if anything."""
+    """An empty lake for a query. Queries land years of receipts at once, hence by month."""
     return Lake(spark, fresh_folder(spark, "lake"), log_filed)
 
 

@@ -10,7 +10,7 @@ from halfhourly.plans import facts, latest, marts
 from halfhourly.plans.reports import accuracy, imports, prices, timing
 from halfhourly.queries import revisions
 from halfhourly.queries.inputs import latest_tables, latest_values, measures, scratch_lake
-from halfhourly.sources.raw import distinct_payloads, scan_snapshots
+from halfhourly.sources.raw import scan_snapshots
 from halfhourly.sources.tables import read_table
 
 
@@ -22,7 +22,7 @@ def half_hour_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def half_hour_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after the envelopes have landed and their months been rewritten."""
     lake = scratch_lake(spark)
-    lake.marts.refresh(distinct_payloads(scan_snapshots(spark, data_dir)), [marts.HALF_HOUR_FACT])
+    lake.marts.refresh(scan_snapshots(spark, data_dir), [marts.HALF_HOUR_FACT])
     envelopes = spread(read_table(spark, data_dir, "fetch_envelopes"))
     lake.marts.refresh(land_envelopes(envelopes, lake.log), [marts.HALF_HOUR_FACT])
     return lake.marts.read(marts.HALF_HOUR_FACT)
@@ -67,6 +67,11 @@ def regional_greenest_vs_cheapest(spark: SparkSession, data_dir: str) -> DataFra
     return timing.regional_greenest_vs_cheapest(regional, market)
 
 
+def greenest_window(spark: SparkSession, data_dir: str, periods: int = 6) -> DataFrame:
+    """Each day's greenest and cheapest start for a load that runs for several half hours."""
+    return timing.best_windows(measures(spark, data_dir, timing.MEASURES), periods)
+
+
 def time_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which times of day are usually green and cheap, month by month."""
     return timing.time_of_day_profile(measures(spark, data_dir, timing.MEASURES))

@@ -60,6 +60,11 @@ def payload_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_audits.shape_drift(distinct_payloads(scan_snapshots(spark, data_dir)))
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each feed last answered, and for how long it has had nothing new to say."""
+    return snapshot_audits.feed_freshness(distinct_payloads(scan_snapshots(spark, data_dir)))
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response told anything that its feed's previous one hadn't."""
     return snapshot_audits.content_changes(scan_snapshots(spark, data_dir))

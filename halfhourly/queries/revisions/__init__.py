@@ -11,7 +11,7 @@ from halfhourly.plans import latest
 from halfhourly.plans.envelopes import accepted_snapshots, validate_envelopes
 from halfhourly.queries.inputs import imbalance_revisions, latest_values, scratch_lake
 from halfhourly.queries.staging import stg_elexon_imbalance
-from halfhourly.sources.raw import read_distinct_payloads, read_snapshots
+from halfhourly.sources.raw import read_snapshots, scan_snapshots
 from halfhourly.sources.tables import read_table
 
 # Shortly after each clock change, while the days around it were still being revised.
@@ -93,7 +93,7 @@ def carbon_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_latest_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored latest imbalance values after the envelopes are merged in, and what that did."""
     store = scratch_lake(spark).marts
-    store.merge(latest.IMBALANCE, read_distinct_payloads(spark, data_dir, [feeds.IMBALANCE]))
+    store.merge(latest.IMBALANCE, scan_snapshots(spark, data_dir, feeds.ELEXON))
     before = store.latest(latest.IMBALANCE)
     envelopes = read_table(spark, data_dir, "fetch_envelopes").where(feeds.IMBALANCE.selector)
     store.merge(latest.IMBALANCE, accepted_snapshots(validate_envelopes(envelopes)))

@@ -25,6 +25,7 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SINGLE_MACHINE_SETTINGS = {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "16"}
 
 
 def create_session(
@@ -34,9 +35,15 @@ def create_session(
     builder = SparkSession.builder.appName("halfhourly")
     if master:
         builder = builder.master(master)
+        if is_single_machine(master):
+            builder = builder.config(map=_SINGLE_MACHINE_SETTINGS)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 @contextmanager
 def scoped_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one session setting for the duration of a block."""

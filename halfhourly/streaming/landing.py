@@ -8,12 +8,16 @@ from halfhourly.functions import clock
 from halfhourly.jobs.landing import ENVELOPE, quarantine_path
 from halfhourly.plans.audits.snapshots import FEED, feed_health
 from halfhourly.plans.envelopes import accepted_snapshots, refused_envelopes, validate_envelopes
+from halfhourly.session import scoped_setting
 from halfhourly.sources.snapshot_log import SnapshotLog
 from halfhourly.storage.folder import Folder
 from halfhourly.storage.table import Table
 from halfhourly.storage.upsert import upsert
 from halfhourly.streaming.control import for_each_batch, resumable
 
+# Every state store is committed in every batch, and a few can hold centuries of feed health.
+_STATE_STORES = "8"
+
 _CONTENT = [*FEED, "payload_sha256"]
 _DISTINCT_SCHEMA = (
     "source_name string, endpoint string, payload_sha256 string, payload_bytes bigint, "
@@ -86,7 +90,8 @@ def start_feed_health(
         upsert(table, changed, key, counters, clock.utc_date("window_start"))
 
     writer = resumable(feed_health(snapshots), f"{path}/checkpoint", interval)
-    return [for_each_batch(writer.outputMode("update"), store)]
+    with scoped_setting(snapshots.sparkSession, "spark.sql.shuffle.partitions", _STATE_STORES):
+        return [for_each_batch(writer.outputMode("update"), store)]
 
 
 def read_feed_health(spark: SparkSession, path: str) -> DataFrame:

@@ -5,16 +5,14 @@ Each micro-batch is merged into the stored latest values by rank, which gives th
 whatever the order, the size or the repetition of the batches.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from halfhourly import feeds
 from halfhourly.jobs.marts import MartStore
-from halfhourly.plans.latest import Resolution
-from halfhourly.plans.marts import MARTS, Mart
-from halfhourly.sources.raw import distinct_payloads
+from halfhourly.plans.latest import Resolution, snapshots_for
+from halfhourly.plans.marts import MARTS, Mart, inputs_of
 from halfhourly.streaming.control import for_each_batch, resumable
 
 
@@ -24,10 +22,11 @@ def start_latest(
     """Keep one feed's latest values current in the ``MartStore`` at ``path``."""
 
     def merge(batch: DataFrame) -> None:
-        MartStore(batch.sparkSession, path).merge(resolution, distinct_payloads(batch))
+        MartStore(batch.sparkSession, path).merge(resolution, batch)
 
+    relevant = snapshots_for([resolution], snapshots)
     checkpoint = f"{path}/checkpoints/{resolution.name}"
-    return [for_each_batch(resumable(_only(snapshots, [resolution]), checkpoint, interval), merge)]
+    return [for_each_batch(resumable(relevant, checkpoint, interval), merge)]
 
 
 def start_marts(
@@ -39,12 +38,7 @@ def start_marts(
     """
 
     def refresh(batch: DataFrame) -> None:
-        MartStore(batch.sparkSession, path).refresh(distinct_payloads(batch), marts)
+        MartStore(batch.sparkSession, path).refresh(batch, marts)
 
-    relevant = _only(snapshots, (resolution for mart in marts for resolution in mart.inputs))
+    relevant = snapshots_for(inputs_of(marts), snapshots)
     return [for_each_batch(resumable(relevant, f"{path}/checkpoints/marts", interval), refresh)]
-
-
-def _only(snapshots: DataFrame, resolutions: Iterable[Resolution]) -> DataFrame:
-    """Filter in the stream itself: a filter on a micro-batch no longer reaches the scan."""
-    return snapshots.where(feeds.any_of(resolution.model.feed for resolution in resolutions))

@@ -39,11 +39,12 @@ def mean_error(frame, predicted, actual) -> float:
     return frame.agg(F.avg(F.abs(F.col(predicted) - F.col(actual)).cast("double"))).first()[0]
 
 
-@pytest.mark.parametrize("noise", [1, 15, 5000])
-def test_the_robust_fit_equals_slow_reweighting(spark, noise):
+@pytest.mark.parametrize("noise, worst_spike", [(1, 0), (15, 1e11), (5000, 0)])
+def test_the_robust_fit_equals_slow_reweighting(spark, noise, worst_spike):
     chance = np.random.default_rng(0)
     design = np.c_[np.ones(200), chance.uniform(18, 45, 200), chance.uniform(0, 80, 200)]
     prices = design @ [20, 4, -1] + noise * chance.standard_t(2, 200)
+    prices[0] += worst_spike
     table = [(float(y), float(x[1] * 1000), float(x[2])) for y, x in zip(prices, design)]
     fit = price.robust_price_fit(literal_table(spark, [*table, (1.0, None, 1.0)], PRICED)).first()
 
