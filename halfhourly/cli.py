@@ -11,6 +11,7 @@ from halfhourly.jobs import landing
 from halfhourly.jobs.ingestion import Ingestion
 from halfhourly.jobs.lake import Lake
 from halfhourly.operators.checks import PASS, WARN
+from halfhourly.plans.audits.timeliness import summarise_runs
 from halfhourly.plans.requests import JOBS
 from halfhourly.queries import (
     audits,
@@ -24,12 +25,13 @@ from halfhourly.queries import (
     streams,
 )
 from halfhourly.session import create_session
-from halfhourly.sources import dump
+from halfhourly.sources import dump, run_log
 from halfhourly.sources.live import LiveTransport, public_catalog
 from halfhourly.sources.raw import scan_snapshots
 from halfhourly.sources.recorded import RecordedTransport
-from halfhourly.sources.tables import read_table
+from halfhourly.sources.tables import read_table, stream_table
 from halfhourly.streaming.control import await_all
+from halfhourly.streaming.landing import start_landing
 from halfhourly.streaming.marts import start_marts
 
 _QUERY_MODULES = (ingestion, raw, staging, quality, revisions, marts, audits, streams, models)
@@ -99,6 +101,13 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _land(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Append a data folder's new envelopes to the lake's snapshot log, each exactly once."""
+    envelopes = stream_table(spark, options.data, "fetch_envelopes")
+    await_all(start_landing(envelopes, Lake(spark, options.lake).log, options.interval))
+    return 0
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild the lake's staging models and calendar, and run all data checks."""
     lake = Lake(spark, options.lake)
@@ -132,6 +141,13 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _run_log(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load a collector's text log into the lake, and summarise its runs."""
+    runs = run_log.load_run_log(run_log.read_lines(spark, options.logs), options.lake)
+    summarise_runs(runs).orderBy("source_name").show(truncate=False)
+    return 0
+
+
 def _ingestion(spark: SparkSession, options: argparse.Namespace) -> Ingestion:
     lake = Lake(spark, options.lake)
     if not options.replay:
@@ -147,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *folders: str) -> argparse.ArgumentParser:
-        name = run.__name__.strip("_")
+        name = run.__name__.strip("_").replace("_", "-")
         own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         own.set_defaults(run=run)
         for folder in folders:
@@ -174,7 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     build = command(_build, "lake")
     build.add_argument("--warn-only", nargs="*", default=(), metavar="MODEL.CHECK.COLUMN")
     build.add_argument("--warn-limit", type=int, help="failures above which a warning is an error")
-    command(_refresh, "lake").add_argument("--interval", help="keep running, such as '1 minute'")
+    for streaming in (command(_land, "data", "lake"), command(_refresh, "lake")):
+        streaming.add_argument("--interval", help="keep running, such as '1 minute'")
+    command(_run_log, "logs", "lake")
     command(_dump, "data", "dump").add_argument("--compression", default="none")
     command(_restore, "dump", "data").add_argument("--verify-against", metavar="PATH")
     return parser

@@ -1,3 +1,5 @@
+"""The data checks and the build that runs them. The faulty rows are made up for the tests."""
+
 from collections import Counter
 
 import pytest

@@ -1,3 +1,5 @@
+"""The commands, as an operator would run them."""
+
 import pytest
 
 from halfhourly.cli import main
@@ -43,6 +45,20 @@ def test_a_lake_is_loaded_checked_and_refreshed(run, lake, awkward_tables):
     assert rows(new_year, "embedded_wind_generation") == [(900,)]
 
 
+def test_envelopes_are_landed_only_once(run, lake, awkward_tables):
+    counts = []
+    for _ in range(2):
+        assert run(f"land --lake {lake.path} --data {awkward_tables}")[0] == 0
+        counts.append(lake.log.read().count())
+    assert counts == [13, 13]
+
+
+def test_a_run_log_is_summarised(run, lake, tmp_path):
+    (tmp_path / "log").write_text("2026-07-07T18:00Z,neso,ok,1.25,\n")
+    status, summary = run(f"run-log --lake {lake.path} --logs {tmp_path}/log")
+    assert status == 0 and "1.25" in summary
+
+
 def test_the_raw_layer_is_moved(run, awkward_tables, tmp_path):
     assert run(f"dump --data {awkward_tables} --dump {tmp_path}/text")[0] == 0
     restore = f"restore --dump {tmp_path}/text --data {tmp_path}/new"

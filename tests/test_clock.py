@@ -1,3 +1,5 @@
+"""The two clocks, the calendar and ranges of time."""
+
 from datetime import UTC, date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 

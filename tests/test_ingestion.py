@@ -1,3 +1,5 @@
+"""Runs from launch to snapshot log, against recorded or faked services."""
+
 from datetime import date, datetime
 
 import pytest

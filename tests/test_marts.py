@@ -1,3 +1,5 @@
+"""Derived measures, and keeping the stored marts current."""
+
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal

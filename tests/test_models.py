@@ -1,3 +1,5 @@
+"""The models, against brute force and on held-out dates."""
+
 import math
 from datetime import date, timedelta
 from functools import cache

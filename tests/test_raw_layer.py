@@ -1,3 +1,5 @@
+"""The snapshot log, dumps and the run log. The damaged inputs are made up for the tests."""
+
 from pathlib import Path
 
 import pytest

@@ -1,3 +1,5 @@
+"""Which requests each job makes."""
+
 from collections import Counter
 
 from halfhourly.plans import requests

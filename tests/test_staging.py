@@ -1,3 +1,5 @@
+"""Staging and its quarantines. The damaged payloads are made up for the tests."""
+
 import json
 from datetime import date
 from decimal import Decimal

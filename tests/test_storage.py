@@ -1,3 +1,5 @@
+"""Published tables and scratch space."""
+
 from pathlib import Path
 from types import SimpleNamespace
 

@@ -1,4 +1,4 @@
-"""Both transports follow one retry policy. No test touches a network."""
+"""Both transports follow one retry policy. The replies are made up; no test uses a network."""
 
 import io
 import time

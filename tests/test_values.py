@@ -1,3 +1,5 @@
+"""Reading typed values and JSON. The damaged texts are made up for the tests."""
+
 import json
 from datetime import date
 from decimal import Decimal
