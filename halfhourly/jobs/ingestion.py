@@ -12,7 +12,7 @@ from halfhourly.functions import clock
 from halfhourly.jobs.lake import Lake
 from halfhourly.operators.frames import literal_table
 from halfhourly.operators.revisions import latest
-from halfhourly.plans import requests
+from halfhourly.plans import requests, runs
 from halfhourly.plans.requests import LAUNCH_COLUMNS
 from halfhourly.sources.tables import SCHEMAS
 from halfhourly.sources.transport import Transport
@@ -44,7 +44,7 @@ class Ingestion:
         due = planned.withColumn("due_at", clock.shift("due_at", int(delay.total_seconds())))
         # The log and the audit must see the same fetch, whatever is recomputed later.
         fetched = written_down(self.transport.fetch(due, stop_runs=True), "fetched")
-        outcomes = requests.stop_at_first_failure(fetched)
+        outcomes = runs.stop_at_first_failure(fetched)
         self.lake.log.append(outcomes.where("outcome = 'landed'"), origin=FETCHED)
         return outcomes
 
@@ -135,6 +135,6 @@ class Ingestion:
 
     def _land_and_record(self, launches: DataFrame, delay: timedelta) -> DataFrame:
         outcomes = self.land(launches, delay)
-        records = requests.audit_runs(launches, outcomes)
+        records = runs.audit_runs(launches, outcomes)
         records.write.mode("append").parquet(self.lake.run_audit_path)
         return outcomes

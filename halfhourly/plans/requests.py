@@ -1,4 +1,4 @@
-"""From launches of ingestion jobs to the requests that they make, and how those runs end."""
+"""From launches of ingestion jobs to the requests that they make."""
 
 from dataclasses import astuple, dataclass
 
@@ -10,7 +10,7 @@ from halfhourly.functions import clock
 from halfhourly.functions.values import read_date, read_instant
 from halfhourly.operators import ranges
 from halfhourly.operators.frames import literal_table
-from halfhourly.sources.transport import OK
+from halfhourly.session import built_once
 
 LAUNCH_COLUMNS = ("run_id", "job", "started_at", "endpoint", "range_from", "range_to", "year_list")
 
@@ -113,25 +113,7 @@ def resolve_windows(launches: DataFrame) -> DataFrame:
     runs = launches.withColumn("chosen_endpoint", chosen).join(
         F.broadcast(_job_table(launches.sparkSession)), ["job", "chosen_endpoint"], "left"
     )
-    by_date, by_instant = F.col("bounds") == DATES, F.col("bounds") == INSTANTS
-    now, today = F.col("started_at"), clock.local_date("started_at")
-    range_to, open_ended = F.col("range_to"), F.isnull("range_to")
-
-    first_day = read_date(F.coalesce("range_from", F.lit(HISTORY_START)))
-    days = {
-        "first_day": F.when(by_date, first_day).otherwise(F.date_sub(today, "trailing_days")),
-        "last_day": F.when(by_date & ~open_ended, read_date(range_to)).otherwise(today),
-    }
-    first_instant = read_instant(F.coalesce("range_from", F.lit(f"{HISTORY_START}T00:00Z")))
-    first_midnight, last_midnight = clock.local_day_span("first_day", "last_day")
-    span = {
-        "span_start": F.when(by_date, first_midnight)
-        .when(by_instant, first_instant)
-        .otherwise(clock.shift(now, F.col("trailing_hours") * -clock.HOUR)),
-        "span_end": F.when(by_date, last_midnight)
-        .when(by_instant & ~open_ended, read_instant(range_to))
-        .otherwise(now),
-    }
+    days, span = _window_columns()
     rejection = f"""CASE
         WHEN steps IS NULL THEN IF(job = '{RANGE_JOB}', 'unknown_endpoint', 'unknown_job')
         WHEN bounds_required AND (range_from IS NULL OR range_to IS NULL) THEN 'missing_bound'
@@ -209,48 +191,6 @@ def with_url(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return routed.withColumn("url", url).drop("url_template")
 
 
-def stop_at_first_failure(fetched: DataFrame) -> DataFrame:
-    """Add each request's ``outcome``: landed, failed, or skipped as its run had failed before.
-
-    Only landed requests keep a payload. The stops are found by an aggregate, so a long run is never
-    gathered in one task, but ``fetched`` is read twice and should be stored.
-    """
-    stops = fetched.where(F.col("result") != OK).groupBy("run_id").agg(F.min("seq").alias("stop"))
-    outcome = "CASE WHEN seq = stop THEN 'failed' WHEN seq > stop THEN 'skipped' ELSE 'landed' END"
-    return (
-        fetched.join(stops, "run_id", "left")
-        .withColumn("outcome", F.expr(outcome))
-        .withColumn("payload", F.expr("IF(outcome = 'landed', payload, NULL)"))
-        .drop("stop")
-    )
-
-
-def audit_runs(launches: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Each launch with its ``status`` and what it planned, landed and failed on."""
-    totals = outcomes.groupBy("run_id").agg(
-        F.expr("count(*) AS n_planned"),
-        F.expr("count_if(outcome = 'landed') AS n_landed"),
-        F.expr("sum(attempts) FILTER (WHERE outcome != 'skipped') AS n_attempts"),
-        F.expr("max(url) FILTER (WHERE outcome = 'failed') AS failed_url"),
-        F.expr("max(result) FILTER (WHERE outcome = 'failed') AS failure"),
-    )
-    status = """CASE
-        WHEN rejection IS NOT NULL THEN 'rejected' WHEN failure IS NOT NULL THEN 'failed' ELSE 'ok'
-    END"""
-    return (
-        resolve_windows(launches)
-        .join(totals, "run_id", "left")
-        .selectExpr(
-            *launches.columns,
-            f"{status} AS status",
-            "rejection",
-            *(f"nvl({count}, 0) AS {count}" for count in ("n_planned", "n_landed", "n_attempts")),
-            "failed_url",
-            "failure",
-        )
-    )
-
-
 def _job_table(spark: SparkSession) -> DataFrame:
     def row(job: Job) -> tuple:
         chosen_endpoint = next(iter(job.steps)).endpoint if job.name == RANGE_JOB else ""
@@ -269,6 +209,31 @@ def _job_table(spark: SparkSession) -> DataFrame:
     )
 
 
+@built_once
+def _window_columns() -> tuple[dict[str, Column], dict[str, Column]]:
+    """A run's window in dates, and then in instants; null where a bound can't be read."""
+    by_date, by_instant = F.col("bounds") == DATES, F.col("bounds") == INSTANTS
+    now, today = F.col("started_at"), clock.local_date("started_at")
+    range_to, open_ended = F.col("range_to"), F.isnull("range_to")
+
+    first_day = read_date(F.coalesce("range_from", F.lit(HISTORY_START)))
+    days = {
+        "first_day": F.when(by_date, first_day).otherwise(F.date_sub(today, "trailing_days")),
+        "last_day": F.when(by_date & ~open_ended, read_date(range_to)).otherwise(today),
+    }
+    first_instant = read_instant(F.coalesce("range_from", F.lit(f"{HISTORY_START}T00:00Z")))
+    first_midnight, last_midnight = clock.local_day_span("first_day", "last_day")
+    span = {
+        "span_start": F.when(by_date, first_midnight)
+        .when(by_instant, first_instant)
+        .otherwise(clock.shift(now, F.col("trailing_hours") * -clock.HOUR)),
+        "span_end": F.when(by_date, last_midnight)
+        .when(by_instant & ~open_ended, read_instant(range_to))
+        .otherwise(now),
+    }
+    return days, span
+
+
 def _steps(windows: DataFrame) -> DataFrame:
     """One row per step of each valid run."""
     return windows.selectExpr(
@@ -301,6 +266,7 @@ def _pieces(steps: DataFrame) -> DataFrame:
     )
 
 
+@built_once
 def _request_bounds() -> list[Column]:
     """The two bounds of a request as its url spells them; null for a request without bounds."""
     cut, piece = F.col("cut"), F.col("piece")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfhourly.jobs.elt import run_elt
 from halfhourly.jobs.ingestion import Ingestion
 from halfhourly.operators.frames import union_all
-from halfhourly.plans import requests
+from halfhourly.plans import requests, runs
 from halfhourly.queries.inputs import scratch_lake, scratch_table
 from halfhourly.sources.live import LiveTransport
 from halfhourly.sources.raw import read_snapshots
@@ -100,9 +100,9 @@ def ingest_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     launches = _launches(spark, data_dir)
     planned = requests.plan_requests(launches, _catalog(spark, data_dir))
     fetched = written_down(_recorded(spark, data_dir).fetch(planned), "fetched")
-    outcomes = requests.stop_at_first_failure(fetched)
+    outcomes = runs.stop_at_first_failure(fetched)
     audit = scratch_table(spark, "run-audit")
-    audit.replace(requests.audit_runs(launches, outcomes))
+    audit.replace(runs.audit_runs(launches, outcomes))
     return audit.read().drop("endpoint", "range_from", "range_to", "year_list", "rejection")
 
 
