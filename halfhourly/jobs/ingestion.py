@@ -16,12 +16,18 @@ from halfhourly.plans import requests, runs
 from halfhourly.plans.requests import LAUNCH_COLUMNS
 from halfhourly.sources.tables import SCHEMAS
 from halfhourly.sources.transport import Transport
+from halfhourly.storage.folder import Folder
 from halfhourly.storage.scratch import checkpointed, written_down
 
 Bound = date | datetime | str | None
 
 FETCHED = "fetch"
 
+_AUDIT_SCHEMA = (
+    f"{SCHEMAS['ingest_runs']}, pass_no int, status string, rejection string, "
+    "n_planned bigint, n_landed bigint, n_attempts bigint, failed_url string, failure string"
+)
+
 
 @dataclass(frozen=True)
 class Ingestion:
@@ -64,7 +70,10 @@ class Ingestion:
 
     def audit(self) -> DataFrame:
         """The stored record of every pass of every run."""
-        return self.lake.spark.read.parquet(self.lake.run_audit_path)
+        spark, path = self.lake.spark, self.lake.run_audit_path
+        if not Folder(spark, path).exists():
+            return literal_table(spark, [], _AUDIT_SCHEMA)
+        return spark.read.schema(_AUDIT_SCHEMA).parquet(path)
 
     def launch(
         self,

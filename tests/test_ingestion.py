@@ -6,6 +6,7 @@ import pytest
 
 from halfhourly.jobs.elt import run_elt
 from halfhourly.jobs.ingestion import Ingestion
+from halfhourly.plans.requests import JOBS, RANGE_JOB
 from halfhourly.sources.live import LiveTransport
 from halfhourly.sources.recorded import RecordedTransport
 from tests import samples
@@ -42,6 +43,20 @@ def test_a_failed_run_keeps_what_it_landed_and_is_repeated_from_the_audit(lake):
     assert rows(restarted.audit(), "pass_no", "status") == [(1, "failed"), (2, "ok")]
 
 
+def test_a_new_lake_has_nothing_to_repeat(lake):
+    assert replaying(lake).rerun_failed().isEmpty()
+
+
+def test_each_job_has_an_entry_point_that_launches_it(lake, monkeypatch):
+    launched = []
+    monkeypatch.setattr(Ingestion, "run", lambda _, table: launched.extend(rows(table, "job")))
+    names = [job.name for job in JOBS if job.name != RANGE_JOB]
+    ingestion = replaying(lake)
+    for name in names:
+        getattr(ingestion, name)()
+    assert launched == list(zip(names))
+
+
 def test_an_invalid_launch_raises_before_any_fetch(spark, lake):
     ingestion = Ingestion(lake, samples.catalog(spark), transport=None)
     with pytest.raises(ValueError, match="reversed_bounds"):
