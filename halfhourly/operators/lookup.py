@@ -1,30 +1,47 @@
-"""Looking up wide values for many rows, when very many may want the same one."""
+"""Looking up values for many rows, when very many may want the same one."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_SALTED_KEYS = 10_000
+# A share is at least this fraction of all rows, so fewer keys than its inverse can exceed one.
+_LEAST_SHARE = 1e-5
 
 
 def salted_lookup(
-    rows: DataFrame, values: DataFrame, key: str, rows_per_share: int = 2000
+    rows: DataFrame,
+    values: DataFrame,
+    key: str | Sequence[str],
+    rows_per_share: int = 2000,
+    how: str = "left",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join ``values``, which has each key once, dealing a popular key's rows to many tasks.
+    """Join ``values``, which has each key once, dealing a popular key's rows to many tasks.
 
     Adaptive execution sizes a join by its input, so it underrates narrow rows that each pull in
     a wide value. Here only the popular keys' values are copied, once per share of their rows.
-    Other keys join as usual. ``rows`` is read twice.
+    Other keys join as usual. Shares grow with the table, which keeps the broadcast list of
+    popular keys under 100,000 entries without leaving any out.
+
+    ``rows`` is read twice, unless ``counts`` already holds each key's ``n_rows``.
     """
-    shares = F.ceil(F.count("*") / rows_per_share).alias("_shares")
-    popular = rows.groupBy(key).agg(shares).where("_shares > 1").withColumnRenamed(key, "_key")
-    most_popular = F.broadcast(popular.orderBy(F.desc("_shares"), "_key").limit(_MAX_SALTED_KEYS))
+    key = [key] if isinstance(key, str) else list(key)
+    if counts is None:
+        counts = rows.groupBy(*key).agg(F.count("*").alias("n_rows"))
+        total = rows.agg(F.count("*"))
+    else:
+        total = counts.agg(F.sum("n_rows"))
+    share = F.greatest(F.lit(rows_per_share), total.scalar() * _LEAST_SHARE)
+    shares = F.ceil(F.col("n_rows") / share).alias("_shares")
+    popular = counts.select(F.struct(*key).alias("_key"), shares).where("_shares > 1")
 
     def with_shares(side: DataFrame) -> DataFrame:
-        marked = side.join(most_popular, F.col(key).eqNullSafe(F.col("_key")), "left")
+        marked = side.join(F.broadcast(popular), F.struct(*key) == F.col("_key"), "left")
         return marked.selectExpr(*side.columns, "nvl(_shares, 1) AS _shares")
 
     dealt = with_shares(rows).withColumn("_share", F.pmod(F.xxhash64(*rows.columns), "_shares"))
     copied = with_shares(values).withColumn("_share", F.expr("explode(sequence(0, _shares - 1))"))
     # The stored size of text says little about its real one, so Spark must not broadcast it.
-    joined = dealt.join(copied.hint("merge"), [key, "_share"], "left")
+    joined = dealt.join(copied.hint("merge"), [*key, "_share"], how)
     return joined.drop("_share", "_shares")

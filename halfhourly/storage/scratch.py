@@ -41,5 +41,5 @@ def written_down(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpointed``, but as Parquet, for wide rows of which some readers want little."""
     spark = rows.sparkSession
     folder = fresh_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
