@@ -28,7 +28,7 @@ def cluster_days(fact: DataFrame, centres: Table, k: int = 4) -> DataFrame:
     """Each complete date's cluster, numbered by rising demand, and its distance from the centre.
 
     There are ``k`` clusters, or one per distinct profile if those are fewer. Their centres are
-    stored in ``centres``.
+    stored in ``centres``. A grouping that doesn't converge raises.
     """
     days = _assign(checkpointed(daily_profiles(fact)), k)
     centre = vector_to_array(Summarizer.mean(array_to_vector("profile")))
@@ -57,9 +57,9 @@ def _assign(days: DataFrame, k: int) -> DataFrame:
     for start in range(_MAX_STARTS):
         k_means = KMeans(k=k, seed=start, initSteps=2 + start, maxIter=_MAX_ITERATIONS, tol=0)
         model = k_means.setPredictionCol("label").fit(vectors)
-        if all(model.summary.clusterSizes):
+        if all(model.summary.clusterSizes) and model.summary.numIter < _MAX_ITERATIONS:
             return model.transform(vectors).drop("features")
-    raise ArithmeticError(f"found no {k} non-empty clusters in {_MAX_STARTS} starts")
+    raise ArithmeticError(f"none of {_MAX_STARTS} starts has converged on {k} non-empty clusters")
 
 
 def _total(array: str) -> str:

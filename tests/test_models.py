@@ -174,3 +174,17 @@ def test_few_distinct_profiles_each_get_a_cluster(spark, tmp_path, levels, clust
     days = literal_table(spark, half_hours, schema)
     found = day_types.cluster_days(days, Table(spark, str(tmp_path)))
     assert [row[2:] for row in rows(found)] == [(cluster, 0) for cluster in clusters]
+
+
+def test_a_fit_that_has_not_converged_is_not_returned(spark, monkeypatch):
+    monkeypatch.setattr("halfhourly.models.regression._MAX_PASSES", 1)
+    table = [(float(n**3 % 997), 1000.0 * n, float(n % 7)) for n in range(50)]
+    with pytest.raises(ArithmeticError, match="not converged"):
+        price.robust_price_fit(literal_table(spark, table, PRICED))
+
+
+def test_clusters_that_have_not_converged_are_not_returned(spark, fact, tmp_path, monkeypatch):
+    monkeypatch.setattr(day_types, "_MAX_ITERATIONS", 1)
+    monkeypatch.setattr(day_types, "_MAX_STARTS", 1)
+    with pytest.raises(ArithmeticError, match="converged"):
+        day_types.cluster_days(fact, Table(spark, str(tmp_path)))
