@@ -29,6 +29,7 @@ from halfhourly.sources import dump, run_log
 from halfhourly.sources.live import LiveTransport, public_catalog
 from halfhourly.sources.raw import scan_snapshots
 from halfhourly.sources.recorded import RecordedTransport
+from halfhourly.sources.snapshot_log import TARGET_BYTES
 from halfhourly.sources.tables import read_table, stream_table
 from halfhourly.streaming.control import await_all
 from halfhourly.streaming.landing import start_landing
@@ -88,7 +89,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _rerun(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Repeat the ingestion runs that the lake's audit table has as failed."""
+    """Repeat the ingestion runs that the lake's audit table has as failed or unfinished."""
     outcomes = _ingestion(spark, options).rerun_failed()
     counts = dict(outcomes.groupBy("outcome").count().collect())
     print(f"landed {counts.get('landed', 0)} responses; {counts.get('failed', 0)} runs still fail")
@@ -123,7 +124,22 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Bring the lake's marts up to date with the snapshots that landed since the last refresh."""
     lake = Lake(spark, options.lake)
-    await_all(start_marts(lake.log.stream(), lake.marts.path, interval=options.interval))
+    snapshots = lake.log.stream(with_merged=True)
+    await_all(start_marts(snapshots, lake.marts.path, interval=options.interval))
+    return 0
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Merge the small files of the lake's snapshot log; it may be in use meanwhile."""
+    n_files = Lake(spark, options.lake).log.compact(options.target_mb << 20)
+    print(f"merged {n_files} files")
+    return 0
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List the lake's files and folders that nothing reads any more, for a retention job."""
+    for path in Lake(spark, options.lake).superseded():
+        print(path)
     return 0
 
 
@@ -151,9 +167,11 @@ def _run_log(spark: SparkSession, options: argparse.Namespace) -> int:
 def _ingestion(spark: SparkSession, options: argparse.Namespace) -> Ingestion:
     lake = Lake(spark, options.lake)
     if not options.replay:
-        return Ingestion(lake, public_catalog(spark), LiveTransport(options.max_concurrent))
-    transport = RecordedTransport(read_table(spark, options.replay, "source_replies"))
-    return Ingestion(lake, read_table(spark, options.replay, "feed_catalog"), transport)
+        catalog, transport = public_catalog(spark), LiveTransport(options.max_concurrent)
+    else:
+        catalog = read_table(spark, options.replay, "feed_catalog")
+        transport = RecordedTransport(read_table(spark, options.replay, "source_replies"))
+    return Ingestion(lake, catalog, transport, options.slices)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -185,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     for fetching in (ingest, rerun):
         fetching.add_argument("--replay", metavar="PATH", help="answer from recorded replies")
         fetching.add_argument("--max-concurrent", type=int, default=LiveTransport.max_concurrent)
+        fetching.add_argument("--slices", type=int, help="store a run in so many steps")
 
     command(_import, "data", "lake")
     build = command(_build, "lake")
@@ -192,6 +211,8 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--warn-limit", type=int, help="failures above which a warning is an error")
     for streaming in (command(_land, "data", "lake"), command(_refresh, "lake")):
         streaming.add_argument("--interval", help="keep running, such as '1 minute'")
+    command(_compact, "lake").add_argument("--target-mb", type=int, default=TARGET_BYTES >> 20)
+    command(_superseded, "lake")
     command(_run_log, "logs", "lake")
     command(_dump, "data", "dump").add_argument("--compression", default="none")
     command(_restore, "dump", "data").add_argument("--verify-against", metavar="PATH")

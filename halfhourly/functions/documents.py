@@ -1,51 +1,66 @@
 """Strict reading of JSON documents.
 
-Payloads are parsed into variants rather than with ``from_json``: a variant keeps every digit of a
+Payloads are parsed into variants rather than into structs: a variant keeps every digit of a plain
 number, and one misshapen array element becomes null instead of taking its neighbours with it.
 """
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfhourly.session import built_once
 
 ANY_OBJECT = "struct<>"
-
-
-@built_once
-def parse_document(text: str, /) -> Column:
-    """Parse the named column where it is exactly one standard JSON value; else give null.
-
-    Spark's parser stops at the end of the first value and ignores what follows. The text is
-    therefore parsed as ``[text, checksum]`` and accepted only if the checksum turns up in second
-    place, which proves in the same pass that nothing trailed. Store the result in a column, and
-    give that column's name to the functions below.
+DOCUMENT = "_document"
+
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_STRICT_WITHOUT_LIMITS = {
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+    **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
+}
+# No model reads anything this deep or under so long a key.
+_KEPT_DEPTH = 500
+_KEPT_KEY_CHARACTERS = 10_000
+
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_END_OF_LONG_KEY = (
+    rf'("{_CHARACTER}{{0,{_KEPT_KEY_CHARACTERS}}}+)(?:{_CHARACTER}++(?="\s*:))?({_CHARACTER}*+"?)'
+)
+_BRACKET_OR_REST = rf'[\[\]{{}}]|(?:{_STRING}|[^\[\]{{}}"]++)++'
+_NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
+
+
+def with_document(rows: DataFrame, text: str = "payload") -> DataFrame:
+    """Add ``DOCUMENT``: the parsed text where it is exactly one standard JSON value, else null.
+
+    Of a key that an object repeats, the last value counts. Spark offers that only as a session
+    setting, which is therefore switched on here and stays on.
     """
-    checksum = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    intact = F.filter(
-        F.array(F.try_parse_json(sealed)),
-        lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == checksum,
-    )
-    return F.get(intact, 0)
+    rows.sparkSession.conf.set(_REPEATED_KEYS, "true")
+    return rows.withColumn(DOCUMENT, _document(text))
 
 
-def is_json(text: str) -> Column:
-    """Whether all of the named column is one standard JSON value; false for null."""
-    return F.isnotnull(parse_document(text))
+@built_once
+def with_quoted_numbers(text: str, /) -> Column:
+    """A JSON text's document with its numbers as strings, which keeps their exact spelling."""
+    return _bound(F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"'), _parsed)
 
 
-def extract(document: str, path: str, data_type: str) -> Column:
+def extract(document: Column | str, path: str, data_type: str) -> Column:
     """The value at a dotted, case-sensitive path. Parts that don't fit ``data_type`` are null."""
     return F.try_variant_get(document, f"$[0].{path}", data_type)
 
 
-def holds_object(document: str, path: str) -> Column:
+def holds_object(document: Column | str, path: str) -> Column:
     """Whether there is a JSON object at the path."""
     return F.isnotnull(extract(document, path, ANY_OBJECT))
 
 
-def extract_records(document: str, path: str, record_type: str, lone_record: bool) -> Column:
+def extract_records(
+    document: Column | str, path: str, record_type: str, lone_record: bool
+) -> Column:
     """The array at the path, or null. With ``lone_record``, an object counts as an array of one."""
     records = extract(document, path, f"array<{record_type}>")
     if not lone_record:
@@ -54,6 +69,76 @@ def extract_records(document: str, path: str, record_type: str, lone_record: boo
     return F.when(holds_object(document, path), alone).otherwise(records)
 
 
-def canonical_text(document: str) -> Column:
-    """The document as JSON text with sorted keys and no spacing."""
-    return F.to_json(F.try_variant_get(document, "$[0]", "variant"))
+def with_canonical_text(rows: DataFrame, text: str = "payload") -> DataFrame:
+    """Add ``canonical``: JSON with sorted keys and no spacing.
+
+    Other texts stay as they are, and so does JSON that is beyond the usual parser's limits.
+    """
+    rows.sparkSession.conf.set(_REPEATED_KEYS, "true")
+    value = F.try_variant_get(_sealed(F.col(text), F.try_parse_json), "$[0]", "variant")
+    return rows.withColumn("canonical", F.coalesce(F.to_json(value), text))
+
+
+@built_once
+def _document(text: str, /) -> Column:
+    return _parsed(F.col(text))
+
+
+def _parsed(text: Column) -> Column:
+    """Only a text that the usual parser refuses is tried again without that parser's limits."""
+    short_keys = F.regexp_replace(text, _END_OF_LONG_KEY, "$1$2")
+    return F.coalesce(_sealed(text, F.try_parse_json), _bound(short_keys, _parsed_without_limits))
+
+
+def _sealed(text: Column, parse: Callable[[Column], Column]) -> Column:
+    """Spark's parsers stop at the end of the first value and ignore what follows.
+
+    The text is therefore parsed as ``[text, checksum]`` and accepted only if the checksum turns up
+    in second place, which proves in the same pass that nothing trailed.
+    """
+    checksum = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+    intact = F.filter(
+        F.array(parse(sealed)),
+        lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == checksum,
+    )
+    return F.get(intact, 0)
+
+
+def _parsed_without_limits(text: Column) -> Column:
+    """Skipping a value checks it at any depth. Building one recurses, so it is pruned first."""
+
+    def as_variant(sealed: Column) -> Column:
+        return F.from_json(sealed, "variant", _STRICT_WITHOUT_LIMITS)
+
+    skipped = F.concat(F.lit('{"skipped":'), text, F.lit(',"is_sound":true}'))
+    is_sound = F.from_json(skipped, "is_sound boolean", _STRICT_WITHOUT_LIMITS)["is_sound"]
+    pruned = _bound(F.regexp_extract_all(text, F.lit(_BRACKET_OR_REST), 0), _pruned)
+    return F.when(is_sound, _bound(pruned, lambda shallow: _sealed(shallow, as_variant)))
+
+
+def _pruned(tokens: Column) -> Column:
+    """The text of the tokens, with the containers at ``_KEPT_DEPTH`` emptied."""
+
+    def state(depth: Column, place: Column, edges: Column) -> Column:
+        return F.struct(depth.alias("depth"), place.alias("place"), edges.alias("edges"))
+
+    def advance(at: Column, token: Column) -> Column:
+        opens, closes = token.isin("[", "{").cast("int"), token.isin("]", "}").cast("int")
+        crossed = F.array_append(at["edges"], at["place"] + opens)
+        edges = F.when((opens != closes) & (at["depth"] + opens == _KEPT_DEPTH), crossed)
+        return state(at["depth"] + opens - closes, at["place"] + 1, edges.otherwise(at["edges"]))
+
+    def outside(end: Column) -> Column:
+        def is_kept(_: Column, place: Column) -> Column:
+            return F.size(F.filter(end["edges"], lambda edge: edge <= place)) % 2 == 0
+
+        return F.array_join(F.filter(tokens, is_kept), "")
+
+    start = state(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    return F.aggregate(tokens, start, advance, outside)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once and only if this branch is taken."""
+    return F.get(F.transform(F.array(value), lambda once: use(once)), 0)

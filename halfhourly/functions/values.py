@@ -13,7 +13,8 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _INSTANT = _DATE + r"T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?(Z|[+-]\d\d:[0-5]\d)"
 _SPELLED_DATE = r"\d\d-[A-Z]{3}-(?!0000)\d{4}"
 _INTEGER = r"-?(0|[1-9]\d*)"
-_NUMBER = _INTEGER + r"(\.\d+)?([eE][+-]?\d+)?"
+_PLAIN_NUMBER = _INTEGER + r"(\.\d+)?"
+_NUMBER = _PLAIN_NUMBER + r"([eE][+-]?\d+)?"
 
 _SECONDS_POSITION = len("YYYY-MM-DDTHH:MM") + 1
 
@@ -44,16 +45,27 @@ def read_portal_date(text: Column) -> Column:
 
 
 def read_number(leaf: Column) -> Column:
-    """A variant holding a JSON number, bare or quoted, rounded half away from zero."""
-    kind, text = F.schema_of_variant(leaf), leaf.cast("string")
+    """A JSON number, bare or quoted, or the text of one, rounded half away from zero."""
+    text = leaf.cast("string")
     # Rescaling "1e-999999999" as a decimal would stall the task; as a double it is simply zero.
-    quoted = F.when(text.try_cast("double") == 0, "0").otherwise(text)
-    digits = F.when(~kind.isin("STRING", "VOID"), F.to_json(leaf)).when(
-        matches(text, _NUMBER), quoted
-    )
+    with_exponent = F.when(text.try_cast("double") == 0, "0").otherwise(text)
+    digits = F.when(matches(text, _PLAIN_NUMBER), text).when(matches(text, _NUMBER), with_exponent)
     return digits.try_cast(DECIMAL)
 
 
+def may_have_lost_digits(text: Column) -> Column:
+    """Whether a parsed number may have passed through a double that rounds differently.
+
+    Such a double is printed with an exponent, or else with a tie in its seventh decimal place.
+    """
+    return text.contains("E") | (F.substring(text, -8, 1) == ".")
+
+
+def may_have_been_a_number(text: Column) -> Column:
+    """Whether a parsed text may stand for a bare number, whose spelling the parser changes."""
+    return (text < ":") | (text == "Infinity")
+
+
 def read_integer(leaf: Column) -> Column:
     """A variant holding a 32-bit JSON number without point or exponent, bare or quoted."""
     kind, text = F.schema_of_variant(leaf), leaf.cast("string")
@@ -64,5 +76,9 @@ def read_integer(leaf: Column) -> Column:
 
 
 def as_decimal(total: Column) -> Column:
-    """A sum or difference brought back to the warehouse's decimal type; null if it overflows."""
-    return total.try_cast(DECIMAL)
+    """A sum or difference brought back to the warehouse's decimal type.
+
+    One that doesn't fit fails the job, since a null would pass for a gap in the data.
+    """
+    problem = F.concat(total.cast("string"), F.lit(f" is too large for {DECIMAL}"))
+    return F.coalesce(total.try_cast(DECIMAL), F.when(total.isNotNull(), F.raise_error(problem)))

@@ -1,9 +1,10 @@
 """Carrying out ingestion runs: plan, fetch, land, and keep a record of how each run went."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from halfhourly.operators.frames import literal_table
 from halfhourly.operators.revisions import latest
 from halfhourly.plans import requests, runs
 from halfhourly.plans.requests import LAUNCH_COLUMNS
+from halfhourly.session import concurrently
 from halfhourly.sources.tables import SCHEMAS
-from halfhourly.sources.transport import Transport
-from halfhourly.storage.folder import Folder
-from halfhourly.storage.scratch import checkpointed, written_down
+from halfhourly.sources.transport import FETCH_SCHEMA, NOT_SENT, REQUEST_COLUMNS, Transport
+from halfhourly.storage.scratch import checkpointed, fresh_folder
+from halfhourly.storage.segments import SEGMENT, AppendOnlyTable
 
 Bound = date | datetime | str | None
 
@@ -27,6 +29,7 @@ _AUDIT_SCHEMA = (
     f"{SCHEMAS['ingest_runs']}, pass_no int, status string, rejection string, "
     "n_planned bigint, n_landed bigint, n_attempts bigint, failed_url string, failure string"
 )
+_AS_UNSENT = (*REQUEST_COLUMNS, f"'{NOT_SENT}' AS result", "0 AS attempts", "0 AS wait_seconds")
 
 
 @dataclass(frozen=True)
@@ -34,46 +37,80 @@ class Ingestion:
     """Lands responses in a lake's snapshot log, and keeps the audit table of its runs.
 
     ``run`` takes a whole table of launches. The methods named after the jobs launch one each, for
-    a scheduler or an operator to call, and return its audit record.
+    a scheduler or an operator to call, and return its audit record. Any number of ingestions may
+    share a lake.
+
+    Runs are fetched and stored in ``n_slices`` slices, and a crash loses at most the one under way.
+    By default a live run stores each response before it asks for the next, and a replay, which can
+    lose nothing, is one slice.
     """
 
     lake: Lake
     catalog: DataFrame
     transport: Transport
+    n_slices: int | None = None
 
     def land(self, launches: DataFrame, delay: timedelta = timedelta()) -> DataFrame:
         """Fetch the launches' requests and append what lands; returns every request's outcome.
 
         A run stops at its first failure and keeps what it had landed. Invalid launches ask nothing.
         """
-        planned = requests.plan_requests(launches, self.catalog)
-        due = planned.withColumn("due_at", clock.shift("due_at", int(delay.total_seconds())))
-        # The log and the audit must see the same fetch, whatever is recomputed later.
-        fetched = written_down(self.transport.fetch(due, stop_runs=True), "fetched")
-        outcomes = runs.stop_at_first_failure(fetched)
-        self.lake.log.append(outcomes.where("outcome = 'landed'"), origin=FETCHED)
-        return outcomes
+        return Pass(self, launches, delay, is_recorded=False).finish()
+
+    def begin(self, launches: DataFrame) -> "Pass":
+        """Enter the launches in the audit table, and leave it to the caller to advance them."""
+        return Pass(self, launches.withColumn("pass_no", F.lit(1)), timedelta())
 
     def run(self, launches: DataFrame) -> DataFrame:
-        """``land``, and add each launch to the audit table."""
-        return self._land_and_record(launches.withColumn("pass_no", F.lit(1)), timedelta())
+        """``land``, with an audit record of each launch before its first request and at its end."""
+        return self.begin(launches).finish()
+
+    def run_side_by_side(self, launches: DataFrame) -> None:
+        """``run`` each job's launches as a writer of its own, so that none waits for another.
+
+        A writer that breaks stops no other; its error is raised when all have ended.
+        """
+        job, known = F.col("job"), sorted({job.name for job in requests.JOBS})
+        unknown = ~F.coalesce(job.isin(known), F.lit(False))
+        concurrently(self.run, map(launches.where, [*(job == name for name in known), unknown]))
 
     def rerun_failed(self, delay: timedelta = timedelta(minutes=30)) -> DataFrame:
-        """Repeat, whole and with the same urls, each run whose last recorded pass failed.
+        """Repeat, whole and with the same urls, each run whose last pass failed or never ended.
 
         A recorded transport replays it ``delay`` after the run's start; a live one fetches now.
+        A run that is still under way is repeated too, which only adds copies to the log.
         """
-        last_pass = latest(self.audit(), ["run_id"], ["pass_no", "status", *LAUNCH_COLUMNS[1:]])
-        failed = last_pass.where("status = 'failed'")
-        repeats = checkpointed(failed.selectExpr(*LAUNCH_COLUMNS, "pass_no + 1 AS pass_no"))
-        return self._land_and_record(repeats, delay)
+        unfinished = self.last_passes().where(F.col("status").isin("failed", runs.INTERRUPTED))
+        repeats = checkpointed(unfinished.selectExpr(*LAUNCH_COLUMNS, "pass_no + 1 AS pass_no"))
+        return Pass(self, repeats, delay).finish()
 
     def audit(self) -> DataFrame:
-        """The stored record of every pass of every run."""
-        spark, path = self.lake.spark, self.lake.run_audit_path
-        if not Folder(spark, path).exists():
-            return literal_table(spark, [], _AUDIT_SCHEMA)
-        return spark.read.schema(_AUDIT_SCHEMA).parquet(path)
+        """The stored record of every pass of every run: its closing one, or else its opening."""
+        records = self.records.read().drop(SEGMENT)
+        key = ["run_id", "pass_no"]
+        rank = ["has_ended", *(column for column in records.columns if column not in key)]
+        marked = records.withColumn("has_ended", F.col("status") != runs.INTERRUPTED)
+        return latest(marked, key, rank).select(*records.columns)
+
+    def last_passes(self) -> DataFrame:
+        """Each run's launch, with the number and ``status`` of its last pass."""
+        return latest(self.audit(), ["run_id"], ["pass_no", "status", *LAUNCH_COLUMNS[1:]])
+
+    def stored_per_run(self) -> DataFrame:
+        """The number and size of the snapshots that each run has in the log."""
+        return (
+            self.lake.log.read()
+            .groupBy("run_id")
+            .agg(
+                F.count("*").alias("n_snapshots"),
+                F.sum(F.octet_length("payload")).alias("payload_bytes"),
+            )
+        )
+
+    @property
+    def records(self) -> AppendOnlyTable:
+        """The opening and closing records behind ``audit``."""
+        return AppendOnlyTable(self.lake.spark, self.lake.run_audit_path, _AUDIT_SCHEMA)
 
     def launch(
         self,
@@ -142,8 +179,70 @@ class Ingestion:
         """One feed between two bounds, without cutting the range into chunks."""
         return self.launch(requests.RANGE_JOB, endpoint=endpoint, start=start, end=end)
 
-    def _land_and_record(self, launches: DataFrame, delay: timedelta) -> DataFrame:
-        outcomes = self.land(launches, delay)
-        records = runs.audit_runs(launches, outcomes)
-        records.write.mode("append").parquet(self.lake.run_audit_path)
+
+class Pass:
+    """One attempt at some launches. It may be abandoned between slices, as a crash would do."""
+
+    def __init__(
+        self, ingestion: Ingestion, launches: DataFrame, delay: timedelta, is_recorded: bool = True
+    ):
+        self._ingestion, self._launches, self._is_recorded = ingestion, launches, is_recorded
+        planned = requests.plan_requests(launches, ingestion.catalog)
+        due_at = clock.shift("due_at", int(delay.total_seconds()))
+        self._planned = planned.withColumn("due_at", due_at)
+        # The log and the audit must see the same fetch, whatever is recomputed later.
+        self._fetches = fresh_folder(ingestion.lake.spark, "fetched")
+        self._lots: list[str] = []
+        if is_recorded:
+            ingestion.records.append(runs.opening_records(launches, planned))
+        is_whole = ingestion.transport.is_repeatable and ingestion.n_slices is None
+        self._slices = self._at_once() if is_whole else self._slice_by_slice()
+
+    def advance(self) -> bool:
+        """Fetch and store the next slice of every open run; false if none was left."""
+        return next(self._slices, False)
+
+    def finish(self) -> DataFrame:
+        """Carry out all that is left, and return every request's outcome."""
+        while self.advance():
+            pass
+        return self._outcomes(self._lots)
+
+    def _at_once(self) -> Iterator[bool]:
+        self._land(self._planned)
+        self._close(self._planned)
+        yield True
+
+    def _slice_by_slice(self) -> Iterator[bool]:
+        waiting = checkpointed(runs.with_slices(self._planned, self._ingestion.n_slices))
+        for number in count():
+            if waiting.isEmpty():
+                return
+            due = waiting.where(F.col("slice") == number)
+            failed = self._land(due).where("outcome = 'failed'")
+            ended = failed.select("run_id").union(due.where("is_last").select("run_id"))
+            if not ended.isEmpty():
+                later = waiting.where(F.col("slice") > number)
+                self._keep(later.join(ended, "run_id", "semi").selectExpr(*_AS_UNSENT))
+                self._close(ended)
+                waiting = checkpointed(later.join(ended, "run_id", "anti"))
+            yield True
+
+    def _land(self, due: DataFrame) -> DataFrame:
+        self._keep(self._ingestion.transport.fetch(due, stop_runs=True))
+        outcomes = self._outcomes(self._lots[-1:])
+        self._ingestion.lake.log.append(outcomes.where("outcome = 'landed'"), origin=FETCHED)
         return outcomes
+
+    def _close(self, ended: DataFrame) -> None:
+        if self._is_recorded:
+            launches = self._launches.join(ended.select("run_id").distinct(), "run_id", "semi")
+            self._ingestion.records.append(runs.audit_runs(launches, self._outcomes(self._lots)))
+
+    def _keep(self, fetched: DataFrame) -> None:
+        self._lots.append(f"{self._fetches}/{len(self._lots)}")
+        fetched.write.parquet(self._lots[-1])
+
+    def _outcomes(self, lots: list[str]) -> DataFrame:
+        fetched = self._ingestion.lake.spark.read.schema(FETCH_SCHEMA).parquet(*lots)
+        return runs.stop_at_first_failure(fetched)

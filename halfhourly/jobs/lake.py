@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from halfhourly.jobs.marts import MartStore
 from halfhourly.jobs.warehouse import Warehouse
 from halfhourly.sources.snapshot_log import BY_DATE, SnapshotLog
+from halfhourly.storage.folder import Folder
+from halfhourly.storage.table import Table
 
 
 @dataclass(frozen=True)
@@ -32,3 +34,11 @@ class Lake:
     @property
     def marts(self) -> MartStore:
         return MartStore(self.spark, f"{self.path}/marts")
+
+    def superseded(self) -> list[str]:
+        """The files and folders that no table reads any more. Ask while nothing is writing."""
+        paths = self.log.superseded()
+        for layer in (self.warehouse.path, self.marts.path):
+            for name in Folder(self.spark, layer).names():
+                paths += Table(self.spark, f"{layer}/{name}").superseded()
+        return paths

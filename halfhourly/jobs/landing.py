@@ -5,23 +5,29 @@ from pyspark.sql import functions as F
 
 from halfhourly.plans.envelopes import accepted_snapshots, refused_envelopes, validate_envelopes
 from halfhourly.sources.snapshot_log import SnapshotLog
+from halfhourly.sources.tables import SCHEMAS
 from halfhourly.storage.scratch import checkpointed
+from halfhourly.storage.segments import AppendOnlyTable
 
 ENVELOPE = "envelope"
 IMPORTED = "import"
 
 
-def quarantine_path(log: SnapshotLog) -> str:
-    """Where a log's refused envelopes are kept."""
-    return f"{log.path}/refused"
+def quarantine(log: SnapshotLog) -> AppendOnlyTable:
+    """Where a log's refused envelopes are kept, each with its ``refusal``."""
+    schema = f"{SCHEMAS['fetch_envelopes']}, refusal string"
+    return AppendOnlyTable(log.spark, f"{log.path}/refused", schema)
 
 
-def land_envelopes(envelopes: DataFrame, log: SnapshotLog) -> DataFrame:
-    """Append the acceptable envelopes and quarantine the rest; returns the new snapshots."""
+def land_envelopes(envelopes: DataFrame, log: SnapshotLog, name: str | None = None) -> DataFrame:
+    """Append the acceptable envelopes and quarantine the rest; returns the new snapshots.
+
+    A landing that has a ``name`` can be repeated after a stop without storing anything twice.
+    """
     validated = checkpointed(validate_envelopes(envelopes))
-    refused_envelopes(validated).write.mode("append").parquet(f"{quarantine_path(log)}/batch")
+    quarantine(log).append(refused_envelopes(validated), name)
     accepted = accepted_snapshots(validated)
-    log.append(accepted, origin=ENVELOPE)
+    log.append(accepted, ENVELOPE, name)
     return accepted
 
 
@@ -36,3 +42,9 @@ def log_inventory(log: SnapshotLog) -> DataFrame:
             F.sum(F.octet_length("payload")).alias("payload_bytes"),
         )
     )
+
+
+def files_per_folder(log: SnapshotLog, name: str) -> DataFrame:
+    """Per folder of the log, the number of files that now hold its snapshots. Reads no payloads."""
+    folders = log.read().groupBy("source_name", "endpoint", log.filed)
+    return folders.agg(F.count_distinct("file").alias(name))

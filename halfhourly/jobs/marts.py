@@ -6,11 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfhourly.plans.latest import Latest, Resolution, latest_from, snapshots_for
+from halfhourly.plans.latest import Latest, Resolution, latest_from
 from halfhourly.plans.marts import MARTS, Mart, day_of_start, inputs_of
 from halfhourly.session import concurrently
-from halfhourly.sources.raw import distinct_payloads
-from halfhourly.storage.scratch import checkpointed
 from halfhourly.storage.table import Table, month_part
 from halfhourly.storage.upsert import upsert
 
@@ -48,7 +46,8 @@ class MartStore:
 
     def merge(self, resolution: Resolution, snapshots: DataFrame) -> set[str]:
         """Upsert a feed's stored latest values from snapshots; returns the months they describe."""
-        return self._merge(resolution, distinct_payloads(snapshots))
+        table, incoming = self.table(resolution), latest_from(snapshots)(resolution)
+        return upsert(table, incoming, resolution.key, resolution.rank, day_of_start())
 
     def refresh(self, snapshots: DataFrame, marts: Sequence[Mart] = MARTS) -> None:
         """Take in snapshots, new or late, and rewrite the months of the marts that they describe.
@@ -58,8 +57,7 @@ class MartStore:
         refresh that stopped between the merge and the rewrite still finishes it.
         """
         inputs = inputs_of(marts)
-        payloads = checkpointed(distinct_payloads(snapshots_for(inputs, snapshots)))
-        merged = concurrently(partial(self._merge, payloads=payloads), inputs)
+        merged = concurrently(partial(self.merge, snapshots=snapshots), inputs)
         touched = dict(zip(inputs, merged, strict=True))
 
         def rewrite(mart: Mart) -> None:
@@ -67,10 +65,6 @@ class MartStore:
 
         concurrently(rewrite, marts)
 
-    def _merge(self, resolution: Resolution, payloads: DataFrame) -> set[str]:
-        table, incoming = self.table(resolution), latest_from(payloads)(resolution)
-        return upsert(table, incoming, resolution.key, resolution.rank, day_of_start())
-
     def _rewrite(self, mart: Mart, months: set[str]) -> None:
         table = self.table(mart)
         if not table.exists() or (months and not mart.day):

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from halfhourly.jobs.quality import CheckReport, run_checks
 from halfhourly.operators.checks import ERROR, PASS, WARN
+from halfhourly.operators.flatten import MAY_REPEAT
 from halfhourly.operators.frames import union_all
 from halfhourly.plans import staging
 from halfhourly.plans.calendar import CALENDAR, SPINE
-from halfhourly.plans.expectations import Severities
+from halfhourly.plans.expectations import Severities, with_shared_receipts
 from halfhourly.plans.latest import Resolution
 from halfhourly.plans.staging import StagingModel
 from halfhourly.session import concurrently
@@ -49,13 +50,17 @@ class Warehouse:
         Each table takes the place of its predecessor only once it is whole, so a build can be
         repeated after any stop. Failed checks remove no rows; the report tells of them.
         """
+        snapshots = with_shared_receipts(snapshots)
 
-        def write(model: StagingModel) -> None:
-            self._table(model.name).replace(model.flatten(snapshots), staging_part(), gather=False)
+        def write(model: StagingModel) -> tuple[str, DataFrame]:
+            rows = model.flatten(snapshots, ("id", MAY_REPEAT))
+            table = self._table(model.name).replace(rows, staging_part(), gather=False)
+            return model.name, table.read([KEPT])
 
-        concurrently(write, staging.MODELS)
+        screened = dict(concurrently(write, staging.MODELS))
         self._table(SPINE).replace(CALENDAR.spine(self.spark))
-        return run_checks(self.register_views(), self._table(CHECK_REPORT), severities, warn_limit)
+        models = self.register_views() | screened
+        return run_checks(models, self._table(CHECK_REPORT), severities, warn_limit)
 
     def staged(self, model: StagingModel) -> DataFrame:
         """A model's stored rows."""
@@ -63,7 +68,7 @@ class Warehouse:
 
     def rejected(self, model: StagingModel) -> DataFrame:
         """The rows that a model set aside, with their snapshot ``id`` and ``unreadable`` texts."""
-        return self._table(model.name).read([REJECTED]).drop("rejected")
+        return self._table(model.name).read([REJECTED]).drop("rejected", MAY_REPEAT)
 
     def latest(self, resolution: Resolution) -> DataFrame:
         """A feed's latest values, resolved from its stored rows."""

@@ -2,9 +2,10 @@
 
 Every check is a count of some rows, grouped by some details: null rows with no details, unknown
 labels by label, or all rows by their key. So a table's checks share one scan and one aggregation,
-and counts are combined in each task before the shuffle, however hot a key is.
+which has a counter per check and is combined in each task before the shuffle.
 
-A table may have a column ``n_copies``; each of its rows then counts that many times.
+A table may have a column ``may_repeat``. Where it is false, the row is known to be unique in every
+combination that is checked, and is not shuffled to prove it.
 """
 
 from abc import ABC, abstractmethod
@@ -15,6 +16,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfhourly.operators.flatten import MAY_REPEAT
 from halfhourly.operators.frames import literal_table, union_all
 from halfhourly.session import concurrently
 
@@ -22,8 +24,6 @@ PASS = "pass"
 WARN = "warn"
 ERROR = "error"
 
-COPIES = "n_copies"
-
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -129,7 +129,7 @@ class UniqueCombination(Check):
     failures = "n_repeated"
 
     def counted(self) -> Column:
-        return F.lit(True)
+        return F.col(MAY_REPEAT)
 
     def details(self) -> dict[str, Column]:
         return {column: F.expr(column) for column in self.columns}
@@ -137,7 +137,7 @@ class UniqueCombination(Check):
 
 def findings(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """What the checks counted: ``n_rows`` per check and value of its details, for inspection."""
-    groups = union_all(_count_groups(tables, checks))
+    groups = _count_groups(tables, checks)
     return groups.join(F.broadcast(_describe(tables, checks)), "check_no").drop("check_no")
 
 
@@ -149,10 +149,7 @@ def evaluate(
     ``n_rows`` is the number of rows that the check counted, and ``n_below`` how many of them lie
     under a range. A warning with more than ``warn_limit`` failures becomes an error.
     """
-    groups = union_all(
-        each.select("check_no", "n_rows", *({"is_below"} & set(each.columns)))
-        for each in _count_groups(tables, checks)
-    )
+    groups = _count_groups(tables, checks)
     # Every check also gets a group of no rows, so that it is reported even if it counted nothing.
     described = _describe(tables, checks)
     nothing = described.selectExpr("check_no", "0L AS n_rows", "false AS is_below")
@@ -187,20 +184,33 @@ def _describe(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
     )
 
 
-def _count_groups(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> list[DataFrame]:
+def _count_groups(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     by_model: dict[str, dict[int, Check]] = {}
     for number, check in enumerate(checks):
         by_model.setdefault(check.model, {})[number] = check
-    return concurrently(lambda name: _count_model_groups(tables[name], by_model[name]), by_model)
+    counts = union_all(concurrently(lambda name: _count(tables[name], by_model[name]), by_model))
+    return counts.groupBy(counts.drop("n_rows").columns).agg(F.sum("n_rows").alias("n_rows"))
 
 
-def _count_model_groups(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
-    hits = F.array(*(F.when(check.counted(), number) for number, check in checks.items()))
-    counted = rows.withColumn("check_no", F.explode(hits)).where("check_no IS NOT NULL")
-    details: dict[str, list[Column]] = {}
+def _count(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    """Group by all checks' details at once, so that every sound row falls into the same group."""
+    if MAY_REPEAT not in rows.columns:
+        rows = rows.withColumn(MAY_REPEAT, F.lit(True))
+    groups, choices = [], {}
     for number, check in checks.items():
         for name, value in check.details().items():
-            details.setdefault(name, []).append(F.when(F.expr(f"check_no = {number}"), value))
-    groups = [F.coalesce(*choices).alias(name) for name, choices in details.items()]
-    n_rows = F.sum(COPIES) if COPIES in rows.columns else F.count("*")
-    return counted.groupBy("check_no", *groups).agg(n_rows.alias("n_rows"))
+            groups.append(F.when(check.counted(), value).alias(f"{name}_{number}"))
+            choices.setdefault(name, []).append(f"WHEN {number} THEN {name}_{number}")
+    counters = F.array(*(F.count_if(check.counted()) for check in checks.values()))
+    numbers = ", ".join(map(str, checks))
+    return (
+        rows.groupBy(*groups)
+        .agg(F.map_from_arrays(F.expr(f"array({numbers})"), counters).alias("counts"))
+        .selectExpr("*", "explode(counts) AS (check_no, n_rows)")
+        .where("n_rows > 0")
+        .selectExpr(
+            "check_no",
+            "n_rows",
+            *(f"CASE check_no {' '.join(own)} END AS {name}" for name, own in choices.items()),
+        )
+    )

@@ -1,31 +1,46 @@
 """Flatten nested JSON arrays into typed rows, in one pass and without a shuffle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import getitem, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfhourly.functions import values
-from halfhourly.functions.documents import extract_records, parse_document
+from halfhourly.functions.documents import (
+    DOCUMENT,
+    extract_records,
+    with_document,
+    with_quoted_numbers,
+)
 from halfhourly.session import built_once
 
+KeyParts = Callable[[Mapping[str, Column]], list[Column]]
+
+MAY_REPEAT = "may_repeat"
+
 # With more conversions than this, Spark generates a method too long for the JVM to compile.
 _MAX_GENERATED_CONVERSIONS = 6
 
 
 @dataclass(frozen=True)
 class Kind:
-    """How a JSON leaf is taken from the document and, unless it is plain text, converted."""
+    """How a JSON leaf is taken from the document and, unless it is plain text, converted.
+
+    ``is_doubtful`` tells the rare leaves for which the payload's own spelling has to be fetched.
+    """
 
     leaf_type: str
     read: Callable[[Column], Column] | None = None
+    is_doubtful: Callable[[Column], Column] | None = None
 
 
-TEXT = Kind("string")
+TEXT = Kind("string", is_doubtful=values.may_have_been_a_number)
 INSTANT = Kind("string", values.read_instant)
 PORTAL_DATE = Kind("string", values.read_portal_date)
-NUMBER = Kind("variant", values.read_number)
+NUMBER = Kind("string", values.read_number, values.may_have_lost_digits)
 INTEGER = Kind("variant", values.read_integer)
 
 
@@ -41,6 +56,13 @@ class Field:
     def leaf(self) -> str:
         return ".".join(["_record", *(f"`{part}`" for part in self.key.split("."))])
 
+    def leaf_of(self, record: Column) -> Column:
+        return reduce(getitem, self.key.split("."), record)
+
+    def value_of(self, record: Column) -> Column:
+        leaf = self.leaf_of(record)
+        return self.kind.read(leaf) if self.kind.read else leaf
+
     @property
     def offence(self) -> str:
         """The working column that holds this field's text when it could not be read."""
@@ -88,17 +110,57 @@ class Records:
             return F.inline(F.transform(F.array(F.lit(None)), lambda _: row))
         return F.inline(F.array(row))
 
+    @property
+    @built_once
+    def exact_elements(self) -> Column:
+        """The parsed ``_elements``, or those of a second parse if any leaf is doubtful."""
+        parsed, respelled = F.col("_elements"), self.elements_in(with_quoted_numbers("payload"))
+        return F.when(self._any_doubtful(parsed), respelled).otherwise(parsed)
+
+    def elements_in(self, document: Column | str) -> Column:
+        return extract_records(document, self.at, self.element_type, self.lone_record)
 
-def flatten(snapshots: DataFrame, records: Records, keep: Sequence[str]) -> DataFrame:
+    @built_once
+    def has_twins(self, key_parts: KeyParts, /) -> Column:
+        """Whether two of the ``_elements`` may agree in their parts of the key."""
+
+        def key_hash(record: Column) -> Column:
+            return F.xxhash64(*key_parts({f.column: f.value_of(record) for f in self.fields}))
+
+        keys = F.transform("_elements", key_hash)
+        return F.size(F.array_distinct(keys)) < F.size("_elements")
+
+    def _any_doubtful(self, elements: Column) -> Column:
+        def is_doubtful(record: Column) -> Column:
+            fields = [field for field in self.fields if field.kind.is_doubtful]
+            tests = [field.kind.is_doubtful(field.leaf_of(record)) for field in fields]
+            if self.nested:
+                tests.append(self.nested._any_doubtful(record[self.nested.at]))
+            return reduce(or_, tests, F.lit(False))
+
+        return F.exists(elements, is_doubtful)
+
+
+def flatten(
+    snapshots: DataFrame, records: Records, keep: Sequence[str], key_parts: KeyParts | None = None
+) -> DataFrame:
     """One row per innermost element in each ``payload``, with the fields of all its parents.
 
     Missing and null values become null. ``rejected`` marks rows with a value that is there but
     can't be read, and ``unreadable`` then holds a JSON object of the offending keys and texts.
     A payload that isn't JSON, or lacks the array, gives no rows.
+
+    If the snapshots' ``MAY_REPEAT`` is kept, it is also set on all rows that could have the same
+    key as another row of their snapshot. ``key_parts`` picks it from the values of each level.
     """
-    rows = snapshots.withColumn("_document", parse_document("payload"))
-    elements = extract_records("_document", records.at, records.element_type, records.lone_record)
+    rows = with_document(snapshots).withColumn("_elements", records.elements_in(DOCUMENT))
+    elements = records.exact_elements
     for level in records.levels:
+        if MAY_REPEAT in keep:
+            rows = rows.withColumn("_elements", elements)
+            rows = rows.withColumn(MAY_REPEAT, F.col(MAY_REPEAT) | level.has_twins(key_parts))
+            # From a bare column Spark would infer a filter, and repeat the parse to evaluate it.
+            elements = F.coalesce("_elements", F.array())
         rows = _read_fields(rows.withColumn("_record", F.explode(elements)), level)
         if level.nested:
             elements = F.expr(f"_record.{level.nested.at}")

@@ -26,13 +26,12 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 
 def spread(scan: DataFrame, *by: str, sized_like: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of a scan that is about to be parsed.
+    """Give every core a share of a scan of one split that is about to be parsed.
 
-    JSON compresses so well that a lot of parsing can hide in fewer splits than there are cores.
-    A scan that has enough splits, as any large one does, is not shuffled. A stream can't tell its
+    JSON compresses so well that a lot of parsing can hide in one small file. Any other scan is
+    parsed where it is read, so this never shuffles more than one split. A stream can't tell its
     size, so it is judged by a batch scan of the same files, ``sized_like``.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if (sized_like or scan).rdd.getNumPartitions() >= cores:
+    if (sized_like or scan).rdd.getNumPartitions() > 1:
         return scan
-    return scan.repartition(cores, *by)
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *by)

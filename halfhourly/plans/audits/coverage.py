@@ -80,19 +80,18 @@ def refetch_plan(gaps: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def off_calendar(distinct_payloads: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+def off_calendar(snapshots: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """Per model, each ``start_time`` that the facts ignore, why, and how many rows have it."""
-    staged = staging.stage_all(distinct_payloads, keep=["n_copies"])
+    staged = staging.stage_all(snapshots)
     starts = union_all(
-        rows.selectExpr(f"'{name}' AS model", "start_time", "n_copies")
-        for name, rows in staged.items()
+        rows.selectExpr(f"'{name}' AS model", "start_time") for name, rows in staged.items()
     )
     on_the_half_hour = F.col("start_time") == clock.half_hour_start("start_time")
     reason = F.when(on_the_half_hour, "outside_calendar").otherwise("off_half_hour")
     return (
         starts.where(~calendar.has())
         .groupBy("model", "start_time", reason.alias("reason"))
-        .agg(F.sum("n_copies").alias("n_rows"))
+        .agg(F.count("*").alias("n_rows"))
     )
 
 
@@ -111,13 +110,13 @@ def missed_polls(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def portal_periods(distinct_payloads: DataFrame) -> DataFrame:
+def portal_periods(snapshots: DataFrame) -> DataFrame:
     """How many portal records name each London date and period number."""
     feed = feeds.PORTAL_DEMAND
     layout = Records(feed.records_path, staging.LOCAL_PERIOD)
-    records = flatten(distinct_payloads.where(feed.selector), layout, keep=["n_copies"])
+    records = flatten(snapshots.where(feed.selector), layout, keep=())
     key = ["local_date", "local_period"]
-    return records.dropna(subset=key).groupBy(*key).agg(F.sum("n_copies").alias("n_records"))
+    return records.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("n_records"))
 
 
 def local_day_completeness(periods: DataFrame) -> DataFrame:

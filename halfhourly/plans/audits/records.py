@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from halfhourly import feeds
 from halfhourly.functions import clock, documents
+from halfhourly.functions.documents import DOCUMENT
 from halfhourly.operators.frames import union_all
 from halfhourly.plans import staging
 from halfhourly.session import concurrently
@@ -13,7 +14,7 @@ from halfhourly.session import concurrently
 def feed_records(snapshots: DataFrame, feed: feeds.Feed) -> DataFrame:
     """Each of a feed's records as JSON text, including the keys that no model reads."""
     records = documents.extract_records(
-        "document", feed.records_path, "variant", feed.sends_lone_record
+        DOCUMENT, feed.records_path, "variant", feed.sends_lone_record
     )
     rows = _parsed(snapshots, feed).select("id", "ingested_at", F.posexplode(records))
     return rows.selectExpr("id", "ingested_at", "pos + 1 AS record_no", "to_json(col) AS record")
@@ -21,10 +22,10 @@ def feed_records(snapshots: DataFrame, feed: feeds.Feed) -> DataFrame:
 
 def shapes_per_day(snapshots: DataFrame, feed: feeds.Feed) -> DataFrame:
     """Per date of receipt, how many of a feed's records came alone and how many in arrays."""
-    in_array = documents.extract("document", feed.records_path, f"array<{documents.ANY_OBJECT}>")
+    in_array = documents.extract(DOCUMENT, feed.records_path, f"array<{documents.ANY_OBJECT}>")
     shapes = _parsed(snapshots, feed).select(
         clock.utc_date("ingested_at").alias("ingest_date"),
-        documents.holds_object("document", feed.records_path).alias("is_alone"),
+        documents.holds_object(DOCUMENT, feed.records_path).alias("is_alone"),
         F.array_size(in_array).alias("array_length"),
     )
     return shapes.groupBy("ingest_date").agg(
@@ -45,24 +46,22 @@ def regional_breadth(regional_mix: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_values(distinct_payloads: DataFrame) -> DataFrame:
+def unreadable_values(snapshots: DataFrame) -> DataFrame:
     """Each text that a model couldn't read at a key, with the rows that it cost and when."""
-    copies = ("n_copies", "first_seen")
 
     def rejects(model: staging.StagingModel) -> DataFrame:
-        rows = model.rejects(distinct_payloads, copies)
-        return rows.selectExpr(f"'{model.name}' AS model", *copies, "ingested_at", "unreadable")
+        rows = model.rejects(snapshots)
+        return rows.selectExpr(f"'{model.name}' AS model", "ingested_at", "unreadable")
 
     offences = union_all(concurrently(rejects, staging.MODELS)).selectExpr(
         "*", "explode(from_json(unreadable, 'map<string, string>')) AS (record_key, bad_value)"
     )
     return offences.groupBy("model", "record_key", "bad_value").agg(
-        F.sum("n_copies").alias("n_rows"),
-        F.min("first_seen").alias("first_seen"),
+        F.count("*").alias("n_rows"),
+        F.min("ingested_at").alias("first_seen"),
         F.max("ingested_at").alias("last_seen"),
     )
 
 
 def _parsed(snapshots: DataFrame, feed: feeds.Feed) -> DataFrame:
-    own = snapshots.where(feed.selector)
-    return own.withColumn("document", documents.parse_document("payload"))
+    return documents.with_document(snapshots.where(feed.selector))

@@ -45,7 +45,7 @@ def most_refetched(staged: Mapping[str, DataFrame], top: int = 10) -> DataFrame:
     return periods.select("model", place, *periods.columns[1:]).where(F.col("place") <= top)
 
 
-def redundancy(distinct_payloads: DataFrame) -> DataFrame:
+def redundancy(snapshots: DataFrame) -> DataFrame:
     """Per model, an estimate of the share of rows that differ from another only in receipt time.
 
     Each task sends one small sketch per model, so no staged rows are shuffled.
@@ -55,15 +55,15 @@ def redundancy(distinct_payloads: DataFrame) -> DataFrame:
         content = [column for column in model.columns if column != "ingested_at"]
         # The hash skips nulls, so it must also be told where they are.
         inputs = ", ".join(f"{column}, {column} IS NULL" for column in content)
-        return model.stage(distinct_payloads, keep=["n_copies"]).selectExpr(
-            f"'{model.name}' AS model", f"xxhash64({inputs}) AS content", "n_copies"
+        return model.stage(snapshots).selectExpr(
+            f"'{model.name}' AS model", f"xxhash64({inputs}) AS content"
         )
 
     sketched = (
         union_all(concurrently(hashed, staging.MODELS))
         .groupBy("model")
         .agg(
-            F.sum("n_copies").alias("n_rows"),
+            F.count("*").alias("n_rows"),
             F.hll_sketch_estimate(F.hll_sketch_agg("content", _SKETCH_BITS)).alias("estimate"),
         )
     )

@@ -7,28 +7,28 @@ from pyspark.sql import functions as F
 
 from halfhourly import feeds
 from halfhourly.functions import clock, documents
-from halfhourly.operators.frames import spread, union_all
+from halfhourly.functions.documents import DOCUMENT
+from halfhourly.operators.frames import union_all
 from halfhourly.operators.series import OrderedSeries, max_before
 from halfhourly.plans import staging
 from halfhourly.session import concurrently
+from halfhourly.storage.scratch import checkpointed
 
 VALID = "valid"
 FEED = ("source_name", "endpoint")
 
-_DOCUMENT = "_document"
-
 
 def label_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add each snapshot's ``status`` and ``n_records``. Values inside the records don't matter."""
     may_be_alone = feeds.any_of(feed for feed in feeds.FEEDS if feed.sends_lone_record)
     in_array = F.array_size(_records_as(f"array<{documents.ANY_OBJECT}>"))
-    counted = snapshots.withColumn(_DOCUMENT, documents.parse_document("payload")).withColumn(
+    counted = documents.with_document(snapshots).withColumn(
         "n_records", F.when(may_be_alone & _holds_lone_record(), 1).otherwise(in_array)
     )
     status = (
         F.when(F.col("n_records") > 0, VALID)
         .when(F.col("n_records") == 0, "empty")
-        .when(F.isnull(_DOCUMENT), "malformed")
+        .when(F.isnull(DOCUMENT), "malformed")
         .when(F.isnull(_records_as("string")), "missing_records")
         .otherwise("wrong_shape")
     )
@@ -50,14 +50,16 @@ def feed_health(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def feed_freshness(distinct_payloads: DataFrame) -> DataFrame:
+def feed_freshness(snapshots: DataFrame) -> DataFrame:
     """Per feed, when it last answered, last answered validly, and last said anything new.
 
     A stuck source goes on sending valid copies, which only ``stale_seconds`` gives away.
     """
     is_valid = f"FILTER (WHERE status = '{VALID}')"
     times = (
-        label_snapshots(distinct_payloads)
+        label_snapshots(snapshots)
+        .groupBy(*FEED, "status", F.unhex(F.sha2("payload", 256)))
+        .agg(F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("ingested_at"))
         .groupBy(*FEED)
         .agg(
             F.expr("max(ingested_at) AS last_received"),
@@ -68,46 +70,39 @@ def feed_freshness(distinct_payloads: DataFrame) -> DataFrame:
     return times.withColumn("stale_seconds", clock.seconds_between("last_new", "last_received"))
 
 
-def shape_drift(distinct_payloads: DataFrame) -> DataFrame:
+def shape_drift(snapshots: DataFrame) -> DataFrame:
     """Which top-level record keys each feed has sent, in an array or alone, how often and when.
 
     A payload lists its distinct keys ahead of all their occurrences. Records and snapshots can
     then both be counted by one aggregation, whose groups don't grow with the data.
     """
     keys_only = f"map<string, {documents.ANY_OBJECT}>"
-    records = _by_source(lambda path: documents.extract_records(_DOCUMENT, path, keys_only, True))
+    records = _by_source(lambda path: documents.extract_records(DOCUMENT, path, keys_only, True))
     keys = F.flatten(F.transform(F.array_compact(records), F.map_keys))
     container = F.when(_holds_lone_record(), "object").otherwise("array")
     listed = (
-        distinct_payloads.withColumn(_DOCUMENT, documents.parse_document("payload"))
+        documents.with_document(snapshots)
         .withColumns({"container": container, "keys": keys})
         .withColumn("distinct_keys", F.array_distinct("keys"))
         .withColumn("n_distinct", F.array_size("distinct_keys"))
         .selectExpr("*", "posexplode(concat(distinct_keys, keys)) AS (position, record_key)")
     )
     return listed.groupBy(*FEED, "container", "record_key").agg(
-        F.expr("sum(n_copies) FILTER (WHERE position >= n_distinct) AS n_records"),
-        F.expr("sum(n_copies) FILTER (WHERE position < n_distinct) AS n_snapshots"),
-        F.expr("min(first_seen) AS first_seen"),
+        F.expr("count_if(position >= n_distinct) AS n_records"),
+        F.expr("count_if(position < n_distinct) AS n_snapshots"),
+        F.expr("min(ingested_at) AS first_seen"),
         F.expr("max(ingested_at) AS last_seen"),
     )
 
 
-def content_changes(scan: DataFrame) -> DataFrame:
+def content_changes(snapshots: DataFrame) -> DataFrame:
     """Whether each snapshot differs from its feed's previous one, spacing and key order aside.
 
-    Rewriting JSON canonically costs fifty times as much as hashing it, so it is done once per
-    distinct text and joined back by hash. Adaptive execution splits a text with very many copies.
+    Payloads are hashed where they are read, once, and only the narrow rows are put in order.
     """
-    text_hash = F.unhex(F.sha2("payload", 256)).alias("text_hash")
-    content = F.coalesce(documents.canonical_text(_DOCUMENT), "payload")
-    contents = (
-        spread(scan.select("payload").distinct(), "payload", sized_like=scan)
-        .withColumn(_DOCUMENT, documents.parse_document("payload"))
-        .select(text_hash, F.sha2(content, 256).alias("content_hash"))
-    )
-    receipts = scan.select("source_name", "id", "endpoint", "ingested_at", text_hash)
-    hashed = receipts.join(contents.hint("merge"), "text_hash", "left").drop("text_hash")
+    content_hash = F.sha2("canonical", 256).alias("content_hash")
+    receipt = ("source_name", "id", "endpoint", "ingested_at")
+    hashed = checkpointed(documents.with_canonical_text(snapshots).select(*receipt, content_hash))
     compared = OrderedSeries.of(hashed, FEED, ["ingested_at", "id"]).scan(
         previous=max_before(F.struct("ingested_at", "id", "content_hash"))
     )
@@ -153,8 +148,8 @@ def _by_source(at_path: Callable[[str], Column]) -> Column:
 
 
 def _records_as(data_type: str) -> Column:
-    return _by_source(lambda path: documents.extract(_DOCUMENT, path, data_type))
+    return _by_source(lambda path: documents.extract(DOCUMENT, path, data_type))
 
 
 def _holds_lone_record() -> Column:
-    return _by_source(lambda path: documents.holds_object(_DOCUMENT, path))
+    return _by_source(lambda path: documents.holds_object(DOCUMENT, path))

@@ -24,16 +24,16 @@ CARRIES_VALUE = {
 }
 
 
-def publication_latency(distinct_payloads: DataFrame) -> DataFrame:
+def publication_latency(snapshots: DataFrame) -> DataFrame:
     """Per model and half hour, when its value was first seen and how long after its end."""
-    staged = staging.stage_all(distinct_payloads, CARRIES_VALUE, keep=["first_seen"])
+    staged = staging.stage_all(snapshots, CARRIES_VALUE)
     sightings = union_all(
         staged[model.name]
         .where(f"start_time IS NOT NULL AND {carries_value}")
-        .selectExpr(f"'{model.name}' AS model", "start_time", "first_seen")
+        .selectExpr(f"'{model.name}' AS model", "start_time", "ingested_at")
         for model, carries_value in CARRIES_VALUE.items()
     )
-    first = sightings.groupBy("model", "start_time").agg(F.min("first_seen").alias("first_seen"))
+    first = sightings.groupBy("model", "start_time").agg(F.min("ingested_at").alias("first_seen"))
     latency = clock.seconds_between(clock.period_end("start_time"), "first_seen")
     return first.withColumn("latency_seconds", latency)
 
@@ -90,6 +90,33 @@ def revision_ages(imbalance_history: DataFrame) -> DataFrame:
     )
 
 
+def sweep_coverage(snapshots: DataFrame, days_between_sweeps: int = 7) -> DataFrame:
+    """Per London date, whether its imbalance prices got a last fetch before the sweeps moved on.
+
+    The last sweep to reach a date passes it within the window's final days. A date with a half
+    hour that no fetch has brought since then is ``open`` while a sweep can still come, as judged by
+    the source's newest snapshot, and ``missed`` afterwards.
+    """
+    on_the_half_hour = F.col("start_time") == clock.half_hour_start("start_time")
+    priced = staging.IMBALANCE.stage(snapshots).where("system_buy_price IS NOT NULL")
+    priced = priced.where(on_the_half_hour)
+    periods = priced.groupBy("start_time").agg(F.max("ingested_at").alias("fetched_at"))
+    age = F.datediff(clock.local_date("fetched_at"), clock.local_date("start_time"))
+    dates = periods.groupBy(clock.local_date("start_time").alias("local_date")).agg(
+        F.count("*").alias("n_periods"),
+        F.count_if(age > INITIAL_SWEEP_DAYS - days_between_sweeps).alias("n_swept"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    own = snapshots.where(F.col("source_name") == feeds.ELEXON)
+    today = own.agg(clock.local_date(F.max("ingested_at"))).scalar()
+    status = (
+        F.when(F.col("n_swept") == F.col("n_periods"), "swept")
+        .when(F.datediff(today, "local_date") <= INITIAL_SWEEP_DAYS, "open")
+        .otherwise("missed")
+    )
+    return dates.withColumn("status", status)
+
+
 def summarise_runs(logged_runs: DataFrame) -> DataFrame:
     """Per source: runs, errors, the durations of successful runs, and half hours without a run."""
     runs = logged_runs.select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfhourly import feeds
-from halfhourly.functions.documents import is_json
+from halfhourly.functions.documents import DOCUMENT, with_document
 from halfhourly.functions.values import read_instant
 
 _ENVELOPE_COLUMNS = ("ingested_utc", "source_name", "endpoint", "payload")
@@ -20,10 +20,10 @@ def validate_envelopes(envelopes: DataFrame) -> DataFrame:
         F.when(F.isnull("ingested_at"), "unreadable_time")
         .when(source.isNull() | ~source.isin(*feeds.SOURCES), "unknown_source")
         .when(F.isnull("endpoint") & (source != feeds.NESO), "missing_endpoint")
-        .when(~is_json("payload"), "not_json")
+        .when(F.isnull(DOCUMENT), "not_json")
     )
     stamped = envelopes.withColumn("ingested_at", read_instant(F.col("ingested_utc")))
-    return stamped.withColumn("refusal", refusal)
+    return with_document(stamped).withColumn("refusal", refusal).drop(DOCUMENT)
 
 
 def accepted_snapshots(validated: DataFrame) -> DataFrame:

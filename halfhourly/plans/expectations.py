@@ -4,10 +4,11 @@ A gap that a publisher is known to leave only warns. Anything else suggests a fa
 is an error.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfhourly.functions.clock import PERIODS_PER_DAY
 from halfhourly.operators.checks import (
@@ -21,8 +22,10 @@ from halfhourly.operators.checks import (
     Unique,
     UniqueCombination,
 )
+from halfhourly.operators.flatten import MAY_REPEAT
 from halfhourly.plans import staging
 from halfhourly.plans.calendar import CALENDAR, SPINE, SPINE_COLUMNS
+from halfhourly.storage.scratch import checkpointed
 
 # The physical ranges and the enumerations, which hold in every staging model with that column.
 _RANGES = {
@@ -69,9 +72,29 @@ def checks_of(kind: type[Check]) -> list[Check]:
     return [check for check in all_checks() if isinstance(check, kind)]
 
 
-def checked_models(snapshots: DataFrame, keep: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The ten models that the assertions are about, computed from raw snapshots."""
-    return staging.stage_all(snapshots, keep=keep) | {SPINE: CALENDAR.spine(snapshots.sparkSession)}
+def checked_models(snapshots: DataFrame) -> dict[str, DataFrame]:
+    """The ten models that the assertions are about, computed from raw snapshots.
+
+    Snapshots that come from ``with_shared_receipts`` spare the grain checks most of their work.
+    """
+    staged = staging.stage_all(snapshots, keep=[MAY_REPEAT] * (MAY_REPEAT in snapshots.columns))
+    return staged | {SPINE: CALENDAR.spine(snapshots.sparkSession)}
+
+
+def with_shared_receipts(snapshots: DataFrame, most_broadcast: int = 2_000_000) -> DataFrame:
+    """Add ``MAY_REPEAT``: whether another snapshot of the feed may have the same time of receipt.
+
+    Every grain includes that time, so the rows of any other snapshot can repeat only among
+    themselves, which flattening sees without a shuffle. Shared times are found without reading
+    payloads. If they are too many to broadcast, all rows are compared, with the same result.
+    """
+    receipt = F.xxhash64("source_name", "endpoint", "ingested_at")
+    times = snapshots.groupBy(receipt.alias("_receipt")).count()
+    shared = checkpointed(times.where("count > 1").select("_receipt"))
+    if shared.count() > most_broadcast:
+        return snapshots.withColumn(MAY_REPEAT, F.lit(True))
+    marked = snapshots.join(F.broadcast(shared), receipt == F.col("_receipt"), "left")
+    return marked.withColumn(MAY_REPEAT, F.isnotnull("_receipt")).drop("_receipt")
 
 
 def _staging_checks(model: staging.StagingModel) -> Iterator[Check]:

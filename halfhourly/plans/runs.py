@@ -6,6 +6,20 @@ from pyspark.sql import functions as F
 from halfhourly.plans.requests import resolve_windows
 from halfhourly.sources.transport import OK
 
+INTERRUPTED = "interrupted"
+
+
+def with_slices(planned: DataFrame, n_slices: int | None) -> DataFrame:
+    """Add each request's ``slice``, from 0, and whether it ``is_last`` in its run.
+
+    A run is cut into so many near-equal slices, or without a number into single requests.
+    """
+    lengths = planned.groupBy("run_id").agg(F.max("seq").alias("n_planned"))
+    number = f"(seq - 1L) * {n_slices:d} div n_planned" if n_slices else "seq - 1"
+    return planned.join(lengths, "run_id").selectExpr(
+        *planned.columns, f"{number} AS slice", "seq = n_planned AS is_last"
+    )
+
 
 def stop_at_first_failure(fetched: DataFrame) -> DataFrame:
     """Add each request's ``outcome``: landed, failed, or skipped as its run had failed before.
@@ -23,6 +37,28 @@ def stop_at_first_failure(fetched: DataFrame) -> DataFrame:
     )
 
 
+def opening_records(launches: DataFrame, planned: DataFrame) -> DataFrame:
+    """What is known of each launch before its first request, in the form of ``audit_runs``.
+
+    One with anything to ask counts as interrupted until a closing record says otherwise.
+    """
+    lengths = planned.groupBy("run_id").agg(F.count("*").alias("n_planned"))
+    status = f"""CASE
+        WHEN rejection IS NOT NULL THEN 'rejected' WHEN n_planned > 0 THEN '{INTERRUPTED}' ELSE 'ok'
+    END"""
+    return (
+        resolve_windows(launches)
+        .join(lengths, "run_id", "left")
+        .selectExpr(
+            *launches.columns,
+            f"{status} AS status",
+            "rejection",
+            "nvl(n_planned, 0) AS n_planned",
+            *(f"IF(n_planned > 0, NULL, 0L) AS {count}" for count in ("n_landed", "n_attempts")),
+        )
+    )
+
+
 def audit_runs(launches: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each launch with its ``status`` and what it planned, landed and failed on."""
     totals = outcomes.groupBy("run_id").agg(

@@ -4,10 +4,10 @@ Staging never joins, shuffles or deduplicates. Every fetch of every half hour st
 plans serve batches and streams, and revisions are resolved afterwards.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfhourly import feeds
@@ -74,7 +74,7 @@ class StagingModel:
     def flatten(self, snapshots: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """All rows of the feed, rejected ones too, led by the snapshots' columns to ``keep``."""
         own = snapshots.where(self.feed.selector)
-        rows = flatten(own, self.records, keep=(*keep, "ingested_at"))
+        rows = flatten(own, self.records, (*keep, "ingested_at"), self._key_parts)
         for derive in self.derivations:
             rows = derive(rows)
         rows = rows.select("*", *clock.settlement_columns())
@@ -97,6 +97,12 @@ class StagingModel:
         """The rows that ``stage`` sets aside, each with its ``unreadable`` keys and texts."""
         return self.flatten(snapshots, keep).where("rejected").drop("rejected")
 
+    def _key_parts(self, values: Mapping[str, Column]) -> list[Column]:
+        """Those parts of the key that one level of the records decides."""
+        if "local_date" in values:
+            return [clock.local_period_start(values["local_date"], values["local_period"])]
+        return [values[column] for column in self.key if column in values]
+
 
 def _add_end_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("end_time", clock.period_end("start_time"))

@@ -7,7 +7,7 @@ from halfhourly.plans import facts, latest, staging
 from halfhourly.plans.audits import coverage, refetching, timeliness
 from halfhourly.queries import revisions
 from halfhourly.queries.inputs import imbalance_revisions, latest_values, measures
-from halfhourly.sources.raw import read_distinct_payloads, read_snapshots, scan_snapshots
+from halfhourly.sources.raw import read_snapshots, scan_snapshots
 from halfhourly.sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ def gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def off_calendar_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged times that never reach the facts, being off the half hour or the calendar."""
-    return coverage.off_calendar(read_distinct_payloads(spark, data_dir))
+    return coverage.off_calendar(read_snapshots(spark, data_dir))
 
 
 def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the portal's London days has all of its 46, 48 or 50 periods."""
-    payloads = read_distinct_payloads(spark, data_dir, [feeds.PORTAL_DEMAND])
-    return coverage.local_day_completeness(coverage.portal_periods(payloads))
+    snapshots = read_snapshots(spark, data_dir, feeds.NESO)
+    return coverage.local_day_completeness(coverage.portal_periods(snapshots))
 
 
 def demand_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def demand_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def publication_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after a half hour's end each feed's value was first seen."""
-    return timeliness.publication_latency(read_distinct_payloads(spark, data_dir))
+    return timeliness.publication_latency(read_snapshots(spark, data_dir))
 
 
 def snapshot_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,11 @@ def revision_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.revision_ages(imbalance_revisions(spark, data_dir))
 
 
+def sweep_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates whose imbalance prices left the sweep window without a last refetch."""
+    return timeliness.sweep_coverage(read_snapshots(spark, data_dir, feeds.ELEXON))
+
+
 def most_refetched_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ten most fetched half hours, which reveal a stuck source or collector."""
     return refetching.most_refetched(staging.stage_all(read_snapshots(spark, data_dir)))
@@ -72,4 +77,4 @@ def most_refetched_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_refetch_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how much of each model is mere refetching, to tune the polling."""
-    return refetching.redundancy(read_distinct_payloads(spark, data_dir))
+    return refetching.redundancy(read_snapshots(spark, data_dir))

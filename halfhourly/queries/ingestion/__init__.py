@@ -1,5 +1,7 @@
 """Ingestion of the launches in ``ingest_runs``, replayed against ``source_replies``."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def fetch_snapshots(
 def fetch_live_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the launches over the network, at the catalog's urls, and tell how each went."""
     ingestion = Ingestion(scratch_lake(spark), _catalog(spark, data_dir), LiveTransport())
-    return ingestion.land(_launches(spark, data_dir))
+    return ingestion.run(_launches(spark, data_dir))
 
 
 def ingest_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +101,8 @@ def ingest_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit table: what each launch planned, landed and failed on."""
     launches = _launches(spark, data_dir)
     planned = requests.plan_requests(launches, _catalog(spark, data_dir))
-    fetched = written_down(_recorded(spark, data_dir).fetch(planned), "fetched")
-    outcomes = runs.stop_at_first_failure(fetched)
+    results = _recorded(spark, data_dir).fetch(planned).withColumn("payload", F.lit(""))
+    outcomes = runs.stop_at_first_failure(written_down(results, "fetched"))
     audit = scratch_table(spark, "run-audit")
     audit.replace(runs.audit_runs(launches, outcomes))
     return audit.read().drop("endpoint", "range_from", "range_to", "year_list", "rejection")
@@ -125,6 +127,31 @@ def ingest_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_overlapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's status and stored snapshots, after all jobs have written to one lake at once."""
+    ingestion = _replay(spark, data_dir)
+    ingestion.run_side_by_side(_launches(spark, data_dir))
+    records = ingestion.audit().select("run_id", "job", "status")
+    return records.join(ingestion.stored_per_run(), "run_id", "left").fillna(0)
+
+
+def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: all runs break off after three quarters, and a restart finds and repeats them."""
+    crashing = replace(_replay(spark, data_dir), n_slices=4)
+    abandoned = crashing.begin(_launches(spark, data_dir))
+    for _ in range(3):
+        abandoned.advance()
+
+    restarted = replace(crashing, n_slices=None)
+    # A read keeps to the files that are there when it is made.
+    first = restarted.last_passes().selectExpr("run_id", "status AS first_status")
+    kept = restarted.stored_per_run().selectExpr("run_id", "n_snapshots AS n_kept")
+    restarted.rerun_failed()
+    final = restarted.last_passes().selectExpr("run_id", "status AS final_status")
+    both = first.join(kept, "run_id", "left").join(final, "run_id")
+    return both.join(restarted.stored_per_run(), "run_id", "left").fillna(0)
+
+
 def elt_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all launches have been fetched, landed, staged and checked."""
     history = read_snapshots(spark, data_dir)

@@ -9,7 +9,7 @@ from halfhourly.jobs.lake import Lake
 from halfhourly.plans.facts import inputs_of, measured_half_hours
 from halfhourly.plans.latest import IMBALANCE, Latest, Resolution, latest_from
 from halfhourly.session import concurrently
-from halfhourly.sources.raw import read_distinct_payloads
+from halfhourly.sources.raw import read_feeds
 from halfhourly.sources.snapshot_log import BY_MONTH
 from halfhourly.storage.scratch import fresh_folder
 from halfhourly.storage.table import Table
@@ -26,9 +26,9 @@ def scratch_table(spark: SparkSession, purpose: str) -> Table:
 
 
 def latest_values(spark: SparkSession, data_dir: str, *wanted: Resolution) -> Latest:
-    """Supplies the latest values of some feeds, which share their scans of the raw tables."""
-    payloads = read_distinct_payloads(spark, data_dir, [each.model.feed for each in wanted])
-    resolved = dict(zip(wanted, concurrently(latest_from(payloads), wanted), strict=True))
+    """Supplies the latest values of some feeds, each parsed and reduced where it is scanned."""
+    snapshots = read_feeds(spark, data_dir, [each.model.feed for each in wanted])
+    resolved = dict(zip(wanted, concurrently(latest_from(snapshots), wanted), strict=True))
     return lambda resolution: resolved[resolution]
 
 
@@ -44,5 +44,5 @@ def measures(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Data
 
 def imbalance_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of imbalance values by publication, to which a refetched copy adds nothing."""
-    staged = IMBALANCE.model.stage(read_distinct_payloads(spark, data_dir, [feeds.IMBALANCE]))
+    staged = IMBALANCE.model.stage(read_feeds(spark, data_dir, [feeds.IMBALANCE]))
     return IMBALANCE.history(staged, version="created_datetime")

@@ -1,16 +1,24 @@
 """The star schema, and the answers that are drawn from it."""
 
 from collections.abc import Collection
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfhourly import feeds
 from halfhourly.jobs.landing import land_envelopes
 from halfhourly.operators.frames import spread
-from halfhourly.plans import facts, latest, marts
+from halfhourly.plans import as_known, facts, latest, marts
 from halfhourly.plans.reports import accuracy, imports, prices, timing
 from halfhourly.queries import revisions
-from halfhourly.queries.inputs import latest_tables, latest_values, measures, scratch_lake
-from halfhourly.sources.raw import scan_snapshots
+from halfhourly.queries.inputs import (
+    latest_tables,
+    latest_values,
+    measures,
+    scratch_lake,
+    scratch_table,
+)
+from halfhourly.sources.raw import read_snapshots
 from halfhourly.sources.tables import read_table
 
 
@@ -22,7 +30,7 @@ def half_hour_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def half_hour_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after the envelopes have landed and their months been rewritten."""
     lake = scratch_lake(spark)
-    lake.marts.refresh(scan_snapshots(spark, data_dir), [marts.HALF_HOUR_FACT])
+    lake.marts.refresh(read_snapshots(spark, data_dir), [marts.HALF_HOUR_FACT])
     envelopes = spread(read_table(spark, data_dir, "fetch_envelopes"))
     lake.marts.refresh(land_envelopes(envelopes, lake.log), [marts.HALF_HOUR_FACT])
     return lake.marts.read(marts.HALF_HOUR_FACT)
@@ -43,6 +51,15 @@ def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, marts.DASHBOARD)
 
 
+def forecast_inputs_as_known(
+    spark: SparkSession, data_dir: str, lead: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """The stored inputs for backtests: only what had been received ahead of each half hour."""
+    snapshots = read_snapshots(spark, data_dir, feeds.CARBON, feeds.ELEXON)
+    inputs = as_known.forecast_inputs(snapshots, lead)
+    return scratch_table(spark, "forecast-inputs").replace(inputs).read()
+
+
 def renewables_share(
     spark: SparkSession, data_dir: str, fuels: Collection[str] = facts.RENEWABLE_FUELS
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from halfhourly.operators import checks
 from halfhourly.plans import expectations
 from halfhourly.plans.calendar import CALENDAR, SPINE
 from halfhourly.queries.inputs import scratch_table
-from halfhourly.sources.raw import raw_table_name, read_distinct_payloads, read_snapshots
+from halfhourly.sources.raw import raw_table_name, read_snapshots
 from halfhourly.sources.tables import read_table
 
 
@@ -20,27 +20,27 @@ def check_suite(
 ) -> DataFrame:
     """The stored report of all 126 assertions, each with its failures and status."""
     report = scratch_table(spark, "check-report")
-    return run_checks(_models(spark, data_dir), report, severities, warn_limit).rows
+    return run_checks(_screened_models(spark, data_dir), report, severities, warn_limit).rows
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in each column that ought to be filled."""
     assertions = expectations.checks_of(checks.NotNull)
-    verdicts = checks.evaluate(_weighted_models(spark, data_dir), assertions)
+    verdicts = checks.evaluate(_models(spark, data_dir), assertions)
     return verdicts.select("model", "column_name", "severity", "failures")
 
 
 def check_at_least_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staging model has any rows, which a change of response shape can end."""
     assertions = expectations.checks_of(checks.AtLeastOne)
-    verdicts = checks.evaluate(_weighted_models(spark, data_dir), assertions)
+    verdicts = checks.evaluate(_models(spark, data_dir), assertions)
     return verdicts.selectExpr("model", "n_rows AS n_values", "failures = 0 AS passed")
 
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of values under and over each physical range."""
     assertions = expectations.checks_of(checks.AcceptedRange)
-    return checks.evaluate(_weighted_models(spark, data_dir), assertions).selectExpr(
+    return checks.evaluate(_models(spark, data_dir), assertions).selectExpr(
         "model", "column_name", "n_below", "failures - n_below AS n_above", "failures"
     )
 
@@ -48,7 +48,7 @@ def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label outside its enumeration, with the number of rows that hold it."""
     assertions = expectations.checks_of(checks.AcceptedValues)
-    strangers = checks.findings(_weighted_models(spark, data_dir), assertions)
+    strangers = checks.findings(_models(spark, data_dir), assertions)
     return strangers.select("model", "column_name", "bad_value", "n_rows")
 
 
@@ -56,7 +56,7 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each value of a staging model's grain that more than one row holds."""
     assertions = expectations.checks_of(checks.UniqueCombination)
     grain = ("ingested_at", "start_time", "region_id", "fuel", "data_provider", "publish_time")
-    repeats = checks.findings(_models(spark, data_dir), assertions).where("n_rows > 1")
+    repeats = checks.findings(_screened_models(spark, data_dir), assertions).where("n_rows > 1")
     return repeats.select("model", *grain, "n_rows")
 
 
@@ -74,6 +74,7 @@ def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return expectations.checked_models(read_snapshots(spark, data_dir))
 
 
-def _weighted_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """For checks that don't compare times of receipt, a payload's copies need only be counted."""
-    return expectations.checked_models(read_distinct_payloads(spark, data_dir), [checks.COPIES])
+def _screened_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """For the grain checks: the models, with the few rows marked that could be repeats."""
+    snapshots = expectations.with_shared_receipts(read_snapshots(spark, data_dir))
+    return expectations.checked_models(snapshots)

@@ -1,25 +1,22 @@
 """The raw layer: appending to it, reading it, moving it and inspecting its responses."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfhourly import feeds
+from halfhourly.functions import clock
 from halfhourly.jobs import landing, quality
 from halfhourly.operators.frames import spread
 from halfhourly.plans import staging
 from halfhourly.plans.audits import records
 from halfhourly.plans.audits import snapshots as snapshot_audits
 from halfhourly.queries.inputs import scratch_lake, scratch_table
+from halfhourly.session import concurrently
 from halfhourly.sources import dump
-from halfhourly.sources.raw import (
-    distinct_payloads,
-    feed_history,
-    read_distinct_payloads,
-    read_snapshots,
-    scan_snapshots,
-)
-from halfhourly.sources.snapshot_log import BY_DATE
+from halfhourly.sources.raw import feed_history, read_snapshots, scan_snapshots
+from halfhourly.sources.snapshot_log import BY_DATE, TARGET_BYTES
 from halfhourly.sources.tables import read_table
-from halfhourly.storage.scratch import fresh_folder
+from halfhourly.storage.scratch import checkpointed, fresh_folder
 
 
 def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +27,21 @@ def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.log_inventory(log)
 
 
+def raw_log_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_BYTES
+) -> DataFrame:
+    """Each folder of a log that was loaded in four appends, before and after it is compacted."""
+    log, snapshots = scratch_lake(spark, BY_DATE).log, scan_snapshots(spark, data_dir)
+    quarter = F.pmod(clock.slot_number("ingested_at", 6 * clock.HOUR), 4)
+    concurrently(lambda n: log.append(snapshots.where(quarter == n), landing.IMPORTED), range(4))
+    before = checkpointed(landing.files_per_folder(log, "files_before"))
+    log.compact(target_bytes)
+    log.expire()
+    folder = ["source_name", "endpoint", BY_DATE]
+    inventory = landing.log_inventory(log).drop("n_appended")
+    return inventory.join(before, folder).join(landing.files_per_folder(log, "files_after"), folder)
+
+
 def raw_scan(
     spark: SparkSession,
     data_dir: str,
@@ -57,17 +69,17 @@ def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record keys and shapes that each feed has sent, so that a schema change is noticed."""
-    return snapshot_audits.shape_drift(distinct_payloads(scan_snapshots(spark, data_dir)))
+    return snapshot_audits.shape_drift(read_snapshots(spark, data_dir))
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each feed last answered, and for how long it has had nothing new to say."""
-    return snapshot_audits.feed_freshness(distinct_payloads(scan_snapshots(spark, data_dir)))
+    return snapshot_audits.feed_freshness(read_snapshots(spark, data_dir))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response told anything that its feed's previous one hadn't."""
-    return snapshot_audits.content_changes(scan_snapshots(spark, data_dir))
+    return snapshot_audits.content_changes(read_snapshots(spark, data_dir))
 
 
 def json_explode(
@@ -92,4 +104,4 @@ def json_explode_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which texts could not be read as their field's type, and how many rows each has cost."""
-    return records.unreadable_values(read_distinct_payloads(spark, data_dir))
+    return records.unreadable_values(read_snapshots(spark, data_dir))

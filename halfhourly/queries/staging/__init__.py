@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfhourly import feeds
 from halfhourly.jobs import quality
+from halfhourly.operators.frames import union_all
 from halfhourly.plans import crosswalk, staging
 from halfhourly.plans.audits.coverage import portal_periods
 from halfhourly.queries.inputs import scratch_lake, scratch_table
-from halfhourly.sources.raw import read_distinct_payloads, read_snapshots
+from halfhourly.sources.raw import read_snapshots
 
 
 def stg_ci_national(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -67,15 +68,18 @@ def stg_neso(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFr
 
 
 def utc_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each instant with an imbalance price, numbered on the UTC and on the London clock."""
-    payloads = read_distinct_payloads(spark, data_dir, [feeds.IMBALANCE])
-    return crosswalk.from_instants(staging.IMBALANCE.stage(payloads))
+    """Each instant that any of the seven UTC feeds has sent, numbered on both clocks."""
+    # One model per feed: the regional mix repeats the instants of the regional forecast.
+    left_out = (staging.PORTAL_DEMAND, staging.REGIONAL_GENERATION)
+    models = [model for model in staging.MODELS if model not in left_out]
+    staged = staging.stage_all(read_snapshots(spark, data_dir, feeds.CARBON, feeds.ELEXON), models)
+    return crosswalk.from_instants(union_all(rows.select("start_time") for rows in staged.values()))
 
 
 def local_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each London date and period that the portal has sent, and where it lies on the UTC clock."""
-    payloads = read_distinct_payloads(spark, data_dir, [feeds.PORTAL_DEMAND])
-    return crosswalk.from_local_periods(portal_periods(payloads))
+    snapshots = read_snapshots(spark, data_dir, feeds.NESO)
+    return crosswalk.from_local_periods(portal_periods(snapshots))
 
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
--- The instants of imbalance prices, numbered on both clocks.
+-- The instants of the seven UTC feeds, numbered on both clocks.
 SELECT DISTINCT
     start_time, end_time, settlement_date, settlement_period,
     london_date(start_time) AS local_date,
     floor((epoch(start_time) - epoch(london_midnight(local_date))) / 1800)::INTEGER + 1
         AS local_period
-FROM stg_elexon_imbalance
-WHERE start_time IS NOT NULL
+FROM staged_rows
+WHERE start_time IS NOT NULL AND model NOT IN ('stg_neso', 'stg_ci_regional_generation')

@@ -51,7 +51,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest imbalance values, upserted as their snapshots arrive."""
     store = scratch_lake(spark).marts
-    snapshots = stream_snapshots(spark, data_dir, feeds.ELEXON)
+    snapshots = stream_snapshots(spark, data_dir, feeds.ELEXON, spread_out=True)
     await_all(start_latest(snapshots, store.path, latest.IMBALANCE))
     return store.latest(latest.IMBALANCE)
 
@@ -69,5 +69,6 @@ def stream_greenest_vs_cheapest(spark: SparkSession, data_dir: str) -> DataFrame
 def _follow(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFrame:
     store = scratch_lake(spark).marts
     sources = dict.fromkeys(resolution.model.feed.source for resolution in mart.inputs)
-    await_all(start_marts(stream_snapshots(spark, data_dir, *sources), store.path, [mart]))
+    snapshots = stream_snapshots(spark, data_dir, *sources, spread_out=True)
+    await_all(start_marts(snapshots, store.path, [mart]))
     return store.read(mart)

@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A build generates more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Left alone, Spark lists the snapshot log with one task for every folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,23 +6,25 @@ import threading
 import time
 import urllib.error
 import urllib.request
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from http.client import HTTPException
+from http.client import HTTPException, InvalidURL
 from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfhourly import feeds
+from halfhourly.functions.documents import DOCUMENT, with_document
 from halfhourly.operators.frames import literal_table
 from halfhourly.sources.tables import SCHEMAS
 from halfhourly.sources.transport import (
@@ -36,11 +38,10 @@ from halfhourly.sources.transport import (
     OK,
     REFUSED,
     REQUEST_COLUMNS,
-    SOURCE_DOWN,
     RetryPolicy,
 )
 
-# This is the only Python that runs on executors; sent by value, it needs no installation there.
+# This code runs on executors; sent by value, it needs no installation there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(sys.modules[RetryPolicy.__module__])
 
@@ -92,67 +93,71 @@ def public_catalog(spark: SparkSession) -> DataFrame:
 
 
 def http_get(url: str, timeout: float) -> tuple[int, bytes]:
-    """One attempt at a url: its HTTP status, or ``CONNECTION_FAILURE``, and the body."""
-    request = urllib.request.Request(url, headers={"Accept": "application/json"})
+    """One attempt at a url: its HTTP status, or ``CONNECTION_FAILURE``, and the body.
+
+    A url that can't be sent counts as a bad request.
+    """
     try:
+        request = urllib.request.Request(url, headers={"Accept": "application/json"})
         with urllib.request.urlopen(request, timeout=timeout) as response:
-            return response.status, response.read()
+            return response.status or FIRST_CLIENT_ERROR, response.read()
     except urllib.error.HTTPError as refusal:
         return refusal.code, b""
-    except (OSError, HTTPException):
+    except OSError:
+        return CONNECTION_FAILURE, b""
+    except (ValueError, OverflowError, InvalidURL):
+        return FIRST_CLIENT_ERROR, b""
+    except HTTPException:
         return CONNECTION_FAILURE, b""
-
-
-class _Connection:
-    """A task's one connection. It gives up on a source after too many connection failures in a row.
-
-    Without that, an outage would cost every waiting run four full timeouts.
-    """
-
-    def __init__(self, get: Get, give_up_after: int):
-        self._get = get
-        self._give_up_after = give_up_after
-        self._in_use = threading.Lock()
-        self._failures = Counter()
-
-    def send(self, source: str, url: str) -> tuple[int, bytes] | None:
-        """One attempt, or none if the source is down."""
-        with self._in_use:
-            if self._failures[source] >= self._give_up_after:
-                return None
-            status, body = self._get(url, _SLOW_SOURCE_TIMEOUTS.get(source, _TIMEOUT_SECONDS))
-            failed = status == CONNECTION_FAILURE
-            self._failures[source] = self._failures[source] + 1 if failed else 0
-        return status, body
 
 
 @dataclass(frozen=True)
 class LiveTransport:
     """Sends requests from ``max_concurrent`` tasks, each with one connection at a time.
 
+    Every request gets all its attempts, however many others have failed. The waits between them
+    overlap, so an outage costs time and no requests.
+
     The result is a lazy plan that fetches again whenever it is computed, so store it.
     """
 
     max_concurrent: int = 8
     policy: RetryPolicy = RetryPolicy()
-    give_up_after: int = 12
     get: Get = http_get
     sleep: Callable[[float], None] = time.sleep
+    is_repeatable = False
 
     def fetch(self, requests: DataFrame, stop_runs: bool = False) -> DataFrame:
         """Fetch now, stamping each response with the time at which it arrived."""
         together = ["run_id"] if stop_runs else ["run_id", "seq"]
         lanes = requests.select(*REQUEST_COLUMNS).repartition(self.max_concurrent, *together)
         schema = StructType.fromDDL(FETCH_SCHEMA)
-        fetch_lane = partial(self._fetch_lane, schema=to_arrow_schema(schema), stop_runs=stop_runs)
-        return lanes.sortWithinPartitions("seq", "run_id").mapInArrow(fetch_lane, schema)
+        lane = _Lane(self.policy, self.get, self.sleep)
+        fetch_lane = partial(lane.fetch, schema=to_arrow_schema(schema), stop_runs=stop_runs)
+        fetched = lanes.sortWithinPartitions("seq", "run_id").mapInArrow(fetch_lane, schema)
+        # What staging's own parser makes of a body is the last word on whether it is JSON.
+        is_refused = (F.col("result") == OK) & F.isnull(DOCUMENT)
+        verdict = {
+            "result": F.when(is_refused, NOT_JSON).otherwise(F.col("result")),
+            "payload": F.when(~is_refused, F.col("payload")),
+        }
+        return with_document(fetched).withColumns(verdict).drop(DOCUMENT)
+
+
+@dataclass(frozen=True)
+class _Lane:
+    """The fetching that one task does."""
+
+    policy: RetryPolicy
+    get: Get
+    sleep: Callable[[float], None]
 
-    def _fetch_lane(
+    def fetch(
         self, batches: Iterable[pa.RecordBatch], schema: pa.Schema, stop_runs: bool
     ) -> Iterator[pa.RecordBatch]:
         """Advance a task's runs in step, so that one run's waits hold up none of the others'."""
         requests = (request for batch in batches for request in batch.to_pylist())
-        connection = _Connection(self.get, self.give_up_after)
+        connection = threading.Lock()
         stopped = set()
 
         def fetch_unless_stopped(request: dict) -> dict:
@@ -168,16 +173,15 @@ class LiveTransport:
                         stopped.update(row["run_id"] for row in fetched if row["result"] != OK)
                     yield pa.RecordBatch.from_pylist(fetched, schema)
 
-    def _fetch_one(self, request: dict, connection: _Connection) -> dict:
+    def _fetch_one(self, request: dict, connection: threading.Lock) -> dict:
         if request["url"] is None:
             return self._ending(NO_ROUTE, 0)
+        timeout = _SLOW_SOURCE_TIMEOUTS.get(request["source_name"], _TIMEOUT_SECONDS)
         for attempt, wait in enumerate((0, *self.policy.waits), start=1):
             if wait:
                 self.sleep(wait)
-            response = connection.send(request["source_name"], request["url"])
-            if response is None:
-                return self._ending(SOURCE_DOWN, attempt - 1)
-            status, body = response
+            with connection:
+                status, body = self.get(request["url"], timeout)
             if self.policy.is_transient(status):
                 continue
             if status >= FIRST_CLIENT_ERROR:
@@ -197,11 +201,12 @@ class LiveTransport:
 
 
 def _json_text(body: bytes) -> str | None:
-    """The body as text, if it is standard JSON."""
+    """The body as text, unless it is clearly not standard JSON."""
     try:
         text = body.decode("utf-8-sig")
-        # Python would accept NaN and Infinity, which int refuses.
-        json.loads(text, parse_constant=int)
-    except (ValueError, RecursionError):
+        # Python would accept NaN and Infinity, which int refuses, and refuse very long integers.
+        with suppress(RecursionError):
+            json.loads(text, parse_constant=int, parse_int=str)
+    except ValueError:
         return None
     return text

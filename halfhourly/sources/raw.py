@@ -31,41 +31,15 @@ def scan_snapshots(spark: SparkSession, data_dir: str, *sources: str) -> DataFra
 
 
 def read_snapshots(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
-    """Like ``scan_snapshots``, but spread over all cores for jobs that parse the payloads."""
+    """Like ``scan_snapshots``, but a table of one split is spread out for parsing."""
     return union_all(
         spread(scan_snapshots(spark, data_dir, source), "id") for source in sources or feeds.SOURCES
     )
 
 
-def read_distinct_payloads(
-    spark: SparkSession, data_dir: str, wanted: Collection[feeds.Feed] = feeds.FEEDS
-) -> DataFrame:
-    """The ``distinct_payloads`` of some feeds, from one scan of each table that holds any."""
-
-    def of_source(source: str) -> DataFrame:
-        own = feeds.any_of(feed for feed in wanted if feed.source == source)
-        payloads = distinct_payloads(scan_snapshots(spark, data_dir, source).where(own))
-        # A generated column keeps each model's filter from being pushed beneath the shuffle. The
-        # models' inputs then stay identical, and Spark computes them once for a whole query.
-        return payloads.withColumn("endpoint", F.expr("explode(array(endpoint))"))
-
-    return union_all(map(of_source, dict.fromkeys(feed.source for feed in wanted)))
-
-
-def distinct_payloads(scan: DataFrame) -> DataFrame:
-    """Each feed's payloads once, as their last snapshot with ``first_seen`` and ``n_copies``.
-
-    The more often a feed is polled, the more of its responses are exact copies, and comparing a
-    payload costs a small fraction of parsing it. Copies lie close together, so most are dropped in
-    the task that reads them. Use this for any job that needs only these totals of the copies.
-    """
-    payloads = scan.groupBy("source_name", "endpoint", "payload").agg(
-        F.expr("max_by(id, ingested_at) AS id"),
-        F.expr("min(ingested_at) AS first_seen"),
-        F.expr("max(ingested_at) AS ingested_at"),
-        F.expr("count(*) AS n_copies"),
-    )
-    return spread(payloads, "payload", sized_like=scan)
+def read_feeds(spark: SparkSession, data_dir: str, wanted: Collection[feeds.Feed]) -> DataFrame:
+    """``read_snapshots`` of the sources of some feeds."""
+    return read_snapshots(spark, data_dir, *dict.fromkeys(feed.source for feed in wanted))
 
 
 def stream_snapshots(

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfhourly.functions.documents import is_json
+from halfhourly.functions.documents import DOCUMENT, with_document
 from halfhourly.operators.as_of import as_of_match
 from halfhourly.operators.lookup import salted_lookup
 from halfhourly.sources import transport
@@ -24,6 +24,7 @@ class RecordedTransport:
 
     replies: DataFrame
     policy: RetryPolicy = RetryPolicy()
+    is_repeatable = True
 
     def fetch(self, requests: DataFrame, stop_runs: bool = False) -> DataFrame:
         """Answer all requests. Nothing is really sent, so ``stop_runs`` has nothing to save."""
@@ -36,13 +37,13 @@ class RecordedTransport:
             F.when(F.isnull("url"), transport.NO_ROUTE)
             .when(F.isnull("decisive_attempt"), transport.EXHAUSTED)
             .when(final_status >= transport.FIRST_CLIENT_ERROR, transport.REFUSED)
-            .when(is_json("body"), transport.OK)
+            .when(F.isnotnull(DOCUMENT), transport.OK)
             .otherwise(transport.NOT_JSON)
         )
         attempts = F.expr(f"IF(url IS NULL, 0, nvl(decisive_attempt, {limit}))")
         waits = F.lit([self.policy.waited(made) for made in range(limit + 1)])
         return (
-            self._with_replies(requests)
+            with_document(self._with_replies(requests), "body")
             .withColumn("decisive_attempt", decisive)
             .withColumns({"result": result, "attempts": attempts})
             .select(

@@ -1,24 +1,27 @@
 """The append-only log of raw responses, in folders by source, endpoint and UTC date of receipt."""
 
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+import json
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
+from posixpath import dirname
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfhourly.functions import clock
 from halfhourly.functions.values import matches
-from halfhourly.operators.frames import literal_table, union_all
-from halfhourly.session import scoped_setting
 from halfhourly.sources.raw import SNAPSHOT_COLUMNS
 from halfhourly.storage.folder import Folder
+from halfhourly.storage.scratch import checkpointed
+from halfhourly.storage.segments import SEGMENT, AppendOnlyTable
 
 BY_DATE = "ingest_date"
 BY_MONTH = "ingest_month"
-_TIME_FOLDERS = {BY_DATE: clock.utc_date, BY_MONTH: clock.utc_month}
+TARGET_BYTES = 128 << 20
 
+_TIME_FOLDERS = {BY_DATE: clock.utc_date, BY_MONTH: clock.utc_month}
 _OPTIONAL_COLUMNS = {"id": "bigint", "run_id": "bigint", "seq": "int"}
 
 # An endpoint that can't name a folder (empty, very long or not ASCII) is filed under a shared
@@ -26,83 +29,132 @@ _OPTIONAL_COLUMNS = {"id": "bigint", "run_id": "bigint", "seq": "int"}
 _FOLDER_SAFE = r"[A-Za-z][ -~]{0,63}"
 _ODD_FOLDER = "0-other"
 
-# Spark's streaming file sink tracks its own files and hides any others, so it gets its own area.
-_BATCH_AREA = "batch"
-_STREAM_AREA = "stream"
+# A compaction is a segment too. It is published together with the list of the files it replaces.
+_MERGED = "merged-"
+_REPLACED = "_replaced.json"
+# A file is named by its segment, its three folders and itself.
+_NAME_PARTS = 5
 
 
 @dataclass(frozen=True)
 class SnapshotLog:
     """Responses are only ever added: no stored row is changed, and repeats are kept.
 
-    One batch job and one stream may append at the same time. An append writes at least a file per
-    folder that it touches, so a log that takes years of receipts at once is better ``filed`` by
-    month. The choice holds for the life of the log.
+    Any number of jobs and streams may append at the same time, also during a compaction. An append
+    writes at least a file per folder that it touches, so a log that takes years of receipts at
+    once is better ``filed`` by month. The choice holds for the life of the log.
     """
 
     spark: SparkSession
     path: str
     filed: str = BY_DATE
 
-    def append(self, snapshots: DataFrame, origin: str) -> None:
-        """Add snapshots, labelled with where they came from.
+    def append(self, snapshots: DataFrame, origin: str, name: str | None = None) -> None:
+        """Add snapshots, labelled with where they came from. They are read twice.
 
         Those without an ``id`` get a random one. A request's ``run_id`` and ``seq`` are kept.
+        An append that has a ``name`` takes effect only once, however often it is repeated.
         """
-        writer = self._stored_form(snapshots, origin).write.partitionBy(*self._folders)
-        with self._using_all_cores():
-            writer.mode("append").parquet(f"{self.path}/{_BATCH_AREA}")
-
-    def append_stream(
-        self, snapshots: DataFrame, origin: str, writer: Callable[[DataFrame], DataStreamWriter]
-    ) -> StreamingQuery:
-        """Start adding a stream's snapshots, each once. ``writer`` sets checkpoint and trigger."""
-        partitioned = writer(self._stored_form(snapshots, origin)).partitionBy(*self._folders)
-        with self._using_all_cores():
-            return partitioned.start(f"{self.path}/{_STREAM_AREA}", "parquet")
+        self._table.append(self._stored_form(snapshots, origin), name)
 
     def read(self) -> DataFrame:
-        """All snapshots. Filters on the columns that name folders skip those folders."""
-        areas = [area for area in self._areas if Folder(self.spark, area).exists()]
-        # Left alone, Spark lists the log with one task for every folder.
-        listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with scoped_setting(self.spark, listing_tasks, cores):
-            scans = [self.spark.read.schema(self._schema).parquet(area) for area in areas]
-        stored = union_all(scans or [literal_table(self.spark, [], self._schema)])
-        # Two branches rather than one coalesce, which would keep filters from reaching folders.
-        is_odd = F.col("endpoint") == _ODD_FOLDER
-        odd = stored.where(is_odd).withColumn("endpoint", F.col("odd_endpoint"))
-        return stored.where(~is_odd).unionByName(odd).selectExpr(*self._columns)
-
-    def stream(self) -> DataFrame:
-        """The snapshots that the log has and those that are appended to it, as a stream."""
-        for area in self._areas:
-            Folder(self.spark, area).create()
-        stored = union_all(
-            self.spark.readStream.schema(self._schema).parquet(area) for area in self._areas
-        )
-        spelled = stored.withColumn("endpoint", F.coalesce("odd_endpoint", "endpoint"))
-        return spelled.selectExpr(*self._columns)
+        """All snapshots, each with its ``file``. Filters on folders' columns skip those folders."""
+        stored, _, replaced = self._listing()
+        return self._as_snapshots(stored.where(~_is_among(replaced)) if replaced else stored)
+
+    def stream(self, with_merged: bool = False) -> DataFrame:
+        """The snapshots that were and will be appended, each once, as a stream.
+
+        It must have read an append before that is expired. A job that doesn't mind repeats can ask
+        for the merged files as well, and may then start or fall behind at any time.
+        """
+        stored = self._table.stream()
+        is_merged = F.col(SEGMENT).startswith(_MERGED)
+        return self._as_snapshots(stored if with_merged else stored.where(~is_merged))
+
+    def compact(self, target_bytes: int = TARGET_BYTES) -> int:
+        """Merge each folder's files into one per ``target_bytes`` of payloads, if they are more.
+
+        Readers see either the old files or the new ones, and appends made meanwhile stay as they
+        are. Of two compactions at once, the later has no effect. Returns the files replaced.
+        """
+        if target_bytes < 1:
+            raise ValueError("the target size must be positive")
+        stored, files, replaced = self._listing()
+        per_folder = Counter(map(_folder_of, files - replaced))
+        shared = [name for name in files - replaced if per_folder[_folder_of(name)] > 1]
+        rows = stored.where(_is_among(shared)).withColumn("file", _file_name())
+        rows = rows.withColumn("feed", F.struct(*self._folders, "odd_endpoint"))
+
+        plan = checkpointed(self._merge_plan(rows, target_bytes))
+        # Like the listing itself, these names and the broadcast below have a row per file at most.
+        merged = sorted({row[0] for row in plan.select(F.explode("files")).collect()})
+        if not merged:
+            return 0
+        rows = rows.join(F.broadcast(plan.select("feed", "n_wanted")), "feed")
+        share = F.pmod(F.xxhash64("id"), F.col("n_wanted"))
+        gathered = rows.repartition(self._n_writers, "feed", share).select(*self._stored_columns)
+        name = f"{_MERGED}{max(_compactions(files), default=0) + 1}"
+        return len(merged) * self._table.append(gathered, name, {_REPLACED: json.dumps(merged)})
+
+    def superseded(self) -> list[str]:
+        """The paths of the files that compactions have replaced."""
+        return sorted(f"{self._table.path}/{unquote(name)}" for name in self._listing()[2])
+
+    def expire(self) -> list[str]:
+        """Remove the superseded files that this process wrote, once no reader still uses them.
+
+        Returns the paths of the others, which are left to a retention job.
+        """
+        root = Folder(self.spark, self._table.path)
+        for name in self._listing()[2]:
+            root.remove_if_own(unquote(name))
+        return self.superseded()
 
     @property
-    def _areas(self) -> list[str]:
-        return [f"{self.path}/{area}" for area in (_BATCH_AREA, _STREAM_AREA)]
+    def _table(self) -> AppendOnlyTable:
+        schema = (
+            "id bigint, ingested_at timestamp, payload string, origin string, run_id bigint, "
+            f"seq int, odd_endpoint string, source_name string, endpoint string, {self.filed} date"
+        )
+        return AppendOnlyTable(self.spark, f"{self.path}/segments", schema, self._folders)
 
     @property
     def _folders(self) -> tuple[str, ...]:
         return "source_name", "endpoint", self.filed
 
     @property
-    def _columns(self) -> tuple[str, ...]:
-        return *SNAPSHOT_COLUMNS, self.filed, "origin", "run_id", "seq"
+    def _stored_columns(self) -> tuple[str, ...]:
+        return *SNAPSHOT_COLUMNS, self.filed, "origin", "run_id", "seq", "odd_endpoint"
 
     @property
-    def _schema(self) -> str:
-        return (
-            "id bigint, ingested_at timestamp, payload string, origin string, run_id bigint, "
-            f"seq int, odd_endpoint string, source_name string, endpoint string, {self.filed} date"
-        )
+    def _n_writers(self) -> int:
+        """Stated outright, since a small write costs by the file and shouldn't shrink to a task."""
+        return self.spark.sparkContext.defaultParallelism
+
+    def _listing(self) -> tuple[DataFrame, set[str], set[str]]:
+        """A scan of all files, their names, and those that the compactions among them replace."""
+        stored = self._table.read()
+        files = {"/".join(path.split("/")[-_NAME_PARTS:]) for path in stored.inputFiles()}
+        root = Folder(self.spark, self._table.path)
+        lists = (root.read_text(f"{SEGMENT}={_MERGED}{n}/{_REPLACED}") for n in _compactions(files))
+        return stored, files, {name for text in lists for name in json.loads(text) if name in files}
+
+    def _merge_plan(self, rows: DataFrame, target_bytes: int) -> DataFrame:
+        """For each ``feed`` in a folder with too many ``files``, the number that it should have."""
+        n_wanted = F.greatest(F.ceil(F.sum(F.octet_length("payload")) / target_bytes), F.lit(1))
+        files = F.collect_set("file").alias("files")
+        sized = rows.groupBy("feed").agg(n_wanted.alias("n_wanted"), files)
+        folder = Window.partitionBy(*(f"feed.{column}" for column in self._folders))
+        is_scattered = F.max(F.size("files") > F.col("n_wanted")).over(folder)
+        return sized.withColumn("is_scattered", is_scattered).where("is_scattered")
+
+    def _as_snapshots(self, stored: DataFrame) -> DataFrame:
+        stored = stored.select(*self._stored_columns, _file_name().alias("file"))
+        # Two branches rather than one coalesce, which would keep filters from reaching folders.
+        is_odd = F.col("endpoint") == _ODD_FOLDER
+        odd = stored.where(is_odd).withColumn("endpoint", F.col("odd_endpoint"))
+        return stored.where(~is_odd).unionByName(odd).drop("odd_endpoint")
 
     def _stored_form(self, snapshots: DataFrame, origin: str) -> DataFrame:
         endpoint = F.col("endpoint")
@@ -118,12 +170,27 @@ class SnapshotLog:
             self.filed: _TIME_FOLDERS[self.filed]("ingested_at"),
             "origin": F.lit(origin),
         }
-        # Rebalancing gives a quiet folder one file and splits a busy one among several tasks.
-        balanced = snapshots.withColumns(absent | labels).hint("rebalance", *self._folders)
-        identified = balanced.withColumn("id", F.expr("nvl(id, xxhash64(uuid()))"))
-        return identified.selectExpr(*self._columns, "odd_endpoint")
-
-    def _using_all_cores(self) -> AbstractContextManager:
-        """A small append costs by the file, not the byte, so it shouldn't shrink to one task."""
-        name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-        return scoped_setting(self.spark, name, "1k")
+        labelled = snapshots.withColumns(absent | labels).selectExpr(*self._stored_columns)
+        # Ranges give a quiet folder one file and split a busy one among several tasks.
+        within = F.xxhash64("id", "run_id", clock.half_hour_start("ingested_at"))
+        ranged = labelled.repartitionByRange(self._n_writers, *self._folders, within)
+        return ranged.withColumn("id", F.expr("nvl(id, xxhash64(uuid()))"))
+
+
+def _file_name() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -_NAME_PARTS)
+
+
+def _is_among(files: Collection[str]) -> Column:
+    """A filter on file names, which Spark applies before it opens any."""
+    return _file_name().isin(*files)
+
+
+def _folder_of(file: str) -> str:
+    return dirname(file).partition("/")[2]
+
+
+def _compactions(files: Collection[str]) -> set[int]:
+    """The numbers of the compactions that wrote any of the files."""
+    segments = {name.partition("/")[0].partition("=")[2] for name in files}
+    return {int(name.removeprefix(_MERGED)) for name in segments if name.startswith(_MERGED)}

@@ -11,7 +11,6 @@ REFUSED = "refused"
 EXHAUSTED = "exhausted"
 NO_ROUTE = "no_route"
 NOT_SENT = "not_sent"
-SOURCE_DOWN = "source_down"
 
 CONNECTION_FAILURE = 0
 FIRST_CLIENT_ERROR = 400
@@ -50,7 +49,12 @@ class RetryPolicy:
 
 
 class Transport(Protocol):
-    """A way of turning requests into responses."""
+    """A way of turning requests into responses.
+
+    If it ``is_repeatable``, a response that was lost before it was stored can be had again.
+    """
+
+    is_repeatable: bool
 
     def fetch(self, requests: DataFrame, stop_runs: bool = False) -> DataFrame:
         """One row of ``FETCH_SCHEMA`` per row of ``REQUEST_COLUMNS`` and ``due_at``.

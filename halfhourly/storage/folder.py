@@ -4,6 +4,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made, and where it published them. No others are removed.
+_OWN_NAMES: set[str] = set()
+_OWN_PATHS: set[str] = set()
+
+
+def own_name(prefix: str) -> str:
+    """A name for a new folder, which nothing else uses and this process may later remove."""
+    name = f"{prefix}-{uuid.uuid4().hex}"
+    _OWN_NAMES.add(name)
+    return name
+
 
 class Folder:
     """A folder that need not exist yet."""
@@ -46,3 +57,24 @@ class Folder:
             stream.close()
         if self.has(name) or not self._file_system.rename(draft, self._new_path(self._path, name)):
             raise FileExistsError(f"another writer has published {self._path.toString()}/{name}")
+
+    def publish_folder(self, draft: str, name: str) -> bool:
+        """Give a finished folder its name in one step; false if another writer has taken it."""
+        if self.has(name):
+            return False
+        target = self._new_path(self._path, name)
+        if not self._file_system.rename(self._new_path(self._path, draft), target):
+            raise OSError(f"could not publish {target.toString()}")
+        # A rename that lost a race has put the draft inside the winner, where it stays hidden.
+        if self.has(f"{name}/{draft}"):
+            return False
+        if draft in _OWN_NAMES:
+            _OWN_PATHS.add(target.toString())
+        return True
+
+    def remove_if_own(self, relative_path: str) -> None:
+        """Remove a folder that this process has made here, or a file in one. Leave all else."""
+        top, *rest = relative_path.split("/")
+        is_own = top in _OWN_NAMES or self._new_path(self._path, top).toString() in _OWN_PATHS
+        if is_own and ".." not in rest:
+            self._file_system.delete(self._new_path(self._path, relative_path), True)

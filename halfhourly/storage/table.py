@@ -2,11 +2,10 @@
 
 Spark's overwrite mode deletes the old files before the new ones are in place, so a job that stops
 midway leaves a hole. Here every write goes to a new folder and takes effect only when a small
-manifest, which lists the current folder of each part, is published. Nothing is ever deleted.
+manifest, which lists the current folder of each part, is published.
 """
 
 import json
-import uuid
 from bisect import bisect_left
 from collections.abc import Collection
 
@@ -14,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halfhourly.storage.folder import Folder
+from halfhourly.storage.folder import Folder, own_name
 
 PART = "part"
 UNDATED = "undated"
 _WHOLE = "whole"
 _MAX_PART_WRITERS = 64
+_KEPT_VERSIONS = 50
 
 
 def month_part(day: Column | str) -> Column:
@@ -29,7 +29,11 @@ def month_part(day: Column | str) -> Column:
 
 
 class Table:
-    """A table in a folder, with one writer at a time and any number of readers."""
+    """A table in a folder, with one writer at a time and any number of readers.
+
+    A writer that goes on for long, such as a stream, removes what it wrote itself once fifty
+    versions have gone without it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -78,12 +82,17 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire between writes."""
-        in_use = {folder.partition("/")[0] for folder in self.parts().values()}
+        return [f"{self.path}/{name}" for name in self._unused(n_versions=1)]
+
+    def _unused(self, n_versions: int) -> list[str]:
+        """The folders that none of the last so many versions reads."""
+        manifests = map(self._manifest, range(self._version(), 0, -1)[:n_versions])
+        in_use = {path.partition("/")[0] for each in manifests for path in each["parts"].values()}
         names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{n}" for n in names if n.startswith("data-") and n not in in_use]
+        return [name for name in names if name.startswith("data-") and name not in in_use]
 
     def _write(self, rows: DataFrame, part: Column | None, gather: bool) -> dict[str, str]:
-        folder = f"data-{uuid.uuid4().hex}"
+        folder = own_name("data")
         target = f"{self.path}/{folder}"
         if part is None:
             rows.write.parquet(target)
@@ -115,3 +124,6 @@ class Table:
     def _publish(self, version: int, schema: StructType, parts: dict[str, str]) -> None:
         manifest = {"schema": schema.jsonValue(), "parts": parts}
         self._manifests.publish_text(f"{version}.json", json.dumps(manifest))
+        if version % _KEPT_VERSIONS == 0:
+            for name in self._unused(_KEPT_VERSIONS):
+                Folder(self.spark, self.path).remove_if_own(name)

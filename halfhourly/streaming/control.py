@@ -1,10 +1,14 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from halfhourly.storage.folder import Folder
+
 
 def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that carries on from ``checkpoint``.
@@ -25,6 +29,32 @@ def for_each_batch(writer: DataStreamWriter, absorb: Callable[[DataFrame], None]
     return writer.foreachBatch(absorb_batch).start()
 
 
+def for_each_named_batch(
+    stream: DataFrame,
+    checkpoint: str,
+    interval: str | None,
+    absorb: Callable[[DataFrame, str], object],
+) -> StreamingQuery:
+    """Start handing out micro-batches, each with a name that only its own replay has again."""
+
+    def absorb_batch(batch: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(Folder(batch.sparkSession, checkpoint).read_text("metadata"))["id"]
+        absorb(batch, f"{stream_id}-{batch_id}")
+
+    return resumable(stream, checkpoint, interval).foreachBatch(absorb_batch).start()
+
+
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[None]:
+    """Cache a micro-batch while several jobs use it. What an executor loses is read again."""
+    batch.persist()
+    try:
+        batch.count()
+        yield
+    finally:
+        batch.unpersist()
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise."""
     running = list(queries)

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfhourly.functions import clock
-from halfhourly.jobs.landing import ENVELOPE, quarantine_path
+from halfhourly.jobs.landing import land_envelopes
 from halfhourly.plans.audits.snapshots import FEED, feed_health
-from halfhourly.plans.envelopes import accepted_snapshots, refused_envelopes, validate_envelopes
 from halfhourly.session import scoped_setting
 from halfhourly.sources.snapshot_log import SnapshotLog
 from halfhourly.storage.folder import Folder
 from halfhourly.storage.table import Table
 from halfhourly.storage.upsert import upsert
-from halfhourly.streaming.control import for_each_batch, resumable
+from halfhourly.streaming.control import for_each_batch, for_each_named_batch, read_once, resumable
 
 # Every state store is committed in every batch, and a few can hold centuries of feed health.
 _STATE_STORES = "8"
@@ -23,21 +22,19 @@ _DISTINCT_SCHEMA = (
     "source_name string, endpoint string, payload_sha256 string, payload_bytes bigint, "
     "id bigint, ingested_at timestamp, payload string"
 )
+# Part of the stored layout of distinct snapshots.
+_CONTENT_BUCKETS = 128
 
 
 def start_landing(
     envelopes: DataFrame, log: SnapshotLog, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Append each acceptable envelope to the log exactly once, and quarantine each other one."""
-    validated = validate_envelopes(envelopes)
-    checkpoints = f"{log.path}/checkpoints"
-    landing = log.append_stream(
-        accepted_snapshots(validated),
-        ENVELOPE,
-        lambda rows: resumable(rows, f"{checkpoints}/accepted", interval),
-    )
-    refusals = resumable(refused_envelopes(validated), f"{checkpoints}/refused", interval)
-    return [landing, refusals.start(f"{quarantine_path(log)}/stream", "parquet")]
+
+    def land(batch: DataFrame, name: str) -> None:
+        land_envelopes(batch, log, name)
+
+    return [for_each_named_batch(envelopes, f"{log.path}/checkpoints/landing", interval, land)]
 
 
 def start_distinct_snapshots(
@@ -47,31 +44,37 @@ def start_distinct_snapshots(
 
     The table's own hashes are the memory, so a copy is recognised however late it comes, no state
     store grows without end, and a replayed batch adds only what it had not yet written.
+    It is filed in buckets by feed and hash, and a batch opens only those that it could match.
     """
+    table = f"{path}/table"
 
     def append_unseen(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        # An aggregate drops copies before the shuffle, where dropDuplicates on a stream would
-        # send every copy of a hot payload to one task.
-        unseen = (
-            batch.withColumn("payload_sha256", F.sha2("payload", 256))
-            .groupBy(*_CONTENT)
-            .agg(F.min(F.struct("ingested_at", "id", "payload")).alias("first"))
-        )
-        if Folder(spark, f"{path}/table").exists():
-            seen = read_distinct_snapshots(spark, path).select(*_CONTENT)
-            unseen = unseen.join(seen, _CONTENT, "left_anti")
-        rows = unseen.selectExpr(
-            *_CONTENT, "bigint(octet_length(first.payload)) AS payload_bytes", "first.*"
-        )
-        rows.write.mode("append").parquet(f"{path}/table")
+        hashed = batch.withColumn("payload_sha256", F.sha2("payload", 256))
+        hashed = hashed.withColumn("bucket", F.pmod(F.xxhash64(*_CONTENT), _CONTENT_BUCKETS))
+        with read_once(hashed):
+            # An aggregate drops copies before the shuffle, where dropDuplicates on a stream would
+            # send every copy of a hot payload to one task.
+            first = F.min(F.struct("ingested_at", "id", "payload")).alias("first")
+            distinct = hashed.groupBy(*_CONTENT).agg(first, F.min("bucket").alias("bucket"))
+            unseen = distinct.join(_could_match(hashed, table), _CONTENT, "left_anti")
+            size = "bigint(octet_length(first.payload)) AS payload_bytes"
+            rows = unseen.selectExpr(*_CONTENT, size, "first.*", "bucket")
+            rows.hint("rebalance", "bucket").write.parquet(table, "append", "bucket")
 
     return [for_each_batch(resumable(snapshots, f"{path}/checkpoint", interval), append_unseen)]
 
 
 def read_distinct_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``start_distinct_snapshots`` appends to."""
-    return spark.read.schema(_DISTINCT_SCHEMA).parquet(f"{path}/table")
+    return spark.read.schema(_DISTINCT_SCHEMA).parquet(f"{path}/table").drop("bucket")
+
+
+def _could_match(batch: DataFrame, table: str) -> DataFrame:
+    """The stored contents in the buckets of a batch."""
+    spark = batch.sparkSession
+    buckets = {f"bucket={row.bucket}" for row in batch.select("bucket").distinct().collect()}
+    folders = [f"{table}/{name}" for name in Folder(spark, table).names() if name in buckets]
+    return spark.read.schema(_DISTINCT_SCHEMA).parquet(*folders).select(*_CONTENT)
 
 
 def start_feed_health(

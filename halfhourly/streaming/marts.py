@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from halfhourly.jobs.marts import MartStore
 from halfhourly.plans.latest import Resolution, snapshots_for
 from halfhourly.plans.marts import MARTS, Mart, inputs_of
-from halfhourly.streaming.control import for_each_batch, resumable
+from halfhourly.streaming.control import for_each_batch, read_once, resumable
 
 
 def start_latest(
@@ -38,7 +38,8 @@ def start_marts(
     """
 
     def refresh(batch: DataFrame) -> None:
-        MartStore(batch.sparkSession, path).refresh(batch, marts)
+        with read_once(batch):
+            MartStore(batch.sparkSession, path).refresh(batch, marts)
 
     relevant = snapshots_for(inputs_of(marts), snapshots)
     return [for_each_batch(resumable(relevant, f"{path}/checkpoints/marts", interval), refresh)]

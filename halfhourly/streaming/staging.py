@@ -5,13 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from halfhourly import feeds
 from halfhourly.jobs.warehouse import REJECTED, staging_part
 from halfhourly.operators.frames import literal_table
 from halfhourly.plans import staging
+from halfhourly.session import concurrently
 from halfhourly.sources.raw import SNAPSHOT_SCHEMA
-from halfhourly.storage.folder import Folder
+from halfhourly.storage.segments import SEGMENT, AppendOnlyTable
 from halfhourly.storage.table import PART
-from halfhourly.streaming.control import resumable
+from halfhourly.streaming.control import for_each_named_batch, read_once
 
 
 def start_staging(
@@ -19,21 +21,29 @@ def start_staging(
 ) -> list[StreamingQuery]:
     """Append every model's rows to its own table exactly once, setting unreadable ones aside.
 
-    Staging holds no state, so no row is ever too late. Each model is a stream of its own, so one
-    can be rebuilt from the start while the others carry on.
+    Staging holds no state, so no row is ever too late. Each source is one stream, whose files are
+    read once for all its models.
     """
 
-    def start(model: staging.StagingModel) -> StreamingQuery:
-        rows = model.flatten(snapshots_by_source[model.feed.source])
-        filed = rows.withColumn(PART, staging_part())
-        writer = resumable(filed, f"{path}/checkpoints/{model.name}", interval)
-        return writer.partitionBy(PART).start(f"{path}/{model.name}", "parquet")
+    def start(source: str) -> StreamingQuery:
+        models = [model for model in staging.MODELS if model.feed.source == source]
 
-    return [start(model) for model in staging.MODELS]
+        def stage(batch: DataFrame, name: str) -> None:
+            def append(model: staging.StagingModel) -> None:
+                rows = _filed(model, batch)
+                _table(path, model, rows).append(rows, name)
+
+            with read_once(batch):
+                concurrently(append, models)
+
+        checkpoint = f"{path}/checkpoints/{source}"
+        return for_each_named_batch(snapshots_by_source[source], checkpoint, interval, stage)
+
+    return [start(source) for source in feeds.SOURCES]
 
 
 def read_staged(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """The rows that the streams have committed so far, by model name."""
+    """The rows that the streams have published so far, by model name."""
     return {
         model.name: _read(spark, path, model).where(f"{PART} != '{REJECTED}'")[list(model.columns)]
         for model in staging.MODELS
@@ -45,9 +55,15 @@ def read_rejected(spark: SparkSession, path: str, model: staging.StagingModel) -
     return _read(spark, path, model).where(f"{PART} = '{REJECTED}'").drop(PART, "rejected")
 
 
+def _filed(model: staging.StagingModel, snapshots: DataFrame) -> DataFrame:
+    return model.flatten(snapshots).withColumn(PART, staging_part())
+
+
+def _table(path: str, model: staging.StagingModel, like: DataFrame) -> AppendOnlyTable:
+    schema = ", ".join(map(" ".join, like.dtypes))
+    return AppendOnlyTable(like.sparkSession, f"{path}/{model.name}", schema, (PART,))
+
+
 def _read(spark: SparkSession, path: str, model: staging.StagingModel) -> DataFrame:
-    table = f"{path}/{model.name}"
-    if any(name.startswith(PART) for name in Folder(spark, table).names()):
-        return spark.read.parquet(table)
-    nothing_yet = model.flatten(literal_table(spark, [], SNAPSHOT_SCHEMA))
-    return nothing_yet.withColumn(PART, staging_part())
+    no_rows = _filed(model, literal_table(spark, [], SNAPSHOT_SCHEMA))
+    return _table(path, model, no_rows).read().drop(SEGMENT)

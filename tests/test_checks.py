@@ -9,7 +9,7 @@ from halfhourly.operators import checks
 from halfhourly.operators.frames import literal_table
 from halfhourly.plans import expectations, staging
 from tests import samples
-from tests.samples import data, mix, rows, span
+from tests.samples import at, data, mix, rows, span
 
 SCHEMA = "amount int, label string"
 ASSERTIONS = [
@@ -69,6 +69,39 @@ def test_overrides_must_name_a_check_and_a_severity():
         expectations.all_checks({("stg_neso", "not_null", "ifa_flow"): "ignore"})
 
 
+@pytest.mark.parametrize("most_broadcast", [0, 10])
+def test_repeats_are_found_within_and_across_snapshots(spark, most_broadcast):
+    first, second = "2025-07-01T00:00Z", "2025-07-01T00:30Z"
+    times = [f"2025-07-02T0{hour}:00Z" for hour in range(4)]
+    twice = samples.region(1) | {"generationmix": 2 * mix(wind=1)["generationmix"]}
+    overflowing = (samples.portal("2025-06-30", 51), samples.portal("01-JUL-2025", 3))
+
+    def wind(start, *regions):
+        return samples.regions(start, *(samples.region(number, wind=1) for number in regions))
+
+    stored = samples.snapshots(
+        spark,
+        (feeds.REGIONAL, times[0], data(wind(first, 1, 2), wind(second, 1))),
+        (feeds.REGIONAL, times[1], data(samples.regions(first, twice), wind(second, 2, "2"))),
+        (feeds.REGIONAL, times[2], data(wind(first, 3), wind("2025-07-01T01:00+01:00", 3, 4))),
+        (feeds.REGIONAL, times[3], data(wind(first, 5, None))),
+        (feeds.REGIONAL, times[3], data(wind(first, None))),
+        (feeds.PORTAL_DEMAND, times[0], samples.portal_data(*overflowing)),
+    )
+    models = expectations.checked_models(expectations.with_shared_receipts(stored, most_broadcast))
+    found = checks.findings(models, expectations.checks_of(checks.UniqueCombination))
+    # A repeated region is found in both regional models, a repeated fuel in one.
+    assert rows(found.where("n_rows > 1"), "ingested_at", "start_time", "region_id", "n_rows") == [
+        (at(times[0]), at(first), None, 2),
+        (at(times[1]), at(first), 1, 2),
+        *2 * [(at(times[1]), at(second), 2, 2)],
+        *2 * [(at(times[2]), at(first), 3, 2)],
+        *2 * [(at(times[3]), at(first), None, 2)],
+    ]
+    cleared = models[staging.REGIONAL_GENERATION.name].where("NOT may_repeat")
+    assert cleared.count() == (3 if most_broadcast else 0)
+
+
 def test_a_build_reports_errors_and_a_rebuild_replaces_it(spark, lake):
     now = "2025-07-01T00:00Z"
     sound = [

@@ -40,7 +40,9 @@ def test_a_lake_is_loaded_checked_and_refreshed(run, lake, awkward_tables):
     assert status == 1
     assert "warn  stg_neso.not_null.forecast_actual_indicator" in report
 
+    n_merged = int(run(f"compact {where}")[1].split()[1])
     assert run(f"refresh {where}")[0] == 0
+    assert len(run(f"superseded {where}")[1].splitlines()) == n_merged > 0
     new_year = lake.marts.read(HALF_HOUR_FACT).where("start_time = '2025-01-01 00:00:00Z'")
     assert rows(new_year, "embedded_wind_generation") == [(900,)]
 

@@ -1,5 +1,6 @@
 """Runs from launch to snapshot log, against recorded or faked services."""
 
+import time
 from datetime import date, datetime
 
 import pytest
@@ -73,9 +74,54 @@ def test_a_live_run_fetches_each_url_once(spark, lake, tmp_path):
         return 200, b"{}"
 
     ingestion = Ingestion(lake, samples.catalog(spark), LiveTransport(get=get))
-    record = ingestion.elexon_range("imbalance", date(2024, 1, 1), date(2024, 1, 10))
-    assert rows(record, "status", "n_landed") == [("ok", 10)]
-    assert lake.log.read().count() == 10
+    record = ingestion.elexon_range("imbalance", date(2024, 1, 1), date(2024, 1, 3))
+    assert rows(record, "status", "n_landed") == [("ok", 3)]
+    assert lake.log.read().count() == 3
+
+
+def test_a_live_run_that_dies_keeps_its_responses_and_is_found_again(spark, lake):
+    def dying(url, _timeout):
+        if "01-03" in url:
+            raise MemoryError
+        return 200, b"{}"
+
+    def through(get):
+        return Ingestion(lake, samples.catalog(spark), LiveTransport(get=get))
+
+    with pytest.raises(Exception, match="MemoryError"):
+        through(dying).elexon_range("imbalance", date(2024, 1, 1), date(2024, 1, 4))
+    assert rows(lake.log.read(), "seq") == [(1,), (2,)]
+
+    restarted = through(lambda url, _: (400 if "01-02" in url else 200, b"{}"))
+    outcomes = [outcome for _, outcome in rows(restarted.rerun_failed(), "seq", "outcome")]
+    assert outcomes == ["landed", "failed", "skipped", "skipped"]
+    assert rows(lake.log.read(), "seq") == [(1,), (1,), (2,)]
+    assert rows(restarted.audit(), "pass_no", "status", "n_planned", "n_landed") == [
+        (1, "interrupted", 4, None),
+        (2, "failed", 4, 1),
+    ]
+
+
+def test_a_refresh_lands_during_a_backfill_and_outlives_it(spark, lake):
+    recorded = RecordedTransport(samples.replies(spark, reply(1, "demand")))
+
+    class BackfillHangsAndBreaks:
+        is_repeatable = True
+
+        def fetch(self, requests, stop_runs=False):
+            if requests.where("url = 'demand/2024'").isEmpty():
+                return recorded.fetch(requests, stop_runs)
+            deadline = time.monotonic() + 120
+            while lake.log.read().isEmpty():
+                assert time.monotonic() < deadline
+                time.sleep(0.5)
+            raise InterruptedError
+
+    ingestion = Ingestion(lake, samples.catalog(spark), BackfillHangsAndBreaks())
+    launches = samples.launches(spark, launch(1, "neso_backfill"), launch(2, "neso_latest"))
+    with pytest.raises(InterruptedError):
+        ingestion.run_side_by_side(launches)
+    assert rows(ingestion.audit(), "run_id", "status") == [(1, "interrupted"), (2, "ok")]
 
 
 def test_running_everything_twice_gives_the_same_fact(spark, lake):

@@ -5,10 +5,13 @@ import re
 import pytest
 
 from halfhourly import feeds
+from halfhourly.cli import named_queries
 from halfhourly.operators import checks
-from halfhourly.plans import expectations, latest, staging
-from halfhourly.queries import audits, marts
+from halfhourly.plans import expectations, staging
+from halfhourly.queries import audits, marts, revisions
+from halfhourly.session import scoped_setting
 from halfhourly.sources.raw import read_snapshots, scan_snapshots
+from halfhourly.streaming.control import await_all, resumable
 from tests import awkward, samples
 
 
@@ -25,52 +28,86 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def parses(plan: str) -> int:
+    """How often the plan parses payloads as they are, not counting its fallbacks for rare ones."""
+    return plan.count("parseJson(concat([, payload#")
+
+
 @pytest.mark.parametrize("model", staging.MODELS, ids=lambda model: model.name)
 def test_staging_is_one_scan_and_one_parse_inside_the_jvm(spark, small_tables, plan_of, model):
     plan = plan_of(model.stage(scan_snapshots(spark, small_tables)))
     assert set(operators(plan)) <= {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}
-    assert operators(plan).count("Scan") == plan.count("parseJson") == 1
+    assert operators(plan).count("Scan") == parses(plan) == 1
     if model.feed.source != feeds.NESO:
         assert f"EqualTo(endpoint,{model.feed.endpoint})" in plan
 
 
-def test_a_scan_with_enough_splits_is_not_shuffled(spark, tmp_path, plan_of):
-    for _ in range(4 * spark.sparkContext.defaultParallelism):
-        samples.add_file(tmp_path, "neso_raw", [(1, samples.at(awkward.T0), "{}")])
-    assert "Exchange" not in operators(plan_of(read_snapshots(spark, str(tmp_path), feeds.NESO)))
+@pytest.fixture(scope="module")
+def several_files(tmp_path_factory) -> str:
+    """Raw tables of two files each, which are planned as tables of any size are."""
+    folder = tmp_path_factory.mktemp("several")
+    for first_id in (1, 1000):
+        samples.add_responses(folder, awkward.RESPONSES, first_id)
+    return str(folder)
+
 
+def test_only_a_scan_of_one_split_is_spread(spark, small_tables, several_files, plan_of):
+    assert "Exchange" in operators(plan_of(read_snapshots(spark, small_tables)))
+    assert "Exchange" not in operators(plan_of(read_snapshots(spark, several_files)))
 
-def test_latest_values_are_reduced_before_their_only_shuffle(spark, small_tables, plan_of):
-    resolved = latest.latest_from(scan_snapshots(spark, small_tables))
-    steps = operators(plan_of(resolved(latest.REGIONAL_GENERATION)))
+
+def test_latest_values_are_reduced_before_their_only_shuffle(spark, several_files, plan_of):
+    steps = operators(plan_of(revisions.latest_regional_generation(spark, several_files)))
     assert steps.count("Exchange") == 1
-    assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
+    assert steps[steps.index("Exchange") - 1].endswith(("Aggregate", "WindowGroupLimit"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    """latest_imbalance settled_demand half_hour_fact greenest_vs_cheapest demand_forecast_accuracy
+    imbalance_revision_history utc_settlement local_settlement check_suite check_not_null
+    snapshot_changes payload_shape_drift feed_freshness json_typed_fields publication_latency
+    off_calendar_rows approx_refetch_redundancy sweep_coverage forecast_inputs_as_known""".split(),
+)
+def test_no_step_of_a_query_shuffles_payloads(spark, several_files, plan_of, monkeypatch, name):
+    plans, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def noting(step):
+        return lambda rows: plans.append(plan_of(rows)) or step(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noting(checkpoint))
+    monkeypatch.setattr(frame, "write", property(noting(write)))
+    plans.append(plan_of(named_queries()[name](spark, several_files)))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", "".join(plans), re.MULTILINE)
+    assert shuffled
+    assert not any("payload#" in columns or "_document#" in columns for columns in shuffled)
 
 
 def test_all_checks_share_one_parse_per_model(spark, small_tables, plan_of):
     models = expectations.checked_models(scan_snapshots(spark, small_tables))
     plan = plan_of(checks.evaluate(models, expectations.all_checks()))
-    assert plan.count("parseJson") == len(staging.MODELS)
+    assert parses(plan) == len(staging.MODELS)
 
 
 def test_a_report_parses_only_the_feeds_that_it_needs(spark, small_tables, plan_of):
-    assert plan_of(marts.greenest_vs_cheapest(spark, small_tables)).count("parseJson") == 2
-
-
-def test_feeds_of_one_table_share_its_scan(spark, small_tables, plan_of):
-    accuracy = marts.demand_forecast_accuracy(spark, small_tables)
-    accuracy.collect()
-    as_run = plan_of(accuracy).partition("== Initial Plan ==")[0]
-    assert as_run.count("Scan parquet") == 1
+    assert parses(plan_of(marts.greenest_vs_cheapest(spark, small_tables))) == 2
 
 
 def test_missed_polls_read_no_payloads(spark, small_tables, plan_of):
     assert "payload#" not in plan_of(audits.missed_polls(spark, small_tables))
 
 
-def test_staging_from_the_log_skips_other_feeds_folders(spark, lake, awkward_tables, plan_of):
+def test_staging_from_the_log_skips_other_feeds_folders(
+    spark, lake, awkward_tables, plan_of, capsys
+):
     lake.log.append(scan_snapshots(spark, awkward_tables), "test")
-    plan = plan_of(staging.IMBALANCE.stage(lake.log.read()))
-    folder_filters = re.findall(r"PartitionFilters: .*", plan)
-    assert folder_filters
-    assert all(re.search(r"endpoint#\d+ = (imbalance|0-other)", each) for each in folder_filters)
+    streamed = staging.IMBALANCE.stage(lake.log.stream())
+    with scoped_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        stream = resumable(streamed, f"{lake.path}/checkpoint", None).start(format="noop")
+        await_all([stream])
+        stream.explain()
+    for plan in (capsys.readouterr().out, plan_of(staging.IMBALANCE.stage(lake.log.read()))):
+        filters = re.findall(r"PartitionFilters: .*", plan)
+        assert filters
+        assert all(re.search(r"endpoint#\d+ = (imbalance|0-other)", each) for each in filters)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from halfhourly import feeds
-from halfhourly.jobs.landing import land_envelopes, quarantine_path
+from halfhourly.jobs.landing import land_envelopes, quarantine
 from halfhourly.operators.frames import literal_table
 from halfhourly.plans.audits.timeliness import summarise_runs
 from halfhourly.sources import dump, run_log
@@ -57,7 +57,7 @@ def test_refused_envelopes_are_quarantined_with_a_reason(spark, lake):
     envelopes = [accepted, accepted, *(envelope[:-1] for envelope in refused)]
     land_envelopes(literal_table(spark, envelopes, SCHEMAS["fetch_envelopes"]), lake.log)
 
-    assert rows(spark.read.parquet(f"{quarantine_path(lake.log)}/batch")) == refused
+    assert rows(quarantine(lake.log).read().drop("segment")) == refused
     stored = lake.log.read()
     assert rows(stored, "endpoint", "ingested_at") == 2 * [("demand", at(LATE_EVENING))]
     assert stored.select("id").dropna().distinct().count() == 2

@@ -6,13 +6,14 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from halfhourly import feeds
 from halfhourly.jobs import quality
 from halfhourly.plans import staging
 from halfhourly.plans.audits import records
-from halfhourly.plans.audits.snapshots import content_changes
-from halfhourly.sources.raw import distinct_payloads
+from halfhourly.plans.audits.snapshots import content_changes, label_snapshots
+from halfhourly.plans.envelopes import validate_envelopes
 from halfhourly.storage.table import Table
 from tests import samples
 from tests.samples import at, data, mix, region, regions, rows, snapshots, span
@@ -93,7 +94,7 @@ def test_rejected_rows_are_quarantined_with_their_offending_text(spark, tmp_path
 
 
 def test_unreadable_values_are_counted_by_key_and_text(damaged_regions):
-    found = records.unreadable_values(distinct_payloads(damaged_regions.union(damaged_regions)))
+    found = records.unreadable_values(damaged_regions.union(damaged_regions))
     assert rows(found, "model", "record_key", "bad_value", "n_rows") == [
         ("stg_ci_regional", "intensity.forecast", "?", 2),
         ("stg_ci_regional", "regionid", "one", 2),
@@ -124,3 +125,44 @@ def test_content_hashes_ignore_only_spacing_and_key_order(spark, any_size):
     _, hashes, changed = zip(*rows(found, "id", "content_hash", "changed"))
     assert changed == (True, False, *[True] * 7, False)
     assert len(set(hashes)) == len(texts) - 2
+
+
+def test_json_beyond_the_usual_parsers_limits_is_staged_in_any_session(spark):
+    oddities = [
+        '"meta": {"a": 1, "a": 2}',
+        '"meta": ' + "7" * 5000,
+        '"meta": ' + "[" * 1000 + "]" * 1000,
+        '"meta": ' + '[{"]": ' * 50_000 + "0" + "}]" * 50_000,
+        '"meta": "' + "x" * 20_100_000 + '"',
+        '"' + "k\\u00e9" * 30_000 + '": 1',
+    ]
+    record = json.dumps(samples.trade(START, 7))[:-1]
+    payloads = [f'{{"data": [{record}, {oddity}}}]}}' for oddity in oddities]
+    damaged = [payloads[3].replace(": 0}", ": 0,}"), payloads[2] + ', "more": 1', payloads[5][:-1]]
+    plain = spark.newSession()
+    stored = snapshots(plain, *((feeds.MARKET_INDEX, RECEIVED, p) for p in payloads + damaged))
+
+    labelled = validate_envelopes(label_snapshots(stored).withColumn("ingested_utc", F.lit(START)))
+    verdicts = [row[1:] for row in rows(labelled, "id", "status", "refusal")]
+    assert verdicts == 6 * [("valid", None)] + 3 * [("malformed", "not_json")]
+    assert rows(staging.MARKET_INDEX.stage(stored), "price") == 6 * [(7,)]
+
+
+def test_a_number_in_place_of_a_text_keeps_its_spelling(spark):
+    spellings = ["-0", "1.5", "1.50", "10.0", "1e2", "1e999", "9" * 1100, "true"]
+    payloads = (f'{{"data": [{{"dataProvider": {each}, "price": 2}}]}}' for each in spellings)
+    stored = snapshots(spark, *((feeds.MARKET_INDEX, RECEIVED, each) for each in payloads))
+    found = rows(staging.MARKET_INDEX.stage(stored), "data_provider", "price")
+    assert found == [(spelling, 2) for spelling in spellings]
+
+
+def test_bare_and_quoted_exponents_agree_to_six_places(spark):
+    numbers = {
+        "1.00000049999999999999e0": "1",
+        "1.0000005e0": "1.000001",
+        "1.23456789012345678e11": "123456789012.345678",
+    }
+    payloads = (f'{{"data": [{{"price": {n}, "volume": "{n}", "x": "\\"1"}}]}}' for n in numbers)
+    stored = snapshots(spark, *((feeds.MARKET_INDEX, RECEIVED, each) for each in payloads))
+    found = rows(staging.MARKET_INDEX.stage(stored), "price", "volume")
+    assert found == [(Decimal(number),) * 2 for number in numbers.values()]

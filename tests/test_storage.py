@@ -35,6 +35,16 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, table):
     assert len(table.superseded()) == 5
 
 
+def test_a_long_running_writer_removes_only_its_own_old_versions(spark, table, monkeypatch):
+    monkeypatch.setattr("halfhourly.storage.table._KEPT_VERSIONS", 2)
+    foreign = Path(table.path, "data-of-another-process")
+    foreign.mkdir(parents=True)
+    versions = [table.replace(lettered(spark, a=value)).read() for value in range(6)]
+    assert rows(versions[-2]) == [("a", 4)]
+    assert len(table.superseded()) == 2
+    assert foreign.exists()
+
+
 def test_replacing_parts_leaves_the_others_unwritten(spark, table):
     letter = F.col("letter")
     before = table.replace(lettered(spark, a=1, b=1, c=1), letter).parts()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from halfhourly import feeds
-from halfhourly.jobs.landing import quarantine_path
+from halfhourly.jobs.landing import quarantine
 from halfhourly.plans import latest, marts, staging
 from halfhourly.plans.audits.snapshots import feed_health
 from halfhourly.plans.envelopes import accepted_snapshots, refused_envelopes, validate_envelopes
@@ -79,6 +79,14 @@ def test_staging(spark, inbox, path):
     assert_same_rows(read_rejected(spark, path, staging.NATIONAL), rejected)
 
 
+def test_staging_reads_each_snapshot_once_for_all_its_models(spark, inbox, path):
+    samples.add_responses(inbox, awkward.RESPONSES)
+    streams = start_staging({s: stream(spark, inbox, s) for s in feeds.SOURCES}, path)
+    await_all(streams)
+    n_read = sum(batch.numInputRows for each in streams for batch in each.recentProgress)
+    assert n_read == len(awkward.RESPONSES)
+
+
 def test_feed_health(spark, inbox, path):
     deliver(inbox, lambda: landing.start_feed_health(stream(spark, inbox), path))
     expected = feed_health(scan_snapshots(spark, inbox))
@@ -93,6 +101,20 @@ def test_distinct_snapshots(spark, inbox, path):
     assert stored.select(everything.columns).exceptAll(everything).isEmpty()
 
 
+def test_a_small_batch_of_snapshots_opens_only_its_own_bucket(spark, inbox, path):
+    def add(*responses):
+        samples.add_responses(inbox, responses)
+        await_all(landing.start_distinct_snapshots(stream_snapshots(spark, inbox), path))
+        return set(Path(path).glob("table/*/*.parquet"))
+
+    (own,) = add(awkward.RESPONSES[0])
+    stored = add(*awkward.RESPONSES)
+    for file in stored:
+        if file.parent != own.parent:
+            file.write_text("damaged for the test, so that reading it would fail")
+    assert add(awkward.RESPONSES[0]) == stored
+
+
 def test_landing(spark, inbox, lake):
     for lot in (awkward.ENVELOPES[1::2], awkward.ENVELOPES[::2]):
         lose_last_commits(Path(lake.path))
@@ -102,7 +124,7 @@ def test_landing(spark, inbox, lake):
     validated = validate_envelopes(read_table(spark, inbox, "fetch_envelopes"))
     accepted = accepted_snapshots(validated).drop("id")
     assert_same_rows(lake.log.read().select(accepted.columns), accepted)
-    quarantined = spark.read.parquet(f"{quarantine_path(lake.log)}/stream")
+    quarantined = quarantine(lake.log).read().drop("segment")
     assert_same_rows(quarantined, refused_envelopes(validated))
 
 

@@ -94,13 +94,34 @@ def test_a_live_run_sends_nothing_after_its_first_failure(spark, tmp_path):
     assert all(began <= stamp <= datetime.now(UTC) for stamp in stamps)
 
 
-def test_a_source_that_is_down_is_given_up(spark):
-    transport = LiveTransport(1, give_up_after=5, get=lambda *_: (0, b""), sleep=lambda _: None)
-    fetched = transport.fetch(request_table(spark, *((run_id, 1, "url") for run_id in range(30))))
+def test_an_outage_costs_no_request_once_the_source_is_back(spark):
+    statuses = iter([0] * 12)
+    transport = LiveTransport(
+        1, get=lambda *_: (next(statuses, 200), b"{}"), sleep=lambda wait: time.sleep(wait / 4)
+    )
+    fetched = transport.fetch(request_table(spark, *((run_id, 1, "url") for run_id in range(200))))
     results, attempts = zip(*rows(fetched, "result", "attempts"))
-    assert len(results) == 30
-    assert results.count("source_down") >= 29
-    assert sum(attempts) == 5
+    assert results == ("ok",) * 200
+    assert sum(attempts) == 212
+
+
+def test_a_dead_source_gets_all_attempts_of_every_request(spark):
+    transport = LiveTransport(1, get=lambda *_: (0, b""), sleep=lambda _: None)
+    fetched = transport.fetch(request_table(spark, *((run_id, 1, "url") for run_id in range(30))))
+    assert rows(fetched, "result", "attempts") == [("exhausted", 4)] * 30
+
+
+def test_live_bodies_beyond_pythons_limits_are_judged_like_stored_ones(spark):
+    deep = "[" * 200_000
+    bodies = {"a": "7" * 5000, "b": deep + "]" * len(deep), "c": deep}
+    transport = LiveTransport(1, get=lambda url, _: (200, bodies[url].encode()))
+    fetched = transport.fetch(request_table(spark, *((1, 1, url) for url in bodies)))
+    assert rows(fetched, "url", "result") == [("a", "ok"), ("b", "ok"), ("c", "not_json")]
+
+
+@pytest.mark.parametrize("url", ["", "no scheme", "http://[open", "http://feed.example:port/"])
+def test_a_malformed_url_is_only_a_bad_request(url):
+    assert http_get(url, 30) == (400, b"")
 
 
 def test_live_requests_stay_within_the_concurrency_limit(spark, tmp_path):

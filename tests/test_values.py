@@ -24,6 +24,12 @@ def read_all(spark, texts, expression) -> dict:
     return dict(zip(texts, column(table.withColumn("value", expression), "value"), strict=True))
 
 
+def which_are_json(spark, texts) -> dict:
+    table = literal_table(spark, [(text,) for text in texts], "text string")
+    parsed = documents.with_document(table, "text")
+    return dict(parsed.select("text", F.isnotnull(documents.DOCUMENT)).collect())
+
+
 def test_instants(spark, any_zone):
     expected = {
         "2025-07-01T00:30Z": at("2025-07-01T00:30Z"),
@@ -92,7 +98,7 @@ def test_json_is_exactly_one_standard_value(spark):
     standard = ["{}", " [1, 2]\n", "null", "5", '"é"']
     damaged = [None, "", " ", "{", "{} x", "{}}", "{}]", "{},{}", "1,0]", "[1,]", "{'a': 1}", "NaN"]
     expected = dict.fromkeys(standard, True) | dict.fromkeys(damaged, False)
-    assert read_all(spark, expected, documents.is_json("text")) == expected
+    assert which_are_json(spark, expected) == expected
 
 
 def test_every_cut_of_a_document_is_judged_as_python_judges_it(spark):
@@ -106,4 +112,4 @@ def test_every_cut_of_a_document_is_judged_as_python_judges_it(spark):
     whole = '{"data": [{"a": -1.5e3, "b": "x]\\"y"}, null, [true]], "n": 12}'
     cuts = {whole[start:end] for start in range(len(whole)) for end in range(len(whole) + 1)}
     expected = {text: is_json(text) for text in cuts}
-    assert read_all(spark, expected, documents.is_json("text")) == expected
+    assert which_are_json(spark, expected) == expected
