@@ -13,7 +13,8 @@ For any other kind of tokenizer no position is taken to be stable, and texts are
 
 import json
 import os
-from itertools import batched, chain
+from collections.abc import Iterator
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,11 +28,17 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 PORTION_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 16 << 20
-_WORDS_AT_ONCE = 10_000
+_WORDS_AT_ONCE = 1000
 # The code points beyond ASCII that any version of Unicode has counted as white space.
 _WIDE_BLANKS = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C)]
 _WIDE_BLANKS += [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _WIDE_BLANK_BYTES = [int.from_bytes(chr(point).encode()) for point in _WIDE_BLANKS]
+# Latin, Greek and Cyrillic letters. After at most one space, a run of them is a single split.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏα-ωЀ-џ]+\z"
+# A byte-level vocabulary spells these bytes with the characters from U+0100 on, in order.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[_UNPRINTABLE] = 0x100 + np.arange(len(_UNPRINTABLE))
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -42,9 +49,10 @@ def read_vocabulary(path: str | None = None) -> str:
 def has_stable_positions(vocabulary: str) -> bool:
     """Whether the proof above holds for a tokenizer."""
 
-    def spans_words(added: dict) -> bool:
+    def upsets_words(added: dict) -> bool:
         looks_around = added["lstrip"] or added["rstrip"] or added["single_word"]
-        return looks_around or not set(added["content"]).isdisjoint(" \n.,")
+        text = added["content"]
+        return looks_around or text.isalpha() or not set(text).isdisjoint(" \n.,")
 
     parts = json.loads(vocabulary)
     splitter = parts.get("pre_tokenizer") or {}
@@ -53,7 +61,7 @@ def has_stable_positions(vocabulary: str) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not parts.get("normalizer")
-        and not any(map(spans_words, parts.get("added_tokens", [])))
+        and not any(map(upsets_words, parts.get("added_tokens", [])))
     )
 
 
@@ -114,12 +122,13 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and the start and length of each distinct word's ids in it."""
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        is_plain = pc.match_substring_regex(words.filter(places < 0).cast("string"), _PLAIN_WORD)
+        unknown = np.flatnonzero(places < 0)[pc.array_sort_indices(is_plain, order="descending")]
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        new, n_plain = words.take(unknown), is_plain.true_count
+        encoded = chain(self._merge_only(new[:n_plain]), self._split_and_merge(new[n_plain:]))
         ids, lengths = [self._ids], [self._lengths]
-        for some in batched(new.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
-            encodings = self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
+        for lists in batched(encoded, _WORDS_AT_ONCE):
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             lengths.append(np.fromiter(map(len, lists), np.int64))
         ids, lengths = np.concatenate(ids), np.concatenate(lengths)
@@ -127,3 +136,16 @@ class Encoder:
             self._words = pa.concat_arrays([self._words, new])
             self._ids, self._lengths = ids, lengths
         return ids, offsets_of(lengths)[places], lengths[places]
+
+    def _merge_only(self, words: pa.Array) -> Iterator[list[int]]:
+        """Hand plain words straight to the model, which takes a third of the time."""
+        data, offsets = flat_bytes(words)
+        spelled = _SPELLING[data].tobytes().decode("utf-16-le")
+        merge = self._tokenizer.model.tokenize
+        for start, end in pairwise(offsets.tolist()):
+            yield [token.id for token in merge(spelled[start:end])]
+
+    def _split_and_merge(self, words: pa.Array) -> Iterator[list[int]]:
+        for some in batched(words.cast("string").to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False):
+                yield encoding.ids

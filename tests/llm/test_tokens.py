@@ -12,7 +12,8 @@ from tests.llm.corpus import documents, in_any_order, prose, sample_rows
 VOCABULARY = tokens.read_vocabulary()
 TOKENIZER = Tokenizer.from_str(VOCABULARY)
 ENCODER = tokens.Encoder(VOCABULARY, by_words=True)
-FRAGMENTS = [*" \n\t\r.,'as1é\xa0\x85 　​\x1f。😀", "  ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'as1é\xa0\x85\u2003\u3000\u200b\x1f。😀", "  ", "'ll", "the"]
+FRAGMENTS.append("<|endoftext|>")
 
 
 def whole(rows, tokenizer=TOKENIZER):
@@ -30,6 +31,12 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text(texts):
     assert actual == [TOKENIZER.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_early_character_is_encoded_alike_within_a_word():
+    text = "".join(f" a{chr(point)}e {chr(point) * 2}" for point in range(0x600))
+    ids, _ = ENCODER.encode(pa.array([text]))
+    assert ids.tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
 def test_the_sample_corpus_is_counted_as_if_encoded_whole(spark, medium_tables):
     counted = whole(sample_rows(medium_tables, "documents", "doc_id", "text"))
     expected = [(*row, row[2] > 1024) for row in counted]
