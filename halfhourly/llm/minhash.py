@@ -105,7 +105,7 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings()) -> Da
 def drop_near_duplicates(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns; a repeated row once."""
     dropped = near_duplicates(documents, settings).where("NOT kept").select("doc_id")
-    kept = documents.join(stored(dropped, "duplicates"), "doc_id", "anti")
+    kept = documents.join(stored(dropped, "duplicates").hint("merge"), "doc_id", "anti")
     digest = unused_name(documents, "_digest")
     once = kept.withColumn(digest, F.xxhash64("text")).dropDuplicates(["doc_id", digest])
     return once.drop(digest)
@@ -142,7 +142,8 @@ def _circles(keys: DataFrame) -> DataFrame:
 
 def _verified_components(circles: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """The components that confirmed links within the circles make."""
-    candidates = texts.join(circles, "node").withColumns(
+    # The circles grow with the corpus and unpack to many times their stored size.
+    candidates = texts.join(circles.hint("merge"), "node").withColumns(
         {"weight": F.length("text").cast("long") + _ROW_BYTES, "digest": F.xxhash64("text")}
     )
     candidates = stored(candidates.dropDuplicates(["node", "digest"]), "candidates")
