@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from halfhourly.llm.arrays import (
     HashSet,
-    binary_array,
     chain,
     changes,
     eight_bytes,
@@ -51,6 +50,8 @@ _SEGMENTS = "major long, minor long, start int, size int, anchor long, digest lo
 _STRINGS = "major long, minor long, copies int, crowded boolean, data binary"
 _SPANS = "major long, minor long, start int, end int"
 _SCAN_BYTES = 1 << 16
+_STRETCH_BYTES = 1 << 20
+_SEGMENTS_AT_ONCE = 1 << 13
 _SORT_BYTES = 1 << 18
 _ROWS_PER_SHARE = 500
 _FIRST_BLANK = re.compile(rb"\s")
@@ -93,7 +94,8 @@ def with_repeats(documents: DataFrame, settings: Settings = Settings()) -> DataF
     key = unused_name(documents, "_name")
     runs = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats")
     found = spans.groupBy(*_NAME).agg(runs).select(F.struct(*_NAME).alias(key), "repeats")
-    joined = documents.drop("repeats").join(stored(found, "repeats"), name == F.col(key), "left")
+    found = stored(found, "repeats").hint("merge")
+    joined = documents.drop("repeats").join(found, name == F.col(key), "left")
     return joined.withColumn("repeats", F.coalesce("repeats", F.array())).drop(key)
 
 
@@ -135,7 +137,7 @@ def _repeated_spans(strings: DataFrame, settings: Settings, anchor_sizes: list[i
     window, (anchor_size, *longer) = settings.min_bytes, anchor_sizes
     strings = strings.where(F.length("data") >= window)
     cut = partial(_segments, window=window, anchor_size=anchor_size)
-    segments = stored(strings.mapInArrow(cut, _SEGMENTS), "segments")
+    segments = stored(_stretches(strings, window).mapInArrow(cut, _SEGMENTS), "segments")
 
     anchors = segments.groupBy("anchor").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("n_rows")
@@ -169,10 +171,17 @@ def _repeated_spans(strings: DataFrame, settings: Settings, anchor_sizes: list[i
     )
 
 
+def _stretches(strings: DataFrame, window: int) -> DataFrame:
+    """Cut long strings into stretches, each from a ``base`` on, that share no window."""
+    bases = F.sequence(F.lit(0), F.length("data") - window, F.lit(_STRETCH_BYTES))
+    stretch = F.substring("data", F.col("base") + 1, _STRETCH_BYTES + window - 1)
+    return strings.withColumn("base", F.explode(bases)).withColumn("data", stretch)
+
+
 def _with_bytes(distinct: DataFrame, strings: DataFrame) -> DataFrame:
     """The distinct segments as strings of their own, each cut from where it first occurs."""
     wanted = F.collect_list(F.struct(*_SEGMENT, "n_rows", "crowded", "start", "size"))
-    orders = distinct.groupBy(*_NAME).agg(wanted.alias("wanted"))
+    orders = distinct.groupBy(*_NAME).agg(wanted.alias("wanted")).hint("merge")
     sources = strings.select(*_NAME, "copies", "data").join(orders, _NAME).dropDuplicates(_NAME)
     return sources.mapInArrow(_cut_out, _STRINGS)
 
@@ -224,7 +233,7 @@ def _segments(
             {
                 "major": batch["major"].take(rows),
                 "minor": batch["minor"].take(rows),
-                "start": (starts - offsets[rows]).astype(np.int32),
+                "start": (starts - offsets[rows] + batch["base"].to_numpy()[rows]).astype(np.int32),
                 "size": (ends - starts).astype(np.int32),
                 "anchor": anchors[starts].view(np.int64),
                 "digest": np.array(digests, np.uint64).view(np.int64),
@@ -245,22 +254,24 @@ def _occurrences(
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches, "data", _SCAN_BYTES):
+    for batch in batches:
         data, offsets = flat_bytes(batch["data"])
-        rows = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths())
-        wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
-        sizes = wanted["size"].to_numpy()
-        cut = data[ranges(offsets[rows] + wanted["start"].to_numpy(), sizes)]
-        copies = wanted["n_rows"].to_numpy() * batch["copies"].to_numpy()[rows]
-        yield pa.record_batch(
-            {
-                "major": wanted["anchor"],
-                "minor": wanted["digest"],
-                "copies": np.minimum(copies, 2).astype(np.int32),
-                "crowded": wanted["crowded"],
-                "data": binary_array(cut, offsets_of(sizes)),
-            }
-        )
+        view, every = memoryview(data), pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+        owners = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths())
+        for at in range(0, len(every), _SEGMENTS_AT_ONCE):
+            wanted, rows = (each[at : at + _SEGMENTS_AT_ONCE] for each in (every, owners))
+            starts = offsets[rows] + wanted["start"].to_numpy()
+            bounds = zip(starts.tolist(), wanted["size"].to_numpy().tolist(), strict=True)
+            copies = wanted["n_rows"].to_numpy() * batch["copies"].to_numpy()[rows]
+            yield pa.record_batch(
+                {
+                    "major": wanted["anchor"],
+                    "minor": wanted["digest"],
+                    "copies": np.minimum(copies, 2).astype(np.int32),
+                    "crowded": wanted["crowded"],
+                    "data": [view[start : start + size].tobytes() for start, size in bounds],
+                }
+            )
 
 
 def _sort_buckets(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

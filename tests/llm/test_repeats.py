@@ -55,8 +55,11 @@ def test_the_sample_corpus_matches_brute_force(spark, small_tables):
 
 
 @pytest.mark.parametrize("bucket_bytes", [1 << 19, 400])
-def test_odd_rows_and_crowded_anchors_match_brute_force(spark, many_blocks, bucket_bytes):
-    exact, short, passage = prose(1, 30).encode()[:64].hex()[:64], "q" + "7" * 61 + "z", prose(2, 25)
+def test_odd_rows_and_crowded_anchors_match_brute_force(
+    spark, many_blocks, monkeypatch, bucket_bytes
+):
+    monkeypatch.setattr(repeats, "_STRETCH_BYTES", 1000)
+    exact, short, passage = prose(1, 30).encode().hex()[:64], "q" + "7" * 61 + "z", prose(2, 25)
     texts = [None, "", "tiny", "tiny", exact, f"<{exact}>", f"({short})", f"[{short}]"]
     texts += ["a" * 64, "b" * 65, "xyz" * 900, "\0" * 70, f"{prose(3, 9)} {'ab' * 33}c"]
     texts += [prose(4, 40) * 2, prose(5, 30_000), replaced(prose(5, 30_000), 10, 11, 20_000)]
