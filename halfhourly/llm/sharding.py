@@ -44,21 +44,26 @@ def shard_of(key: str, n_shards: int) -> Column:
     return jump_hash(F.xxhash64(key), n_shards)
 
 
-def with_shards(rows: DataFrame, key: str, n_shards: int) -> DataFrame:
+def with_shards(rows: DataFrame, key: str, n_shards: int, row_id: str | None = None) -> DataFrame:
     """Add ``shard``, and ``slot``, the row's place in its shard, gapless from 0.
 
-    Slots follow a second hash of the key, so a shard reads as if shuffled. They are counted in
-    blocks, and no shard has to fit in a task. Rows with equal or null keys share a shard and get
-    adjacent slots in either order. Other columns stay, except those of these two names.
+    Slots follow a hash of ``row_id``, so a shard reads as if shuffled. By default that is the key;
+    name another column where many rows share a key. Slots are counted in blocks, and neither a
+    shard nor such a key has to fit in a task.
+
+    Rows with equal or null keys share a shard. Those with equal ids too get adjacent slots in
+    either order. Other columns stay, except those of these two names.
     """
     # The default is never used. It spares the join below a null filter that would hash again.
     sharded = rows.withColumn("shard", F.coalesce(shard_of(key, n_shards), F.lit(0)))
-    return numbered_by_hash(sharded, "shard", [key], "slot")
+    return numbered_by_hash(sharded, "shard", [row_id or key], "slot")
 
 
-def write_shards(rows: DataFrame, key: str, n_shards: int, path: str) -> None:
+def write_shards(
+    rows: DataFrame, key: str, n_shards: int, path: str, row_id: str | None = None
+) -> None:
     """Write a new Parquet table with a folder per shard, whose files follow the order of slots."""
-    sharded = with_shards(rows, key, n_shards).repartitionByRange("shard", "slot")
+    sharded = with_shards(rows, key, n_shards, row_id).repartitionByRange("shard", "slot")
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

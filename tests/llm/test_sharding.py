@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +60,15 @@ def test_odd_rows_get_the_same_slots_however_they_are_partitioned(spark):
     assert sharding.with_shards(documents(spark, []), "doc_id", 3).count() == 0
 
 
+def test_a_hot_key_is_numbered_by_many_tasks(spark, many_blocks):
+    docs = documents(spark, [(n, "one source") for n in range(800)])
+    sharded = sharding.with_shards(docs, "text", 4, row_id="doc_id")
+    rows = sharded.withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(rows)
+    assert len({row.shard for row in rows}) == 1
+    assert max(Counter(row.task for row in rows).values()) < 300
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     rows = [(n, f"text {n}") for n in range(50)]
     sharding.write_shards(documents(spark, rows), "doc_id", 4, str(tmp_path / "shards"))
