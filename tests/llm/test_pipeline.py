@@ -1,3 +1,5 @@
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -21,11 +23,11 @@ def write_folder(folder, labels, items):
 
 
 def test_each_stage_removes_what_it_is_for(spark, tmp_path):
-    passage, item = prose(900, 60), prose(901, 20)
+    passage, item, before, after = prose(900, 60), prose(901, 20), prose(902, 30), prose(903, 30)
     # "grub" stands in for abuse.
     texts = {n: prose(n, 60) + " grub" * (n < 30) for n in range(100)}
     texts |= {100: None, 101: "", 102: texts[50], 103: replaced(texts[51], 0)}
-    texts |= {104: f"first one {passage}", 105: f"{passage} last bit", 106: f"so, {item}."}
+    texts |= {104: f"{before} {passage}", 105: f"{passage} {after}", 106: f"so, {item}."}
     folder = write_folder(tmp_path, {n: int(n < 30) for n in range(5, 100)}, [item])
 
     docs, outputs = documents(spark, texts.items(), EXTRA), {}
@@ -37,7 +39,7 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert texts.keys() - outputs["toxicity"] == set(range(30))
     assert outputs["toxicity"].keys() - outputs["near_duplicates"] == {102, 103}
     cut = {n: row.text for n, row in outputs["repeated_passages"].items() if row.text != texts[n]}
-    assert cut == {104: "first one ", 105: " last bit"}
+    assert cut == {104: f"{before} ", 105: f" {after}"}
     assert outputs["near_duplicates"].keys() - outputs["decontamination"] == {106}
     assert outputs["packing"].keys() == outputs["decontamination"].keys()
     assert tuple(outputs["decontamination"][100]) == (100, None, *EXTRA)
@@ -55,4 +57,4 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
 def test_the_built_in_operators_run_no_python_and_no_cross_join(spark, small_tables, capsys, query):
     query(spark, small_tables).explain()
     plan = capsys.readouterr().out
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)

@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -64,8 +65,8 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
     assert np.array_equal(one.weights, other.weights)
 
 
-def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark, medium_tables):
-    larger = medium_tables.replace("sf0.01", "sf0.1")
+def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark):
+    larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     truth = dict(sample_rows(larger, "labels", "doc_id", "toxic"))
     scored = queries.toxicity_scores(spark, larger).where("held_out").collect()
     pairs = [(truth[row.doc_id], row.predicted) for row in scored if row.doc_id in truth]
