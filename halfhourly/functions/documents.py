@@ -32,20 +32,22 @@ _BRACKET_OR_REST = rf'[\[\]{{}}]|(?:{_STRING}|[^\[\]{{}}"]++)++'
 _NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
 
 
-def with_document(rows: DataFrame, text: str = "payload") -> DataFrame:
+def with_document(rows: DataFrame, text: str = "payload", retry: bool = True) -> DataFrame:
     """Add ``DOCUMENT``: the parsed text where it is exactly one standard JSON value, else null.
 
+    The usual parser limits depth and the length of numbers, keys and strings. A text that it
+    refuses is tried again without limits, unless the caller takes the ``retry`` upon itself.
+
     Of a key that an object repeats, the last value counts. Spark offers that only as a session
     setting, which is therefore switched on here and stays on.
     """
     rows.sparkSession.conf.set(_REPEATED_KEYS, "true")
-    return rows.withColumn(DOCUMENT, _document(text))
+    return rows.withColumn(DOCUMENT, _document(text, retry))
 
 
-@built_once
-def with_quoted_numbers(text: str, /) -> Column:
-    """A JSON text's document with its numbers as strings, which keeps their exact spelling."""
-    return _bound(F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"'), _parsed)
+def from_exact_document(text: str, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a slow parse without limits, whose numbers are strings in their own spelling."""
+    return _bound(_parsed_without_limits(text, True), use)
 
 
 def extract(document: Column | str, path: str, data_type: str) -> Column:
@@ -74,29 +76,23 @@ def with_canonical_text(rows: DataFrame, text: str = "payload") -> DataFrame:
 
     Other texts stay as they are, and so does JSON that is beyond the usual parser's limits.
     """
-    rows.sparkSession.conf.set(_REPEATED_KEYS, "true")
-    value = F.try_variant_get(_sealed(F.col(text), F.try_parse_json), "$[0]", "variant")
-    return rows.withColumn("canonical", F.coalesce(F.to_json(value), text))
+    value = F.try_variant_get(DOCUMENT, "$[0]", "variant")
+    parsed = with_document(rows, text, retry=False)
+    return parsed.withColumn("canonical", F.coalesce(F.to_json(value), text)).drop(DOCUMENT)
 
 
 @built_once
-def _document(text: str, /) -> Column:
-    return _parsed(F.col(text))
-
+def _document(text: str, retry: bool, /) -> Column:
+    usual = _sealed(F.col(text), F.xxhash64(text), F.try_parse_json)
+    return F.coalesce(usual, _parsed_without_limits(text, False)) if retry else usual
 
-def _parsed(text: Column) -> Column:
-    """Only a text that the usual parser refuses is tried again without that parser's limits."""
-    short_keys = F.regexp_replace(text, _END_OF_LONG_KEY, "$1$2")
-    return F.coalesce(_sealed(text, F.try_parse_json), _bound(short_keys, _parsed_without_limits))
 
-
-def _sealed(text: Column, parse: Callable[[Column], Column]) -> Column:
+def _sealed(text: Column, checksum: Column, parse: Callable[[Column], Column]) -> Column:
     """Spark's parsers stop at the end of the first value and ignore what follows.
 
     The text is therefore parsed as ``[text, checksum]`` and accepted only if the checksum turns up
     in second place, which proves in the same pass that nothing trailed.
     """
-    checksum = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     intact = F.filter(
         F.array(parse(sealed)),
@@ -105,16 +101,22 @@ def _sealed(text: Column, parse: Callable[[Column], Column]) -> Column:
     return F.get(intact, 0)
 
 
-def _parsed_without_limits(text: Column) -> Column:
+@built_once
+def _parsed_without_limits(text: str, quote_numbers: bool, /) -> Column:
     """Skipping a value checks it at any depth. Building one recurses, so it is pruned first."""
 
     def as_variant(sealed: Column) -> Column:
         return F.from_json(sealed, "variant", _STRICT_WITHOUT_LIMITS)
 
-    skipped = F.concat(F.lit('{"skipped":'), text, F.lit(',"is_sound":true}'))
-    is_sound = F.from_json(skipped, "is_sound boolean", _STRICT_WITHOUT_LIMITS)["is_sound"]
-    pruned = _bound(F.regexp_extract_all(text, F.lit(_BRACKET_OR_REST), 0), _pruned)
-    return F.when(is_sound, _bound(pruned, lambda shallow: _sealed(shallow, as_variant)))
+    def parse(json: Column) -> Column:
+        skipped = F.concat(F.lit('{"skipped":'), json, F.lit(',"is_sound":true}'))
+        is_sound = F.from_json(skipped, "is_sound boolean", _STRICT_WITHOUT_LIMITS)["is_sound"]
+        if quote_numbers:
+            json = F.regexp_replace(json, _NEXT_BARE_NUMBER, '$1"$2"')
+        pruned = _bound(F.regexp_extract_all(json, F.lit(_BRACKET_OR_REST), 0), _pruned)
+        return F.when(is_sound, _sealed(pruned, F.xxhash64(text), as_variant))
+
+    return _bound(F.regexp_replace(text, _END_OF_LONG_KEY, "$1$2"), parse)
 
 
 def _pruned(tokens: Column) -> Column:
@@ -123,11 +125,14 @@ def _pruned(tokens: Column) -> Column:
     def state(depth: Column, place: Column, edges: Column) -> Column:
         return F.struct(depth.alias("depth"), place.alias("place"), edges.alias("edges"))
 
-    def advance(at: Column, token: Column) -> Column:
-        opens, closes = token.isin("[", "{").cast("int"), token.isin("]", "}").cast("int")
-        crossed = F.array_append(at["edges"], at["place"] + opens)
-        edges = F.when((opens != closes) & (at["depth"] + opens == _KEPT_DEPTH), crossed)
-        return state(at["depth"] + opens - closes, at["place"] + 1, edges.otherwise(at["edges"]))
+    def step_of(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def advance(at: Column, step: Column) -> Column:
+        crosses = 2 * at["depth"] + step == 2 * _KEPT_DEPTH - 1
+        edge = F.array(at["place"] + F.greatest(step, F.lit(0)))
+        edges = F.when(crosses, F.concat(at["edges"], edge)).otherwise(at["edges"])
+        return state(at["depth"] + step, at["place"] + 1, edges)
 
     def outside(end: Column) -> Column:
         def is_kept(_: Column, place: Column) -> Column:
@@ -136,7 +141,7 @@ def _pruned(tokens: Column) -> Column:
         return F.array_join(F.filter(tokens, is_kept), "")
 
     start = state(F.lit(0), F.lit(0), F.array().cast("array<int>"))
-    return F.aggregate(tokens, start, advance, outside)
+    return F.aggregate(F.transform(tokens, step_of), start, advance, outside)
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from halfhourly.operators.flatten import MAY_REPEAT
 from halfhourly.operators.frames import literal_table, union_all
 from halfhourly.session import concurrently
+from halfhourly.storage.scratch import checkpointed
 
 PASS = "pass"
 WARN = "warn"
@@ -188,8 +189,14 @@ def _count_groups(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> D
     by_model: dict[str, dict[int, Check]] = {}
     for number, check in enumerate(checks):
         by_model.setdefault(check.model, {})[number] = check
-    counts = union_all(concurrently(lambda name: _count(tables[name], by_model[name]), by_model))
-    return counts.groupBy(counts.drop("n_rows").columns).agg(F.sum("n_rows").alias("n_rows"))
+
+    # Each table is a job of its own, so that planning one overlaps with scanning another.
+    def counted(model: str) -> DataFrame:
+        counts = _count(tables[model], by_model[model])
+        groups = counts.groupBy(counts.drop("n_rows").columns)
+        return checkpointed(groups.agg(F.sum("n_rows").alias("n_rows")))
+
+    return union_all(concurrently(counted, by_model))
 
 
 def _count(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:

@@ -12,8 +12,8 @@ from halfhourly.functions import values
 from halfhourly.functions.documents import (
     DOCUMENT,
     extract_records,
+    from_exact_document,
     with_document,
-    with_quoted_numbers,
 )
 from halfhourly.session import built_once
 
@@ -113,22 +113,21 @@ class Records:
     @property
     @built_once
     def exact_elements(self) -> Column:
-        """The parsed ``_elements``, or those of a second parse if any leaf is doubtful."""
-        parsed, respelled = F.col("_elements"), self.elements_in(with_quoted_numbers("payload"))
-        return F.when(self._any_doubtful(parsed), respelled).otherwise(parsed)
+        """The parsed ``_elements``; if they are missing or doubtful, those of an exact parse."""
+        parsed, exact = F.col("_elements"), from_exact_document("payload", self.elements_in)
+        return F.when(parsed.isNull() | self._any_doubtful(parsed), exact).otherwise(parsed)
 
     def elements_in(self, document: Column | str) -> Column:
         return extract_records(document, self.at, self.element_type, self.lone_record)
 
     @built_once
-    def has_twins(self, key_parts: KeyParts, /) -> Column:
-        """Whether two of the ``_elements`` may agree in their parts of the key."""
+    def key_hashes(self, key_parts: KeyParts, /) -> Column:
+        """For each of the ``_elements``, a hash of its parts of the key."""
 
         def key_hash(record: Column) -> Column:
             return F.xxhash64(*key_parts({f.column: f.value_of(record) for f in self.fields}))
 
-        keys = F.transform("_elements", key_hash)
-        return F.size(F.array_distinct(keys)) < F.size("_elements")
+        return F.transform("_elements", key_hash)
 
     def _any_doubtful(self, elements: Column) -> Column:
         def is_doubtful(record: Column) -> Column:
@@ -153,15 +152,15 @@ def flatten(
     If the snapshots' ``MAY_REPEAT`` is kept, it is also set on all rows that could have the same
     key as another row of their snapshot. ``key_parts`` picks it from the values of each level.
     """
-    rows = with_document(snapshots).withColumn("_elements", records.elements_in(DOCUMENT))
+    rows = with_document(snapshots, retry=False)
+    rows = rows.withColumn("_elements", records.elements_in(DOCUMENT))
     elements = records.exact_elements
     for level in records.levels:
         if MAY_REPEAT in keep:
-            rows = rows.withColumn("_elements", elements)
-            rows = rows.withColumn(MAY_REPEAT, F.col(MAY_REPEAT) | level.has_twins(key_parts))
-            # From a bare column Spark would infer a filter, and repeat the parse to evaluate it.
-            elements = F.coalesce("_elements", F.array())
-        rows = _read_fields(rows.withColumn("_record", F.explode(elements)), level)
+            rows = _explode_marking_twins(rows, elements, level.key_hashes(key_parts))
+        else:
+            rows = rows.withColumn("_record", F.explode(elements))
+        rows = _read_fields(rows, level)
         if level.nested:
             elements = F.expr(f"_record.{level.nested.at}")
 
@@ -176,6 +175,19 @@ def flatten(
     )
 
 
+def _explode_marking_twins(rows: DataFrame, elements: Column, key_hashes: Column) -> DataFrame:
+    """One ``_record`` per element. Those whose key occurs twice in their array may repeat."""
+    twins = """transform(
+        array(sort_array(_keys)), keys -> filter(keys, (key, at) -> key = get(keys, at + 1))
+    )[0]"""
+    keyed = rows.withColumn("_elements", elements).withColumn("_keys", key_hashes)
+    exploded = keyed.withColumn("_twins", F.expr(twins)).withColumn(
+        "_keyed", F.expr("explode(arrays_zip(_elements, _keys))")
+    )
+    may_repeat = F.expr(f"{MAY_REPEAT} OR array_contains(_twins, _keyed._keys)")
+    return exploded.withColumns({"_record": F.col("_keyed._elements"), MAY_REPEAT: may_repeat})
+
+
 def _read_fields(rows: DataFrame, level: Records) -> DataFrame:
     if level.converted:
         rows = rows.select("*", level.conversion)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache, wraps
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -64,6 +65,7 @@ def scoped_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]
 
 def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
     """Remember an expression for as long as its JVM lives; each of its nodes is a call to it."""
+    building = RLock()
 
     @cache
     def for_context(_context: SparkContext, *arguments) -> Result:
@@ -71,7 +73,8 @@ def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
 
     @wraps(build)
     def remembered(*arguments) -> Result:
-        return for_context(SparkContext.getOrCreate(), *arguments)
+        with building:
+            return for_context(SparkContext.getOrCreate(), *arguments)
 
     return remembered
 

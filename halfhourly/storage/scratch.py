@@ -1,6 +1,7 @@
 """Working space that outlives any one executor."""
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfhourly.session import is_single_machine
 
 _SETTING = "spark.checkpoint.dir"
+_CHOOSING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,13 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_single_machine(context.master):
-            raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="halfhourly-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    with _CHOOSING:
+        folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not is_single_machine(context.master):
+                raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
+            folder = tempfile.mkdtemp(prefix="halfhourly-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

@@ -1,13 +1,13 @@
 """The properties of the physical plans that decide whether they scale."""
 
 import re
+import threading
 
 import pytest
 
 from halfhourly import feeds
 from halfhourly.cli import named_queries
-from halfhourly.operators import checks
-from halfhourly.plans import expectations, staging
+from halfhourly.plans import staging
 from halfhourly.queries import audits, marts, revisions
 from halfhourly.session import scoped_setting
 from halfhourly.sources.raw import read_snapshots, scan_snapshots
@@ -51,6 +51,25 @@ def several_files(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def all_plans(spark, several_files, plan_of, monkeypatch):
+    """Gives the plans of a query's result and of everything that it stores on the way."""
+    plans, frame = [], type(spark.range(0))
+
+    def noting(step):
+        def noted(rows):
+            with one_at_a_time:
+                plans.append(plan_of(rows))
+            return step(rows)
+
+        return noted
+
+    one_at_a_time = threading.Lock()
+    monkeypatch.setattr(frame, "checkpoint", noting(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    return lambda name: plan_of(named_queries()[name](spark, several_files)) + "".join(plans)
+
+
 def test_only_a_scan_of_one_split_is_spread(spark, small_tables, several_files, plan_of):
     assert "Exchange" in operators(plan_of(read_snapshots(spark, small_tables)))
     assert "Exchange" not in operators(plan_of(read_snapshots(spark, several_files)))
@@ -69,25 +88,14 @@ def test_latest_values_are_reduced_before_their_only_shuffle(spark, several_file
     snapshot_changes payload_shape_drift feed_freshness json_typed_fields publication_latency
     off_calendar_rows approx_refetch_redundancy sweep_coverage forecast_inputs_as_known""".split(),
 )
-def test_no_step_of_a_query_shuffles_payloads(spark, several_files, plan_of, monkeypatch, name):
-    plans, frame = [], type(spark.range(0))
-    checkpoint, write = frame.checkpoint, frame.write.fget
-
-    def noting(step):
-        return lambda rows: plans.append(plan_of(rows)) or step(rows)
-
-    monkeypatch.setattr(frame, "checkpoint", noting(checkpoint))
-    monkeypatch.setattr(frame, "write", property(noting(write)))
-    plans.append(plan_of(named_queries()[name](spark, several_files)))
-    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", "".join(plans), re.MULTILINE)
+def test_no_step_of_a_query_shuffles_payloads(all_plans, name):
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", all_plans(name), re.MULTILINE)
     assert shuffled
     assert not any("payload#" in columns or "_document#" in columns for columns in shuffled)
 
 
-def test_all_checks_share_one_parse_per_model(spark, small_tables, plan_of):
-    models = expectations.checked_models(scan_snapshots(spark, small_tables))
-    plan = plan_of(checks.evaluate(models, expectations.all_checks()))
-    assert parses(plan) == len(staging.MODELS)
+def test_all_checks_share_one_parse_per_model(all_plans):
+    assert parses(all_plans("check_suite")) == len(staging.MODELS)
 
 
 def test_a_report_parses_only_the_feeds_that_it_needs(spark, small_tables, plan_of):
