@@ -44,13 +44,16 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
-def distinct_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's distinct values in ascending order, and the rows' new offsets. Sorts in place."""
+def distinct_per_row(
+    values: np.ndarray, offsets: np.ndarray, copies: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's values in order, at most ``copies`` of each, and new offsets. Sorts in place."""
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
         values[start:end].sort()
-    first = changes(values)
-    first[offsets[offsets < len(values)]] = True
-    kept = np.flatnonzero(first)
+    is_kept = np.ones(len(values), bool)
+    is_kept[copies:] = values[copies:] != values[:-copies]
+    is_kept[ranges(offsets[:-1], np.minimum(np.diff(offsets), copies))] = True
+    kept = np.flatnonzero(is_kept)
     return values[kept], np.searchsorted(kept, offsets)
 
 

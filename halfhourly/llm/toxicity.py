@@ -12,18 +12,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfhourly.llm.arrays import HashSet, changes, distinct_per_row, in_portions, portions
+from halfhourly.llm.frames import stored
 from halfhourly.llm.words import Words
 
 _PORTION_BYTES = 1 << 19
+# What one occurrence of a feature is worth, against the penalties.
+_OCCURRENCE = 0.6
 
 
 @dataclass(frozen=True)
 class Features:
-    """What is hashed. A feature is present or not, however often it occurs.
+    """What is hashed. A feature counts as often as it occurs, but at most ``max_count`` times.
 
     ``shapes`` are the word distances of each n-gram or skip-gram. Single words also count cut to
     each of ``stem_bytes``, so that the inflections of a word share what is learnt in any language.
@@ -31,6 +34,7 @@ class Features:
 
     shapes: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2), (0, 3))
     stem_bytes: tuple[int, ...] = (4, 5, 6, 7)
+    max_count: int = 2
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit features of all texts end to end, and the offsets at which the texts begin."""
@@ -47,8 +51,8 @@ class Features:
 class Settings:
     """How a model is fitted.
 
-    The fit uses at most ``max_rows`` labelled rows, drawn by hash, and stops drawing once they hold
-    ``max_features`` features, which bounds its memory and the model. A feature takes part if
+    The fit uses at most ``max_rows`` labelled rows, drawn by hash, and stops drawing once their
+    texts reach ``max_bytes``, which bounds its memory and the model. A feature takes part if
     ``min_rows`` of those rows have it. A small sample gets further passes, until ``min_steps`` rows
     have been learnt from.
     """
@@ -62,7 +66,7 @@ class Settings:
     min_steps: int = 20_000
     min_rows: int = 2
     max_rows: int = 16_000
-    max_features: int = 24_000_000
+    max_bytes: int = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -82,24 +86,14 @@ def fit(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()
     labels is toxic. A repeated document is learnt from once. With nothing to learn from, the model
     gives every text the same low score.
     """
-    sample = (
-        labels.where(F.col("toxic").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("toxic").cast("int").alias("toxic"))
-        .join(documents.select("doc_id"), "doc_id", "semi")
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw")
-        .limit(settings.max_rows)
-    )
-    texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    examples = texts.join(F.broadcast(sample), "doc_id").mapInArrow(
+    examples = _sample(documents, labels, settings).mapInArrow(
         partial(_examples, features=settings.features), "draw long, toxic int, hashes array<int>"
     )
-    in_order = examples.repartition(1).sortWithinPartitions("draw", F.xxhash64("hashes"))
+    in_order = examples.repartition(1).sortWithinPartitions("draw")
     fitted = in_order.mapInArrow(
         partial(_train, settings=settings), "hashes binary, weights binary, bias double"
-    ).collect()
-    hashes, weights, bias = fitted[0] if fitted else (b"", b"", _prior(0, 0))
+    )
+    hashes, weights, bias = stored(fitted, "toxicity-model").first() or (b"", b"", _prior(0, 0))
     return Model(settings.features, np.frombuffer(hashes, np.uint32), np.frombuffer(weights), bias)
 
 
@@ -119,7 +113,8 @@ def with_toxicity(documents: DataFrame, model: Model, threshold: float = 0.3) ->
             for rows in portions(texts, _PORTION_BYTES):
                 hashes, offsets = features.of(texts[rows])
                 found, places = known.find(hashes)
-                places, offsets = distinct_per_row(places, np.searchsorted(found, offsets))
+                offsets = np.searchsorted(found, offsets)
+                places, offsets = distinct_per_row(places, offsets, features.max_count)
                 owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
                 margins = bias + np.bincount(owners, weights[places], len(offsets) - 1)
                 yield pa.array(0.5 + 0.5 * np.tanh(margins / 2))
@@ -129,35 +124,51 @@ def with_toxicity(documents: DataFrame, model: Model, threshold: float = 0.3) ->
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _sample(documents: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
+    """The bounded sample: ``text`` and ``toxic``, and the ``draw`` that put them in order."""
+    drawn = (
+        labels.where(F.col("toxic").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.max("toxic").cast("int").alias("toxic"))
+        .join(documents.select("doc_id"), "doc_id", "semi")
+        .withColumn("draw", F.xxhash64("doc_id"))
+        .orderBy("draw")
+        .limit(settings.max_rows)
+    )
+    texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    sample = stored(texts.join(F.broadcast(drawn), "doc_id").distinct(), "toxicity-sample")
+    # This window sees only the sizes of the sampled rows.
+    size = F.zeroifnull(F.octet_length("text")).alias("size")
+    drawn_before = F.sum("size").over(Window.orderBy("draw")) - F.col("size")
+    sizes = sample.select("draw", size).withColumn("before", drawn_before)
+    last = sizes.where(F.col("before") < settings.max_bytes).agg(F.max("draw")).first()[0]
+    return sample.where(F.col("draw") <= F.lit(last))
+
+
 def _examples(batches: Iterable[pa.RecordBatch], features: Features) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, "text", _PORTION_BYTES):
-        hashes, offsets = distinct_per_row(*features.of(batch["text"]))
+        hashes, offsets = distinct_per_row(*features.of(batch["text"]), features.max_count)
         lists = pa.ListArray.from_arrays(offsets, hashes.view(np.int32))
         yield pa.record_batch({"draw": batch["draw"], "toxic": batch["toxic"], "hashes": lists})
 
 
 def _train(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
-    rows, labels = _sample(batches, settings.max_features)
-    vocabulary = HashSet(_frequent(rows, settings.min_rows))
-    for number, hashes in enumerate(rows):
-        rows[number] = vocabulary.find(hashes)[1].astype(np.int32)
+    rows, labels = [], []
+    for batch in batches:
+        labels += batch["toxic"].to_pylist()
+        for listed in batch["hashes"]:
+            hashes, counts = np.unique(listed.values.to_numpy().view(np.uint32), return_counts=True)
+            rows.append((hashes, counts.astype(np.uint8)))
+    vocabulary = HashSet(_frequent([hashes for hashes, _ in rows], settings.min_rows))
+    for number, (hashes, counts) in enumerate(rows):
+        found, places = vocabulary.find(hashes)
+        rows[number] = places.astype(np.int32), counts[found]
     weights, bias = _ftrl_proximal(rows, labels, len(vocabulary.hashes), settings)
     used = np.flatnonzero(weights)
-    model = [vocabulary.hashes[used].tobytes(), weights[used].tobytes(), bias]
+    model = [vocabulary.hashes[used].tobytes(), (_OCCURRENCE * weights[used]).tobytes(), bias]
     yield pa.record_batch([[part] for part in model], ["hashes", "weights", "bias"])
 
 
-def _sample(batches: Iterable[pa.RecordBatch], room: int) -> tuple[list[np.ndarray], list[int]]:
-    rows, labels, last_draw = [], [], None
-    for batch in batches:
-        for draw, toxic, hashes in zip(*batch.columns, strict=True):
-            if room > 0 and draw.as_py() != last_draw:
-                rows.append(hashes.values.to_numpy().astype(np.uint32))
-                labels.append(toxic.as_py())
-                room, last_draw = room - len(hashes), draw.as_py()
-    return rows, labels
-
-
 def _frequent(rows: list[np.ndarray], min_rows: int) -> np.ndarray:
     every = np.concatenate([np.empty(0, np.uint32), *rows])
     every.sort()
@@ -171,9 +182,9 @@ def _prior(n_toxic: int, n_rows: int) -> float:
 
 
 def _ftrl_proximal(
-    rows: list[np.ndarray], labels: list[int], n_features: int, settings: Settings
+    rows: list[tuple], labels: list[int], n_features: int, settings: Settings
 ) -> tuple[np.ndarray, float]:
-    """The weights and the bias. The penalties count once per pass, as the loss does."""
+    """Fit rows of features and their counts. Penalties count once per pass, as the loss does."""
     alpha, beta = settings.alpha, settings.beta
     z, roots = np.zeros(n_features), np.zeros(n_features)
     bias, bias_squares = _prior(sum(labels), len(labels)), 0.0
@@ -186,12 +197,13 @@ def _ftrl_proximal(
     n_passes = max(settings.epochs, settings.min_steps // max(len(rows), 100))
     for passes in range(1, n_passes + 1):
         for number in order.permutation(len(rows)):
-            at = rows[number].astype(np.intp)
+            at, x = rows[number][0].astype(np.intp), _OCCURRENCE * rows[number][1]
             own_z, own_roots = z[at], roots[at]
             weights = weights_of(own_z, own_roots, passes)
-            error = 0.5 + 0.5 * math.tanh((bias + weights.sum()) / 2) - labels[number]
-            grown = np.sqrt(own_roots * own_roots + error * error)
-            z[at] = own_z + error - (grown - own_roots) / alpha * weights
+            error = 0.5 + 0.5 * math.tanh((bias + weights @ x) / 2) - labels[number]
+            gradient = error * x
+            grown = np.sqrt(own_roots * own_roots + gradient * gradient)
+            z[at] = own_z + gradient - (grown - own_roots) / alpha * weights
             roots[at] = grown
             bias_squares += error * error
             bias -= alpha * error / (beta + math.sqrt(bias_squares))

@@ -1,5 +1,6 @@
 import os
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -63,6 +64,7 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
     one, other = (toxicity.fit(rows, marked, settings) for rows in (docs, docs.repartition(7)))
     assert len(one.weights) == 30 + 2
     assert np.array_equal(one.weights, other.weights)
+    assert len(toxicity.fit(docs, marked, replace(settings, max_bytes=50)).weights) == 5 + 2
 
 
 def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark):
