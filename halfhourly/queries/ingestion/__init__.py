@@ -15,7 +15,7 @@ from halfhourly.sources.raw import read_snapshots
 from halfhourly.sources.recorded import RecordedTransport
 from halfhourly.sources.tables import read_table
 from halfhourly.sources.transport import Transport
-from halfhourly.storage.scratch import written_down
+from halfhourly.storage.scratch import checkpointed, written_down
 
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,12 +143,12 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         abandoned.advance()
 
     restarted = replace(crashing, n_slices=None)
-    # A read keeps to the files that are there when it is made.
     first = restarted.last_passes().selectExpr("run_id", "status AS first_status")
     kept = restarted.stored_per_run().selectExpr("run_id", "n_snapshots AS n_kept")
+    at_the_crash = checkpointed(first.join(kept, "run_id", "left"))
     restarted.rerun_failed()
     final = restarted.last_passes().selectExpr("run_id", "status AS final_status")
-    both = first.join(kept, "run_id", "left").join(final, "run_id")
+    both = at_the_crash.join(final, "run_id")
     return both.join(restarted.stored_per_run(), "run_id", "left").fillna(0)
 
 

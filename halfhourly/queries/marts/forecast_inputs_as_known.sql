@@ -26,7 +26,8 @@ leaders AS (
     FROM readings
 ),
 asked AS (
-    SELECT *, unnest(['stg_elexon_imbalance', 'stg_elexon_demand_outturn', 'stg_ci_national']) AS model
+    SELECT
+        *, unnest(['stg_elexon_imbalance', 'stg_elexon_demand_outturn', 'stg_ci_national']) AS model
     FROM targets
 ),
 known AS (

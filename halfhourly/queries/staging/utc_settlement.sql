@@ -1,6 +1,6 @@
 -- The instants of the seven UTC feeds, numbered on both clocks.
 SELECT DISTINCT
-    start_time, end_time, settlement_date, settlement_period,
+    start_time, start_time + INTERVAL 30 MINUTE AS end_time, settlement_date, settlement_period,
     london_date(start_time) AS local_date,
     floor((epoch(start_time) - epoch(london_midnight(local_date))) / 1800)::INTEGER + 1
         AS local_period

@@ -50,7 +50,7 @@ class SnapshotLog:
     filed: str = BY_DATE
 
     def append(self, snapshots: DataFrame, origin: str, name: str | None = None) -> None:
-        """Add snapshots, labelled with where they came from. They are read twice.
+        """Add snapshots, labelled with where they came from.
 
         Those without an ``id`` get a random one. A request's ``run_id`` and ``seq`` are kept.
         An append that has a ``name`` takes effect only once, however often it is repeated.
@@ -93,7 +93,8 @@ class SnapshotLog:
             return 0
         rows = rows.join(F.broadcast(plan.select("feed", "n_wanted")), "feed")
         share = F.pmod(F.xxhash64("id"), F.col("n_wanted"))
-        gathered = rows.repartition(self._n_writers, "feed", share).select(*self._stored_columns)
+        n_writers = self.spark.sparkContext.defaultParallelism
+        gathered = rows.repartition(n_writers, "feed", share).select(*self._stored_columns)
         name = f"{_MERGED}{max(_compactions(files), default=0) + 1}"
         return len(merged) * self._table.append(gathered, name, {_REPLACED: json.dumps(merged)})
 
@@ -127,11 +128,6 @@ class SnapshotLog:
     def _stored_columns(self) -> tuple[str, ...]:
         return *SNAPSHOT_COLUMNS, self.filed, "origin", "run_id", "seq", "odd_endpoint"
 
-    @property
-    def _n_writers(self) -> int:
-        """Stated outright, since a small write costs by the file and shouldn't shrink to a task."""
-        return self.spark.sparkContext.defaultParallelism
-
     def _listing(self) -> tuple[DataFrame, set[str], set[str]]:
         """A scan of all files, their names, and those that the compactions among them replace."""
         stored = self._table.read()
@@ -171,10 +167,9 @@ class SnapshotLog:
             "origin": F.lit(origin),
         }
         labelled = snapshots.withColumns(absent | labels).selectExpr(*self._stored_columns)
-        # Ranges give a quiet folder one file and split a busy one among several tasks.
-        within = F.xxhash64("id", "run_id", clock.half_hour_start("ingested_at"))
-        ranged = labelled.repartitionByRange(self._n_writers, *self._folders, within)
-        return ranged.withColumn("id", F.expr("nvl(id, xxhash64(uuid()))"))
+        # Rebalancing gives a quiet folder one file and splits a busy one among several tasks.
+        balanced = labelled.hint("rebalance", *self._folders)
+        return balanced.withColumn("id", F.expr("nvl(id, xxhash64(uuid()))"))
 
 
 def _file_name() -> Column:

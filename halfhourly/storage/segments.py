@@ -41,7 +41,11 @@ class AppendOnlyTable:
         return root.publish_folder(draft, segment)
 
     def read(self) -> DataFrame:
-        """The rows that are published now, each with the name of its ``SEGMENT``."""
+        """The rows that are published now, each with the name of its ``SEGMENT``.
+
+        Spark takes two reads of one folder for the same, so store an earlier one before you
+        combine it with a later.
+        """
         return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:

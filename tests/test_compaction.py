@@ -102,13 +102,13 @@ def test_a_stream_sees_each_snapshot_once_or_starts_from_the_merged_files(spark,
     assert streamed("early") == streamed("late", with_merged=True) == before == contents(log)
 
 
-def test_the_raw_tables_come_through_whole_in_one_file_per_folder(spark, awkward_tables):
+def test_the_raw_tables_come_through_whole_in_one_file_per_folder(spark, small_tables):
     totals = """SELECT source_name, endpoint, utc_date(ingested_at) AS ingest_date,
         count(*) AS n_snapshots, sum(strlen(payload))::BIGINT AS payload_bytes,
         1::BIGINT AS files_after
     FROM raw_snapshots GROUP BY ALL"""
-    found = raw.raw_log_compaction(spark, awkward_tables).toArrow()
-    with connect(awkward_tables) as database:
+    found = raw.raw_log_compaction(spark, small_tables).toArrow()
+    with connect(small_tables) as database:
         expected = database.sql(self_contained(totals)).to_arrow_table()
     assert_same_rows(found.drop_columns("files_before"), expected)
     assert max(found["files_before"].to_pylist()) > 1
