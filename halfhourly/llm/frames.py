@@ -9,11 +9,15 @@ from halfhourly.session import scoped_setting
 from halfhourly.storage.scratch import written_down
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared folder and release the shuffle files that led to them."""
-    with scoped_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+    """Write rows to the shared folder, in small batches, and release the shuffles behind them."""
+    with (
+        scoped_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"),
+        scoped_setting(rows.sparkSession, _ARROW_BATCH_BYTES, "8m"),
+    ):
         return written_down(rows, purpose)
 
 

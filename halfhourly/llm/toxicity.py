@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfhourly.llm.arrays import HashSet, changes, distinct_per_row, in_portions, portions
+from halfhourly.llm.arrays import HashSet, distinct_per_row, in_portions, portions
 from halfhourly.llm.frames import stored
 from halfhourly.llm.words import Words
 
@@ -51,10 +51,10 @@ class Features:
 class Settings:
     """How a model is fitted.
 
-    The fit uses at most ``max_rows`` labelled rows, drawn by hash, and stops drawing once their
-    texts reach ``max_bytes``, which bounds its memory and the model. A feature takes part if
-    ``min_rows`` of those rows have it. A small sample gets further passes, until ``min_steps`` rows
-    have been learnt from.
+    The fit uses at most ``max_rows`` labelled rows of up to ``max_row_bytes``, drawn by hash, and
+    stops drawing once their texts reach ``max_bytes``, which bounds its memory and the model. A
+    feature takes part if ``min_rows`` of those rows have it. A small sample gets further passes,
+    until ``min_steps`` rows have been learnt from.
     """
 
     features: Features = Features()
@@ -66,6 +66,7 @@ class Settings:
     min_steps: int = 20_000
     min_rows: int = 2
     max_rows: int = 16_000
+    max_row_bytes: int = 2 << 20
     max_bytes: int = 32 << 20
 
 
@@ -136,11 +137,12 @@ def _sample(documents: DataFrame, labels: DataFrame, settings: Settings) -> Data
         .limit(settings.max_rows)
     )
     texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    sample = stored(texts.join(F.broadcast(drawn), "doc_id").distinct(), "toxicity-sample")
+    size = F.zeroifnull(F.octet_length("text"))
+    sample = texts.where(size <= settings.max_row_bytes).join(F.broadcast(drawn), "doc_id")
+    sample = stored(sample.distinct(), "toxicity-sample")
     # This window sees only the sizes of the sampled rows.
-    size = F.zeroifnull(F.octet_length("text")).alias("size")
     drawn_before = F.sum("size").over(Window.orderBy("draw")) - F.col("size")
-    sizes = sample.select("draw", size).withColumn("before", drawn_before)
+    sizes = sample.select("draw", size.alias("size")).withColumn("before", drawn_before)
     last = sizes.where(F.col("before") < settings.max_bytes).agg(F.max("draw")).first()[0]
     return sample.where(F.col("draw") <= F.lit(last))
 
@@ -170,10 +172,13 @@ def _train(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterator[pa
 
 
 def _frequent(rows: list[np.ndarray], min_rows: int) -> np.ndarray:
-    every = np.concatenate([np.empty(0, np.uint32), *rows])
-    every.sort()
-    later = every[min_rows - 1 :]
-    return later[(later == every[: len(later)]) & changes(every)[: len(later)]]
+    """The hashes that enough rows have, counted an eighth of their range at a time."""
+    found = []
+    for eighth in range(8):
+        some = [np.empty(0, np.uint32), *(hashes[hashes >> 29 == eighth] for hashes in rows)]
+        distinct, counts = np.unique(np.concatenate(some), return_counts=True)
+        found.append(distinct[counts >= min_rows])
+    return np.concatenate(found)
 
 
 def _prior(n_toxic: int, n_rows: int) -> float:
