@@ -11,22 +11,32 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     """``node`` and ``parent``, the smallest node of its component, for all but the smallest.
 
     ``edges`` has the same two columns, with ``node > parent``. Each pass hooks every node to its
-    smallest neighbour and jumps over that neighbour, so paths halve. The parents, which come to
-    have many edges, are looked up with salt, so no component has to fit in a task.
+    smallest neighbour and jumps over that neighbour, so paths halve, until only stars are left.
+    The parents, which come to have many edges, are looked up with salt, so no component has to fit
+    in a task.
     """
-    edges = stored(edges.select("node", "parent").distinct(), "edges")
     while True:
-        hooks = edges.groupBy("node").agg(F.min("parent").alias("hook"))
-        jumps = hooks.selectExpr("node AS parent", "hook AS jump")
-        both = salted_lookup(edges, jumps, "parent", rows_per_share=500).join(hooks, "node")
+        edges = stored(edges.select("node", "parent").distinct(), "edges")
+        nodes = stored(_neighbourhoods(edges), "nodes")
+        if nodes.where("n_parents > 1 OR (n_parents > 0 AND n_children > 0)").isEmpty():
+            return edges
+        hooks = nodes.where("n_parents > 0")
+        jumps = hooks.where("n_children > 0").selectExpr("node AS parent", "hook AS jump")
+        counts = nodes.selectExpr("node AS parent", "n_children AS n_rows")
+        jumped = salted_lookup(edges, jumps, "parent", rows_per_share=500, counts=counts)
         jump = F.coalesce("jump", "parent")
-        rewired = both.select(
+        rewired = jumped.join(hooks, "node").select(
             F.explode(F.array("node", F.greatest("hook", jump))).alias("node"),
             F.least("hook", jump).alias("parent"),
-            (F.least("hook", jump) != F.col("parent")).alias("moved"),
-        ).where("node != parent")
-        merged = rewired.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
-        passed = stored(merged, "edges")
-        edges = passed.drop("moved")
-        if passed.where("moved").isEmpty():
-            return edges
+        )
+        edges = rewired.where("node != parent")
+
+
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Each node's numbers of smaller and greater neighbours, and the smallest as its ``hook``."""
+    ends = edges.union(edges.selectExpr("parent AS node", "NULL AS parent"))
+    return ends.groupBy("node").agg(
+        F.min("parent").alias("hook"),
+        F.count("parent").alias("n_parents"),
+        F.count_if(F.isnull("parent")).alias("n_children"),
+    )
