@@ -6,7 +6,9 @@ every pair of them. So 276 tables of 8 minhashes need 96 minhashes instead of 2,
 
 Buckets are never expanded into pairs. The buckets that have the same smallest member form a
 *circle*, whose texts meet in a task, where a search compares only documents that are not yet
-connected. A circle too large for a task is cut into blocks.
+connected. A circle too large for a task is cut into blocks. A large family of near copies is then
+joined through a few members that go to every block, and documents that merely share a passage are
+ruled out by counting shingles. Only what remains has to meet every block.
 """
 
 import math
@@ -108,7 +110,7 @@ def drop_near_duplicates(documents: DataFrame, settings: Settings = Settings())
     kept = documents.join(stored(dropped, "duplicates").hint("merge"), "doc_id", "anti")
     digest = unused_name(documents, "_digest")
     once = kept.withColumn(digest, F.xxhash64("text")).dropDuplicates(["doc_id", digest])
-    return once.drop(digest)
+    return once.select(*(f"`{name}`" for name in documents.columns))
 
 
 def _table_keys(sets: DataFrame) -> DataFrame:
@@ -166,10 +168,23 @@ def _verified_components(circles: DataFrame, texts: DataFrame, settings: Setting
 
     labelled = sized.where("n_blocks > 1").join(components, "node", "left")
     labelled = labelled.withColumn("label", F.coalesce("parent", "node")).drop("parent")
-    more = _links_across_blocks(stored(labelled, "labelled"), sizes, settings)
+    more = _links_across_blocks(_without_loners(labelled, settings), sizes, settings)
     return components if more.isEmpty() else smallest_reachable(components.union(more))
 
 
+def _without_loners(members: DataFrame, settings: Settings) -> DataFrame:
+    """Drop the members with so many shingles of their own that no other could be similar enough."""
+    texts = members.select("node", "text").distinct()
+    listed = partial(_list_shingles, width=settings.shingle_words)
+    shingles = texts.mapInArrow(listed, "node long, size long, shingle long").groupBy("shingle")
+    owners = shingles.agg(
+        F.min("node").alias("node"), F.max("node").alias("last"), F.max("size").alias("size")
+    )
+    own = owners.where("node = last").groupBy("node", "size").count()
+    loners = own.where(F.col("count") > (1 - settings.threshold + 1e-9) * F.col("size"))
+    return stored(members.join(loners, "node", "anti"), "contenders")
+
+
 def _links_across_blocks(members: DataFrame, sizes: DataFrame, settings: Settings) -> DataFrame:
     """Let the members outside a circle's main component meet each of its blocks."""
     weights = members.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
@@ -211,6 +226,14 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct_per_row(mix(shingles), offsets_of(sizes))
 
 
+def _list_shingles(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in in_portions(batches, "text", _PORTION_BYTES):
+        shingles, offsets = _shingle_sets(batch["text"], width)
+        sizes = np.diff(offsets)
+        columns = [np.repeat(each, sizes) for each in (batch["node"].to_numpy(), sizes)]
+        yield pa.record_batch([*columns, shingles.view(np.int64)], ["node", "size", "shingle"])
+
+
 def _half_keys(shingles: np.ndarray, offsets: np.ndarray, settings: Settings) -> np.ndarray:
     """A row of half keys per set; that of an empty set means nothing."""
     shape = (settings.n_halves, settings.minhashes_per_half)
