@@ -33,7 +33,6 @@ from halfhourly.llm.arrays import (
     in_portions,
     in_whole_groups,
     mix,
-    offsets_of,
     ranges,
 )
 from halfhourly.llm.frames import stored, unused_name, utf8
