@@ -46,7 +46,7 @@ Spans = list[tuple[int, int]]
 _NAME = ["major", "minor"]
 _SEGMENT = ["anchor", "digest"]
 _SEGMENTS = "major long, minor long, start int, size int, anchor long, digest long, weight int"
-_STRINGS = "major long, minor long, copies int, crowded boolean, data binary"
+_STRINGS = "major long, minor long, n_rows long, copies int, crowded boolean, data binary"
 _SPANS = "major long, minor long, start int, end int"
 _SCAN_BYTES = 1 << 16
 _STRETCH_BYTES = 1 << 20
@@ -151,19 +151,20 @@ def _repeated_spans(strings: DataFrame, settings: Settings, anchor_sizes: list[i
         F.min(F.struct(*_NAME, "start", "size", "crowded")).alias("first"),
         F.count("*").alias("n_rows"),
     )
-    distinct = stored(distinct.select(*_SEGMENT, "n_rows", "first.*"), "distinct-segments")
+    distinct = distinct.select(*_SEGMENT, "n_rows", "first.*")
     pieces = stored(_with_bytes(distinct, strings), "segment-bytes")
 
     buckets = pieces.where("NOT crowded").repartition("major").sortWithinPartitions("major")
-    found = stored(buckets.mapInArrow(partial(_sort_buckets, window=window), _SPANS), "spans")
-    if not distinct.where("crowded").isEmpty():
+    found = buckets.mapInArrow(partial(_sort_buckets, window=window), _SPANS)
+    if not pieces.where("crowded").isEmpty():
         found = found.union(_repeated_spans(pieces.where("crowded"), settings, longer))
 
     by_segment = found.groupBy(F.col("major").alias("anchor"), F.col("minor").alias("digest")).agg(
         F.collect_list(F.struct("start", "end")).alias("spans")
     )
     copies = candidates.select(*_NAME, *_SEGMENT, "start")
-    placed = salted_lookup(copies, by_segment, _SEGMENT, _ROWS_PER_SHARE, "inner", distinct)
+    counts = pieces.selectExpr("major AS anchor", "minor AS digest", "n_rows")
+    placed = salted_lookup(copies, by_segment, _SEGMENT, _ROWS_PER_SHARE, "inner", counts)
     spans = placed.withColumn("span", F.explode("spans"))
     return _merged(
         spans.selectExpr(*_NAME, "start + span.start AS start", "start + span.end AS end")
@@ -266,6 +267,7 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 {
                     "major": wanted["anchor"],
                     "minor": wanted["digest"],
+                    "n_rows": wanted["n_rows"],
                     "copies": np.minimum(copies, 2).astype(np.int32),
                     "crowded": wanted["crowded"],
                     "data": [view[start : start + size].tobytes() for start, size in bounds],
