@@ -108,9 +108,8 @@ class SnapshotLog:
         Returns the paths of the others, which are left to a retention job.
         """
         root = Folder(self.spark, self._table.path)
-        for name in self._listing()[2]:
-            root.remove_if_own(unquote(name))
-        return self.superseded()
+        names = sorted(map(unquote, self._listing()[2]))
+        return [f"{self._table.path}/{name}" for name in names if not root.remove_if_own(name)]
 
     @property
     def _table(self) -> AppendOnlyTable:

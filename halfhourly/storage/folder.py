@@ -72,9 +72,9 @@ class Folder:
             _OWN_PATHS.add(target.toString())
         return True
 
-    def remove_if_own(self, relative_path: str) -> None:
-        """Remove a folder that this process has made here, or a file in one. Leave all else."""
+    def remove_if_own(self, relative_path: str) -> bool:
+        """Remove a folder that this process has made here, or a file in one; false for all else."""
         top, *rest = relative_path.split("/")
         is_own = top in _OWN_NAMES or self._new_path(self._path, top).toString() in _OWN_PATHS
-        if is_own and ".." not in rest:
-            self._file_system.delete(self._new_path(self._path, relative_path), True)
+        target = self._new_path(self._path, relative_path)
+        return is_own and ".." not in rest and self._file_system.delete(target, True)
