@@ -11,6 +11,8 @@ together as one *segment*.
    common prefix are repeats.
 4. An anchor with too much text for one sort goes through the same steps with longer anchors,
    which part its segments further. In the end an anchor is a whole window.
+
+Passages of so many words are found by the same steps, with each word spelled as a fixed-width code.
 """
 
 import re
@@ -37,9 +39,12 @@ from halfhourly.llm.arrays import (
 )
 from halfhourly.llm.frames import stored, unused_name, utf8
 from halfhourly.llm.suffix_array import common_prefixes, suffix_array
+from halfhourly.llm.words import Words, spans_between_blanks
 from halfhourly.operators.lookup import salted_lookup
 
 Spans = list[tuple[int, int]]
+# Gives the bytes by which texts are compared, end to end, and the offsets at which the texts begin.
+Spelling = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 # A string is named by two numbers: a document by the hashes of its id and its text, and a
 # distinct segment by its anchor and the hash of its bytes.
@@ -53,6 +58,7 @@ _STRETCH_BYTES = 1 << 20
 _SEGMENTS_AT_ONCE = 1 << 13
 _SORT_BYTES = 1 << 18
 _ROWS_PER_SHARE = 500
+_CODE_BYTES = 4
 _FIRST_BLANK = re.compile(rb"\s")
 _LAST_BLANK = re.compile(rb"(?s).*\s")
 
@@ -75,12 +81,15 @@ class Settings:
         return sorted({max(size, 8) for size in (min(n // 4, 48), n - n // 12, n)})
 
 
-def with_repeats(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def with_repeats(
+    documents: DataFrame, settings: Settings = Settings(), spell: Spelling = flat_bytes
+) -> DataFrame:
     """Add ``repeats``: the maximal runs of bytes that repeated strings cover, in order.
 
-    A run has a ``start`` and an exclusive ``end``, in UTF-8 bytes of ``text``. A string of
-    ``min_bytes`` is repeated if it also starts anywhere else, in the same text or another, even
-    where the two overlap. All its occurrences count, so a repeated row is covered whole.
+    A run has a ``start`` and an exclusive ``end`` in the bytes that ``spell`` makes of ``text``, by
+    default its UTF-8. A string of ``min_bytes`` is repeated if it also starts anywhere else, in the
+    same text or another, even where the two overlap. All its occurrences count, so a repeated row
+    is covered whole.
 
     A null, empty or shorter text has no runs. ``doc_id`` may be null or repeated. Other columns
     stay, except one that is called ``repeats``.
@@ -88,7 +97,7 @@ def with_repeats(documents: DataFrame, settings: Settings = Settings()) -> DataF
     name = F.struct(F.xxhash64("doc_id").alias("major"), F.xxhash64("text").alias("minor"))
     texts = documents.select(name.alias("name"), utf8("text").alias("data"))
     strings = texts.select("name.*", F.lit(1).alias("copies"), "data")
-    spans = _repeated_spans(strings, settings, settings.anchor_sizes)
+    spans = _repeated_spans(strings, settings, settings.anchor_sizes, spell)
 
     key = unused_name(documents, "_name")
     runs = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats")
@@ -115,8 +124,41 @@ def drop_repeats(
         long = [(start, end) for start, end in runs if len(data[start:end].split()) >= min_words]
         return [_trimmed(data, start, end) for start, end in long]
 
+    return _without(documents, settings, flat_bytes, whole_words)
+
+
+def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
+    """Cut out of ``text`` every sequence of ``min_words`` words that occurs twice, however short.
+
+    Words are what ASCII white space separates, with A to Z in lower case, so a copy that was
+    wrapped or indented anew is found too. Each is compared by 32 bits of its hash.
+
+    A row is dropped if the cuts leave it blank, as they do a repeated row of enough words. Null
+    texts, all other rows and all other columns stay as they are.
+    """
+
+    def in_text(data: bytes, runs: Spans) -> Spans:
+        starts, ends = spans_between_blanks(data)
+        words = [(-(-start // _CODE_BYTES), end // _CODE_BYTES) for start, end in runs]
+        return [(starts[first], ends[end - 1]) for first, end in words if end - first >= min_words]
+
+    return _without(documents, Settings(_CODE_BYTES * min_words), _word_codes, in_text)
+
+
+def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = Words.between_blanks(texts)
+    return mix(words.hashes).astype(f"<u{_CODE_BYTES}").view(np.uint8), _CODE_BYTES * words.offsets
+
+
+def _without(
+    documents: DataFrame,
+    settings: Settings,
+    spell: Spelling,
+    choose: Callable[[bytes, Spans], Spans],
+) -> DataFrame:
+    """The documents without the spans that ``choose`` makes of each text and its runs."""
     packed = documents.select("doc_id", "text", F.struct(*_others(documents)).alias("others"))
-    cut = with_repeats(packed, settings).withColumn("kept", _cut_with(whole_words).cast("string"))
+    cut = with_repeats(packed, settings, spell).withColumn("kept", _cut_with(choose).cast("string"))
     is_cut = F.octet_length("kept") < F.zeroifnull(F.octet_length("text"))
     text = F.when(is_cut, F.col("kept")).otherwise(F.col("text"))
     rows = cut.where(~is_cut | F.col("kept").rlike(r"\S"))
@@ -131,12 +173,13 @@ def _others(documents: DataFrame) -> list[Column]:
     ]
 
 
-def _repeated_spans(strings: DataFrame, settings: Settings, anchor_sizes: list[int]) -> DataFrame:
+def _repeated_spans(
+    strings: DataFrame, settings: Settings, anchor_sizes: list[int], spell: Spelling = flat_bytes
+) -> DataFrame:
     """The merged repeated spans of ``strings``, each of which stands for ``copies`` equal ones."""
     window, (anchor_size, *longer) = settings.min_bytes, anchor_sizes
-    strings = strings.where(F.length("data") >= window)
-    cut = partial(_segments, window=window, anchor_size=anchor_size)
-    segments = stored(_stretches(strings, window).mapInArrow(cut, _SEGMENTS), "segments")
+    cut = partial(_segments, window=window, anchor_size=anchor_size, spell=spell)
+    segments = stored(strings.mapInArrow(cut, _SEGMENTS), "segments")
 
     anchors = segments.groupBy("anchor").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("n_rows")
@@ -152,7 +195,7 @@ def _repeated_spans(strings: DataFrame, settings: Settings, anchor_sizes: list[i
         F.count("*").alias("n_rows"),
     )
     distinct = distinct.select(*_SEGMENT, "n_rows", "first.*")
-    pieces = stored(_with_bytes(distinct, strings), "segment-bytes")
+    pieces = stored(_with_bytes(distinct, strings, spell), "segment-bytes")
 
     buckets = pieces.where("NOT crowded").repartition("major").sortWithinPartitions("major")
     found = buckets.mapInArrow(partial(_sort_buckets, window=window), _SPANS)
@@ -171,19 +214,12 @@ def _repeated_spans(strings: DataFrame, settings: Settings, anchor_sizes: list[i
     )
 
 
-def _stretches(strings: DataFrame, window: int) -> DataFrame:
-    """Cut long strings into stretches, each from a ``base`` on, that share no window."""
-    bases = F.sequence(F.lit(0), F.length("data") - window, F.lit(_STRETCH_BYTES))
-    stretch = F.substring("data", F.col("base") + 1, _STRETCH_BYTES + window - 1)
-    return strings.withColumn("base", F.explode(bases)).withColumn("data", stretch)
-
-
-def _with_bytes(distinct: DataFrame, strings: DataFrame) -> DataFrame:
+def _with_bytes(distinct: DataFrame, strings: DataFrame, spell: Spelling) -> DataFrame:
     """The distinct segments as strings of their own, each cut from where it first occurs."""
     wanted = F.collect_list(F.struct(*_SEGMENT, "n_rows", "crowded", "start", "size"))
     orders = distinct.groupBy(*_NAME).agg(wanted.alias("wanted")).hint("merge")
     sources = strings.select(*_NAME, "copies", "data").join(orders, _NAME).dropDuplicates(_NAME)
-    return sources.mapInArrow(_cut_out, _STRINGS)
+    return sources.mapInArrow(partial(_cut_out, spell=spell), _STRINGS)
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -203,12 +239,32 @@ def _slide(values: np.ndarray, covered: int, width: int, merge: Callable) -> np.
     return values
 
 
+def _stretches(
+    batches: Iterable[pa.RecordBatch], window: int, spell: Spelling
+) -> Iterator[pa.RecordBatch]:
+    """Spell strings and cut them into stretches, each from a ``base`` on, that share no window."""
+    for batch in in_portions(batches, "data", _STRETCH_BYTES):
+        data, offsets = spell(batch["data"])
+        n_stretches = np.maximum((np.diff(offsets) - window) // _STRETCH_BYTES + 1, 0)
+        rows = np.repeat(np.arange(len(batch)), n_stretches)
+        bases = _STRETCH_BYTES * ranges(0, n_stretches)
+        starts = offsets[rows] + bases
+        ends = np.minimum(starts + _STRETCH_BYTES + window - 1, offsets[rows + 1])
+        owners = batch.drop_columns("data").take(rows).append_column("base", pa.array(bases))
+        yield owners.append_column("data", _slices(data, starts, ends))
+
+
+def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    view, bounds = memoryview(data), zip(starts.tolist(), ends.tolist(), strict=True)
+    return pa.array([view[start:end].tobytes() for start, end in bounds], pa.binary())
+
+
 def _segments(
-    batches: Iterable[pa.RecordBatch], window: int, anchor_size: int
+    batches: Iterable[pa.RecordBatch], window: int, anchor_size: int, spell: Spelling
 ) -> Iterator[pa.RecordBatch]:
     """Cut strings into segments. One with a ``weight`` over 1 may hold repeats on its own."""
     reach = window - anchor_size + 1
-    for batch in in_portions(batches, "data", _SCAN_BYTES):
+    for batch in in_portions(_stretches(batches, window, spell), "data", _SCAN_BYTES):
         data, offsets = flat_bytes(batch["data"])
         hashes = _slide(mix(eight_bytes(data).copy()), 8, anchor_size, chain)
         anchors = _slide(hashes, 1, reach, np.minimum)
@@ -253,15 +309,14 @@ def _occurrences(
     return (last - first).astype(np.int32)
 
 
-def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = flat_bytes(batch["data"])
-        view, every = memoryview(data), pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+def _cut_out(batches: Iterable[pa.RecordBatch], spell: Spelling) -> Iterator[pa.RecordBatch]:
+    for batch in in_portions(batches, "data", _STRETCH_BYTES):
+        data, offsets = spell(batch["data"])
+        every = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
         owners = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths())
         for at in range(0, len(every), _SEGMENTS_AT_ONCE):
             wanted, rows = (each[at : at + _SEGMENTS_AT_ONCE] for each in (every, owners))
             starts = offsets[rows] + wanted["start"].to_numpy()
-            bounds = zip(starts.tolist(), wanted["size"].to_numpy().tolist(), strict=True)
             copies = wanted["n_rows"].to_numpy() * batch["copies"].to_numpy()[rows]
             yield pa.record_batch(
                 {
@@ -270,7 +325,7 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "n_rows": wanted["n_rows"],
                     "copies": np.minimum(copies, 2).astype(np.int32),
                     "crowded": wanted["crowded"],
-                    "data": [view[start : start + size].tobytes() for start, size in bounds],
+                    "data": _slices(data, starts, starts + wanted["size"].to_numpy()),
                 }
             )
 

@@ -77,6 +77,13 @@ class Words:
         return mix(self.heads & _FIRST_BYTES[n_bytes])
 
 
+def spans_between_blanks(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The byte offsets at which the words of ``Words.between_blanks`` start and end in one text."""
+    inside = np.frombuffer(text.translate(_NOT_BLANK), bool)
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def _hash_runs(
     data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

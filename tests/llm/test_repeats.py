@@ -86,5 +86,44 @@ def test_dropping_spares_edge_words_and_short_runs(spark):
     assert in_any_order(kept) == in_any_order((*row, "kept", "others") for row in expected)
 
 
+def without_passages(rows, n_words):
+    """By brute force, the rows that are left once all repeated word sequences are cut."""
+
+    def passages(text):
+        found = list(re.finditer(rb"\S+", (text or "").encode().lower()))
+        for at in range(len(found) - n_words + 1):
+            some = found[at : at + n_words]
+            yield b" ".join(word[0] for word in some), some[0].start(), some[-1].end(), at
+
+    seen = Counter(passage for _, text in rows for passage, *_ in passages(text))
+    for doc_id, text in rows:
+        data, kept, resume, reach = (text or "").encode(), b"", 0, -1
+        for passage, start, end, at in passages(text):
+            if seen[passage] > 1:
+                kept += data[resume:start] if at > reach else b""
+                resume, reach = end, at + n_words
+        if not resume:
+            yield doc_id, text
+        elif (left := kept + data[resume:]).strip():
+            yield doc_id, left.decode()
+
+
+def test_passages_are_measured_in_words_whatever_their_bytes(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(repeats, "_STRETCH_BYTES", 4000)
+    digits = " ".join(str(3**200)[:50])
+    wordy, wrapped = prose(1, 49).replace(" ", "long "), prose(2, 50).replace("ka", "KA")
+    texts = [None, "", " \n", f"a {digits} b", f"c {digits}", f"d {wordy} e", f"f {wordy} g"]
+    texts += [f"h {wrapped}", wrapped.lower().replace(" ", "\n\t") + " i", digits, "ha " * 51]
+    texts += [prose(3, 9000), replaced(prose(3, 9000), 49, 100, 8000)]
+    rows = [(-number, text) for number, text in enumerate(texts, start=1)]
+    rows += [(None, prose(4, 60))] * 2 + sample_rows(small_tables, "documents", "doc_id", "text")
+    kept = repeats.drop_repeated_passages(documents(spark, rows, ("kept", "repeats"))).collect()
+    assert in_any_order(kept) == in_any_order(
+        (*row, "kept", "repeats") for row in without_passages(rows, 50)
+    )
+    left = {row.doc_id: row.text for row in kept}
+    assert [left[-n] for n in range(4, 10)] == ["a  b", "c ", *texts[5:7], "h ", " i"]
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert found(spark, [], repeats.Settings()) == []
