@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from halfhourly.llm import decontamination, minhash, queries, repeats, toxicity
 from halfhourly.llm.frames import stored
 
-# A repeated passage is cut if it has this many words. The search finds all of this many bytes,
-# which fifty words of three letters already fill.
 PASSAGE_WORDS = 50
-PASSAGE_BYTES = 200
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every occurrence of a repeated passage, and drop a document that had nothing else."""
-    cut = repeats.drop_repeats(docs, repeats.Settings(PASSAGE_BYTES), PASSAGE_WORDS)
+    cut = repeats.drop_repeated_passages(docs, PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return cut
     n_chars = F.when(F.length("text") < F.col("n_chars"), F.length("text"))
