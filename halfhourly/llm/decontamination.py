@@ -14,8 +14,9 @@ copies often share. Here the symbols are words, and each task does this on its o
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -73,20 +74,22 @@ def with_leaks(
     empty text, or an empty benchmark, gives an empty list. Repeated rows each get their result.
     Other columns stay, except one that has the new column's ``name``.
 
-    The documents are not shuffled. Each shard after the first costs a write and a read of them.
+    Each shard of the benchmark costs one scan of the texts. Those after the first store only what
+    they found, which is joined back once, by ``doc_id`` and a hash of the text.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     items = items.where("text != ''").distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    n_shards = -(-n_bytes // settings.shard_bytes)
-    marked = documents.withColumn(name, F.array().cast(_LEAKS))
-    for shard in range(n_shards):
+    n_shards = max(-(-n_bytes // settings.shard_bytes), 1)
+
+    def search(shard: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == shard).toArrow()
         own = own.sort_by("text")
-        index = ItemIndex(own["item_id"].to_pylist(), own["text"].combine_chunks(), settings)
-        marked = stored(marked, "leaks") if shard else marked
-        marked = marked.withColumn(name, F.sort_array(F.array_union(name, _found_by(index))))
-    return marked
+        ids, texts = own["item_id"].to_pylist(), own["text"].combine_chunks()
+        return _found_by(ItemIndex(ids, texts, settings))
+
+    marked = _with_findings(documents.drop(name), map(search, range(1, n_shards)), name)
+    return marked.withColumn(name, F.sort_array(F.array_union(name, search(0))))
 
 
 def drop_contaminated(
@@ -97,6 +100,19 @@ def drop_contaminated(
     return with_leaks(documents, benchmark, settings, leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
+def _with_findings(documents: DataFrame, searches: Iterable[Column], name: str) -> DataFrame:
+    """Run the searches one after another, and add all that they find in a row as one list."""
+    key = unused_name(documents, "_row")
+    row = F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    scans = (documents.select(row.alias(key), F.explode(each).alias("leak")) for each in searches)
+    tables = [stored(scan, "leaks") for scan in scans]
+    if not tables:
+        return documents.withColumn(name, F.array().cast(_LEAKS))
+    found = reduce(DataFrame.union, tables).groupBy(key).agg(F.collect_set("leak").alias(name))
+    joined = documents.join(found, row == F.col(key), "left")
+    return joined.withColumn(name, F.coalesce(name, F.array())).drop(key)
+
+
 def _found_by(index: "ItemIndex") -> Column:
     @F.arrow_udf(_LEAKS)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
