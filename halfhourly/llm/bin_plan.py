@@ -5,7 +5,8 @@ The scheme is that of Fernandez de la Vega and Lueker (1981):
 1. Sort the large lengths, cut them into groups of equal cardinality, and round each up to the
    longest of its group.
 2. With so few sizes left, solve for how often to use each configuration of a bin.
-3. Put actual lengths in the place of the rounded ones.
+3. Put actual lengths in the place of the rounded ones. What that frees goes to each bin's shortest
+   slot, which is filled last, by best fit, so that the room lost to rounding is won back.
 4. Add the small lengths, and the large ones that rounding the solution left over, by best fit.
 
 Bins with the same contents are handled as one run, so time and memory depend on the capacity and
@@ -57,7 +58,8 @@ def plan_bins(
     demands = [sum(count for _, count in groups[size]) for size in sizes]
     runs = []
     for configuration, n_bins in _configurations(sizes, demands, capacity):
-        runs += _substituted([groups[size] for size in configuration], n_bins, capacity)
+        slots = [groups[size] for size in configuration[:-1] or configuration]
+        runs += _substituted(slots, n_bins, capacity)
 
     left = Counter(histogram)
     for run in runs:

@@ -69,6 +69,13 @@ def test_mixed_lengths_come_within_half_a_percent_of_the_lower_bound():
     assert count_valid_bins(planned(Counter(lengths), 1024), 1024) <= 1.005 * sum(lengths) / 1024
 
 
+def test_room_lost_to_rounding_is_won_back_without_tiny_items():
+    draw = random.Random(0)
+    lengths = [draw.randint(40, 700) for _ in range(30_000)]
+    n_bins = count_valid_bins(planned(Counter(lengths), 1024, n_groups=64), 1024)
+    assert n_bins <= 1.005 * sum(lengths) / 1024
+
+
 def test_the_size_of_a_plan_does_not_follow_the_number_of_items():
     assert len(plan_bins({length: 10**11 + length for length in range(1, 129)}, 128)) < 2000
 
