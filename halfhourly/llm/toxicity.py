@@ -3,6 +3,9 @@
 It is fitted by FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches",
 2013). Every feature has its own learning rate, and the L1 term holds nearly all weights at exactly
 zero, so the model that goes to the executors is small.
+
+Each feature is first scaled by how unevenly it falls between toxic and clean rows (Wang and
+Manning, "Baselines and Bigrams", 2012), so that a few telling words outweigh many common ones.
 """
 
 import math
@@ -22,6 +25,8 @@ from halfhourly.llm.words import Words
 _PORTION_BYTES = 1 << 19
 # What one occurrence of a feature is worth, against the penalties.
 _OCCURRENCE = 0.6
+# A text is toxic for what it holds, however much else it holds, so signs of cleanness count less.
+_CLEAN_SIGN = 0.25
 
 
 @dataclass(frozen=True)
@@ -54,14 +59,16 @@ class Settings:
     The fit uses at most ``max_rows`` labelled rows of up to ``max_row_bytes``, drawn by hash, and
     stops drawing once their texts reach ``max_bytes``, which bounds its memory and the model. A
     feature takes part if ``min_rows`` of those rows have it. A small sample gets further passes,
-    until ``min_steps`` rows have been learnt from.
+    until ``min_steps`` rows have been learnt from. A feature's scale is judged as if it had been
+    seen in ``smoothing`` further, ordinary rows.
     """
 
     features: Features = Features()
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 0.3
     l2: float = 0.01
+    smoothing: float = 30.0
     epochs: int = 8
     min_steps: int = 20_000
     min_rows: int = 2
@@ -165,9 +172,10 @@ def _train(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterator[pa
     for number, (hashes, counts) in enumerate(rows):
         found, places = vocabulary.find(hashes)
         rows[number] = places.astype(np.int32), counts[found]
-    weights, bias = _ftrl_proximal(rows, labels, len(vocabulary.hashes), settings)
+    scales = _scales(rows, labels, len(vocabulary.hashes), settings.smoothing)
+    weights, bias = _ftrl_proximal(rows, labels, scales, settings)
     used = np.flatnonzero(weights)
-    model = [vocabulary.hashes[used].tobytes(), (_OCCURRENCE * weights[used]).tobytes(), bias]
+    model = [vocabulary.hashes[used].tobytes(), (scales * weights)[used].tobytes(), bias]
     yield pa.record_batch([[part] for part in model], ["hashes", "weights", "bias"])
 
 
@@ -186,12 +194,22 @@ def _prior(n_toxic: int, n_rows: int) -> float:
     return math.log((n_toxic + 1) / (n_rows - n_toxic + 9))
 
 
+def _scales(rows: list[tuple], labels: list[int], n_features: int, smoothing: float) -> np.ndarray:
+    """What an occurrence of each feature is worth, by the log ratio of its rows in both classes."""
+    counts = np.zeros((2, n_features))
+    for (places, _), label in zip(rows, labels, strict=True):
+        counts[label, places] += 1
+    totals = counts.sum(axis=1, keepdims=True) + 1
+    clean, toxic = np.log(counts * (totals.sum() / totals) + smoothing)
+    return _OCCURRENCE * np.maximum(toxic - clean, _CLEAN_SIGN * (clean - toxic))
+
+
 def _ftrl_proximal(
-    rows: list[tuple], labels: list[int], n_features: int, settings: Settings
+    rows: list[tuple], labels: list[int], scales: np.ndarray, settings: Settings
 ) -> tuple[np.ndarray, float]:
     """Fit rows of features and their counts. Penalties count once per pass, as the loss does."""
     alpha, beta = settings.alpha, settings.beta
-    z, roots = np.zeros(n_features), np.zeros(n_features)
+    z, roots = np.zeros(len(scales)), np.zeros(len(scales))
     bias, bias_squares = _prior(sum(labels), len(labels)), 0.0
 
     def weights_of(z: np.ndarray, roots: np.ndarray, passes: int) -> np.ndarray:
@@ -202,8 +220,8 @@ def _ftrl_proximal(
     n_passes = max(settings.epochs, settings.min_steps // max(len(rows), 100))
     for passes in range(1, n_passes + 1):
         for number in order.permutation(len(rows)):
-            at, x = rows[number][0].astype(np.intp), _OCCURRENCE * rows[number][1]
-            own_z, own_roots = z[at], roots[at]
+            at = rows[number][0].astype(np.intp)
+            x, own_z, own_roots = scales[at] * rows[number][1], z[at], roots[at]
             weights = weights_of(own_z, own_roots, passes)
             error = 0.5 + 0.5 * math.tanh((bias + weights @ x) / 2) - labels[number]
             gradient = error * x

@@ -67,6 +67,18 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
     assert len(toxicity.fit(docs, marked, replace(settings, max_bytes=50)).weights) == 5 + 2
 
 
+def test_a_few_hundred_labels_catch_most_toxic_documents(spark):
+    larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    truth = sample_rows(larger, "labels", "doc_id", "toxic")
+    random.Random(0).shuffle(truth)
+    docs, unseen = queries.read(spark, larger, "documents"), dict(truth[400:])
+    scored = toxicity.with_toxicity(docs, toxicity.fit(docs, labels(spark, truth[:400])))
+    pairs = [(unseen.get(n), said) for n, said in scored.select("doc_id", "predicted").collect()]
+    caught, missed, wronged = (pairs.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
+    assert caught / (caught + missed) > 0.75
+    assert caught / (caught + wronged) > 0.85
+
+
 def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark):
     larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     truth = dict(sample_rows(larger, "labels", "doc_id", "toxic"))
