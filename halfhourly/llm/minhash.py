@@ -285,6 +285,7 @@ class _Sets:
         distinct, self._shingles = np.unique(shingles, return_inverse=True)
         self._marks = np.zeros(len(distinct), bool)
         self._labels = labels
+        self._n_shared = self._count_shared()
         self._threshold = Fraction(settings.threshold).limit_denominator(10**6).as_integer_ratio()
 
     def roots(self, start: int, end: int) -> np.ndarray:
@@ -301,9 +302,23 @@ class _Sets:
                 unreached = unreached[~linked]
         return roots
 
+    def _count_shared(self) -> np.ndarray:
+        """How many of each row's shingles occur under another label, which bounds its overlaps."""
+        labels = np.repeat(self._labels, self._sizes)
+        any_label, is_shared = np.empty(len(self._marks), np.int64), np.zeros_like(self._marks)
+        any_label[self._shingles] = labels
+        is_shared[self._shingles[any_label[self._shingles] != labels]] = True
+        return np.diff(offsets_of(is_shared[self._shingles])[self._offsets])
+
+    def _is_enough(self, common: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+        numerator, denominator = self._threshold
+        return denominator * common >= numerator * (self._sizes[row] + self._sizes[others] - common)
+
     def _linked(self, row: int, others: np.ndarray) -> np.ndarray:
         """Which of the others share a table with the row and are similar enough to it."""
-        asked = np.flatnonzero(self._labels[others] != self._labels[row])
+        at_most = np.minimum(self._n_shared[others], self._n_shared[row])
+        is_apart = self._labels[others] != self._labels[row]
+        asked = np.flatnonzero(is_apart & self._is_enough(at_most, row, others))
         asked = asked[(self._half_keys[others[asked]] == self._half_keys[row]).sum(axis=1) > 1]
         linked = np.zeros(len(others), bool)
         if len(candidates := others[asked]):
@@ -313,6 +328,5 @@ class _Sets:
             hits = self._marks[self._shingles[ranges(self._offsets[candidates], sizes)]]
             self._marks[own] = False
             common = np.add.reduceat(hits, offsets_of(sizes)[:-1], dtype=np.int64)
-            numerator, denominator = self._threshold
-            linked[asked] = denominator * common >= numerator * (len(own) + sizes - common)
+            linked[asked] = self._is_enough(common, row, candidates)
         return linked
