@@ -37,13 +37,13 @@ class RecordedTransport:
             F.when(F.isnull("url"), transport.NO_ROUTE)
             .when(F.isnull("decisive_attempt"), transport.EXHAUSTED)
             .when(final_status >= transport.FIRST_CLIENT_ERROR, transport.REFUSED)
-            .when(F.isnotnull(DOCUMENT), transport.OK)
+            .when(F.isnotnull("json_body"), transport.OK)
             .otherwise(transport.NOT_JSON)
         )
         attempts = F.expr(f"IF(url IS NULL, 0, nvl(decisive_attempt, {limit}))")
         waits = F.lit([self.policy.waited(made) for made in range(limit + 1)])
         return (
-            with_document(self._with_replies(requests), "body")
+            self._with_replies(requests)
             .withColumn("decisive_attempt", decisive)
             .withColumns({"result": result, "attempts": attempts})
             .select(
@@ -52,7 +52,7 @@ class RecordedTransport:
                 "attempts",
                 F.get(waits, "attempts").alias("wait_seconds"),
                 F.col("due_at").alias("ingested_at"),
-                F.when(F.col("result") == transport.OK, F.col("body")).alias("payload"),
+                F.when(F.col("result") == transport.OK, F.col("json_body")).alias("payload"),
             )
         )
 
@@ -65,5 +65,7 @@ class RecordedTransport:
             valid_from="served_from",
             version="reply_id",
         )
-        answers = self.replies.select("reply_id", "statuses", "body")
+        # Parsed before the join, so once per reply rather than once per request that meets it.
+        json_body = F.when(F.isnotnull(DOCUMENT), F.col("body")).alias("json_body")
+        answers = with_document(self.replies, "body").select("reply_id", "statuses", json_body)
         return salted_lookup(matched, answers, "reply_id")
