@@ -178,6 +178,8 @@ def _repeated_spans(
 ) -> DataFrame:
     """The merged repeated spans of ``strings``, each of which stands for ``copies`` equal ones."""
     window, (anchor_size, *longer) = settings.min_bytes, anchor_sizes
+    if spell is flat_bytes:
+        strings = strings.where(F.length("data") >= window)
     cut = partial(_segments, window=window, anchor_size=anchor_size, spell=spell)
     segments = stored(strings.mapInArrow(cut, _SEGMENTS), "segments")
 
