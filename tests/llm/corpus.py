@@ -4,6 +4,7 @@ import random
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfhourly.operators.frames import literal_table
 from halfhourly.sources.tables import table_path
@@ -27,8 +28,8 @@ def replaced(text: str, *places: int, by: str = "x") -> str:
 
 def documents(spark: SparkSession, rows, extra: tuple[str, ...] = ()) -> DataFrame:
     """Rows of ``doc_id`` and ``text``. Each extra column holds its own name."""
-    schema = ", ".join(["doc_id long", "text string", *(f"`{name}` string" for name in extra)])
-    return literal_table(spark, [(*row, *extra) for row in rows], schema).repartition(3)
+    table = literal_table(spark, rows, "doc_id long, text string")
+    return table.select("*", *(F.lit(name).alias(name) for name in extra)).repartition(3)
 
 
 def sample_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
