@@ -26,6 +26,11 @@ def utf8(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, whatever dots or backticks it holds."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     while name in map(str.lower, rows.columns):

@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from halfhourly.llm import (
     chat,
     decontamination,
+    hard_negatives,
     licences,
+    manifest,
     minhash,
     packing,
+    quality,
     repeats,
     sharding,
     top_k,
     toxicity,
 )
-from halfhourly.llm.frames import utf8
+from halfhourly.llm.frames import stored, utf8
 from halfhourly.llm.token_counts import count_tokens
+from halfhourly.llm.vectors import quantised
 from halfhourly.sources.tables import table_path
 
 SEQUENCE_TOKENS = 1024
@@ -141,3 +145,27 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(repeats.kept_bytes(), 256).alias("kept_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good. A fifth of the labels is kept from the model."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    described = quality.with_statistics(read(spark, data_dir, "documents"))
+    described = stored(described.select("doc_id", "statistics"), "statistics")
+    model = quality.fit(described, read(spark, data_dir, "labels").where(~held_out))
+    scored = quality.with_quality(described, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth labelled embedding, five positives with three hard negatives each."""
+    vectors = embeddings.select("vec_id", "label", quantised("embedding", 256).alias("vector"))
+    return hard_negatives.hard_negatives(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def verified_copy(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each row of a copy against the manifest of the documents, with a digest of its proof."""
+    verified = manifest.verify(manifest.build(documents), copy)
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    digested = verified.withColumn("proof", F.sha2(F.array_join(siblings, ""), 256))
+    return digested.withColumnRenamed("proof", "proof_sha256")
