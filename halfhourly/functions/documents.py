@@ -2,12 +2,17 @@
 
 Payloads are parsed into variants rather than into structs: a variant keeps every digit of a plain
 number, and one misshapen array element becomes null instead of taking its neighbours with it.
+
+Whatever hands on whole values or keys uses ``with_lossless``, which leaves the few payloads that a
+variant can't hold as they are to ``exact_json``.
 """
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from halfhourly.session import built_once
 
@@ -71,14 +76,46 @@ def extract_records(
     return F.when(holds_object(document, path), alone).otherwise(records)
 
 
-def with_canonical_text(rows: DataFrame, text: str = "payload") -> DataFrame:
-    """Add ``canonical``: JSON with sorted keys and no spacing.
+def may_lose_characters(text: str = "payload") -> Column:
+    """Whether a text may escape half a surrogate pair, which the parser turns into ``?``."""
+    return F.col(text).contains(r"\ud") | F.col(text).contains(r"\uD")
+
+
+def may_lose_digits(text: str = "payload") -> Column:
+    """Whether a text may hold a number that the parser rounds: with an exponent, or very long."""
+    return F.col(text).rlike(r"\d(?:[eE][+-]?\d|[\d.]{38})")
+
+
+def with_lossless(
+    rows: DataFrame,
+    name: str,
+    usual: Column,
+    is_doubtful: Column,
+    exact: Callable[..., object],
+    *arguments: Column,
+) -> DataFrame:
+    """Replace ``payload`` by a column that is computed from it without any limit or rounding.
 
-    Other texts stay as they are, and so does JSON that is beyond the usual parser's limits.
+    It is ``usual``, an expression of ``DOCUMENT``, unless the parser refuses the payload or that
+    ``is_doubtful``. Only such payloads leave the JVM, to be given to ``exact`` as bytes, followed
+    by the ``arguments``. There is one scan and no shuffle.
     """
-    value = F.try_variant_get(DOCUMENT, "$[0]", "variant")
-    parsed = with_document(rows, text, retry=False)
-    return parsed.withColumn("canonical", F.coalesce(F.to_json(value), text)).drop(DOCUMENT)
+    is_hard = F.isnull(DOCUMENT) | is_doubtful
+    hard = F.when(is_hard, F.col("payload").cast("binary")).alias("_hard")
+    # As a generator, this is computed before the Python step, which then buffers no other payloads.
+    either = F.inline(F.array(F.struct(F.when(~is_hard, usual).alias(name), hard)))
+    split = with_document(rows, retry=False).select(*rows.drop("payload").columns, either)
+    data_type = split.schema.toNullable()[name].dataType
+    arrow_type = to_arrow_type(data_type)
+
+    @F.arrow_udf(data_type)
+    def exactly(*columns: pa.Array) -> pa.Array:
+        calls = zip(*(column.to_pylist() for column in columns), strict=True)
+        return pa.array([None if None in call else exact(*call) for call in calls], arrow_type)
+
+    # Marked so that Spark computes it once, however often the result is used.
+    fallback = exactly.asNondeterministic()("_hard", *arguments)
+    return split.withColumn(name, F.coalesce(name, fallback)).drop("_hard")
 
 
 @built_once

@@ -1,23 +1,33 @@
 """Looking inside the responses: their records, their nesting and their unreadable values."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfhourly import feeds
-from halfhourly.functions import clock, documents
+from halfhourly.functions import clock, documents, exact_json
 from halfhourly.functions.documents import DOCUMENT
 from halfhourly.operators.frames import union_all
 from halfhourly.plans import staging
 from halfhourly.session import concurrently
 
 
-def feed_records(snapshots: DataFrame, feed: feeds.Feed) -> DataFrame:
-    """Each of a feed's records as JSON text, including the keys that no model reads."""
-    records = documents.extract_records(
-        DOCUMENT, feed.records_path, "variant", feed.sends_lone_record
-    )
-    rows = _parsed(snapshots, feed).select("id", "ingested_at", F.posexplode(records))
-    return rows.selectExpr("id", "ingested_at", "pos + 1 AS record_no", "to_json(col) AS record")
+def feed_records(snapshots: DataFrame, feed: feeds.Feed, verbatim: bool = False) -> DataFrame:
+    """Each of a feed's records as JSON text, including the keys that no model reads.
+
+    A record is whole at any depth and keeps every digit. Its keys are sorted and its spacing is
+    dropped, so that equal records read alike. With ``verbatim``, which is slower, each is cut out
+    of its payload by its offsets instead, just as the publisher spelled it.
+    """
+    path, lone_record = feed.records_path, feed.sends_lone_record
+    records = documents.extract_records(DOCUMENT, path, "variant", lone_record)
+    usual = F.transform(records, lambda record: F.to_json(record))
+    doubt = F.lit(verbatim) | documents.may_lose_digits() | documents.may_lose_characters()
+    exact = partial(exact_json.record_texts, path=path, lone_record=lone_record, verbatim=verbatim)
+    listed = documents.with_lossless(snapshots.where(feed.selector), "texts", usual, doubt, exact)
+    rows = listed.select("id", "ingested_at", F.posexplode("texts"))
+    return rows.selectExpr("id", "ingested_at", "pos + 1 AS record_no", "col AS record")
 
 
 def shapes_per_day(snapshots: DataFrame, feed: feeds.Feed) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfhourly import feeds
-from halfhourly.functions import clock, documents
+from halfhourly.functions import clock, documents, exact_json
 from halfhourly.functions.documents import DOCUMENT
 from halfhourly.operators.frames import union_all
 from halfhourly.operators.series import OrderedSeries, max_before
 from halfhourly.plans import staging
 from halfhourly.session import concurrently
+from halfhourly.sources.raw import SNAPSHOT_COLUMNS
 from halfhourly.storage.scratch import checkpointed
 
 VALID = "valid"
@@ -79,10 +80,11 @@ def shape_drift(snapshots: DataFrame) -> DataFrame:
     keys_only = f"map<string, {documents.ANY_OBJECT}>"
     records = _by_source(lambda path: documents.extract_records(DOCUMENT, path, keys_only, True))
     keys = F.flatten(F.transform(F.array_compact(records), F.map_keys))
-    container = F.when(_holds_lone_record(), "object").otherwise("array")
+    shape = F.struct(_holds_lone_record().alias("is_alone"), keys.alias("keys"))
+    doubt, path = documents.may_lose_characters(), _by_source(F.lit)
     listed = (
-        documents.with_document(snapshots)
-        .withColumns({"container": container, "keys": keys})
+        documents.with_lossless(snapshots, "shape", shape, doubt, exact_json.record_keys, path)
+        .selectExpr("*", "IF(shape.is_alone, 'object', 'array') AS container", "shape.keys")
         .withColumn("distinct_keys", F.array_distinct("keys"))
         .withColumn("n_distinct", F.array_size("distinct_keys"))
         .selectExpr("*", "posexplode(concat(distinct_keys, keys)) AS (position, record_key)")
@@ -98,11 +100,16 @@ def shape_drift(snapshots: DataFrame) -> DataFrame:
 def content_changes(snapshots: DataFrame) -> DataFrame:
     """Whether each snapshot differs from its feed's previous one, spacing and key order aside.
 
-    Payloads are hashed where they are read, once, and only the narrow rows are put in order.
+    JSON is compared by value at any depth, and numbers exactly, so ``1.0`` equals ``1e0`` but not
+    ``"1"``. Other payloads are compared as text. They are hashed where they are read, once, and
+    only the narrow rows are put in order.
     """
-    content_hash = F.sha2("canonical", 256).alias("content_hash")
-    receipt = ("source_name", "id", "endpoint", "ingested_at")
-    hashed = checkpointed(documents.with_canonical_text(snapshots).select(*receipt, content_hash))
+    usual = F.sha2(F.to_json(F.try_variant_get(DOCUMENT, "$[0]", "variant")), 256)
+    doubt = documents.may_lose_digits() | documents.may_lose_characters()
+    hashed = documents.with_lossless(
+        snapshots.select(*SNAPSHOT_COLUMNS), "content_hash", usual, doubt, exact_json.content_hash
+    )
+    hashed = checkpointed(hashed)
     compared = OrderedSeries.of(hashed, FEED, ["ingested_at", "id"]).scan(
         previous=max_before(F.struct("ingested_at", "id", "content_hash"))
     )
