@@ -6,6 +6,9 @@ which has a counter per check and is combined in each task before the shuffle.
 
 A table may have a column ``may_repeat``. Where it is false, the row is known to be unique in every
 combination that is checked, and is not shuffled to prove it.
+
+Several models may be given the same DataFrame, with a boolean column named after each for its own
+rows. All their checks then share its one pass.
 """
 
 from abc import ABC, abstractmethod
@@ -186,29 +189,31 @@ def _describe(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
 
 
 def _count_groups(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    by_model: dict[str, dict[int, Check]] = {}
+    by_table: dict[DataFrame, dict[int, Check]] = {}
     for number, check in enumerate(checks):
-        by_model.setdefault(check.model, {})[number] = check
+        by_table.setdefault(tables[check.model], {})[number] = check
 
     # Each table is a job of its own, so that planning one overlaps with scanning another.
-    def counted(model: str) -> DataFrame:
-        counts = _count(tables[model], by_model[model])
+    def counted(table: DataFrame) -> DataFrame:
+        counts = _count(table, by_table[table])
         groups = counts.groupBy(counts.drop("n_rows").columns)
         return checkpointed(groups.agg(F.sum("n_rows").alias("n_rows")))
 
-    return union_all(concurrently(counted, by_model))
+    return union_all(concurrently(counted, by_table))
 
 
 def _count(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
     """Group by all checks' details at once, so that every sound row falls into the same group."""
     if MAY_REPEAT not in rows.columns:
         rows = rows.withColumn(MAY_REPEAT, F.lit(True))
-    groups, choices = [], {}
+    columns, counted, groups, choices = rows.columns, [], [], {}
     for number, check in checks.items():
+        is_shared = check.model in columns
+        counted.append(F.col(check.model) & check.counted() if is_shared else check.counted())
         for name, value in check.details().items():
-            groups.append(F.when(check.counted(), value).alias(f"{name}_{number}"))
+            groups.append(F.when(counted[-1], value).alias(f"{name}_{number}"))
             choices.setdefault(name, []).append(f"WHEN {number} THEN {name}_{number}")
-    counters = F.array(*(F.count_if(check.counted()) for check in checks.values()))
+    counters = F.array(*map(F.count_if, counted))
     numbers = ", ".join(map(str, checks))
     return (
         rows.groupBy(*groups)

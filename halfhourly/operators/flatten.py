@@ -1,7 +1,7 @@
 """Flatten nested JSON arrays into typed rows, in one pass and without a shuffle."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import getitem, or_
 
@@ -117,6 +117,14 @@ class Records:
         parsed, exact = F.col("_elements"), from_exact_document("payload", self.elements_in)
         return F.when(parsed.isNull() | self._any_doubtful(parsed), exact).otherwise(parsed)
 
+    def merged(self, other: "Records") -> "Records":
+        """A layout that takes all that two layouts of the same arrays take."""
+        if (self.at, self.lone_record) != (other.at, other.lone_record):
+            raise ValueError(f"{self.at!r} and {other.at!r} are not the same array")
+        inner = [each.nested for each in (self, other) if each.nested]
+        fields = tuple(dict.fromkeys(self.fields + other.fields))
+        return replace(self, fields=fields, nested=reduce(Records.merged, inner) if inner else None)
+
     def elements_in(self, document: Column | str) -> Column:
         return extract_records(document, self.at, self.element_type, self.lone_record)
 
@@ -152,20 +160,9 @@ def flatten(
     If the snapshots' ``MAY_REPEAT`` is kept, it is also set on all rows that could have the same
     key as another row of their snapshot. ``key_parts`` picks it from the values of each level.
     """
-    rows = with_document(snapshots, retry=False)
-    rows = rows.withColumn("_elements", records.elements_in(DOCUMENT))
-    elements = records.exact_elements
-    for level in records.levels:
-        if MAY_REPEAT in keep:
-            rows = _explode_marking_twins(rows, elements, level.key_hashes(key_parts))
-        else:
-            rows = rows.withColumn("_record", F.explode(elements))
-        rows = _read_fields(rows, level)
-        if level.nested:
-            elements = F.expr(f"_record.{level.nested.at}")
-
+    rows = _unnested(snapshots, records, key_parts if MAY_REPEAT in keep else None)
     converted = [field for level in records.levels for field in level.converted]
-    rejected = " OR ".join(f"{field.offence} IS NOT NULL" for field in converted) or "false"
+    rejected = _has_offence(records)
     offences = ", ".join(f"{field.offence} AS `{field.key}`" for field in converted)
     return rows.selectExpr(
         *keep,
@@ -175,16 +172,79 @@ def flatten(
     )
 
 
-def _explode_marking_twins(rows: DataFrame, elements: Column, key_hashes: Column) -> DataFrame:
+def flatten_together(
+    snapshots: DataFrame,
+    layouts: Mapping[str, Records],
+    keep: Sequence[str],
+    key_parts: KeyParts | None = None,
+) -> DataFrame:
+    """The readable rows of several layouts of the same arrays, from one parse of each payload.
+
+    Rows have the fields of all layouts, and a column named after each says which of them are its
+    own. One that stops at an outer level owns the first row under each of its elements, and there
+    is such a row even for an element with nothing inside. A value that can't be read costs a row
+    only to the layouts that take it. ``MAY_REPEAT`` is as in ``flatten``, for one key of them all.
+    """
+    records = reduce(Records.merged, layouts.values())
+    n_shared = min(len(layout.levels) for layout in layouts.values())
+
+    def is_own(layout: Records) -> str:
+        tests = [f"NOT ({_has_offence(layout)})"]
+        for depth in range(n_shared, len(records.levels)):
+            is_read = depth < len(layout.levels)
+            tests.append(f"_place{depth} IS NOT NULL" if is_read else f"nvl(_place{depth}, 0) = 0")
+        return " AND ".join(tests)
+
+    rows = _unnested(snapshots, records, key_parts if MAY_REPEAT in keep else None, n_shared)
+    return rows.selectExpr(
+        *keep,
+        *(field.column for level in records.levels for field in level.fields),
+        *(f"{is_own(layout)} AS {name}" for name, layout in layouts.items()),
+    )
+
+
+def _unnested(
+    snapshots: DataFrame, records: Records, key_parts: KeyParts | None, n_needed: int | None = None
+) -> DataFrame:
+    """Explode level by level. Past ``n_needed`` levels, rows have a place, and may have none."""
+    rows = with_document(snapshots, retry=False)
+    rows = rows.withColumn("_elements", records.elements_in(DOCUMENT))
+    elements = records.exact_elements
+    for depth, level in enumerate(records.levels):
+        place = f"_place{depth}" if n_needed and depth >= n_needed else None
+        if key_parts:
+            rows = _explode_marking_twins(rows, elements, level.key_hashes(key_parts), place)
+        else:
+            rows = _explode(rows, elements, "_record", place)
+        rows = _read_fields(rows, level)
+        if level.nested:
+            elements = F.expr(f"_record.{level.nested.at}")
+    return rows
+
+
+def _has_offence(records: Records) -> str:
+    converted = (field for level in records.levels for field in level.converted)
+    return " OR ".join(f"{field.offence} IS NOT NULL" for field in converted) or "false"
+
+
+def _explode(rows: DataFrame, elements: Column, name: str, place: str | None) -> DataFrame:
+    if not place:
+        return rows.withColumn(name, F.explode(elements))
+    exploded = rows.select("*", F.posexplode_outer(elements).alias(place, "_element"))
+    return exploded.drop(name).withColumnRenamed("_element", name)
+
+
+def _explode_marking_twins(
+    rows: DataFrame, elements: Column, key_hashes: Column, place: str | None
+) -> DataFrame:
     """One ``_record`` per element. Those whose key occurs twice in their array may repeat."""
     twins = """transform(
         array(sort_array(_keys)), keys -> filter(keys, (key, at) -> key = get(keys, at + 1))
     )[0]"""
     keyed = rows.withColumn("_elements", elements).withColumn("_keys", key_hashes)
-    exploded = keyed.withColumn("_twins", F.expr(twins)).withColumn(
-        "_keyed", F.expr("explode(arrays_zip(_elements, _keys))")
-    )
-    may_repeat = F.expr(f"{MAY_REPEAT} OR array_contains(_twins, _keyed._keys)")
+    keyed = keyed.withColumn("_twins", F.expr(twins))
+    exploded = _explode(keyed, F.arrays_zip("_elements", "_keys"), "_keyed", place)
+    may_repeat = F.expr(f"{MAY_REPEAT} OR nvl(array_contains(_twins, _keyed._keys), false)")
     return exploded.withColumns({"_record": F.col("_keyed._elements"), MAY_REPEAT: may_repeat})
 
 

@@ -8,9 +8,10 @@ from collections.abc import Iterator, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from halfhourly import feeds
 from halfhourly.functions.clock import PERIODS_PER_DAY
+from halfhourly.operators.bloom import N_BLOCKS, BloomFilter
 from halfhourly.operators.checks import (
     ERROR,
     WARN,
@@ -25,7 +26,6 @@ from halfhourly.operators.checks import (
 from halfhourly.operators.flatten import MAY_REPEAT
 from halfhourly.plans import staging
 from halfhourly.plans.calendar import CALENDAR, SPINE, SPINE_COLUMNS
-from halfhourly.storage.scratch import checkpointed
 
 # The physical ranges and the enumerations, which hold in every staging model with that column.
 _RANGES = {
@@ -73,28 +73,26 @@ def checks_of(kind: type[Check]) -> list[Check]:
 
 
 def checked_models(snapshots: DataFrame) -> dict[str, DataFrame]:
-    """The ten models that the assertions are about, computed from raw snapshots.
+    """The ten models that the assertions are about, from one parse of each raw snapshot.
 
     Snapshots that come from ``with_shared_receipts`` spare the grain checks most of their work.
     """
-    staged = staging.stage_all(snapshots, keep=[MAY_REPEAT] * (MAY_REPEAT in snapshots.columns))
+    staged = staging.stage_by_feed(snapshots, [MAY_REPEAT] * (MAY_REPEAT in snapshots.columns))
     return staged | {SPINE: CALENDAR.spine(snapshots.sparkSession)}
 
 
-def with_shared_receipts(snapshots: DataFrame, most_broadcast: int = 2_000_000) -> DataFrame:
+def with_shared_receipts(snapshots: DataFrame, n_blocks: int = N_BLOCKS) -> DataFrame:
     """Add ``MAY_REPEAT``: whether another snapshot of the feed may have the same time of receipt.
 
     Every grain includes that time, so the rows of any other snapshot can repeat only among
     themselves, which flattening sees without a shuffle. Shared times are found without reading
-    payloads. If they are too many to broadcast, all rows are compared, with the same result.
+    payloads, and reach the scan as a Bloom filter per feed. So the plan is the same at any size,
+    and a snapshot that is marked in error only has its rows compared in vain.
     """
-    receipt = F.xxhash64("source_name", "endpoint", "ingested_at")
-    times = snapshots.groupBy(receipt.alias("_receipt")).count()
-    shared = checkpointed(times.where("count > 1").select("_receipt"))
-    if shared.count() > most_broadcast:
-        return snapshots.withColumn(MAY_REPEAT, F.lit(True))
-    marked = snapshots.join(F.broadcast(shared), receipt == F.col("_receipt"), "left")
-    return marked.withColumn(MAY_REPEAT, F.isnotnull("_receipt")).drop("_receipt")
+    feed = ("source_name", "endpoint")
+    times = snapshots.where(feeds.any_of(feeds.FEEDS)).groupBy(*feed, "ingested_at").count()
+    shared = BloomFilter.of(times.where("count > 1"), "ingested_at", feed, n_blocks)
+    return shared.mark(snapshots, MAY_REPEAT)
 
 
 def _staging_checks(model: staging.StagingModel) -> Iterator[Check]:

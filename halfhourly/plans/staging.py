@@ -21,6 +21,7 @@ from halfhourly.operators.flatten import (
     Field,
     Records,
     flatten,
+    flatten_together,
 )
 from halfhourly.session import concurrently
 
@@ -74,11 +75,8 @@ class StagingModel:
     def flatten(self, snapshots: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """All rows of the feed, rejected ones too, led by the snapshots' columns to ``keep``."""
         own = snapshots.where(self.feed.selector)
-        rows = flatten(own, self.records, (*keep, "ingested_at"), self._key_parts)
-        for derive in self.derivations:
-            rows = derive(rows)
-        rows = rows.select("*", *clock.settlement_columns())
-        return rows.selectExpr(*keep, *self.columns, "rejected", "unreadable")
+        rows = flatten(own, self.records, (*keep, "ingested_at"), self.key_parts)
+        return _derived(rows, [self]).selectExpr(*keep, *self.columns, "rejected", "unreadable")
 
     def stage(
         self, snapshots: DataFrame, strict: bool = False, keep: Sequence[str] = ()
@@ -97,13 +95,19 @@ class StagingModel:
         """The rows that ``stage`` sets aside, each with its ``unreadable`` keys and texts."""
         return self.flatten(snapshots, keep).where("rejected").drop("rejected")
 
-    def _key_parts(self, values: Mapping[str, Column]) -> list[Column]:
+    def key_parts(self, values: Mapping[str, Column]) -> list[Column]:
         """Those parts of the key that one level of the records decides."""
         if "local_date" in values:
             return [clock.local_period_start(values["local_date"], values["local_period"])]
         return [values[column] for column in self.key if column in values]
 
 
+def _derived(rows: DataFrame, models: Sequence[StagingModel]) -> DataFrame:
+    for derive in dict.fromkeys(each for model in models for each in model.derivations):
+        rows = derive(rows)
+    return rows.select("*", *clock.settlement_columns())
+
+
 def _add_end_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("end_time", clock.period_end("start_time"))
 
@@ -291,3 +295,23 @@ def stage_all(
 ) -> dict[str, DataFrame]:
     """The rows of several models, by name."""
     return dict(concurrently(lambda each: (each.name, each.stage(snapshots, keep=keep)), models))
+
+
+def stage_by_feed(snapshots: DataFrame, keep: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Like ``stage_all``, for one job over all models, which then parses each payload only once.
+
+    The models of one feed get the same DataFrame. It has the columns of them all, and one named
+    after each that tells its own rows. At the levels that they share, their keys must agree.
+    """
+
+    def stage(feed: feeds.Feed) -> dict[str, DataFrame]:
+        models = [model for model in MODELS if model.feed == feed]
+        deepest = max(models, key=lambda model: len(model.records.levels))
+        if len(models) == 1:
+            return {deepest.name: deepest.stage(snapshots, keep=keep)}
+        own, layouts = snapshots.where(feed.selector), {each.name: each.records for each in models}
+        rows = flatten_together(own, layouts, (*keep, "ingested_at"), deepest.key_parts)
+        return dict.fromkeys(layouts, _derived(rows, models))
+
+    staged = concurrently(stage, dict.fromkeys(model.feed for model in MODELS))
+    return {name: rows for of_feed in staged for name, rows in of_feed.items()}

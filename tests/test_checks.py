@@ -6,9 +6,11 @@ import pytest
 
 from halfhourly import feeds
 from halfhourly.operators import checks
+from halfhourly.operators.bloom import N_BLOCKS, BloomFilter
 from halfhourly.operators.frames import literal_table
 from halfhourly.plans import expectations, staging
-from tests import samples
+from tests import awkward, samples
+from tests.comparison import assert_same_rows
 from tests.samples import at, data, mix, rows, span
 
 SCHEMA = "amount int, label string"
@@ -69,8 +71,8 @@ def test_overrides_must_name_a_check_and_a_severity():
         expectations.all_checks({("stg_neso", "not_null", "ifa_flow"): "ignore"})
 
 
-@pytest.mark.parametrize("most_broadcast", [0, 10])
-def test_repeats_are_found_within_and_across_snapshots(spark, most_broadcast):
+@pytest.mark.parametrize("n_blocks", [None, 1, N_BLOCKS])
+def test_repeats_are_found_within_and_across_snapshots(spark, n_blocks):
     first, second = "2025-07-01T00:00Z", "2025-07-01T00:30Z"
     times = [f"2025-07-02T0{hour}:00Z" for hour in range(4)]
     twice = samples.region(1) | {"generationmix": 2 * mix(wind=1)["generationmix"]}
@@ -88,7 +90,8 @@ def test_repeats_are_found_within_and_across_snapshots(spark, most_broadcast):
         (feeds.REGIONAL, times[3], data(wind(first, None))),
         (feeds.PORTAL_DEMAND, times[0], samples.portal_data(*overflowing)),
     )
-    models = expectations.checked_models(expectations.with_shared_receipts(stored, most_broadcast))
+    screened = expectations.with_shared_receipts(stored, n_blocks) if n_blocks else stored
+    models = expectations.checked_models(screened)
     found = checks.findings(models, expectations.checks_of(checks.UniqueCombination))
     # A repeated region is found in both regional models, a repeated fuel in one.
     assert rows(found.where("n_rows > 1"), "ingested_at", "start_time", "region_id", "n_rows") == [
@@ -98,8 +101,33 @@ def test_repeats_are_found_within_and_across_snapshots(spark, most_broadcast):
         *2 * [(at(times[2]), at(first), 3, 2)],
         *2 * [(at(times[3]), at(first), None, 2)],
     ]
-    cleared = models[staging.REGIONAL_GENERATION.name].where("NOT may_repeat")
-    assert cleared.count() == (3 if most_broadcast else 0)
+    if n_blocks:
+        assert models[staging.REGIONAL_GENERATION.name].where("NOT may_repeat").count() == 3
+
+
+@pytest.mark.parametrize("n_keys, most_strangers", [(0, 0), (3400, 0.02), (100_000, 1)])
+def test_a_bloom_filter_keeps_its_size_and_misses_no_key(spark, n_keys, most_strangers):
+    everyone = spark.range(n_keys + 20_000).selectExpr("id", "'a' AS kind")
+    bloom = BloomFilter.of(everyone.where(f"id < {n_keys}"), "id", ["kind"], n_blocks=64)
+    assert bloom.blocks.count() == min(n_keys, 64)
+    marked = bloom.mark(everyone.union(everyone.replace("a", "b")), "is_known").where("is_known")
+    tallies = [f"count_if(id < {n_keys})", f"count_if(id >= {n_keys})", "count_if(kind = 'b')"]
+    n_members, n_strangers, n_of_other_kind = marked.selectExpr(*tallies).first()
+    assert (n_members, n_of_other_kind) == (n_keys, 0)
+    assert n_strangers <= most_strangers * 20_000
+
+
+def test_models_that_share_a_parse_keep_exactly_their_own_rows(spark):
+    now = "2025-07-01T00:00Z"
+    members = [samples.region(1), samples.region(2, "?", wind=1), samples.region(3, wind="?", gas=1)]
+    members += [None, {"regionid": 4, "generationmix": [None, None]}, {"generationmix": 7}]
+    odd = (feeds.REGIONAL, now, data(samples.regions(now, *members), samples.regions(now)))
+    stored = samples.snapshots(spark, odd, *awkward.RESPONSES)
+    shared = staging.stage_by_feed(stored)
+    assert shared[staging.REGIONAL.name] is shared[staging.REGIONAL_GENERATION.name]
+    for model in (staging.REGIONAL, staging.REGIONAL_GENERATION):
+        own = shared[model.name].where(model.name).select(*model.columns)
+        assert_same_rows(own, model.stage(stored))
 
 
 def test_a_build_reports_errors_and_a_rebuild_replaces_it(spark, lake):
