@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfhourly.functions import clock
-from halfhourly.functions.values import as_decimal
+from halfhourly.functions.values import DECIMAL, as_decimal
 from halfhourly.operators.frames import union_all
 from halfhourly.plans import latest, staging
 from halfhourly.plans.calendar import CALENDAR, Calendar
@@ -25,12 +25,15 @@ def renewables_share(
     fuels: Collection[str] = RENEWABLE_FUELS,
     by: Sequence[str] = ("start_time",),
 ) -> DataFrame:
-    """The percentage from the given fuels, beside the total that reveals an incomplete mix."""
+    """The percentage from the given fuels, beside the total that reveals an incomplete mix.
+
+    A sum of absurd shares that doesn't fit the decimal type is null, and spoils no other value.
+    """
     share = F.zeroifnull("fuel_perc")
     renewable = F.when(F.col("fuel").isin(*fuels), share).otherwise(0)
     return fuel_mix.groupBy(*by).agg(
-        as_decimal(F.sum(renewable)).alias("renewable_perc"),
-        as_decimal(F.sum(share)).alias("total_perc"),
+        F.sum(renewable).try_cast(DECIMAL).alias("renewable_perc"),
+        F.sum(share).try_cast(DECIMAL).alias("total_perc"),
     )
 
 

@@ -112,9 +112,21 @@ def test_a_band_includes_its_lower_edge(spark, folder):
 
 
 def test_a_sum_that_overflows_fails_instead_of_looking_like_a_gap(spark, folder):
-    absurd = samples.span(RECEIVED) | samples.mix(wind=9 * 10**11, solar=9 * 10**11)
+    absurd = data(*(trade(RECEIVED, 1, 9 * 10**11, name) for name in ("APXMIDP", "N2EXMIDP")))
     with pytest.raises(SparkRuntimeException, match="too large for decimal"):
-        marts.renewables_share(spark, folder((feeds.GENERATION, RECEIVED, data(absurd)))).collect()
+        marts.weighted_market_price(spark, folder((feeds.MARKET_INDEX, RECEIVED, absurd))).collect()
+
+
+def test_a_fuel_share_is_null_only_if_its_own_final_sum_overflows(spark, folder):
+    huge = 9 * 10**11
+    mixes = [
+        samples.mix(wind=huge, solar=huge, gas=-huge),
+        samples.mix(wind=huge, gas=huge),
+        samples.mix(wind=huge, solar=huge, hydro=-huge),
+    ]
+    records = (samples.span(f"2025-12-01T0{hour}:00Z") | mix for hour, mix in enumerate(mixes))
+    shares = marts.renewables_share(spark, folder((feeds.GENERATION, RECEIVED, data(*records))))
+    assert [row[1:] for row in rows(shares)] == [(None, huge), (huge, None), (huge, huge)]
 
 
 def test_a_stuck_feed_is_stale_although_it_answers(spark, folder):
