@@ -1,7 +1,7 @@
 """The three publishers and the eight feeds that are collected from them."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ class Feed:
 
     source: str
     endpoint: str
-    sends_lone_record: bool = False
+    sends_lone_record: bool = field(default=False, compare=False)
 
     @property
     def records_path(self) -> str:

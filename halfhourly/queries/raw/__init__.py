@@ -14,9 +14,10 @@ from halfhourly.queries.inputs import scratch_lake, scratch_table
 from halfhourly.session import concurrently
 from halfhourly.sources import dump
 from halfhourly.sources.raw import feed_history, read_snapshots, scan_snapshots
-from halfhourly.sources.snapshot_log import BY_DATE, TARGET_BYTES
+from halfhourly.sources.snapshot_log import BY_DATE
 from halfhourly.sources.tables import read_table
 from halfhourly.storage.scratch import checkpointed, fresh_folder
+from halfhourly.storage.segments import TARGET_BYTES
 
 
 def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +84,10 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_explode(
-    spark: SparkSession, data_dir: str, feed: feeds.Feed = feeds.IMBALANCE
+    spark: SparkSession, data_dir: str, feed: feeds.Feed = feeds.IMBALANCE, verbatim: bool = False
 ) -> DataFrame:
     """Every record of one feed as JSON text, to get at keys that staging doesn't read."""
-    return records.feed_records(read_snapshots(spark, data_dir, feed.source), feed)
+    return records.feed_records(read_snapshots(spark, data_dir, feed.source), feed, verbatim)
 
 
 def json_object_or_array(

@@ -1,48 +1,74 @@
 """The append-only log of raw responses, in folders by source, endpoint and UTC date of receipt."""
 
-import json
-from collections import Counter
-from collections.abc import Collection
+import hashlib
+import re
 from dataclasses import dataclass
-from posixpath import dirname
-from urllib.parse import unquote
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfhourly.feeds import Feed
 from halfhourly.functions import clock
 from halfhourly.functions.values import matches
 from halfhourly.sources.raw import SNAPSHOT_COLUMNS
-from halfhourly.storage.folder import Folder
-from halfhourly.storage.scratch import checkpointed
-from halfhourly.storage.segments import SEGMENT, AppendOnlyTable
+from halfhourly.storage.segments import TARGET_BYTES, AppendOnlyTable, Wanted
 
 BY_DATE = "ingest_date"
 BY_MONTH = "ingest_month"
-TARGET_BYTES = 128 << 20
 
-_TIME_FOLDERS = {BY_DATE: clock.utc_date, BY_MONTH: clock.utc_month}
 _OPTIONAL_COLUMNS = {"id": "bigint", "run_id": "bigint", "seq": "int"}
 
-# An endpoint that can't name a folder (empty, very long or not ASCII) is filed under a shared
-# name, and keeps its spelling in the rows.
-_FOLDER_SAFE = r"[A-Za-z][ -~]{0,63}"
-_ODD_FOLDER = "0-other"
+# An endpoint that can't name a folder on every file system is filed under a digest of it, and
+# keeps its spelling in the rows.
+_FOLDER_SAFE = r"[a-z][a-z0-9_-]{0,63}"
+_ODD_FOLDER = "0-"
 
-# A compaction is a segment too. It is published together with the list of the files it replaces.
-_MERGED = "merged-"
-_REPLACED = "_replaced.json"
-# A file is named by its segment, its three folders and itself.
-_NAME_PARTS = 5
+
+def filing_day(filed: str) -> Column:
+    """The first day of the UTC date or month in which a row was received."""
+    return {BY_DATE: clock.utc_date, BY_MONTH: clock.utc_month}[filed]("ingested_at")
+
+
+@dataclass(frozen=True)
+class Receipts:
+    """What one ``feed``, or any, sent from ``start`` until just before ``end``, if those are set."""
+
+    feed: Feed | None = None
+    start: datetime | None = None
+    end: datetime | None = None
+
+    def __post_init__(self):
+        if any(bound and bound.tzinfo is None for bound in (self.start, self.end)):
+            raise ValueError("the bounds of a span of receipts need a time zone")
+        if self.start and self.end and self.end < self.start:
+            raise ValueError("a span of receipts must not end before it starts")
+
+    @property
+    def in_span(self) -> Column:
+        """True for the rows, of whatever feed, whose ``ingested_at`` lies in the span."""
+        received, always = F.col("ingested_at"), F.lit(True)
+        has_begun = received >= self.start if self.start else always
+        return has_begun & (received < self.end if self.end else always)
+
+    def touches(self, day: str, filed: str) -> bool:
+        """Whether the span may reach the date or month that is filed under an ISO ``day``."""
+        digits = len("2025-07-01" if filed == BY_DATE else "2025-07")
+        first = self.start and self.start.astimezone(UTC).isoformat()
+        last = self.end and (self.end.astimezone(UTC) - timedelta.resolution).isoformat()
+        is_inside = (first or day)[:digits] <= day[:digits] <= (last or day)[:digits]
+        return is_inside or not day[0].isdigit()
 
 
 @dataclass(frozen=True)
 class SnapshotLog:
     """Responses are only ever added: no stored row is changed, and repeats are kept.
 
-    Any number of jobs and streams may append at the same time, also during a compaction. An append
-    writes at least a file per folder that it touches, so a log that takes years of receipts at
-    once is better ``filed`` by month. The choice holds for the life of the log.
+    Any number of jobs and streams may append at the same time, also during a compaction. Whatever
+    takes ``Receipts`` lists only their folders, so its cost doesn't follow the log's history.
+
+    An append writes at least a file per folder that it touches, so a log that takes years of
+    receipts at once is better ``filed`` by month. The choice holds for the life of the log.
     """
 
     spark: SparkSession
@@ -57,10 +83,9 @@ class SnapshotLog:
         """
         self._table.append(self._stored_form(snapshots, origin), name)
 
-    def read(self) -> DataFrame:
-        """All snapshots, each with its ``file``. Filters on folders' columns skip those folders."""
-        stored, _, replaced = self._listing()
-        return self._as_snapshots(stored.where(~_is_among(replaced)) if replaced else stored)
+    def read(self, receipts: Receipts = Receipts()) -> DataFrame:
+        """All snapshots, or exactly those of some receipts, each with its ``file``."""
+        return self._as_snapshots(self._table.read(self._wanted(receipts))).where(receipts.in_span)
 
     def stream(self, with_merged: bool = False) -> DataFrame:
         """The snapshots that were and will be appended, each once, as a stream.
@@ -68,48 +93,26 @@ class SnapshotLog:
         It must have read an append before that is expired. A job that doesn't mind repeats can ask
         for the merged files as well, and may then start or fall behind at any time.
         """
-        stored = self._table.stream()
-        is_merged = F.col(SEGMENT).startswith(_MERGED)
-        return self._as_snapshots(stored if with_merged else stored.where(~is_merged))
+        return self._as_snapshots(self._table.stream(with_merged))
 
-    def compact(self, target_bytes: int = TARGET_BYTES) -> int:
+    def compact(self, target_bytes: int = TARGET_BYTES, receipts: Receipts = Receipts()) -> int:
         """Merge each folder's files into one per ``target_bytes`` of payloads, if they are more.
 
-        Readers see either the old files or the new ones, and appends made meanwhile stay as they
-        are. Of two compactions at once, the later has no effect. Returns the files replaced.
+        Readers see each snapshot once throughout, also if the job stops midway, and appends made
+        meanwhile stay as they are. Returns the number of files replaced.
         """
-        if target_bytes < 1:
-            raise ValueError("the target size must be positive")
-        stored, files, replaced = self._listing()
-        per_folder = Counter(map(_folder_of, files - replaced))
-        shared = [name for name in files - replaced if per_folder[_folder_of(name)] > 1]
-        rows = stored.where(_is_among(shared)).withColumn("file", _file_name())
-        rows = rows.withColumn("feed", F.struct(*self._folders, "odd_endpoint"))
-
-        plan = checkpointed(self._merge_plan(rows, target_bytes))
-        # Like the listing itself, these names and the broadcast below have a row per file at most.
-        merged = sorted({row[0] for row in plan.select(F.explode("files")).collect()})
-        if not merged:
-            return 0
-        rows = rows.join(F.broadcast(plan.select("feed", "n_wanted")), "feed")
-        share = F.pmod(F.xxhash64("id"), F.col("n_wanted"))
-        n_writers = self.spark.sparkContext.defaultParallelism
-        gathered = rows.repartition(n_writers, "feed", share).select(*self._stored_columns)
-        name = f"{_MERGED}{max(_compactions(files), default=0) + 1}"
-        return len(merged) * self._table.append(gathered, name, {_REPLACED: json.dumps(merged)})
-
-    def superseded(self) -> list[str]:
-        """The paths of the files that compactions have replaced."""
-        return sorted(f"{self._table.path}/{unquote(name)}" for name in self._listing()[2])
-
-    def expire(self) -> list[str]:
-        """Remove the superseded files that this process wrote, once no reader still uses them.
+        return self._table.compact(target_bytes, self._wanted(receipts), F.octet_length("payload"))
+
+    def superseded(self, receipts: Receipts = Receipts()) -> list[str]:
+        """The paths of the segments that compactions have replaced."""
+        return self._table.superseded(self._wanted(receipts))
+
+    def expire(self, receipts: Receipts = Receipts()) -> list[str]:
+        """Remove the superseded segments that this process wrote, once no reader still uses them.
 
         Returns the paths of the others, which are left to a retention job.
         """
-        root = Folder(self.spark, self._table.path)
-        names = sorted(map(unquote, self._listing()[2]))
-        return [f"{self._table.path}/{name}" for name in names if not root.remove_if_own(name)]
+        return self._table.expire(self._wanted(receipts))
 
     @property
     def _table(self) -> AppendOnlyTable:
@@ -117,7 +120,7 @@ class SnapshotLog:
             "id bigint, ingested_at timestamp, payload string, origin string, run_id bigint, "
             f"seq int, odd_endpoint string, source_name string, endpoint string, {self.filed} date"
         )
-        return AppendOnlyTable(self.spark, f"{self.path}/segments", schema, self._folders)
+        return AppendOnlyTable(self.spark, f"{self.path}/feeds", schema, self._folders)
 
     @property
     def _folders(self) -> tuple[str, ...]:
@@ -127,33 +130,25 @@ class SnapshotLog:
     def _stored_columns(self) -> tuple[str, ...]:
         return *SNAPSHOT_COLUMNS, self.filed, "origin", "run_id", "seq", "odd_endpoint"
 
-    def _listing(self) -> tuple[DataFrame, set[str], set[str]]:
-        """A scan of all files, their names, and those that the compactions among them replace."""
-        stored = self._table.read()
-        files = {"/".join(path.split("/")[-_NAME_PARTS:]) for path in stored.inputFiles()}
-        root = Folder(self.spark, self._table.path)
-        lists = (root.read_text(f"{SEGMENT}={_MERGED}{n}/{_REPLACED}") for n in _compactions(files))
-        return stored, files, {name for text in lists for name in json.loads(text) if name in files}
-
-    def _merge_plan(self, rows: DataFrame, target_bytes: int) -> DataFrame:
-        """For each ``feed`` in a folder with too many ``files``, the number that it should have."""
-        n_wanted = F.greatest(F.ceil(F.sum(F.octet_length("payload")) / target_bytes), F.lit(1))
-        files = F.collect_set("file").alias("files")
-        sized = rows.groupBy("feed").agg(n_wanted.alias("n_wanted"), files)
-        folder = Window.partitionBy(*(f"feed.{column}" for column in self._folders))
-        is_scattered = F.max(F.size("files") > F.col("n_wanted")).over(folder)
-        return sized.withColumn("is_scattered", is_scattered).where("is_scattered")
+    def _wanted(self, receipts: Receipts) -> Wanted:
+        wanted = {self.filed: lambda day: receipts.touches(day, self.filed)}
+        if feed := receipts.feed:
+            odd = _ODD_FOLDER + hashlib.sha256(feed.endpoint.encode()).hexdigest()
+            folder = feed.endpoint if re.fullmatch(_FOLDER_SAFE, feed.endpoint) else odd
+            wanted |= {"source_name": feed.source.__eq__, "endpoint": folder.__eq__}
+        return wanted
 
     def _as_snapshots(self, stored: DataFrame) -> DataFrame:
-        stored = stored.select(*self._stored_columns, _file_name().alias("file"))
+        stored = stored.select(*self._stored_columns, F.col("_metadata.file_path").alias("file"))
         # Two branches rather than one coalesce, which would keep filters from reaching folders.
-        is_odd = F.col("endpoint") == _ODD_FOLDER
+        is_odd = F.col("endpoint").startswith(_ODD_FOLDER)
         odd = stored.where(is_odd).withColumn("endpoint", F.col("odd_endpoint"))
         return stored.where(~is_odd).unionByName(odd).drop("odd_endpoint")
 
     def _stored_form(self, snapshots: DataFrame, origin: str) -> DataFrame:
         endpoint = F.col("endpoint")
         folder_safe = matches(endpoint, _FOLDER_SAFE)
+        odd_folder = F.concat_ws("", F.lit(_ODD_FOLDER), F.sha2(endpoint, 256))
         absent = {
             name: F.lit(None).cast(data_type)
             for name, data_type in _OPTIONAL_COLUMNS.items()
@@ -161,30 +156,11 @@ class SnapshotLog:
         }
         labels = {
             "odd_endpoint": F.when(~folder_safe, endpoint),
-            "endpoint": F.when(folder_safe, endpoint).otherwise(_ODD_FOLDER),
-            self.filed: _TIME_FOLDERS[self.filed]("ingested_at"),
+            "endpoint": F.when(folder_safe, endpoint).otherwise(odd_folder),
+            self.filed: filing_day(self.filed),
             "origin": F.lit(origin),
         }
         labelled = snapshots.withColumns(absent | labels).selectExpr(*self._stored_columns)
         # Rebalancing gives a quiet folder one file and splits a busy one among several tasks.
         balanced = labelled.hint("rebalance", *self._folders)
         return balanced.withColumn("id", F.expr("nvl(id, xxhash64(uuid()))"))
-
-
-def _file_name() -> Column:
-    return F.substring_index("_metadata.file_path", "/", -_NAME_PARTS)
-
-
-def _is_among(files: Collection[str]) -> Column:
-    """A filter on file names, which Spark applies before it opens any."""
-    return _file_name().isin(*files)
-
-
-def _folder_of(file: str) -> str:
-    return dirname(file).partition("/")[2]
-
-
-def _compactions(files: Collection[str]) -> set[int]:
-    """The numbers of the compactions that wrote any of the files."""
-    segments = {name.partition("/")[0].partition("=")[2] for name in files}
-    return {int(name.removeprefix(_MERGED)) for name in segments if name.startswith(_MERGED)}

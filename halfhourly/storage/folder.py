@@ -1,6 +1,8 @@
 """Listing a folder and keeping small text files in it, on any file system that Spark can reach."""
 
 import uuid
+from functools import cached_property
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +19,7 @@ def own_name(prefix: str) -> str:
 
 
 class Folder:
-    """A folder that need not exist yet."""
+    """A folder that need not exist yet. A name within it may be a path of several levels."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
@@ -25,56 +27,75 @@ class Folder:
         self._path = self._new_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def uri(self) -> str:
+        """The whole path, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def create(self) -> None:
-        self._file_system.mkdirs(self._path)
+    def create(self, name: str = ".") -> None:
+        self._file_system.mkdirs(self._at(name))
 
-    def names(self) -> list[str]:
+    def names(self, within: str = ".") -> list[str]:
         """The names of the files and folders directly inside, in order."""
-        if not self.exists():
+        path = self._at(within)
+        if not self._file_system.exists(path):
             return []
-        return sorted(each.getPath().getName() for each in self._file_system.listStatus(self._path))
+        # Joined in the JVM, as each call to it costs more than listing a name does.
+        to_paths, to_sequence = self._listing_helpers
+        joined = to_sequence(to_paths(self._file_system.listStatus(path))).mkString("\0")
+        return sorted(basename(each) for each in joined.split("\0") if each)
 
     def has(self, name: str) -> bool:
-        return self._file_system.exists(self._new_path(self._path, name))
+        return self._file_system.exists(self._at(name))
 
     def read_text(self, name: str) -> str:
-        stream = self._file_system.open(self._new_path(self._path, name))
+        stream = self._file_system.open(self._at(name))
         try:
-            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return stream.readAllBytes().decode()
         finally:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
-        draft = self._new_path(self._path, f".draft-{uuid.uuid4().hex}")
+        draft = self._at(f".draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._file_system.rename(draft, self._new_path(self._path, name)):
-            raise FileExistsError(f"another writer has published {self._path.toString()}/{name}")
+        if self.has(name) or not self._file_system.rename(draft, self._at(name)):
+            raise FileExistsError(f"another writer has published {self.uri}/{name}")
+
+    def move(self, draft: str, name: str) -> None:
+        """Rename something that is not published yet."""
+        if not self._file_system.rename(self._at(draft), self._at(name)):
+            raise OSError(f"could not move a draft to {self.uri}/{name}")
 
     def publish_folder(self, draft: str, name: str) -> bool:
         """Give a finished folder its name in one step; false if another writer has taken it."""
         if self.has(name):
             return False
-        target = self._new_path(self._path, name)
-        if not self._file_system.rename(self._new_path(self._path, draft), target):
-            raise OSError(f"could not publish {target.toString()}")
+        self.move(draft, name)
         # A rename that lost a race has put the draft inside the winner, where it stays hidden.
-        if self.has(f"{name}/{draft}"):
+        if self.has(f"{name}/{basename(draft)}"):
             return False
-        if draft in _OWN_NAMES:
-            _OWN_PATHS.add(target.toString())
+        if basename(draft) in _OWN_NAMES:
+            _OWN_PATHS.add(f"{self.uri}/{name}")
         return True
 
-    def remove_if_own(self, relative_path: str) -> bool:
-        """Remove a folder that this process has made here, or a file in one; false for all else."""
-        top, *rest = relative_path.split("/")
-        is_own = top in _OWN_NAMES or self._new_path(self._path, top).toString() in _OWN_PATHS
-        target = self._new_path(self._path, relative_path)
-        return is_own and ".." not in rest and self._file_system.delete(target, True)
+    def remove_if_own(self, name: str) -> bool:
+        """Remove a folder that this process has made here; false for all else."""
+        is_own = name in _OWN_NAMES or f"{self.uri}/{name}" in _OWN_PATHS
+        return is_own and self._file_system.delete(self._at(name), True)
+
+    @cached_property
+    def _listing_helpers(self) -> tuple:
+        files = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        sequences = getattr(self._jvm, "scala.collection.immutable.ArraySeq")
+        return files.stat2Paths, sequences.unsafeWrapArray
+
+    def _at(self, name: str):
+        return self._new_path(self._path, name)

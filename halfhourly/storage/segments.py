@@ -1,57 +1,241 @@
-"""Parquet tables to which any number of jobs can append at once.
+"""Parquet tables to which any number of jobs can append at once, and which can be compacted in use.
 
 Spark's append mode lets jobs share one working folder, which the first to finish removes. Here each
-append writes a hidden folder of its own and publishes it, as a *segment*, by one rename.
+append writes a hidden draft, and moves its share of every folder there by one rename, as a
+*segment*::
+
+    endpoint=imbalance/ingest_date=2025-07-01/segment=4f1c.../part-0.parquet
+
+A compaction is a segment too, which holds the names of those that it replaces. So all that there is
+to know about a folder lies inside it, and no job lists or reads a folder that it doesn't want.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfhourly.operators.frames import literal_table
 from halfhourly.storage.folder import Folder, own_name
 
 SEGMENT = "segment"
+TARGET_BYTES = 128 << 20
+
+# For some of the columns that name folders, which of their values are wanted.
+Wanted = Mapping[str, Callable[[str], bool]] | None
+
+_MERGED = "merged-"
+_REPLACED = "_replaced.txt"
+_FILE_SYSTEM_THREADS = 8
 
 
 @dataclass(frozen=True)
 class AppendOnlyTable:
-    """A table with a declared ``schema``. Within a segment, some columns may name ``folders``."""
+    """A table with a declared ``schema``, whose last columns may name ``folders``."""
 
     spark: SparkSession
     path: str
     schema: str
     folders: tuple[str, ...] = ()
 
-    def append(
-        self, rows: DataFrame, name: str | None = None, notes: Mapping[str, str] | None = None
-    ) -> bool:
-        """Add all the rows or none, with some small text files beside them.
+    def append(self, rows: DataFrame, name: str | None = None) -> None:
+        """Add rows. None shows before all are written, and a folder's show all at once.
+
+        An append with a ``name`` reaches each folder only once, also after compactions, so a job
+        that has stopped at any point can simply repeat it.
+        """
+
+        def publish(root: Folder, draft: str, folder: str) -> None:
+            if not (name and _Listing.of(root, folder).has_had(name)):
+                _publish(root, draft, folder, name or draft.removeprefix("_draft-"))
+
+        self._write(rows, publish)
+
+    def read(self, wanted: Wanted = None) -> DataFrame:
+        """The rows that the wanted folders hold now, each with the name of its ``SEGMENT``."""
+        return self._scan(self._listings(wanted))
+
+    def stream(self, with_merged: bool = False) -> DataFrame:
+        """The rows that were and will be appended, each once, as a stream.
+
+        It must have read an append before that is expired. A job that doesn't mind repeats can ask
+        for the compactions as well, and may then start or fall behind at any time.
+        """
+        Folder(self.spark, self.path).create()
+        rows = self.spark.readStream.schema(self._stored_schema).parquet(self.path)
+        return rows if with_merged else rows.where(~F.col(SEGMENT).startswith(_MERGED))
+
+    def compact(
+        self, target_bytes: int = TARGET_BYTES, wanted: Wanted = None, size: Column | None = None
+    ) -> int:
+        """Merge each wanted folder's files into one per ``target_bytes``, if they are more.
 
-        Of appends with one ``name`` only the first takes effect, so a job can repeat its own
-        safely. Returns whether this one did.
+        The bytes are those of the files, unless each row has a ``size``. Readers see either a
+        folder's old files or its new ones, and appends made meanwhile stay as they are. Of two
+        compactions of a folder at once, the later has no effect. Returns the files replaced.
         """
+        if target_bytes < 1:
+            raise ValueError("the target size must be positive")
+        listings = self._listings(wanted)
+        are_split = _for_each(_Listing.has_several_files, listings)
+        split = {each.folder: each for each, yes in zip(listings, are_split, strict=True) if yes}
+        scattered = self._scattered(split.values(), target_bytes, size) if split else []
+        if not scattered:
+            return 0
+
+        def publish(root: Folder, draft: str, folder: str) -> int:
+            listing = split[folder]
+            replaced = "\n".join(sorted({*listing.segments, *listing.replaced}))
+            root.publish_text(f"{draft}/{folder}{_REPLACED}", replaced)
+            is_first = _publish(root, draft, folder, f"{_MERGED}{listing.n_compactions + 1}")
+            return is_first * n_files[folder]
+
+        n_files = {folder: n for folder, n, _ in scattered}
+        rows = self._scan(split[folder] for folder in n_files)
+        return sum(self._write(self._gathered(rows, scattered, target_bytes), publish))
+
+    def superseded(self, wanted: Wanted = None) -> list[str]:
+        """The paths of the segments that compactions have replaced."""
+        return [f"{self.path}/{path}" for each in self._listings(wanted) for path in each.superseded]
+
+    def expire(self, wanted: Wanted = None) -> list[str]:
+        """Remove the superseded segments that this process wrote, once no reader still uses them.
+
+        Returns the paths of the others, which are left to a retention job.
+        """
+        paths = [path for each in self._listings(wanted) for path in each.superseded]
+        gone = _for_each(Folder(self.spark, self.path).remove_if_own, paths)
+        return [f"{self.path}/{path}" for path, yes in zip(paths, gone, strict=True) if not yes]
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {SEGMENT} string"
+
+    def _find(self, root: Folder, top: str, wanted: Wanted = None) -> list[str]:
+        """The wanted folders below ``top``. Each level is narrowed before the next is listed."""
+        found = [""]
+        for column in self.folders:
+            is_wanted, prefix = (wanted or {}).get(column, lambda _: True), f"{column}="
+            found = [
+                f"{parent}{name}/"
+                for parent in found
+                for name in root.names(f"{top}/{parent}")
+                if name.startswith(prefix) and is_wanted(unquote(name.removeprefix(prefix)))
+            ]
+        return found
+
+    def _listings(self, wanted: Wanted) -> list["_Listing"]:
+        root = Folder(self.spark, self.path)
+        return _for_each(lambda folder: _Listing.of(root, folder), self._find(root, ".", wanted))
+
+    def _scan(self, listings: Iterable["_Listing"]) -> DataFrame:
+        paths = [f"{self.path}/{path}" for each in listings for path in each.current]
+        reader = self.spark.read.schema(self._stored_schema)
+        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
+
+    def _write(self, rows: DataFrame, publish: Callable[[Folder, str, str], object]) -> list:
         root, draft = Folder(self.spark, self.path), own_name("_draft")
-        segment = f"{SEGMENT}={name or draft.removeprefix('_draft-')}"
-        if root.has(segment):
-            return False
         rows.write.partitionBy(*self.folders).parquet(f"{self.path}/{draft}")
-        for file_name, text in (notes or {}).items():
-            Folder(self.spark, f"{self.path}/{draft}").publish_text(file_name, text)
-        return root.publish_folder(draft, segment)
+        results = _for_each(lambda folder: publish(root, draft, folder), self._find(root, draft))
+        root.remove_if_own(draft)
+        return results
 
-    def read(self) -> DataFrame:
-        """The rows that are published now, each with the name of its ``SEGMENT``.
+    def _folder_of_row(self) -> Column:
+        ending = rf"((?:[^/]+/){{{len(self.folders)}}}){SEGMENT}=[^/]+/[^/]+$"
+        escaped = F.regexp_extract("_metadata.file_path", f"/{ending}", 1)
+        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("_folder")
 
-        Spark takes two reads of one folder for the same, so store an earlier one before you
-        combine it with a later.
-        """
-        return self._load(self.spark.read)
+    def _scattered(
+        self, listings: Iterable["_Listing"], target_bytes: int, size: Column | None
+    ) -> list[tuple[str, int, int]]:
+        """The folders with more files than their bytes need, and both those numbers."""
+        n_bytes = F.max("_metadata.file_size") if size is None else F.zeroifnull(F.sum(size))
+        return sorted(
+            self._scan(listings)
+            .groupBy(self._folder_of_row(), "_metadata.file_path")
+            .agg(n_bytes.alias("n_bytes"))
+            .groupBy("_folder")
+            .agg(F.expr("count(*) AS n_files"), F.expr("greatest(sum(n_bytes), 1) AS n_bytes"))
+            .where(F.col("n_files") > F.ceil(F.col("n_bytes") / target_bytes))
+            .collect()
+        )
 
-    def stream(self) -> DataFrame:
-        """The same as a stream, which goes on with the segments that are published later."""
-        return self._load(self.spark.readStream)
+    def _gathered(self, rows: DataFrame, scattered: list[tuple], target_bytes: int) -> DataFrame:
+        """Give each new file one writer. Small folders share one, and a large one has several."""
+        folders, _, sizes = zip(*scattered, strict=True)
+        task_bytes = min(target_bytes, sum(sizes) // self.spark.sparkContext.defaultParallelism + 1)
+        plan = [
+            (folder, (end - size) // task_bytes, -(-size // target_bytes))
+            for folder, size, end in zip(folders, sizes, accumulate(sizes), strict=True)
+        ]
+        # The plan has a row per folder, however many files and rows those hold.
+        writers = F.broadcast(literal_table(self.spark, plan, "_folder string, _first int, _n int"))
+        columns = rows.drop(SEGMENT).columns
+        writer = F.col("_first") + F.pmod(F.hash(*columns), F.col("_n"))
+        planned = rows.select(*columns, self._folder_of_row()).join(writers, "_folder")
+        return planned.repartitionById(max(first + n for _, first, n in plan), writer)[columns]
 
-    def _load(self, reader) -> DataFrame:
-        Folder(self.spark, self.path).create()
-        return reader.schema(f"{self.schema}, {SEGMENT} string").parquet(self.path)
+
+@dataclass(frozen=True)
+class _Listing:
+    """The ``segments`` that one folder had at one moment. Paths are relative to the table's."""
+
+    root: Folder
+    folder: str
+    segments: list[str]
+
+    @classmethod
+    def of(cls, root: Folder, folder: str) -> "_Listing":
+        names = (name.partition("=") for name in root.names(f"./{folder}"))
+        return cls(root, folder, [segment for column, _, segment in names if column == SEGMENT])
+
+    @property
+    def n_compactions(self) -> int:
+        merged = (name for name in self.segments if name.startswith(_MERGED))
+        return max((int(name.removeprefix(_MERGED)) for name in merged), default=0)
+
+    @cached_property
+    def replaced(self) -> set[str]:
+        """All that compactions have ever replaced here, which the last of them has noted."""
+        note = f"{self._path(_MERGED)}{self.n_compactions}/{_REPLACED}"
+        return set(self.root.read_text(note).splitlines()) if self.n_compactions else set()
+
+    @property
+    def current(self) -> list[str]:
+        return [self._path(name) for name in self.segments if not self._is_replaced(name)]
+
+    @property
+    def superseded(self) -> list[str]:
+        return [self._path(name) for name in self.segments if self._is_replaced(name)]
+
+    def has_had(self, segment: str) -> bool:
+        return segment in self.segments or segment in self.replaced
+
+    def has_several_files(self) -> bool:
+        files = (name for path in self.current[:2] for name in self.root.names(path))
+        return sum(name.endswith(".parquet") for name in files) > 1
+
+    def _is_replaced(self, segment: str) -> bool:
+        return len(self.segments) > 1 and segment in self.replaced
+
+    def _path(self, segment: str) -> str:
+        return f"{self.folder}{SEGMENT}={segment}"
+
+
+def _publish(root: Folder, draft: str, folder: str, segment: str) -> bool:
+    """Make a draft's share of a folder a segment there; false if that name has been taken."""
+    if folder:
+        root.create(folder)
+        root.move(f"{draft}/{folder}", f"{folder}{draft}")
+    return root.publish_folder(f"{folder}{draft}", f"{folder}{SEGMENT}={segment}")
+
+
+def _for_each(ask: Callable, items: Iterable) -> list:
+    """Calls to the file system mostly wait, so a few are made at a time."""
+    with ThreadPoolExecutor(_FILE_SYSTEM_THREADS) as pool:
+        return list(pool.map(ask, items))

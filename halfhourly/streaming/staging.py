@@ -11,7 +11,7 @@ from halfhourly.operators.frames import literal_table
 from halfhourly.plans import staging
 from halfhourly.session import concurrently
 from halfhourly.sources.raw import SNAPSHOT_SCHEMA
-from halfhourly.storage.segments import SEGMENT, AppendOnlyTable
+from halfhourly.storage.segments import SEGMENT, TARGET_BYTES, AppendOnlyTable
 from halfhourly.storage.table import PART
 from halfhourly.streaming.control import for_each_named_batch, read_once
 
@@ -55,6 +55,12 @@ def read_rejected(spark: SparkSession, path: str, model: staging.StagingModel) -
     return _read(spark, path, model).where(f"{PART} = '{REJECTED}'").drop(PART, "rejected")
 
 
+def compact_staged(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) -> int:
+    """Merge the small files that the streams leave, while they run; returns the number replaced."""
+    tables = [_stored(spark, path, model) for model in staging.MODELS]
+    return sum(concurrently(lambda table: table.compact(target_bytes), tables))
+
+
 def _filed(model: staging.StagingModel, snapshots: DataFrame) -> DataFrame:
     return model.flatten(snapshots).withColumn(PART, staging_part())
 
@@ -64,6 +70,9 @@ def _table(path: str, model: staging.StagingModel, like: DataFrame) -> AppendOnl
     return AppendOnlyTable(like.sparkSession, f"{path}/{model.name}", schema, (PART,))
 
 
+def _stored(spark: SparkSession, path: str, model: staging.StagingModel) -> AppendOnlyTable:
+    return _table(path, model, _filed(model, literal_table(spark, [], SNAPSHOT_SCHEMA)))
+
+
 def _read(spark: SparkSession, path: str, model: staging.StagingModel) -> DataFrame:
-    no_rows = _filed(model, literal_table(spark, [], SNAPSHOT_SCHEMA))
-    return _table(path, model, no_rows).read().drop(SEGMENT)
+    return _stored(spark, path, model).read().drop(SEGMENT)

@@ -1,5 +1,6 @@
 """Appending to the snapshot log side by side, and merging its files while it is in use."""
 
+import threading
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,11 @@ import pytest
 from halfhourly import feeds
 from halfhourly.queries import raw
 from halfhourly.queries.definitions import self_contained
-from halfhourly.session import concurrently
+from halfhourly.session import concurrently, scoped_setting
 from halfhourly.sources.raw import SNAPSHOT_COLUMNS
 from halfhourly.storage import folder
 from halfhourly.storage.folder import Folder
+from halfhourly.storage.segments import AppendOnlyTable
 from halfhourly.streaming.control import await_all, resumable
 from tests import samples
 from tests.comparison import assert_same_rows, connect
@@ -30,7 +32,7 @@ def contents(log):
 
 
 def files(log) -> set[str]:
-    return {str(path) for path in Path(log.path).glob("segments/segment=*/**/*.parquet")}
+    return {str(path) for path in Path(log.path).glob("feeds/*/*/*/segment=*/*.parquet")}
 
 
 @pytest.fixture
@@ -63,14 +65,14 @@ def test_a_folder_over_the_target_keeps_the_files_that_it_needs(log):
 
 
 def test_a_stop_before_publishing_or_an_append_meanwhile_loses_nothing(log, monkeypatch):
-    before, publish = contents(log), Folder.publish_folder
+    before, publish, only_once = contents(log), Folder.publish_folder, threading.Lock()
 
     def stop(*_):
         raise InterruptedError
 
     def append_first(self, draft, name):
-        monkeypatch.setattr(Folder, "publish_folder", publish)
-        append(log)
+        if only_once.acquire(blocking=False):
+            append(log)
         return publish(self, draft, name)
 
     monkeypatch.setattr(Folder, "publish_folder", stop)
@@ -83,11 +85,58 @@ def test_a_stop_before_publishing_or_an_append_meanwhile_loses_nothing(log, monk
     assert len(contents(log)) == len(before) + len(ENDPOINTS)
 
 
+def test_of_two_compactions_at_once_only_the_first_counts(log, monkeypatch):
+    before, write = contents(log), AppendOnlyTable._write
+
+    def overtaken(table, *arguments):
+        monkeypatch.setattr(AppendOnlyTable, "_write", write)
+        assert log.compact() > 0
+        return write(table, *arguments)
+
+    monkeypatch.setattr(AppendOnlyTable, "_write", overtaken)
+    assert log.compact() == 0
+    assert contents(log) == before
+
+
+def test_a_named_append_that_stopped_midway_is_completed_once_even_after_compactions(
+    spark, log, monkeypatch
+):
+    responses = [(feeds.Feed("elexon", endpoint), TODAY, "[9]") for endpoint in ENDPOINTS]
+    publish, only_once = Folder.publish_folder, threading.Lock()
+
+    def named_append():
+        log.append(samples.snapshots(spark, *responses), "named", "batch-7")
+
+    def stop_after_one_folder(*arguments):
+        if not only_once.acquire(blocking=False):
+            raise InterruptedError
+        return publish(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish_folder", stop_after_one_folder)
+        named_append()
+    for _ in range(2):
+        assert log.compact() > 0 and log.expire() == []
+        named_append()
+    assert rows(log.read().where("origin = 'named'"), "endpoint") == sorted(zip(ENDPOINTS))
+
+
+def test_a_large_folder_gets_a_writer_per_file_whatever_the_cores(spark, lake):
+    columns = ["id", "'elexon' AS source_name", "'imbalance' AS endpoint", "'[1234567]' AS payload"]
+    snapshots = spark.range(2000).selectExpr(*columns, "timestamp_seconds(0) AS ingested_at")
+    with scoped_setting(spark, "spark.sql.files.maxRecordsPerFile", "20"):
+        lake.log.append(snapshots, "test")
+    assert lake.log.compact(target_bytes=9 * 40) == 100
+    assert len(lake.log.read().inputFiles()) == 50
+    assert rows(lake.log.read(), "id") == list(zip(range(2000)))
+
+
 def test_files_of_other_processes_are_listed_but_never_removed(log, monkeypatch):
     monkeypatch.setattr(folder, "_OWN_PATHS", set())
     log.compact()
     everything = files(log)
-    assert set() < set(log.expire()) < everything == files(log)
+    assert set() < set(log.expire()) < {str(Path(file).parent) for file in everything}
+    assert files(log) == everything
 
 
 def test_a_stream_sees_each_snapshot_once_or_starts_from_the_merged_files(spark, log, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 
 from halfhourly import feeds
 from halfhourly.cli import named_queries
-from halfhourly.plans import staging
+from halfhourly.plans import expectations, staging
 from halfhourly.queries import audits, marts, revisions
 from halfhourly.session import scoped_setting
 from halfhourly.sources.raw import read_snapshots, scan_snapshots
@@ -94,8 +94,16 @@ def test_no_step_of_a_query_shuffles_payloads(all_plans, name):
     assert not any("payload#" in columns or "_document#" in columns for columns in shuffled)
 
 
-def test_all_checks_share_one_parse_per_model(all_plans):
-    assert parses(all_plans("check_suite")) == len(staging.MODELS)
+def test_all_checks_share_one_parse_per_feed(all_plans):
+    assert parses(all_plans("check_suite")) == len(feeds.FEEDS) < len(staging.MODELS)
+
+
+def test_a_model_is_sent_only_its_own_feeds_bloom_filter(spark, several_files, plan_of):
+    screened = expectations.with_shared_receipts(scan_snapshots(spark, several_files))
+    for model in (staging.REGIONAL, staging.PORTAL_DEMAND):
+        plan = plan_of(model.stage(screened, keep=["may_repeat"]))
+        assert re.search(rf"_word7.*\nCondition : .*endpoint#\d+ = {model.feed.endpoint}", plan)
+        assert "Exchange" not in operators(plan)
 
 
 def test_a_report_parses_only_the_feeds_that_it_needs(spark, small_tables, plan_of):
@@ -118,4 +126,5 @@ def test_staging_from_the_log_skips_other_feeds_folders(
     for plan in (capsys.readouterr().out, plan_of(staging.IMBALANCE.stage(lake.log.read()))):
         filters = re.findall(r"PartitionFilters: .*", plan)
         assert filters
-        assert all(re.search(r"endpoint#\d+ = (imbalance|0-other)", each) for each in filters)
+        own_or_odd = r"endpoint#\d+ = imbalance|(?<!NOT )StartsWith\(endpoint#\d+, 0-"
+        assert all(re.search(own_or_odd, each) for each in filters)

@@ -31,7 +31,7 @@ def test_appending_again_doubles_the_rows_and_changes_no_file(spark, lake, any_z
     first = stored_files(lake.log)
     lake.log.append(response, "test")
 
-    assert [path.parts[-4:-1] for path in first] == [
+    assert [path.parts[-5:-2] for path in first] == [
         ("source_name=elexon", "endpoint=imbalance", "ingest_date=2025-07-01")
     ]
     assert first.items() < stored_files(lake.log).items()
@@ -42,7 +42,7 @@ def test_a_log_can_be_filed_by_month(spark, tmp_path):
     log = SnapshotLog(spark, str(tmp_path), BY_MONTH)
     received = ("2025-07-01T00:00Z", "2025-08-01T00:30+01:00")
     log.append(samples.snapshots(spark, *((feeds.IMBALANCE, t, "{}") for t in received)), "test")
-    assert [path.parent.name for path in stored_files(log)] == ["ingest_month=2025-07-01"]
+    assert [path.parts[-3] for path in stored_files(log)] == ["ingest_month=2025-07-01"]
     assert log.read().count() == 2
 
 

@@ -17,7 +17,7 @@ from halfhourly.sources.tables import read_table, stream_table
 from halfhourly.streaming import landing
 from halfhourly.streaming.control import await_all, for_each_batch, resumable
 from halfhourly.streaming.marts import start_latest, start_marts
-from halfhourly.streaming.staging import read_rejected, read_staged, start_staging
+from halfhourly.streaming.staging import compact_staged, read_rejected, read_staged, start_staging
 from tests import awkward, samples
 from tests.comparison import assert_same_rows
 from tests.samples import data, rows
@@ -72,6 +72,7 @@ def test_marts(spark, inbox, lake):
 
 def test_staging(spark, inbox, path):
     deliver(inbox, lambda: start_staging({s: stream(spark, inbox, s) for s in feeds.SOURCES}, path))
+    assert compact_staged(spark, path) > 0
     everything, stored = scan_snapshots(spark, inbox), read_staged(spark, path)
     for model in staging.MODELS:
         assert_same_rows(stored[model.name], model.stage(everything))
