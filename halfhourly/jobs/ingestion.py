@@ -16,6 +16,8 @@ from halfhourly.operators.revisions import latest
 from halfhourly.plans import requests, runs
 from halfhourly.plans.requests import LAUNCH_COLUMNS
 from halfhourly.session import concurrently
+from halfhourly.sources.inbox import FETCHED, Inbox
+from halfhourly.sources.snapshot_log import Receipts
 from halfhourly.sources.tables import SCHEMAS
 from halfhourly.sources.transport import FETCH_SCHEMA, NOT_SENT, REQUEST_COLUMNS, Transport
 from halfhourly.storage.scratch import checkpointed, fresh_folder
@@ -23,12 +25,6 @@ from halfhourly.storage.segments import SEGMENT, AppendOnlyTable
 
 Bound = date | datetime | str | None
 
-FETCHED = "fetch"
-
-_AUDIT_SCHEMA = (
-    f"{SCHEMAS['ingest_runs']}, pass_no int, status string, rejection string, "
-    "n_planned bigint, n_landed bigint, n_attempts bigint, failed_url string, failure string"
-)
 _AS_UNSENT = (*REQUEST_COLUMNS, f"'{NOT_SENT}' AS result", "0 AS attempts", "0 AS wait_seconds")
 
 
@@ -40,9 +36,9 @@ class Ingestion:
     a scheduler or an operator to call, and return its audit record. Any number of ingestions may
     share a lake.
 
-    Runs are fetched and stored in ``n_slices`` slices, and a crash loses at most the one under way.
-    By default a live run stores each response before it asks for the next, and a replay, which can
-    lose nothing, is one slice.
+    However many requests the launches make, they are one fetch stage and one append. Live responses
+    wait in an ``Inbox`` meanwhile, so a crash loses none. With ``n_slices``, every run reaches the
+    log in so many steps instead, and readers see a long backfill grow.
     """
 
     lake: Lake
@@ -80,9 +76,29 @@ class Ingestion:
         A recorded transport replays it ``delay`` after the run's start; a live one fetches now.
         A run that is still under way is repeated too, which only adds copies to the log.
         """
-        unfinished = self.last_passes().where(F.col("status").isin("failed", runs.INTERRUPTED))
-        repeats = checkpointed(unfinished.selectExpr(*LAUNCH_COLUMNS, "pass_no + 1 AS pass_no"))
-        return Pass(self, repeats, delay).finish()
+        return Pass(self, self._unfinished(), delay).finish()
+
+    def resume(self, delay: timedelta = timedelta(minutes=30)) -> DataFrame:
+        """Like ``rerun_failed``, but ask only for what the log doesn't have of each run.
+
+        A backfill that died at its 900th request of 1,000 then costs 100 more. The new pass's
+        record counts only those. The log is read from the earliest of the runs' starts on.
+        """
+        repeats = self._unfinished()
+        since = repeats.agg(F.min("started_at")).toArrow()[0][0].as_py() or datetime.now(UTC)
+        logged = self.lake.log.read(Receipts(start=since)).select("run_id", "seq")
+        landed = checkpointed(logged.join(repeats, "run_id", "semi"))
+        return Pass(self, repeats, delay, landed=landed).finish()
+
+    def recover(self) -> None:
+        """Land what dead jobs had received, and close the records of the runs that they had ended.
+
+        It does no harm to jobs that are still under way, and stores nothing twice.
+        """
+        for inbox in Inbox.all_of(self.lake.log):
+            if not inbox.is_settled():
+                with inbox.settling() as replies:
+                    self.records.append(runs.overdue_closings(_openings(inbox).read(), replies))
 
     def audit(self) -> DataFrame:
         """The stored record of every pass of every run: its closing one, or else its opening."""
@@ -110,7 +126,7 @@ class Ingestion:
     @property
     def records(self) -> AppendOnlyTable:
         """The opening and closing records behind ``audit``."""
-        return AppendOnlyTable(self.lake.spark, self.lake.run_audit_path, _AUDIT_SCHEMA)
+        return self.lake.run_audit
 
     def launch(
         self,
@@ -179,28 +195,54 @@ class Ingestion:
         """One feed between two bounds, without cutting the range into chunks."""
         return self.launch(requests.RANGE_JOB, endpoint=endpoint, start=start, end=end)
 
+    def _unfinished(self) -> DataFrame:
+        """The launches whose last pass failed or never ended, with the number of their next."""
+        self.recover()
+        unfinished = self.last_passes().where(F.col("status").isin("failed", runs.INTERRUPTED))
+        return checkpointed(unfinished.selectExpr(*LAUNCH_COLUMNS, "pass_no + 1 AS pass_no"))
+
+
+def _openings(inbox: Inbox) -> AppendOnlyTable:
+    """A copy of a pass's opening records, which tells a restart whose replies the inbox holds."""
+    return AppendOnlyTable(inbox.log.spark, f"{inbox.path}/openings", runs.AUDIT_SCHEMA)
+
 
 class Pass:
-    """One attempt at some launches. It may be abandoned between slices, as a crash would do."""
+    """One attempt at some launches, but for the requests that have ``landed`` before.
+
+    It may be abandoned between slices, as a crash would do. Where tasks can't write to the lake's
+    file system, each request of a live run is a slice, which is as safe as an inbox but slow.
+    """
 
     def __init__(
-        self, ingestion: Ingestion, launches: DataFrame, delay: timedelta, is_recorded: bool = True
+        self,
+        ingestion: Ingestion,
+        launches: DataFrame,
+        delay: timedelta,
+        is_recorded: bool = True,
+        landed: DataFrame | None = None,
     ):
         self._ingestion, self._launches, self._is_recorded = ingestion, launches, is_recorded
         planned = requests.plan_requests(launches, ingestion.catalog)
+        if landed is not None:
+            planned = planned.join(landed, ["run_id", "seq"], "anti")
         due_at = clock.shift("due_at", int(delay.total_seconds()))
         self._planned = planned.withColumn("due_at", due_at)
         # The log and the audit must see the same fetch, whatever is recomputed later.
         self._fetches = fresh_folder(ingestion.lake.spark, "fetched")
         self._lots: list[str] = []
+
+        transport = ingestion.transport
+        self._inbox = None if transport.is_repeatable else Inbox.create(ingestion.lake.log)
+        self._transport = transport.keeping_in(self._inbox.for_tasks) if self._inbox else transport
         if is_recorded:
-            ingestion.records.append(runs.opening_records(launches, planned))
-        is_whole = ingestion.transport.is_repeatable and ingestion.n_slices is None
-        self._slices = self._at_once() if is_whole else self._slice_by_slice()
+            self._open(runs.opening_records(launches, planned))
+        is_whole = (transport.is_repeatable or self._inbox) and ingestion.n_slices is None
+        self._steps = self._then_tidy(self._at_once() if is_whole else self._slice_by_slice())
 
     def advance(self) -> bool:
         """Fetch and store the next slice of every open run; false if none was left."""
-        return next(self._slices, False)
+        return next(self._steps, False)
 
     def finish(self) -> DataFrame:
         """Carry out all that is left, and return every request's outcome."""
@@ -208,6 +250,18 @@ class Pass:
             pass
         return self._outcomes(self._lots)
 
+    def _open(self, openings: DataFrame) -> None:
+        if self._inbox:
+            _openings(self._inbox).append(openings)
+            openings = _openings(self._inbox).read().drop(SEGMENT)
+        self._ingestion.records.append(openings)
+
+    def _then_tidy(self, steps: Iterator[bool]) -> Iterator[bool]:
+        """The inbox goes only once every step has succeeded."""
+        yield from steps
+        if self._inbox:
+            self._inbox.discard()
+
     def _at_once(self) -> Iterator[bool]:
         self._land(self._planned)
         self._close(self._planned)
@@ -229,9 +283,14 @@ class Pass:
             yield True
 
     def _land(self, due: DataFrame) -> DataFrame:
-        self._keep(self._ingestion.transport.fetch(due, stop_runs=True))
+        try:
+            self._keep(self._transport.fetch(due, stop_runs=True))
+        finally:
+            if self._inbox:
+                self._inbox.publish()
         outcomes = self._outcomes(self._lots[-1:])
-        self._ingestion.lake.log.append(outcomes.where("outcome = 'landed'"), origin=FETCHED)
+        if not self._inbox:
+            self._ingestion.lake.log.append(outcomes.where("outcome = 'landed'"), origin=FETCHED)
         return outcomes
 
     def _close(self, ended: DataFrame) -> None:

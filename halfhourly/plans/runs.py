@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfhourly.plans.requests import resolve_windows
+from halfhourly.plans.requests import LAUNCH_COLUMNS, resolve_windows
+from halfhourly.sources.tables import SCHEMAS
 from halfhourly.sources.transport import OK
 
 INTERRUPTED = "interrupted"
 
+AUDIT_SCHEMA = (
+    f"{SCHEMAS['ingest_runs']}, pass_no int, status string, rejection string, "
+    "n_planned bigint, n_landed bigint, n_attempts bigint, failed_url string, failure string"
+)
+
 
 def with_slices(planned: DataFrame, n_slices: int | None) -> DataFrame:
     """Add each request's ``slice``, from 0, and whether it ``is_last`` in its run.
@@ -83,3 +89,12 @@ def audit_runs(launches: DataFrame, outcomes: DataFrame) -> DataFrame:
             "failure",
         )
     )
+
+
+def overdue_closings(openings: DataFrame, fetched: DataFrame) -> DataFrame:
+    """From the requests that a broken-off pass completed, the records of the runs that had ended."""
+    launches = openings.where(F.col("status") == INTERRUPTED)
+    launches = launches.selectExpr(*LAUNCH_COLUMNS, "pass_no", "n_planned AS n_due")
+    records = audit_runs(launches, stop_at_first_failure(fetched))
+    ended = records.where("failure IS NOT NULL OR n_landed = n_due")
+    return ended.drop("n_planned").withColumnRenamed("n_due", "n_planned")

@@ -17,6 +17,8 @@ from halfhourly.sources.tables import read_table
 from halfhourly.sources.transport import Transport
 from halfhourly.storage.scratch import checkpointed, written_down
 
+_BACKFILLS = ("carbon_backfill", "elexon_backfill", "demand_backfill", "neso_backfill")
+
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: every request that the launches would make. Invalid launches are set aside."""
@@ -68,8 +70,24 @@ def ingest_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole initial load: the history of all three sources in one job."""
-    jobs = ("carbon_backfill", "elexon_backfill", "demand_backfill", "neso_backfill")
-    return _land(spark, data_dir, *jobs)
+    return _land(spark, data_dir, *_BACKFILLS)
+
+
+def ingest_backfill_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: the backfills break off halfway, and a restart asks only for what is missing."""
+    restarted = _replay(spark, data_dir)
+    launches = _launches(spark, data_dir).where(F.col("job").isin(*_BACKFILLS))
+    replace(restarted, n_slices=2).begin(launches).advance()
+
+    restarted.resume()
+    passes = restarted.audit().groupBy("run_id", "job")
+    records = passes.agg(
+        F.expr("min_by(n_planned, pass_no) AS n_planned"),
+        F.expr("min_by(status, pass_no) AS first_status"),
+        F.expr("sum(IF(pass_no > 1, n_planned, 0)) AS n_missing"),
+        F.expr("max_by(status, pass_no) AS final_status"),
+    )
+    return records.join(restarted.stored_per_run(), "run_id", "left").fillna(0)
 
 
 def ingest_backfill_carbon(spark: SparkSession, data_dir: str) -> DataFrame:

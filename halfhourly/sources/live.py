@@ -1,6 +1,5 @@
 """Fetching from the publishers' web services, from the executors."""
 
-import json
 import sys
 import threading
 import time
@@ -8,8 +7,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 from http.client import HTTPException, InvalidURL
@@ -19,12 +17,11 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfhourly import feeds
-from halfhourly.functions.documents import DOCUMENT, with_document
+from halfhourly.functions.exact_json import is_json
 from halfhourly.operators.frames import literal_table
 from halfhourly.sources.tables import SCHEMAS
 from halfhourly.sources.transport import (
@@ -40,6 +37,7 @@ from halfhourly.sources.transport import (
     REQUEST_COLUMNS,
     RetryPolicy,
 )
+from halfhourly.storage.task_folder import TaskFolder
 
 # This code runs on executors; sent by value, it needs no installation there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -118,30 +116,28 @@ class LiveTransport:
     Every request gets all its attempts, however many others have failed. The waits between them
     overlap, so an outage costs time and no requests.
 
-    The result is a lazy plan that fetches again whenever it is computed, so store it.
+    The result is a lazy plan. Without an ``inbox`` it fetches again whenever it is computed.
     """
 
     max_concurrent: int = 8
     policy: RetryPolicy = RetryPolicy()
     get: Get = http_get
     sleep: Callable[[float], None] = time.sleep
+    inbox: TaskFolder | None = None
     is_repeatable = False
 
+    def keeping_in(self, inbox: TaskFolder) -> "LiveTransport":
+        """The same, but each reply is stored as it arrives and is never asked for again."""
+        return replace(self, inbox=inbox)
+
     def fetch(self, requests: DataFrame, stop_runs: bool = False) -> DataFrame:
         """Fetch now, stamping each response with the time at which it arrived."""
         together = ["run_id"] if stop_runs else ["run_id", "seq"]
         lanes = requests.select(*REQUEST_COLUMNS).repartition(self.max_concurrent, *together)
         schema = StructType.fromDDL(FETCH_SCHEMA)
-        lane = _Lane(self.policy, self.get, self.sleep)
+        lane = _Lane(self.policy, self.get, self.sleep, self.inbox)
         fetch_lane = partial(lane.fetch, schema=to_arrow_schema(schema), stop_runs=stop_runs)
-        fetched = lanes.sortWithinPartitions("seq", "run_id").mapInArrow(fetch_lane, schema)
-        # What staging's own parser makes of a body is the last word on whether it is JSON.
-        is_refused = (F.col("result") == OK) & F.isnull(DOCUMENT)
-        verdict = {
-            "result": F.when(is_refused, NOT_JSON).otherwise(F.col("result")),
-            "payload": F.when(~is_refused, F.col("payload")),
-        }
-        return with_document(fetched).withColumns(verdict).drop(DOCUMENT)
+        return lanes.sortWithinPartitions("seq", "run_id").mapInArrow(fetch_lane, schema)
 
 
 @dataclass(frozen=True)
@@ -151,6 +147,7 @@ class _Lane:
     policy: RetryPolicy
     get: Get
     sleep: Callable[[float], None]
+    inbox: TaskFolder | None
 
     def fetch(
         self, batches: Iterable[pa.RecordBatch], schema: pa.Schema, stop_runs: bool
@@ -163,7 +160,13 @@ class _Lane:
         def fetch_unless_stopped(request: dict) -> dict:
             if request["run_id"] in stopped:
                 return request | self._ending(NOT_SENT, 0)
-            return request | self._fetch_one(request, connection)
+            name = f"run-{request['run_id']}-{request['seq']}.parquet"
+            if self.inbox and (kept := self.inbox.get(name)):
+                return kept.to_pylist()[0]
+            reply = request | self._fetch_one(request, connection)
+            if self.inbox:
+                self.inbox.put(name, pa.Table.from_pylist([reply], schema))
+            return reply
 
         with ThreadPoolExecutor(_REQUESTS_IN_HAND) as pool:
             for _, step in groupby(requests, itemgetter("seq")):
@@ -201,12 +204,9 @@ class _Lane:
 
 
 def _json_text(body: bytes) -> str | None:
-    """The body as text, unless it is clearly not standard JSON."""
+    """The body as text, if it is standard JSON."""
     try:
         text = body.decode("utf-8-sig")
-        # Python would accept NaN and Infinity, which int refuses, and refuse very long integers.
-        with suppress(RecursionError):
-            json.loads(text, parse_constant=int, parse_int=str)
-    except ValueError:
+    except UnicodeDecodeError:
         return None
-    return text
+    return text if is_json(text) else None

@@ -51,7 +51,8 @@ class RetryPolicy:
 class Transport(Protocol):
     """A way of turning requests into responses.
 
-    If it ``is_repeatable``, a response that was lost before it was stored can be had again.
+    If it ``is_repeatable``, a response that was lost before it was stored can be had again. If
+    not, it must also offer ``keeping_in`` as ``LiveTransport`` does.
     """
 
     is_repeatable: bool
