@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfhourly.feeds import FEEDS
 from halfhourly.jobs import landing
 from halfhourly.jobs.ingestion import Ingestion
 from halfhourly.jobs.lake import Lake
@@ -29,13 +30,15 @@ from halfhourly.sources import dump, run_log
 from halfhourly.sources.live import LiveTransport, public_catalog
 from halfhourly.sources.raw import scan_snapshots
 from halfhourly.sources.recorded import RecordedTransport
-from halfhourly.sources.snapshot_log import TARGET_BYTES
+from halfhourly.sources.snapshot_log import Receipts
 from halfhourly.sources.tables import read_table, stream_table
+from halfhourly.storage.segments import TARGET_BYTES
 from halfhourly.streaming.control import await_all
 from halfhourly.streaming.landing import start_landing
 from halfhourly.streaming.marts import start_marts
 
 _QUERY_MODULES = (ingestion, raw, staging, quality, revisions, marts, audits, streams, models)
+_FEEDS = {feed.endpoint: feed for feed in FEEDS}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -90,7 +93,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _rerun(spark: SparkSession, options: argparse.Namespace) -> int:
     """Repeat the ingestion runs that the lake's audit table has as failed or unfinished."""
-    outcomes = _ingestion(spark, options).rerun_failed()
+    restarted = _ingestion(spark, options)
+    outcomes = restarted.resume() if options.resume else restarted.rerun_failed()
     counts = dict(outcomes.groupBy("outcome").count().collect())
     print(f"landed {counts.get('landed', 0)} responses; {counts.get('failed', 0)} runs still fail")
     return int("failed" in counts)
@@ -98,7 +102,8 @@ def _rerun(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> int:
     """Append the three raw tables of a data folder to the lake's snapshot log."""
-    Lake(spark, options.lake).log.append(scan_snapshots(spark, options.data), landing.IMPORTED)
+    snapshots = scan_snapshots(spark, options.data)
+    Lake(spark, options.lake).log.append(snapshots, landing.IMPORTED, options.name)
     return 0
 
 
@@ -121,6 +126,13 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(report.has_errors())
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Stage a feed's span of receipts anew from the lake's log, and leave the rest as it is."""
+    lake = Lake(spark, options.lake)
+    lake.warehouse.replay(lake.log, _receipts(options))
+    return 0
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Bring the lake's marts up to date with the snapshots that landed since the last refresh."""
     lake = Lake(spark, options.lake)
@@ -130,8 +142,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Merge the small files of the lake's snapshot log; it may be in use meanwhile."""
-    n_files = Lake(spark, options.lake).log.compact(options.target_mb << 20)
+    """Merge the small files of the lake's snapshot log and run audit, which may be in use."""
+    n_files = Lake(spark, options.lake).compact(options.target_mb << 20, _receipts(options))
     print(f"merged {n_files} files")
     return 0
 
@@ -174,6 +186,10 @@ def _ingestion(spark: SparkSession, options: argparse.Namespace) -> Ingestion:
     return Ingestion(lake, catalog, transport, options.slices)
 
 
+def _receipts(options: argparse.Namespace) -> Receipts:
+    return Receipts(_FEEDS.get(options.feed), options.start, options.end)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("halfhourly", description=__doc__)
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
@@ -204,14 +220,20 @@ def _parser() -> argparse.ArgumentParser:
         fetching.add_argument("--replay", metavar="PATH", help="answer from recorded replies")
         fetching.add_argument("--max-concurrent", type=int, default=LiveTransport.max_concurrent)
         fetching.add_argument("--slices", type=int, help="store a run in so many steps")
+    rerun.add_argument("--resume", action="store_true", help="skip the requests that have landed")
 
-    command(_import, "data", "lake")
+    command(_import, "data", "lake").add_argument("--name", help="makes it safe to repeat")
     build = command(_build, "lake")
     build.add_argument("--warn-only", nargs="*", default=(), metavar="MODEL.CHECK.COLUMN")
     build.add_argument("--warn-limit", type=int, help="failures above which a warning is an error")
     for streaming in (command(_land, "data", "lake"), command(_refresh, "lake")):
         streaming.add_argument("--interval", help="keep running, such as '1 minute'")
-    command(_compact, "lake").add_argument("--target-mb", type=int, default=TARGET_BYTES >> 20)
+    replay, compact = command(_replay, "lake"), command(_compact, "lake")
+    compact.add_argument("--target-mb", type=int, default=TARGET_BYTES >> 20)
+    for partial in (replay, compact):
+        partial.add_argument("--feed", choices=_FEEDS, help="by default all")
+        partial.add_argument("--from", dest="start", type=datetime.fromisoformat, help="a receipt")
+        partial.add_argument("--to", dest="end", type=datetime.fromisoformat, help="excluded")
     command(_superseded, "lake")
     command(_run_log, "logs", "lake")
     command(_dump, "data", "dump").add_argument("--compression", default="none")

@@ -4,40 +4,54 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from halfhourly.jobs.landing import quarantine
 from halfhourly.jobs.marts import MartStore
 from halfhourly.jobs.warehouse import Warehouse
-from halfhourly.sources.snapshot_log import BY_DATE, SnapshotLog
+from halfhourly.plans.runs import AUDIT_SCHEMA
+from halfhourly.sources.inbox import Inbox
+from halfhourly.sources.snapshot_log import BY_DATE, Receipts, SnapshotLog
 from halfhourly.storage.folder import Folder
+from halfhourly.storage.segments import TARGET_BYTES, AppendOnlyTable
 from halfhourly.storage.table import Table
 
 
 @dataclass(frozen=True)
 class Lake:
-    """The three layers under one path: raw snapshots, staging models and marts."""
+    """The three layers under one path: raw snapshots, staging models and marts.
+
+    Snapshots and staged rows are ``filed`` by the date or by the month of their receipt.
+    """
 
     spark: SparkSession
     path: str
-    log_filed: str = BY_DATE
+    filed: str = BY_DATE
 
     @property
     def log(self) -> SnapshotLog:
-        return SnapshotLog(self.spark, f"{self.path}/snapshots", self.log_filed)
+        return SnapshotLog(self.spark, f"{self.path}/snapshots", self.filed)
 
     @property
-    def run_audit_path(self) -> str:
-        return f"{self.path}/run_audit"
+    def run_audit(self) -> AppendOnlyTable:
+        return AppendOnlyTable(self.spark, f"{self.path}/run_audit", AUDIT_SCHEMA)
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, f"{self.path}/staging")
+        return Warehouse(self.spark, f"{self.path}/staging", self.filed)
 
     @property
     def marts(self) -> MartStore:
         return MartStore(self.spark, f"{self.path}/marts")
 
+    def compact(self, target_bytes: int = TARGET_BYTES, receipts: Receipts = Receipts()) -> int:
+        """Merge the small files of some of the log, the run audit and the refused envelopes."""
+        beside = (table.compact(target_bytes) for table in (self.run_audit, quarantine(self.log)))
+        return self.log.compact(target_bytes, receipts) + sum(beside)
+
     def superseded(self) -> list[str]:
-        """The files and folders that no table reads any more. Ask while nothing is writing."""
-        paths = self.log.superseded()
+        """The folders that no table reads any more. Ask while nothing is writing."""
+        tables = self.log, self.run_audit, quarantine(self.log)
+        paths = [path for table in tables for path in table.superseded()]
+        paths += [inbox.path for inbox in Inbox.all_of(self.log) if inbox.is_settled()]
         for layer in (self.warehouse.path, self.marts.path):
             for name in Folder(self.spark, layer).names():
                 paths += Table(self.spark, f"{layer}/{name}").superseded()

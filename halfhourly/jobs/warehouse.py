@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfhourly.functions import clock
 from halfhourly.jobs.quality import CheckReport, run_checks
 from halfhourly.operators.checks import ERROR, PASS, WARN
 from halfhourly.operators.flatten import MAY_REPEAT
@@ -13,31 +14,33 @@ from halfhourly.plans.expectations import Severities, with_shared_receipts
 from halfhourly.plans.latest import Resolution
 from halfhourly.plans.staging import StagingModel
 from halfhourly.session import concurrently
-from halfhourly.storage.table import Table
+from halfhourly.sources.snapshot_log import BY_DATE, Receipts, SnapshotLog, filing_day
+from halfhourly.storage.table import UNDATED, Table
 
 KEPT = "kept"
 REJECTED = "rejected"
 CHECK_REPORT = "check_report"
 
+_IS_REPLAYED = "is_replayed"
 
-def staging_part() -> Column:
-    """Where a flattened row is filed, so that one pass writes both the model and its quarantine.
 
-    There are no folders by date. Snapshots lie roughly in time order, so Parquet's statistics
-    already skip most files for a date range, without a shuffle or a file per task and date.
-    """
+def staging_part() -> Column:
+    """Where a flattened row goes, so that one pass writes both the model and its quarantine."""
     return F.expr(f"IF(rejected, '{REJECTED}', '{KEPT}')")
 
 
 class Warehouse:
     """A folder of tables, each named after its model.
 
-    Payloads are parsed once, when it is built. Checks and marts then read typed columns.
+    Payloads are parsed once, when it is built. Checks and marts then read typed columns. Rows are
+    ``filed`` by their receipt as the log's snapshots are, so staging a log needs no shuffle, and a
+    span of receipts can be staged anew on its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, filed: str = BY_DATE):
         self.spark = spark
         self.path = path
+        self.filed = filed
 
     def build(
         self,
@@ -50,25 +53,68 @@ class Warehouse:
         Each table takes the place of its predecessor only once it is whole, so a build can be
         repeated after any stop. Failed checks remove no rows; the report tells of them.
         """
-        snapshots = with_shared_receipts(snapshots)
-
-        def write(model: StagingModel) -> tuple[str, DataFrame]:
-            rows = model.flatten(snapshots, ("id", MAY_REPEAT))
-            table = self._table(model.name).replace(rows, staging_part(), gather=False)
-            return model.name, table.read([KEPT])
-
-        screened = dict(concurrently(write, staging.MODELS))
+        self.stage(with_shared_receipts(snapshots))
         self._table(SPINE).replace(CALENDAR.spine(self.spark))
+        screened = dict(concurrently(lambda m: (m.name, self._read(m, KEPT)), staging.MODELS))
         models = self.register_views() | screened
         return run_checks(models, self._table(CHECK_REPORT), severities, warn_limit)
 
+    def stage(self, snapshots: DataFrame) -> None:
+        """Replace the nine models' tables by the rows of the snapshots, without checking them."""
+
+        def write(model: StagingModel) -> None:
+            rows = _stored_form(model, snapshots, is_replayed=False)
+            self._table(model.name).replace(rows, self._part(), gather=False)
+
+        concurrently(write, staging.MODELS)
+
+    def replay(self, log: SnapshotLog, receipts: Receipts) -> None:
+        """Replace the stored rows of some receipts, rejected ones too, by staging the log's anew.
+
+        This repairs what a faulty build or a late append has left wrong, without a refetch. Only
+        the log's folders of that feed and span are listed and read, and only its models' dates in
+        the span are rewritten; their rows from outside it are carried over. Each table changes in
+        one step and to the same rows every time, so after a stop, simply replay again.
+        """
+        models = [model for model in staging.MODELS if receipts.feed in (None, model.feed)]
+        if not models:
+            raise ValueError(f"no staging model reads {receipts.feed}")
+        snapshots = log.read(receipts)
+
+        def is_touched(part: str) -> bool:
+            return receipts.touches(part.partition("-")[2], self.filed)
+
+        def rewrite(model: StagingModel) -> None:
+            table = self._table(model.name)
+            touched = table.read(set(filter(is_touched, table.parts())))
+            outside = touched.where(~receipts.in_span | F.isnull("ingested_at"))
+            rows = outside.unionByName(_stored_form(model, snapshots, is_replayed=True))
+            table.replace_where(rows, self._part(), is_touched, gather=False)
+
+        concurrently(rewrite, models)
+
     def staged(self, model: StagingModel) -> DataFrame:
         """A model's stored rows."""
-        return self._table(model.name).read([KEPT]).selectExpr(*model.columns)
+        return self._read(model, KEPT).selectExpr(*model.columns)
 
     def rejected(self, model: StagingModel) -> DataFrame:
         """The rows that a model set aside, with their snapshot ``id`` and ``unreadable`` texts."""
-        return self._table(model.name).read([REJECTED]).drop("rejected", MAY_REPEAT)
+        return self._read(model, REJECTED).drop("rejected", MAY_REPEAT, _IS_REPLAYED)
+
+    def inventory(self) -> DataFrame:
+        """Per model and date of receipt, its rows, their half hours, and how many were replayed."""
+
+        def receipts(model: StagingModel) -> DataFrame:
+            day = clock.utc_date("ingested_at").alias(BY_DATE)
+            name = F.lit(model.name).alias("model")
+            return self._read(model, KEPT).select(name, day, "start_time", _IS_REPLAYED)
+
+        rows = union_all(concurrently(receipts, staging.MODELS))
+        return rows.groupBy("model", BY_DATE).agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("start_time").alias("n_periods"),
+            F.count_if(_IS_REPLAYED).alias("n_replayed"),
+        )
 
     def latest(self, resolution: Resolution) -> DataFrame:
         """A feed's latest values, resolved from its stored rows."""
@@ -76,7 +122,7 @@ class Warehouse:
 
     def models(self) -> dict[str, DataFrame]:
         """The nine staging models and the calendar, by name."""
-        staged = {model.name: self.staged(model) for model in staging.MODELS}
+        staged = dict(concurrently(lambda model: (model.name, self.staged(model)), staging.MODELS))
         return staged | {SPINE: self._table(SPINE).read()}
 
     def register_views(self) -> dict[str, DataFrame]:
@@ -116,3 +162,20 @@ class Warehouse:
 
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
+
+    def _part(self) -> Column:
+        """A name such as ``kept-2025-07-01``."""
+        day = F.coalesce(filing_day(self.filed).cast("string"), F.lit(UNDATED))
+        return F.concat_ws("-", staging_part(), day)
+
+    def _read(self, model: StagingModel, kind: str) -> DataFrame:
+        table = self._table(model.name)
+        return table.read({part for part in table.parts() if part.startswith(kind)})
+
+
+def _stored_form(model: StagingModel, snapshots: DataFrame, is_replayed: bool) -> DataFrame:
+    if MAY_REPEAT in snapshots.columns:
+        rows = model.flatten(snapshots, ("id", MAY_REPEAT))
+    else:
+        rows = model.flatten(snapshots).withColumn(MAY_REPEAT, F.lit(True))
+    return rows.withColumn(_IS_REPLAYED, F.lit(is_replayed))

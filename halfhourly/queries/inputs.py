@@ -15,9 +15,9 @@ from halfhourly.storage.scratch import fresh_folder
 from halfhourly.storage.table import Table
 
 
-def scratch_lake(spark: SparkSession, log_filed: str = BY_MONTH) -> Lake:
+def scratch_lake(spark: SparkSession, filed: str = BY_MONTH) -> Lake:
     """An empty lake for a query. Queries land years of receipts at once, hence by month."""
-    return Lake(spark, fresh_folder(spark, "lake"), log_filed)
+    return Lake(spark, fresh_folder(spark, "lake"), filed)
 
 
 def scratch_table(spark: SparkSession, purpose: str) -> Table:

@@ -3,15 +3,21 @@
 With ``strict``, a value that can't be read fails the query instead of costing its row.
 """
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfhourly import feeds
-from halfhourly.jobs import quality
-from halfhourly.operators.frames import union_all
+from halfhourly.jobs import landing, quality
+from halfhourly.operators.frames import spread, union_all
 from halfhourly.plans import crosswalk, staging
 from halfhourly.plans.audits.coverage import portal_periods
 from halfhourly.queries.inputs import scratch_lake, scratch_table
-from halfhourly.sources.raw import read_snapshots
+from halfhourly.sources.raw import read_snapshots, scan_snapshots
+from halfhourly.sources.snapshot_log import BY_DATE, Receipts
+from halfhourly.sources.tables import read_table
+from halfhourly.storage.scratch import checkpointed
 
 
 def stg_ci_national(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -95,6 +101,31 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.summary()
 
 
+def staging_replay(
+    spark: SparkSession,
+    data_dir: str,
+    replayed: Sequence[feeds.Feed] = (feeds.REGIONAL, feeds.IMBALANCE),
+    start: datetime = datetime(2024, 10, 27, 12, tzinfo=UTC),
+    end: datetime = datetime(2025, 3, 30, 12, tzinfo=UTC),
+) -> DataFrame:
+    """The staging tables' inventory after late envelopes were replayed into some of them.
+
+    The tables are built before the envelopes reach the log. Then one winter's receipts, by default,
+    of two feeds are staged anew, and everything else stays as it was.
+    """
+    lake = scratch_lake(spark, BY_DATE)
+    log, warehouse, key = lake.log, lake.warehouse, ["model", BY_DATE]
+    log.append(scan_snapshots(spark, data_dir), landing.IMPORTED)
+    warehouse.stage(log.read())
+    before = checkpointed(warehouse.inventory().selectExpr(*key, "n_rows AS n_before"))
+
+    landing.land_envelopes(spread(read_table(spark, data_dir, "fetch_envelopes")), log)
+    for feed in replayed:
+        warehouse.replay(log, Receipts(feed, start, end))
+    after = warehouse.inventory().join(before, key, "left").fillna(0)
+    return after.select(*key, "n_rows", "n_periods", "n_before", "n_replayed")
+
+
 def _stage(
     spark: SparkSession, data_dir: str, model: staging.StagingModel, strict: bool
 ) -> DataFrame:

@@ -7,7 +7,7 @@ manifest, which lists the current folder of each part, is published.
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +73,16 @@ class Table:
 
     def replace_parts(self, rows: DataFrame, part: Column, parts: Collection[str]) -> "Table":
         """Rewrite the named parts from ``rows``, emptying those without any. The rest stay."""
+        return self.replace_where(rows.where(part.isin(*parts)), part, lambda name: name in parts)
+
+    def replace_where(
+        self, rows: DataFrame, part: Column, is_replaced: Callable[[str], bool], gather: bool = True
+    ) -> "Table":
+        """Put ``rows`` in the place of all parts whose name passes a test, as theirs must."""
         version = self._version()
         current = self._manifest(version)["parts"]
-        untouched = {name: folder for name, folder in current.items() if name not in parts}
-        written = self._write(rows.where(part.isin(*parts)), part, gather=True)
-        self._publish(version + 1, rows.schema, untouched | written)
+        untouched = {name: folder for name, folder in current.items() if not is_replaced(name)}
+        self._publish(version + 1, rows.schema, untouched | self._write(rows, part, gather))
         return self
 
     def superseded(self) -> list[str]:
