@@ -1,5 +1,6 @@
 """Creating a Spark session, and sharing one politely with whoever created it."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -32,6 +33,11 @@ RECOMMENDED_SETTINGS = {
 }
 _SINGLE_MACHINE_SETTINGS = {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "16"}
 
+# For each setting that blocks have changed, how many of them are open and what it was before.
+_OPEN_SCOPES: Counter[tuple] = Counter()
+_OUTER_VALUES: dict[tuple, str | None] = {}
+_SCOPING = RLock()
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,16 +57,23 @@ def is_single_machine(master: str) -> bool:
 
 @contextmanager
 def scoped_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one session setting for the duration of a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Change one session setting until the last block that asks for that value has ended."""
+    scope = spark, name, value
+    with _SCOPING:
+        _OUTER_VALUES.setdefault(scope, spark.conf.get(name, None))
+        _OPEN_SCOPES[scope] += 1
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        elif before != value:
-            spark.conf.set(name, before)
+        with _SCOPING:
+            _OPEN_SCOPES[scope] -= 1
+            if not _OPEN_SCOPES[scope]:
+                del _OPEN_SCOPES[scope]
+                if (before := _OUTER_VALUES.pop(scope)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
 
 
 def built_once(build: Callable[..., Result]) -> Callable[..., Result]:

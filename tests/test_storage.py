@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from halfhourly.operators.frames import literal_table
+from halfhourly.session import scoped_setting
 from halfhourly.storage.folder import Folder
 from halfhourly.storage.scratch import checkpointed, fresh_folder, shared_folder
 from halfhourly.storage.table import Table
@@ -86,6 +87,15 @@ def test_scratch_work_goes_to_the_configured_folder(spark):
     assert kept.count() == 3
 
 
+def test_a_setting_holds_until_the_last_of_two_overlapping_blocks_ends(spark):
+    first, second = (scoped_setting(spark, "halfhourly.test", "on") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("halfhourly.test") == "on"
+    assert spark.conf.get("halfhourly.test", None) is None
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
