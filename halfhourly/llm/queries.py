@@ -25,6 +25,7 @@ from halfhourly.sources.tables import table_path
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 N_SHARDS = 16
+PASSAGE_WORDS = 50
 
 # What ``nearest_vectors`` returns, in DuckDB's SQL.
 NEAREST_VECTORS_SQL = """
@@ -98,7 +99,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the greatest integer inner product."""
-    vector = top_k.quantised("embedding", 256).alias("vector")
+    vector = quantised("embedding", 256).alias("vector")
     vectors = read(spark, data_dir, "embeddings").select("vec_id", vector)
     return top_k.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
@@ -135,8 +136,12 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all repeated strings of 400 bytes takes from each document, and leaves."""
-    marked = repeats.with_repeats(read(spark, data_dir, "documents"), repeats.Settings(400))
+    """What removing all repeated strings of 400 bytes takes from each document, and leaves.
+
+    Beside that, whether it has a repeated passage of 50 words, and its ``text`` without those.
+    """
+    documents = read(spark, data_dir, "documents")
+    marked = repeats.with_repeats_and_passages(documents, repeats.Settings(400), PASSAGE_WORDS)
     removed = F.aggregate("repeats", F.lit(0), lambda total, run: total + run["end"] - run["start"])
     return marked.select(
         "doc_id",
@@ -144,6 +149,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         removed.cast("long").alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(repeats.kept_bytes(), 256).alias("kept_sha256"),
+        F.expr("text IS DISTINCT FROM without_passages AS has_repeated_passage"),
+        F.col("without_passages").alias("text"),
     )
 
 

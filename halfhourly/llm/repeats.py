@@ -37,10 +37,11 @@ from halfhourly.llm.arrays import (
     mix,
     ranges,
 )
-from halfhourly.llm.frames import stored, unused_name, utf8
+from halfhourly.llm.frames import column_named, stored, unused_name, utf8
 from halfhourly.llm.suffix_array import common_prefixes, suffix_array
 from halfhourly.llm.words import Words, spans_between_blanks
 from halfhourly.operators.lookup import salted_lookup
+from halfhourly.session import concurrently
 
 Spans = list[tuple[int, int]]
 # Gives the bytes by which texts are compared, end to end, and the offsets at which the texts begin.
@@ -91,20 +92,26 @@ def with_repeats(
     same text or another, even where the two overlap. All its occurrences count, so a repeated row
     is covered whole.
 
-    A null, empty or shorter text has no runs. ``doc_id`` may be null or repeated. Other columns
-    stay, except one that is called ``repeats``.
+    A null, empty or shorter text has no runs, and a long one is searched whole. ``doc_id`` may be
+    null or repeated. An empty table stays empty. Other columns stay, except one called ``repeats``.
     """
-    name = F.struct(F.xxhash64("doc_id").alias("major"), F.xxhash64("text").alias("minor"))
-    texts = documents.select(name.alias("name"), utf8("text").alias("data"))
-    strings = texts.select("name.*", F.lit(1).alias("copies"), "data")
-    spans = _repeated_spans(strings, settings, settings.anchor_sizes, spell)
+    return _with_runs(documents, _found_runs(documents, settings, spell), "repeats")
 
-    key = unused_name(documents, "_name")
-    runs = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats")
-    found = spans.groupBy(*_NAME).agg(runs).select(F.struct(*_NAME).alias(key), "repeats")
-    found = stored(found, "repeats").hint("merge")
-    joined = documents.drop("repeats").join(found, name == F.col(key), "left")
-    return joined.withColumn("repeats", F.coalesce("repeats", F.array())).drop(key)
+
+def with_repeats_and_passages(
+    documents: DataFrame, settings: Settings = Settings(), min_words: int = 50
+) -> DataFrame:
+    """Add ``repeats`` as ``with_repeats`` does, and what is left of ``text`` ``without_passages``.
+
+    Fifty short words take fewer bytes than a repeated string needs, and a rewrapped copy has other
+    bytes, so passages are searched for by their words as well; see ``drop_repeated_passages``.
+    Every row stays, also one with nothing left, and a null text stays null.
+    """
+    searches = [(settings, flat_bytes), (Settings(_CODE_BYTES * min_words), _word_codes)]
+    strings, passages = concurrently(lambda search: _found_runs(documents, *search), searches)
+    left = _cut_with(partial(_passages_in, min_words=min_words), "without_passages").cast("string")
+    marked = _with_runs(_with_runs(documents, strings, "repeats"), passages, "without_passages")
+    return marked.withColumn("without_passages", F.when(F.isnotnull("text"), left))
 
 
 def kept_bytes() -> Column:
@@ -136,13 +143,36 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
     A row is dropped if the cuts leave it blank, as they do a repeated row of enough words. Null
     texts, all other rows and all other columns stay as they are.
     """
+    choose = partial(_passages_in, min_words=min_words)
+    return _without(documents, Settings(_CODE_BYTES * min_words), _word_codes, choose)
+
+
+def _document_name() -> Column:
+    return F.struct(F.xxhash64("doc_id").alias("major"), F.xxhash64("text").alias("minor"))
+
+
+def _found_runs(documents: DataFrame, settings: Settings, spell: Spelling) -> DataFrame:
+    """The ``name`` and the repeated ``runs`` of each document that has any."""
+    texts = documents.select(_document_name().alias("name"), utf8("text").alias("data"))
+    strings = texts.select("name.*", F.lit(1).alias("copies"), "data")
+    spans = _repeated_spans(strings, settings, settings.anchor_sizes, spell)
+    runs = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs")
+    found = spans.groupBy(*_NAME).agg(runs).select(F.struct(*_NAME).alias("name"), "runs")
+    return stored(found, "repeats")
+
+
+def _with_runs(documents: DataFrame, found: DataFrame, column: str) -> DataFrame:
+    key = unused_name(documents, "_name")
+    found = found.toDF(key, column).hint("merge")
+    joined = documents.drop(column).join(found, _document_name() == F.col(key), "left")
+    return joined.withColumn(column, F.coalesce(column, F.array())).drop(key)
 
-    def in_text(data: bytes, runs: Spans) -> Spans:
-        starts, ends = spans_between_blanks(data)
-        words = [(-(-start // _CODE_BYTES), end // _CODE_BYTES) for start, end in runs]
-        return [(starts[first], ends[end - 1]) for first, end in words if end - first >= min_words]
 
-    return _without(documents, Settings(_CODE_BYTES * min_words), _word_codes, in_text)
+def _passages_in(data: bytes, runs: Spans, min_words: int) -> Spans:
+    """The bytes of a text that runs of its word codes stand for."""
+    starts, ends = spans_between_blanks(data)
+    words = [(-(-start // _CODE_BYTES), end // _CODE_BYTES) for start, end in runs]
+    return [(starts[first], ends[end - 1]) for first, end in words if end - first >= min_words]
 
 
 def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +198,7 @@ def _without(
 def _others(documents: DataFrame) -> list[Column]:
     """All columns, with a placeholder for the text, which is too large to carry twice."""
     return [
-        F.lit("").alias(name) if name == "text" else documents[f"`{name}`"]
+        F.lit("").alias(name) if name == "text" else column_named(name)
         for name in documents.columns
     ]
 
@@ -358,7 +388,7 @@ def _sort_buckets(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
         )
 
 
-def _cut_with(choose: Callable[[bytes, Spans], Spans]) -> Column:
+def _cut_with(choose: Callable[[bytes, Spans], Spans], column: str = "repeats") -> Column:
     """The bytes of ``text`` without the spans that ``choose`` makes of its bytes and runs."""
 
     def without_runs(data: bytes, runs: list[dict]) -> bytes:
@@ -372,8 +402,8 @@ def _cut_with(choose: Callable[[bytes, Spans], Spans]) -> Column:
         return pa.array([data and without_runs(data, runs) for data, runs in rows], pa.binary())
 
     # Untouched texts stay in the JVM. The mark keeps a filter from repeating the cut.
-    touched = F.when(F.size("repeats") > 0, utf8("text"))
-    return F.coalesce(cut.asNondeterministic()(touched, "repeats"), utf8("text"))
+    touched = F.when(F.size(column) > 0, utf8("text"))
+    return F.coalesce(cut.asNondeterministic()(touched, column), utf8("text"))
 
 
 def _trimmed(data: bytes, start: int, end: int) -> tuple[int, int]:

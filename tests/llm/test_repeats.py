@@ -51,7 +51,19 @@ def test_the_sample_corpus_matches_brute_force(spark, small_tables):
         gone = sum(end - start for start, end in runs)
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, len(kept) + gone, gone, len(runs), digest))
-    assert in_any_order(queries.repeated_bytes(spark, small_tables)) == in_any_order(expected)
+    result, texts = queries.repeated_bytes(spark, small_tables).collect(), dict(rows)
+    assert in_any_order(row[:5] for row in result) == in_any_order(expected)
+    left = [(row.doc_id, row.text) for row in result if row.text.strip()]
+    assert in_any_order(left) == in_any_order(without_passages(rows, 50))
+    assert all(row.has_repeated_passage == (row.text != texts[row.doc_id]) for row in result)
+
+
+def test_a_passage_of_few_bytes_is_found_by_its_words_and_no_row_goes(spark):
+    digits = " ".join(str(3**200)[:51])
+    rows = [(1, digits), (None, f"a {digits}"), (3, None), (4, "")]
+    marked = repeats.with_repeats_and_passages(documents(spark, rows, ("without_passages", "name")))
+    found = marked.select("doc_id", "repeats", "without_passages")
+    assert in_any_order(found) == [(1, [], ""), (3, [], None), (4, [], ""), (None, [], "a ")]
 
 
 @pytest.mark.parametrize("bucket_bytes", [1 << 19, 400])
