@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 
 from halfhourly.llm.arrays import ranges
 from halfhourly.llm.frames import stored
-from halfhourly.llm.vectors import BEYOND, Vectors, in_blocks, scanned, usable, within_64_bits
+from halfhourly.llm.vectors import (
+    BEYOND,
+    Vectors,
+    in_blocks,
+    length_of,
+    scanned,
+    usable,
+    within_64_bits,
+)
 from halfhourly.operators.frames import spread, union_all
 
 _HITS = "anchor_id long, band int, vec_id long, score long"
@@ -82,10 +90,8 @@ def hard_negatives(
     repeated anchor id is asked once, with its greatest label and vector. If either table is empty,
     so is the result. Other columns are ignored. A positive's score beyond 64 bits fails the job.
     """
-    length = F.aggregate("vector", F.lit(0.0), lambda total, x: F.hypot(total, x))
-    longest_first = spread(_labelled(candidates), "vec_id").withColumn("length", length)
-    index = longest_first.sortWithinPartitions(F.desc("length"), "vec_id").drop("length")
-    index = stored(index, "vectors")
+    rows = spread(_labelled(candidates), "vec_id").withColumn("length", length_of("vector"))
+    index = stored(rows.sortWithinPartitions(F.desc("length"), "vec_id").drop("length"), "vectors")
     greatest = F.max(F.struct("label", "vector")).alias("row")
     asked = _labelled(anchors).groupBy(F.col("vec_id").alias("anchor_id")).agg(greatest)
     asked = stored(asked.select("anchor_id", "row.*"), "anchors")

@@ -1,50 +1,50 @@
 """Exact top-k search by inner product, with distributed histogram selection.
 
-Queries and candidates are cut into blocks, and each pair of blocks is a tile that one task scores
-by a matrix product. Scores are never stored or sorted. Instead each pass adds the tiles' counts
-up to one histogram per query, and narrows the query's range to the bin that holds its kth score.
-When few enough scores are left in that range, or all of them are equal, a last pass keeps what
-reaches it.
+Each task scores the candidates that it holds against a block of queries, by matrix products. Scores
+are never stored or sorted, and candidates never move. Instead each pass adds the tasks' counts up
+to one histogram per query, and narrows the query's range to the bin that holds its kth score. When
+few enough scores are left in that range, or all of them are equal, a last pass keeps what reaches
+it.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfhourly.llm.arrays import ranges
 from halfhourly.llm.frames import stored
+from halfhourly.llm.vectors import (
+    BEYOND,
+    Scan,
+    Vectors,
+    in_blocks,
+    length_of,
+    scanned,
+    usable,
+    within_64_bits,
+)
+from halfhourly.operators.frames import spread, union_all
 
 _BINS = "query_id long, low long, high long, n long"
-# Under this squared norm, any score and the difference of any two fit 64 bits.
-_MAX_SQUARED_NORM = 2.0**61
-_BELOW_ALL_SCORES = -(1 << 62)
-_EXACT_IN_DOUBLES = 2.0**52
+_HITS = "query_id long, vec_id long, score long"
+_BELOW_ALL_SCORES = -BEYOND - 1
 _SCORES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The rows of a tile, the bins of a histogram, and how many scores are few enough to sort."""
+    """The bins of a histogram, and how many scores are few enough to sort.
+
+    Queries are asked in blocks that take about ``block_bytes`` of a task's memory, bins included.
+    """
 
-    query_rows: int = 4096
-    candidate_rows: int = 8192
     n_bins: int = 128
     few_enough: int = 16
-
-
-def quantised(vector: str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null for one that is null or not finite."""
-
-    def rounded_down(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-
-    return F.transform(vector, rounded_down)
+    block_bytes: int = 32 << 20
 
 
 def top_k(
@@ -52,59 +52,42 @@ def top_k(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's k best candidates.
 
-    Both tables have ``vec_id`` and ``vector``, an array of integers. A query is never matched with
-    its own id. Ties go to the smaller id, and a query with under k candidates gets them all.
+    Both tables have ``vec_id`` and ``vector``, an array of whole numbers. A query is never matched
+    with its own id. Ties go to the smaller id, and a query with under k candidates gets them all.
 
-    A row takes no part if its id, its vector or a component is null, or if its norm is so large
-    that scores could overflow. Shorter vectors are padded with zeros. A repeated candidate counts
-    each time. A repeated query id is asked once, with its greatest vector. Other columns are
-    ignored.
+    A row takes no part if its id or vector is null, or a component is null or not finite. Scores
+    are exact at any size, and only one that is beyond 64 bits and among the best fails the job.
+    Shorter vectors are padded with zeros. A repeated candidate counts each time. A repeated query
+    id is asked once, with its greatest vector. If either table is empty, so is the result. Other
+    columns are ignored.
     """
     if k < 1 or settings.n_bins < 2:
         raise ValueError("k must be at least 1, and a histogram needs two bins")
-    candidates = stored(_usable(candidates), "candidates")
-    n_candidates, greatest = candidates.agg(F.count("*"), F.max("squared_norm")).first()
-    asked = _usable(queries).groupBy(F.col("vec_id").alias("query_id"))
+    measured = spread(usable(candidates), "vec_id").withColumn("length", length_of("vector"))
+    candidates = stored(measured, "candidates")
+    longest = candidates.agg(F.max("length")).first()[0] or 0.0
     # By the Cauchy-Schwarz inequality no score lies further from zero.
-    reach = F.ceil(F.sqrt(F.max("squared_norm") * (greatest or 0.0)) * (1 + 1e-9))
+    reach = F.max(length_of("vector")) * longest * (1 + 1e-9)
+    reach = F.when(reach < BEYOND // 2, F.ceil(reach)).otherwise(BEYOND)
     bounds = [(-reach).alias("low"), reach.alias("high"), F.lit(k).cast("long").alias("wanted")]
+    asked = usable(queries).groupBy(F.col("vec_id").alias("query_id"))
     open_ranges = stored(asked.agg(F.max("vector").alias("vector"), *bounds), "queries")
 
-    def over_tiles(asking: DataFrame, n_asking: int, work: Callable, schema: str) -> DataFrame:
-        n_rows = max(-(-n_asking // settings.query_rows), 1)
-        n_columns = max(-(-n_candidates // settings.candidate_rows), 1)
-        left = _dealt(asking, "query_id", ("row", n_rows), ("column", n_columns))
-        right = _dealt(candidates, "vec_id", ("column", n_columns), ("row", n_rows))
-        return left.cogroup(right).applyInArrow(lambda one, other: work(one, other), schema)
+    def one_pass(asking: DataFrame, scan: Scan, schema: str, combine: Callable) -> DataFrame:
+        row_bytes = 8 * (F.size("vector") + settings.n_bins)
+        blocks = in_blocks(asking, "query_id", row_bytes, settings.block_bytes)
+        return union_all(
+            scanned(candidates, block, scan, schema, partial(combine, block)) for block in blocks
+        )
 
-    n_queries = n_open = open_ranges.count()
     settled = open_ranges.limit(0)
     histograms = partial(_histograms, n_bins=settings.n_bins)
-    while n_open:
-        counts = over_tiles(open_ranges, n_open, histograms, _BINS)
-        narrowed = stored(_narrowed(open_ranges, counts), "queries")
+    while not open_ranges.isEmpty():
+        narrowed = one_pass(open_ranges, histograms, _BINS, _narrowed)
         is_settled = (F.col("n") <= settings.few_enough) | (F.col("low") == F.col("high"))
         settled = settled.unionByName(narrowed.where(is_settled).drop("n"))
         open_ranges = narrowed.where(~is_settled).drop("n")
-        n_open = open_ranges.count()
-
-    best = over_tiles(settled, n_queries, _survivors, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    measured = typed.withColumn("squared_norm", squared_norm)
-    return measured.where(F.isnotnull("vec_id") & (F.col("squared_norm") < _MAX_SQUARED_NORM))
-
-
-def _dealt(rows: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
-    """Group rows by tile: one block along their own axis, and every block along the other."""
-    blocked = rows.withColumn(own[0], F.pmod(F.xxhash64(key), own[1]).cast("int"))
-    copied = blocked.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
-    return copied.groupBy("row", "column")
+    return one_pass(settled, _survivors, _HITS, lambda _, hits: _best(hits, k))
 
 
 def _narrowed(queries: DataFrame, counts: DataFrame) -> DataFrame:
@@ -119,58 +102,60 @@ def _narrowed(queries: DataFrame, counts: DataFrame) -> DataFrame:
     return queries.select("query_id", "vector").join(chosen, "query_id")
 
 
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Vectors as rows of one width, in doubles if their products are exact there."""
-    lists = [column.combine_chunks() for column in columns]
-    lengths = [each.value_lengths().to_numpy() for each in lists]
-    width = max(int(each.max(initial=0)) for each in lengths)
-    matrices = [np.zeros((len(each), width), np.int64) for each in lists]
-    for matrix, vectors, own in zip(matrices, lists, lengths, strict=True):
-        matrix.ravel()[ranges(np.arange(len(own)) * width, own)] = vectors.flatten().to_numpy()
-    largest = float(max(np.abs(matrix).max(initial=0) for matrix in matrices))
-    is_exact = largest * largest * width < _EXACT_IN_DOUBLES
-    return [matrix.astype(np.float64) for matrix in matrices] if is_exact else matrices
-
-
-def _scores(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[dict, np.ndarray]]:
-    """A few queries' columns and scores at a time. A query's own id scores below every range."""
-    asked, offered = _matrices(queries["vector"], candidates["vector"])
-    columns = {name: queries[name].to_numpy() for name in ("query_id", "low", "high", "wanted")}
-    ids = candidates["vec_id"].to_numpy()
-    step = max(_SCORES_AT_ONCE // max(len(ids), 1), 1)
-    for start in range(0, max(len(asked), 1), step):
-        some = {name: column[start : start + step, None] for name, column in columns.items()}
-        scores = (asked[start : start + step] @ offered.T).astype(np.int64)
-        scores[some["query_id"] == ids] = _BELOW_ALL_SCORES
-        yield some, scores
-
-
-def _histograms(queries: pa.Table, candidates: pa.Table, n_bins: int) -> pa.Table:
-    """A tile's counts down to the bin of its own kth score; no lower one holds the global kth."""
-    tables = []
-    for some, scores in _scores(queries, candidates):
-        low, high = some["low"], some["high"]
-        width = (high - low) // n_bins + 1
-        cells = (scores - low) // width + n_bins * np.arange(len(scores))[:, None]
-        cells = cells[(scores >= low) & (scores <= high)]
-        counts = np.bincount(cells, minlength=n_bins * len(scores)).reshape(-1, n_bins)
-        above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-        rows, bins = np.nonzero((counts > 0) & (above < some["wanted"]))
-        bin_low = low[rows, 0] + bins * width[rows, 0]
-        bin_high = np.minimum(bin_low + width[rows, 0] - 1, high[rows, 0])
-        columns = [some["query_id"][rows, 0], bin_low, bin_high, counts[rows, bins]]
-        tables.append(pa.table(columns, ["query_id", "low", "high", "n"]))
-    return pa.concat_tables(tables)
-
-
-def _survivors(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = hits.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", within_64_bits("score"))
+
+
+def _scores(
+    batches: Iterable[pa.RecordBatch], queries: pa.Table
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """A few queries, ascending ids and their scores. A query's own id scores below every range."""
+    asked, query_ids = Vectors.of(queries["vector"]), queries["query_id"].to_numpy()
+    for batch in batches:
+        batch = batch.sort_by("vec_id")
+        offered, ids = Vectors.of(batch["vector"]), batch["vec_id"].to_numpy()
+        step = max(_SCORES_AT_ONCE // max(len(ids), 1), 1)
+        for some in (slice(start, start + step) for start in range(0, len(query_ids), step)):
+            scores = asked[some].scores(offered)
+            scores[query_ids[some, None] == ids] = _BELOW_ALL_SCORES
+            yield some, ids, scores
+
+
+def _ranges(queries: pa.Table) -> list[np.ndarray]:
+    return [queries[name].to_numpy()[:, None] for name in ("low", "high", "wanted")]
+
+
+def _histograms(
+    batches: Iterable[pa.RecordBatch], queries: pa.Table, n_bins: int
+) -> Iterator[pa.RecordBatch]:
+    """A task's counts down to the bin of its own kth score; no lower one holds the global kth."""
+    low, high, wanted = _ranges(queries)
+    # Distances from the low end are unsigned, as they may need all 64 bits.
+    spans = (high - low).view(np.uint64)
+    widths, counts = spans // n_bins + 1, np.zeros((len(queries), n_bins), np.int64)
+    for some, _, scores in _scores(batches, queries):
+        cells = ((scores - low[some]).view(np.uint64) // widths[some]).view(np.int64)
+        cells += n_bins * np.arange(len(scores))[:, None]
+        cells = cells[(scores >= low[some]) & (scores <= high[some])]
+        counts[some] += np.bincount(cells, minlength=n_bins * len(scores)).reshape(-1, n_bins)
+
+    above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
+    rows, bins = np.nonzero((counts > 0) & (above < wanted))
+    offsets = bins.astype(np.uint64) * widths[rows, 0]
+    bin_low = low[rows, 0] + offsets.view(np.int64)
+    bin_high = bin_low + np.minimum(widths[rows, 0] - 1, spans[rows, 0] - offsets).view(np.int64)
+    columns = [queries["query_id"].to_numpy()[rows], bin_low, bin_high, counts[rows, bins]]
+    yield pa.record_batch(columns, ["query_id", "low", "high", "n"])
+
+
+def _survivors(batches: Iterable[pa.RecordBatch], queries: pa.Table) -> Iterator[pa.RecordBatch]:
     """The scores that reach each query's range. Of ties at its bottom, only the first can win."""
-    candidates = candidates.sort_by("vec_id")
-    ids, tables = candidates["vec_id"].to_numpy(), []
-    for some, scores in _scores(queries, candidates):
-        is_tied = scores == some["low"]
-        wins_tie = is_tied & (is_tied.cumsum(axis=1, dtype=np.int32) <= some["wanted"])
-        rows, places = np.nonzero((scores > some["low"]) | wins_tie)
-        columns = [some["query_id"][rows, 0], ids[places], scores[rows, places]]
-        tables.append(pa.table(columns, ["query_id", "vec_id", "score"]))
-    return pa.concat_tables(tables)
+    (low, _, wanted), query_ids = _ranges(queries), queries["query_id"].to_numpy()
+    for some, ids, scores in _scores(batches, queries):
+        is_tied = scores == low[some]
+        wins_tie = is_tied & (is_tied.cumsum(axis=1, dtype=np.int32) <= wanted[some])
+        rows, places = np.nonzero((scores > low[some]) | wins_tie)
+        columns = [query_ids[some][rows], ids[places], scores[rows, places]]
+        yield pa.record_batch(columns, ["query_id", "vec_id", "score"])

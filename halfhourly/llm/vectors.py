@@ -35,6 +35,11 @@ def usable(vectors: DataFrame, *more: Column) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & is_finite)
 
 
+def length_of(vector: str) -> Column:
+    """A vector's Euclidean length."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
 def within_64_bits(score: str) -> Column:
     """A score that is about to be returned. One that doesn't fit fails the job."""
     problem = F.raise_error(F.lit("a score that belongs in the result does not fit 64 bits"))

@@ -1,5 +1,4 @@
 import math
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ def brute_force(anchors, rows, chosen=Settings()):
 
 def table(spark, rows):
     vectors = literal_table(spark, rows, "vec_id long, label int, vector array<long>")
-    return vectors.selectExpr("*", "'x' AS length", "'x' AS anchor_id", "'x' AS lows").repartition(3)
+    return vectors.selectExpr("*", "0 AS length", "0 AS anchor_id", "0 AS lows").repartition(3)
 
 
 def assert_mined_exactly(spark, anchors, rows, chosen):
@@ -63,7 +62,7 @@ def test_ties_zeros_and_a_very_common_vector_match_brute_force(spark):
     ids, labels = draw.permutation(len(vectors)).tolist(), draw.integers(0, 40, len(vectors))
     rows = list(zip(ids, labels.tolist(), vectors, strict=True))
     rows += [rows[5], rows[450], (-1, 0, [1, 1, 1, 9, 9])]
-    wide = replace(SMALL_PARTS, n_positives=12, n_negatives=2, high_percent=100, block_bytes=1 << 20)
+    wide = Settings(n_positives=12, n_negatives=2, high_percent=100, bucket_rows=40)
     assert_mined_exactly(spark, [*rows[:600:20], *rows[600:603], rows[-1]], rows, wide)
 
 

@@ -1,16 +1,18 @@
 import math
 import random
+import re
 
 import duckdb
 import pytest
 
 from halfhourly.llm import queries, top_k
+from halfhourly.llm.vectors import quantised
 from halfhourly.operators.frames import literal_table
 from halfhourly.sources.tables import table_path
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import in_any_order
+from tests.llm.corpus import in_any_order, sample_rows
 
-SMALL_TILES = top_k.Settings(query_rows=7, candidate_rows=40, n_bins=16, few_enough=2)
+SMALL_BLOCKS = top_k.Settings(n_bins=16, few_enough=2, block_bytes=2000)
 
 
 def vectors(spark, rows):
@@ -29,25 +31,54 @@ def brute_force(asked, rows, k):
             yield query_id, rank, vec_id, -negated
 
 
-def test_the_sample_embeddings_match_their_sql(spark, medium_tables):
+def test_the_sample_embeddings_match_their_sql_and_brute_force(spark, medium_tables):
     with duckdb.connect() as database:
         database.read_parquet(table_path(medium_tables, "embeddings")).create_view("embeddings")
         expected = database.sql(queries.NEAREST_VECTORS_SQL).to_arrow_table()
-    assert_same_rows(queries.nearest_vectors(spark, medium_tables), expected)
-
-
-def test_ties_across_tiles_go_to_the_smaller_id(spark):
+    found = queries.nearest_vectors(spark, medium_tables)
+    assert_same_rows(found, expected)
+    read = sample_rows(medium_tables, "embeddings", "vec_id", "embedding")
+    rows = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in read]
+    asked = [row for row in rows if row[0] % 50 == 0]
+    assert in_any_order(found) == in_any_order(brute_force(asked, rows, 5))
+
+
+def test_ties_across_tasks_go_to_the_smaller_id_and_no_pass_moves_a_candidate(
+    spark, monkeypatch, capsys
+):
+    def explaining(candidates, *arguments):
+        candidates.explain()
+        return scanned(candidates, *arguments)
+
+    scanned = top_k.scanned
+    monkeypatch.setattr(top_k, "scanned", explaining)
     draw = random.Random(0)
     rows = [(n, [draw.randint(-9, 9) for _ in range(4)]) for n in range(100)]
     rows += [(n, [9, 9, 9, 9]) for n in range(100, 160)] + [(160, [0, 0, 0, 0])]
-    found = top_k.top_k(vectors(spark, rows[::8]), vectors(spark, rows), 5, SMALL_TILES)
+    found = top_k.top_k(vectors(spark, rows[::8]), vectors(spark, rows), 5, SMALL_BLOCKS)
     assert in_any_order(found) == in_any_order(brute_force(rows[::8], rows, 5))
+    steps = re.findall("FileScan|Exchange", capsys.readouterr().out)
+    assert len(steps) > 3 and set(steps) == {"FileScan"}
+
+
+def test_a_huge_vector_takes_part_unless_its_score_is_needed_and_cannot_fit(spark):
+    def best(*candidates):
+        numbered = enumerate([[1.0, 1.0], *candidates])
+        rows = literal_table(spark, numbered, "vec_id long, v array<float>")
+        table = rows.select("vec_id", quantised("v", 256).alias("vector"))
+        return in_any_order(top_k.top_k(table.where("vec_id = 0"), table, 3))
+
+    found = best([1.0, 0.0], [1e7, 0.0], [1e30, -1e30], [-1e30, 0.0])
+    assert found == [(0, 1, 2, 65536 * 10**7), (0, 2, 1, 65536), (0, 3, 3, 0)]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        best([1e30, 0.0])
 
 
 def test_odd_vectors_and_scores_beyond_doubles(spark):
     big = 10**9
     usable = [(1, [big, big - 1]), (2, [big - 1, big]), (3, [big - 1]), (4, []), (5, [-1, 2, 3])]
-    useless = [(6, None), (7, [1, None]), (None, [1, 1]), (8, [2**40])]
+    usable += [(8, [0, 0, 2**60])]
+    useless = [(6, None), (7, [1, None]), (None, [1, 1])]
     table = vectors(spark, [*usable, usable[1], *useless])
     expected = brute_force(usable, [*usable, usable[1]], 10)
     assert in_any_order(top_k.top_k(table, table, 10)) == in_any_order(expected)
@@ -58,6 +89,9 @@ def test_without_candidates_there_is_no_result(spark, asked, rows):
     assert top_k.top_k(vectors(spark, asked), vectors(spark, rows), 3).count() == 0
 
 
-def test_quantising_rounds_down_and_voids_what_is_not_finite(spark):
-    table = literal_table(spark, [([0.5, -0.001, math.nan, math.inf, None],)], "v array<float>")
-    assert table.select(top_k.quantised("v", 256)).first()[0] == [128, -1, None, None, None]
+def test_quantising_rounds_down_and_a_vector_that_is_not_finite_takes_no_part(spark):
+    rows = enumerate([[0.5, -0.001], [1.0, 1.0], [math.nan], [math.inf], [-math.inf], [None]])
+    table = literal_table(spark, rows, "vec_id long, v array<float>")
+    table = table.select("vec_id", quantised("v", 256).alias("vector"))
+    assert table.first().vector == [128, -1]
+    assert in_any_order(top_k.top_k(table, table, 9)) == [(0, 1, 1, 32512), (1, 1, 0, 32512)]
