@@ -5,13 +5,15 @@ A dialogue among n speakers so yields n training examples. Everything here is a
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfhourly.llm.frames import numbered_in_order, stored
+from halfhourly.llm.frames import column_named, numbered_in_order, stored
 
 _SYSTEM = "system"
 _UNKNOWN = "unknown"
+_TURN = ["conversation", "place"]
+_PART = ["conversation", "part"]
 
 
 @dataclass(frozen=True)
@@ -24,33 +26,41 @@ class Template:
     closing: str = "<|im_end|>"
     separator: str = "\n"
 
+    def escaped(self, text: Column) -> Column:
+        """A backslash after the first character of each mark keeps a text from forging turns."""
+        marks = [mark for mark in (self.opening, self.closing) if len(mark.strip()) > 1]
+        pattern = "|".join(rf"\Q{mark[0]}\E(?=\Q{mark[1:]}\E)" for mark in marks)
+        return F.regexp_replace(text, pattern, r"$0\\") if marks else text
+
 
 def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: Template = Template(),
-    max_turns: int = 1024,
+    turns_per_row: int = 1024,
 ) -> DataFrame:
-    """One row per conversation, part and participant of ``turns``.
+    """The whole of every conversation of ``turns``, as each of its participants saw it.
 
     ``turns`` has ``conv_id``, ``turn``, ``role``, ``text`` and the column that names the
     ``speaker``. Turns whose role is ``system`` stay system turns, and make nobody a participant.
 
     - ``perspective`` is the participant whose turns are the assistant's.
     - ``messages`` lists each turn's new ``role``, the ``name`` of a user, and its ``content``.
-    - ``text`` is the rendered dialogue.
-    - ``loss_spans`` is the mask: the characters, from ``start`` (counted from 0) up to ``end``, of
-      the assistant's contents and their closing marks.
-
-    No row holds more than ``max_turns`` turns. A longer conversation goes on in further parts, each
-    rendered for those who speak in it, so every turn is the assistant's in exactly one row.
-
-    A null text is empty and a null speaker is ``unknown``. Turns without a ``conv_id`` form one
-    conversation. A null turn number comes first, and a hash of the content orders equal numbers.
-    Repeated rows count once. Other columns are ignored.
+    - ``text`` is the rendered dialogue, with the template's marks escaped in names and contents.
+    - ``loss_spans`` is the mask: the characters of ``text``, from ``start`` (counted from 0) up to
+      ``end``, of the assistant's contents and their closing marks.
+
+    A rendering of over ``turns_per_row`` turns takes several rows, numbered by ``part``. Every
+    participant has them all, and each ``text`` goes on where the last ended, at its ``offset`` in
+    the whole. So nothing is cut, and yet no conversation has to fit in one row.
+
+    A null text is empty, a long one stays whole, and a null speaker is ``unknown``. Turns without a
+    ``conv_id`` form one conversation. A null turn number comes first, and a hash of the content
+    orders equal numbers. Repeated rows count once. An empty table gives no rows. Other columns are
+    ignored.
     """
     is_system = F.col("role").eqNullSafe(_SYSTEM)
-    who = F.when(~is_system, F.coalesce(F.col(speaker).cast("string"), F.lit(_UNKNOWN)))
+    who = F.when(~is_system, F.coalesce(column_named(speaker).cast("string"), F.lit(_UNKNOWN)))
     content = F.coalesce("text", F.lit(""))
     # As structs, the keys match in a join even where their fields are null.
     said = turns.select(
@@ -59,16 +69,25 @@ def rotate_perspectives(
         who.alias("speaker"),
         content.alias("content"),
     )
+    outline = _outline(said, template, turns_per_row)
+    later = outline.where("part > 0").select(*_TURN, "part")
+    in_parts = said.join(stored(later, "later-turns"), _TURN, "left").fillna({"part": 0})
     in_order = F.sort_array(F.collect_set(F.struct("place", "speaker", "content"))).alias("turns")
-    parts = _with_parts(said, max_turns).groupBy("conversation", "part").agg(in_order)
-    participants = F.array_distinct(F.array_compact("turns.speaker"))
+    parts = in_parts.groupBy(*_PART).agg(in_order)
+
+    def from_the_start(name: Column) -> Column:
+        return F.struct(name.alias("perspective"), F.lit(0).cast("long").alias("offset"))
+
+    own_views = F.transform(F.array_distinct(F.array_compact("turns.speaker")), from_the_start)
     return (
-        parts.withColumn("perspective", F.explode(participants))
+        parts.join(_views_of_long(outline, template), _PART, "left")
+        .select(*_PART, "turns", F.inline(F.coalesce("views", own_views)))
         .withColumn("messages", F.transform("turns", _as_seen))
         .select(
             "conversation.conv_id",
             "part",
             "perspective",
+            "offset",
             "messages",
             _rendered(template).alias("text"),
             _loss_spans(template).alias("loss_spans"),
@@ -76,25 +95,55 @@ def rotate_perspectives(
     )
 
 
-def _with_parts(said: DataFrame, max_turns: int) -> DataFrame:
-    """Number the turns without their texts. Only those past the first part are joined back."""
-    key = ["conversation", "place"]
-    numbered = numbered_in_order(said.select(*key).distinct(), "conversation", ["place"], "number")
-    later = numbered.selectExpr(*key, f"CAST(number div {max_turns:d} AS int) AS part")
-    joined = said.join(stored(later.where("part > 0"), "later-turns"), key, "left")
-    return joined.withColumn("part", F.zeroifnull("part"))
+def _outline(said: DataFrame, template: Template, turns_per_row: int) -> DataFrame:
+    """Each turn without its text: its ``speaker``, its ``part`` and its content's ``length``."""
+    length = F.length(template.escaped(F.col("content"))).alias("length")
+    turns = said.select(*_TURN, "speaker", length).distinct()
+    numbered = numbered_in_order(turns, "conversation", ["place"], "number")
+    part = F.expr(f"CAST(number div {turns_per_row:d} AS int)")
+    return stored(numbered.withColumn("part", part).drop("number"), "outline")
 
 
-def _as_seen(turn: Column) -> Column:
-    is_other = turn["speaker"] != F.col("perspective")
+def _views_of_long(outline: DataFrame, template: Template) -> DataFrame:
+    """For each part of a conversation of several, all participants with their ``offset`` there."""
+
+    def header_length(perspective: Column) -> Column:
+        return F.length(_header(_labels(F.col("speaker"), perspective), template))
+
+    as_other = header_length(F.concat("speaker", F.lit("?")))
+    own_header = header_length(F.col("speaker"))
+    whole = as_other + F.col("length") + len(template.closing + template.separator)
+    long = outline.where("part = 1").select("conversation").distinct()
+    shares = (
+        outline.groupBy(*_PART, F.col("speaker").alias("perspective"))
+        .agg(F.sum(whole).alias("length"), F.sum(own_header - as_other).alias("change"))
+        .join(long, "conversation", "semi")
+    )
+    shares = stored(shares, "speaker-shares")
+    participants = shares.select("conversation", "perspective").dropna().distinct()
+    sized = shares.groupBy(*_PART).agg(F.sum("length").alias("length"))
+    seen = sized.join(participants, "conversation")
+    seen = seen.join(shares.drop("length"), [*_PART, "perspective"], "left")
+    length = F.col("length") + F.zeroifnull("change")
+    so_far = F.sum(length).over(Window.partitionBy("conversation", "perspective").orderBy("part"))
+    placed = seen.withColumn("offset", so_far - length).groupBy(*_PART)
+    return placed.agg(F.collect_list(F.struct("perspective", "offset")).alias("views"))
+
+
+def _labels(speaker: Column, perspective: Column) -> Column:
+    is_other = speaker != perspective
     role = F.when(is_other, "user").when(~is_other, "assistant").otherwise(_SYSTEM)
-    name = F.when(is_other, turn["speaker"])
-    return F.struct(role.alias("role"), name.alias("name"), turn["content"].alias("content"))
+    return F.struct(role.alias("role"), F.when(is_other, speaker).alias("name"))
+
+
+def _as_seen(turn: Column) -> Column:
+    return _labels(turn["speaker"], F.col("perspective")).withField("content", turn["content"])
 
 
 def _header(message: Column, template: Template) -> Column:
     """A name stays on one line, so that it can't pass for content."""
-    naming = F.concat(F.lit(template.naming), F.regexp_replace(message["name"], r"\s+", "_"))
+    name = template.escaped(F.regexp_replace(message["name"], r"\s+", "_"))
+    naming = F.concat(F.lit(template.naming), name)
     parts = [F.lit(template.opening), message["role"], naming, F.lit(template.after_header)]
     return F.concat_ws("", *parts)
 
@@ -103,7 +152,7 @@ def _rendered(template: Template) -> Column:
     ending = F.lit(template.closing + template.separator)
 
     def whole(message: Column) -> Column:
-        return F.concat(_header(message, template), message["content"], ending)
+        return F.concat(_header(message, template), template.escaped(message["content"]), ending)
 
     return F.array_join(F.transform("messages", whole), "")
 
@@ -111,7 +160,7 @@ def _rendered(template: Template) -> Column:
 def _loss_spans(template: Template) -> Column:
     def advance(so_far: Column, message: Column) -> Column:
         start = so_far["length"] + F.length(_header(message, template))
-        end = start + F.length(message["content"]) + len(template.closing)
+        end = start + F.length(template.escaped(message["content"])) + len(template.closing)
         extended = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
         spans = F.when(message["role"] == "assistant", extended).otherwise(so_far["spans"])
         return F.struct((end + len(template.separator)).alias("length"), spans.alias("spans"))
