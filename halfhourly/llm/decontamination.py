@@ -43,19 +43,18 @@ class Settings:
     A passage leaks an item if inserting, deleting or replacing at most ``edit_share`` of the item's
     words turns one into the other. Walks, each sampled at ``key_symbols`` coordinates, are added
     until ``recall`` of trial copies with the most edits allowed are found. Unedited copies are
-    always found. An item of under ``min_words`` words is no evidence of a leak. The benchmark is
-    sent to the executors in shards of about ``shard_bytes``.
+    always found, also those of an item too short for any edit. The benchmark is sent to the
+    executors in shards of about ``shard_bytes``.
     """
 
     edit_share: float = 0.2
     recall: float = 0.995
     key_symbols: int = 3
-    min_words: int = 5
     shard_bytes: int = 8 << 20
 
     def __post_init__(self):
-        if not (0 <= self.edit_share <= 0.25 and 0 < self.recall < 1 and self.min_words >= 2):
-            raise ValueError("edit_share must be in [0, 0.25], recall in (0, 1), min_words over 1")
+        if not (0 <= self.edit_share <= 0.25 and 0 < self.recall < 1):
+            raise ValueError("edit_share must be in [0, 0.25], and recall in (0, 1)")
 
     def max_edits(self, length: int) -> int:
         return math.floor(length * self.edit_share + 1e-9)
@@ -69,10 +68,12 @@ def with_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the ``item_id`` and least word ``distance`` of each item found in ``text``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case and punctuation are ignored. Items with the
-    same words are all reported, in the order of their ids, and a repeated item once. A null or
-    empty text, or an empty benchmark, gives an empty list. Repeated rows each get their result.
-    Other columns stay, except one that has the new column's ``name``.
+    ``benchmark`` has ``item_id`` and ``text``. Case and punctuation are ignored, and in a script
+    without spaces each character is a word. Every item that has a word is looked for, in the whole
+    of texts of any length. Items with the same words are all reported, in the order of their ids,
+    and a repeated item once. A null or empty text, or an empty benchmark, gives an empty list.
+    Repeated rows each get their result, and an empty table stays empty. Other columns stay, except
+    one that has the new column's ``name``.
 
     Each shard of the benchmark costs one scan of the texts. Those after the first store only what
     they found, which is joined back once, by ``doc_id`` and a hash of the text.
@@ -132,12 +133,13 @@ class ItemIndex:
         self._settings = settings
         self._words = words = Words.without_punctuation(texts)
         alike = defaultdict(list)
-        for item in np.flatnonzero(words.counts >= settings.min_words).tolist():
+        for item in np.flatnonzero(words.counts).tolist():
             alike[self._item(item).tobytes()].append(item)
         self._ids = {same[0]: [item_ids[item] for item in same] for same in alike.values()}
         items = np.array(list(self._ids), np.int64)
         self.n_walks = self._walks_needed(items)
 
+        self._lone_words = words.hashes[words.offsets[items[words.counts[items] == 1]]]
         all_pairs = words.grams((0, 1))
         self.pairs = np.unique(all_pairs[ranges(words.offsets[items], words.counts[items] - 1)])
         # For each word pair, one bit per item length (modulo 64) in which it occurs.
@@ -161,7 +163,10 @@ class ItemIndex:
         for length in self._tables:
             edits = self._settings.max_edits(length)
             own_hits = hits[(hit_lengths & np.uint64(1 << length % 64)) > 0]
-            starts = _screened(words, own_hits, length, edits)
+            if length == 1:
+                starts = np.flatnonzero(np.isin(words.hashes, self._lone_words))
+            else:
+                starts = _screened(words, own_hits, length, edits)
             for item, first, last in self._candidates(words, starts, length):
                 text = int(words.text_of(first))
                 low = max(first - length, words.offsets[text])

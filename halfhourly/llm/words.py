@@ -13,6 +13,21 @@ _NOT_BLANK = bytes(chr(byte) not in string.whitespace for byte in range(256))
 _LETTER_OR_DIGIT = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
+# Ranges of code points, each up to but without its end.
+_PUNCTUATION = [
+    (0x2000, 0x2040),  # general
+    (0x3000, 0x3040),  # CJK
+    (0xFF00, 0xFF10),  # full width
+    (0xFF1A, 0xFF21),
+]
+_UNSPACED_SCRIPTS = [
+    (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x3040, 0xA000),  # kana and ideographs
+    (0xF900, 0xFB00),
+    (0x20000, 0x40000),
+]
+
 
 @dataclass(frozen=True)
 class Words:
@@ -32,20 +47,26 @@ class Words:
 
     @classmethod
     def without_punctuation(cls, texts: pa.Array) -> "Words":
-        """Lower-case words. Blanks, and ASCII, Latin-1 and general punctuation, separate them."""
+        """Lower-case words. Blanks, and ASCII, Latin-1 and general punctuation, separate them.
+
+        In scripts that are written without spaces, each character is a word.
+        """
         data, offsets = flat_bytes(pc.utf8_lower(texts))
         inside = np.frombuffer(data.tobytes().translate(_LETTER_OR_DIGIT), bool).copy()
         signs = np.flatnonzero(data == 0xC2)  # U+0080 to U+00BF
-        marks = np.flatnonzero(data == 0xE2)
-        marks = marks[data[marks + 1] == 0x80]  # U+2000 to U+203F
-        inside[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = False
-        return cls._of_runs(data, inside, offsets)
+        inside[np.concatenate([signs, signs + 1])] = False
+        starts, sizes, points = _long_characters(data)
+        is_mark, is_word = _within(points, _PUNCTUATION), _within(points, _UNSPACED_SCRIPTS)
+        inside[ranges(starts[is_mark], sizes[is_mark])] = False
+        return cls._of_runs(data, inside, offsets, starts[is_word], (starts + sizes)[is_word])
 
     @classmethod
-    def _of_runs(cls, data: np.ndarray, inside: np.ndarray, offsets: np.ndarray) -> "Words":
+    def _of_runs(
+        cls, data: np.ndarray, inside: np.ndarray, offsets: np.ndarray, *breaks: np.ndarray
+    ) -> "Words":
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = inside[:-1] & inside[1:]
-        joined[offsets] = False
+        joined[np.concatenate([offsets, *breaks])] = False
         starts = np.flatnonzero(inside & ~joined[:-1])
         lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
         return cls(*_hash_runs(data, starts, lengths), np.searchsorted(starts, offsets))
@@ -84,6 +105,18 @@ def spans_between_blanks(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _long_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, size and code point of each character of over two bytes, but for a fourth byte."""
+    starts = np.flatnonzero(data >= 0xE0)
+    first, second, third = (data[starts + n].astype(np.int64) for n in range(3))
+    sizes = 3 + (first >= 0xF0)
+    return starts, sizes, ((first & 15) << 12 | (second & 63) << 6 | third & 63) << 6 * (sizes - 3)
+
+
+def _within(points: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    return np.searchsorted(np.ravel(spans), points, "right") % 2 == 1
+
+
 def _hash_runs(
     data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

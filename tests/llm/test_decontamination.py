@@ -55,7 +55,7 @@ def test_edited_copies_are_found_with_the_target_recall_and_exact_distances():
 
 def test_odd_rows_over_several_shards(spark):
     one, other = prose(1, 20), prose(2, 30)
-    items = [(1, one), (1, one), (2, other), (3, one.title()), (4, None), (5, ""), (6, "ka lo")]
+    items = [(1, one), (1, one), (2, other), (3, one.title()), (4, None), (5, ""), (6, "?!")]
     half = len(one.split()) // 2
     rows = [(1, None), (2, ""), (3, f"{prose(3, 150_000)} “{other}”"), (4, prose(4, 500))]
     rows += [(None, replaced(one, 3).replace(" ", ",\n")), (6, other), (6, other)]
@@ -71,6 +71,33 @@ def test_odd_rows_over_several_shards(spark):
     assert in_any_order(clean.drop("text")) == [(n, "leaks", "_leaks") for n in (1, 2, 4, 7, 8)]
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    question = "如果一列火车每小时行驶六十公里，那么它行驶一百八十公里需要多少个小时？"
+    items = enumerate(["Who wrote this play?", question, "Quux", "two words", "กรุงเทพ"], start=1)
+    texts = ["who wrote this play", "Who wrote that play?", question, "a quux!", "quuxes two words"]
+    texts += [f"前言{question.replace('六十', '七十').replace('，', ' ')}答案", "火车很快", "ไปกรุงเทพกัน"]
+    marked = decontamination.with_leaks(documents(spark, enumerate(texts)), benchmark(spark, items))
+    found = [[*map(tuple, row.leaks)] for row in marked.orderBy("doc_id").collect()]
+    assert found == [[(1, 0)], [], [(2, 0)], [(3, 0)], [(4, 0)], [(2, 1)], [], [(5, 0)]]
+
+
+def test_the_query_matches_brute_force_on_edited_quotations(spark, tmp_path):
+    items = [words(n, 4 + 3 * n) for n in range(10)]
+    quotations = [replaced(" ".join(items[n % 10]), *range(1, 4 * (n // 10), 4)) for n in range(70)]
+    rows = [(n, f"{prose(100 + n, 9)} {q} {prose(200 + n, 9)}") for n, q in enumerate(quotations)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, enumerate(map(" ".join, items))).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def expected(doc_id, text):
+        distances = {n: plain_distance(item, text.split()) for n, item in enumerate(items)}
+        near = {n: distance for n, distance in distances.items() if 5 * distance <= len(items[n])}
+        least = min(near.values(), default=None)
+        return doc_id, bool(near), len(near), least, ",".join(map(str, near))
+
+    found = queries.benchmark_leaks(spark, str(tmp_path))
+    assert in_any_order(found) == in_any_order(expected(*row) for row in rows)
+
+
 def test_empty_tables_leak_nothing(spark):
     rows = [(1, prose(1, 20))]
     for docs, items in [(rows, []), (rows, [(1, "too short")]), ([], rows)]:
