@@ -1,4 +1,11 @@
-"""The standard wordings of common licences, by SPDX identifier, as their stewards publish them."""
+"""The standard wordings of common licences, by SPDX identifier, as their stewards publish them.
+
+The full texts of the long ones lie unchanged in ``licence_texts``, each named by its identifier.
+They are data to recognise, and say nothing about this library's own terms.
+"""
+
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -27,13 +34,13 @@ SOFTWARE.
 """
 _BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met:
-1. Redistributions of source code must retain the above copyright notice, this list of conditions
+Redistributions of source code must retain the above copyright notice, this list of conditions
 and the following disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions
 and the following disclaimer in the documentation and/or other materials provided with the
 distribution.
 """
-_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written
 permission.
 """
@@ -67,8 +74,10 @@ https://mozilla.org/MPL/2.0/.
 
 # The kind and version in the title of each GNU licence.
 _GNU = {
+    "GPL-1.0": ("General", "1"),
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
     "LGPL-2.1": ("Lesser General", "2.1"),
     "LGPL-3.0": ("Lesser General", "3"),
     "AGPL-3.0": ("Affero General", "3"),
@@ -100,7 +109,15 @@ _NAMES = [
 ]
 _OPENINGS = ["Licensed under", "Released under", "Distributed under", "This work is licensed under"]
 
-TEMPLATES = [
+
+def templates_in(folder: Traversable) -> list[tuple[str, str]]:
+    """A template for each ``<identifier>.txt`` of a folder, as the SPDX licence list has them."""
+    texts = (file for file in folder.iterdir() if file.name.endswith(".txt"))
+    return sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in texts)
+
+
+_WORDINGS = [
+    *templates_in(files(__package__) / "licence_texts"),
     ("MIT", _MIT_GRANT),
     ("MIT", _MIT_GRANT + _MIT_TERMS),
     ("ISC", _ISC_GRANT),
@@ -115,3 +132,4 @@ TEMPLATES = [
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *((key, f"{opening} {name}.") for key, name in _NAMES for opening in _OPENINGS),
 ]
+TEMPLATES = _WORDINGS + [(key, f"SPDX-License-Identifier: {key}") for key in dict(_WORDINGS)]

@@ -1,12 +1,17 @@
 """Recognising licence texts and notices by their Dice coefficient over word bigrams.
 
 A licence may be a whole file, a paragraph of it or a single line, so all three are compared with
-the templates. With ``a`` and ``b`` bigrams, of which ``c`` are common, the coefficient is
-``2c / (a + b)``. It can't exceed ``2 min(a, b) / (a + b)``, so sizes alone rule out most templates.
-Everything here is a built-in expression, and only matching bigrams are shuffled.
+the templates. So is a run of a template's size wherever its opening words stand, which finds one
+that begins in mid-line or has code right behind it.
+
+With ``a`` and ``b`` bigrams, of which ``c`` are common, the coefficient is ``2c / (a + b)``. It
+can't exceed ``2 min(a, b) / (a + b)``, so sizes alone rule out most templates. And as ``c`` can't
+exceed the number of bigrams whose words are both in some template, that number rules out most
+passages. Everything here is a built-in expression, and only matching bigrams are shuffled.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,78 +19,137 @@ from pyspark.sql import functions as F
 from halfhourly.llm.licence_templates import TEMPLATES
 
 _MAX_TEMPLATE_CHARACTERS = 8 << 20
+# A sign, unless it is the point of a version such as 2.1. A version's ending ".0" goes with it.
+_SEPARATOR = r"[^a-z \n\p{L}\p{N}](?:(?<=\d\.)0(?!\.?\d)|(?!(?<=\d\.)\d))"
+# A template's opening is a quarter of its words, but within these numbers.
+_OPENING_WORDS = (3, 12)
 
 
 def scan_licences(
     documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """One row per ``doc_id``: its best ``licence``, that match's ``dice``, and all ``licences``.
+    """One row per ``doc_id``: its main ``licence``, that match's ``dice``, and all ``licences``.
 
     ``templates`` are pairs of a licence and one of its wordings. Texts are put in lower case, and
-    all but letters and digits separates words. A bigram counts as often as it occurs. Each passage
-    is given the licence of its closest template, if that reaches the threshold. Ties go to the
-    licence that sorts first.
-
-    Without a match, as for a null or empty text, ``licence`` and ``dice`` are null and
-    ``licences`` is empty. Rows that share an id, or have none, are reported together. Other
-    columns are ignored.
+    all but letters, digits and the points of versions separates words. A bigram counts as often as
+    it occurs. A passage must also have every word of the licence's identifier that the wording has,
+    so another version or name is no match. It is given the licence of its closest template that
+    reaches the threshold. The main licence is that of the match with the most common bigrams, so a
+    line can't outvote a whole licence. Ties go to the closer match, then to the first licence.
+
+    Texts of any length are scanned whole. Without a match, as for a null or empty text, ``licence``
+    and ``dice`` are null and ``licences`` is empty. Rows that share an id, or have none, are
+    reported together. An empty table gives no rows. Other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
     if sum(len(wording) for _, wording in templates) > _MAX_TEMPLATE_CHARACTERS:
         raise ValueError("too many templates to broadcast; scan for them in several calls")
     wordings = _wordings(documents.sparkSession, templates)
-    least, most = wordings.agg(F.min("template_size"), F.max("template_size")).first()
-    index = _bigrams(wordings).groupBy("template", "licence", "template_size", "bigram").count()
+    described = ["template", "licence", "template_size", "names"]
+    index = _bigrams(wordings).groupBy(*described, "bigram").count()
 
-    nearest_size = F.greatest(F.lit(least or 1), F.least("size", F.lit(most or 1)))
-    passages = _passages(documents).where(_within_reach(nearest_size, threshold))
+    known = wordings.collect()
+    passages = _promising(_passages(documents, [each.words for each in known]), known, threshold)
     shared = _bigrams(passages).join(F.broadcast(index), "bigram")
-    shared = shared.where(_within_reach(F.col("template_size"), threshold))
+    shared = shared.where(_within_reach(F.col("size"), F.col("template_size"), threshold))
+    shared = shared.where(F.size(F.array_except("names", "own_names")) == 0)
 
     pair = ["doc_id", "passage", "size", "template", "licence", "template_size"]
     common = F.least(F.size(F.collect_set("place")), F.col("count")).alias("common")
-    dice = 2 * F.sum("common") / (F.col("size") + F.col("template_size"))
     by_bigram = shared.groupBy(*pair, "bigram", "count").agg(common)
-    matches = by_bigram.groupBy(*pair).agg(dice.alias("dice")).where(F.col("dice") >= threshold)
+    matches = (
+        by_bigram.groupBy(*pair)
+        .agg(F.sum("common").alias("common"))
+        .withColumn("dice", 2 * F.col("common") / (F.col("size") + F.col("template_size")))
+        .where(F.col("dice") >= threshold)
+    )
 
-    ranked = F.struct((-F.col("dice")).alias("negated"), "licence")
-    closest = matches.groupBy("doc_id", "passage").agg(F.min(ranked).alias("match"))
-    everyone = closest.unionByName(documents.select("doc_id"), allowMissingColumns=True)
+    match = F.struct(-F.col("common"), -F.col("dice"), "licence", "dice")
+    closest = F.min_by(match, F.struct(-F.col("dice"), match)).alias("match")
+    by_passage = matches.groupBy("doc_id", "passage").agg(closest)
+    everyone = by_passage.unionByName(documents.select("doc_id"), allowMissingColumns=True)
     return everyone.groupBy("doc_id").agg(
         F.min("match")["licence"].alias("licence"),
-        (-F.min("match")["negated"]).alias("dice"),
+        F.min("match")["dice"].alias("dice"),
         F.sort_array(F.collect_set("match.licence")).alias("licences"),
     )
 
 
 def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each template that has a bigram: its number, ``licence``, ``words`` and size."""
+    """Each template that has a bigram: its number, ``licence``, ``words``, ``names`` and size."""
     pairs = F.lit([list(template) for template in templates]).cast("array<array<string>>")
     numbered = spark.range(1, numPartitions=1).select(F.posexplode(pairs).alias("template", "pair"))
-    words = _words(_normalised(F.col("pair")[1])).alias("words")
-    wordings = numbered.select("template", F.col("pair")[0].alias("licence"), words)
-    return wordings.withColumn("template_size", F.size("words") - 1).where("template_size > 0")
+    texts = numbered.selectExpr("template", "pair[0] AS licence", "pair[1] AS text")
+    wordings = texts.withColumn("words", _words(_normalised(F.col("text")))).drop("text")
+    names = F.array_intersect(_words(_normalised(F.col("licence"))), "words").alias("names")
+    sized = wordings.select("*", names, (F.size("words") - 1).alias("template_size"))
+    return sized.where("template_size > 0")
 
 
 def _normalised(text: Column) -> Column:
-    """Lower-case letters and digits, spaces and line feeds."""
-    return F.regexp_replace(F.lower(text), r"[^a-z \n\p{L}\p{N}]", " ")
+    """Lower-case letters, digits and the points of versions, between spaces and line feeds."""
+    return F.regexp_replace(F.lower(text), _SEPARATOR, " ")
 
 
 def _words(normalised: Column) -> Column:
     return F.array_remove(F.split(F.replace(normalised, F.lit("\n"), F.lit(" ")), " "), "")
 
 
-def _passages(documents: DataFrame) -> DataFrame:
-    """Each text's distinct lines and paragraphs and the text itself, as ``words``."""
+def _listed(words: Iterable[str]) -> str:
+    """Normalised words as SQL, in which they need no escapes. No word is empty."""
+    return ", ".join(f"'{word}'" for word in words) or "''"
+
+
+def _passages(documents: DataFrame, wordings: Sequence[list[str]]) -> DataFrame:
+    """Each text's distinct lines and paragraphs, the text itself and its runs, as ``words``."""
     texts = documents.select("doc_id", _normalised(F.col("text")).alias("text"))
     every = F.concat(F.array("text"), F.split("text", r"\n *\n"), F.split("text", "\n"))
-    # Both explodes are barriers, which keep Spark from repeating the string work in its filters.
-    passages = texts.select("doc_id", F.explode_outer(F.array_distinct(every)).alias("text"))
+    # The explodes are barriers, which keep Spark from repeating the string work in its filters.
+    parts = texts.select("doc_id", F.posexplode_outer(F.array_distinct(every)).alias("nth", "text"))
     words = F.explode_outer(F.array(_words(F.col("text")))).alias("words")
-    split = passages.select("doc_id", F.xxhash64("text").alias("passage"), words)
-    return split.withColumn("size", F.size("words") - 1)
+    split = parts.select("doc_id", "nth", F.xxhash64("text").alias("part"), words)
+    whole = "array(named_struct('start', -1, 'words', words))"
+    with_runs = f"IF(nth = 0, concat({whole}, {_runs(wordings)}), {whole})" if wordings else whole
+    passages = split.selectExpr("doc_id", "part", f"inline_outer({with_runs})")
+    return passages.selectExpr("doc_id", "xxhash64(part, start) AS passage", "words")
+
+
+def _runs(wordings: Sequence[list[str]]) -> str:
+    """SQL for the template-sized runs of ``words``. Those of one ``start`` compete as a passage."""
+    by_first_word = defaultdict(dict)
+    for words in wordings:
+        opening = words[: sorted([len(words) // 4, *_OPENING_WORDS])[1]]
+        shape = f"named_struct('opening', array({_listed(opening)}), 'size', {len(words)})"
+        by_first_word[words[0]][shape] = None
+    choices = (f"WHEN '{word}' THEN array({', '.join(own)})" for word, own in by_first_word.items())
+    return f"""flatten(array_compact(transform(words, (word, at) -> IF(
+        word IN ({_listed(by_first_word)}),
+        transform(
+            filter(
+                CASE word {" ".join(choices)} END,
+                shape -> slice(words, at + 1, size(shape.opening)) = shape.opening
+            ),
+            shape -> named_struct('start', at, 'words', slice(words, at + 1, shape.size))
+        ),
+        NULL
+    ))))"""
+
+
+def _promising(passages: DataFrame, wordings: Sequence, threshold: float) -> DataFrame:
+    """The passages that could reach the threshold, with their ``size`` and ``own_names``."""
+    vocabulary = _listed(sorted({word for each in wordings for word in each.words}))
+    names = _listed(sorted({name for each in wordings for name in each.names}))
+    # The tally is twice the number of known pairs so far, plus 1 if the last word was known.
+    n_known = f"""aggregate(words, 0, (tally, word) -> IF(
+        word IN ({vocabulary}), tally + 1 + (tally & 1), tally & -2
+    )) div 2"""
+    counted = passages.selectExpr("*", f"explode_outer(array({n_known})) AS n_known")
+    sized = counted.withColumn("size", F.size("words") - 1)
+    largest = max((each.template_size for each in wordings), default=0)
+    best_size = F.least("n_known", F.lit(largest))
+    kept = sized.where((best_size > 0) & _within_reach(F.col("size"), best_size, threshold))
+    return kept.selectExpr("*", f"array_intersect(array({names}), words) AS own_names")
 
 
 def _bigrams(rows: DataFrame) -> DataFrame:
@@ -96,7 +160,6 @@ def _bigrams(rows: DataFrame) -> DataFrame:
     return exploded.withColumn("bigram", F.xxhash64("pair")).drop("words", "pair")
 
 
-def _within_reach(template_size: Column, threshold: float) -> Column:
-    """Whether a passage of ``size`` bigrams could reach the threshold against such a template."""
-    total = F.col("size") + template_size
-    return 2 * F.least("size", template_size) >= (threshold - 1e-9) * total
+def _within_reach(size: Column, template_size: Column, threshold: float) -> Column:
+    """Whether a passage and a template of so many bigrams could reach the threshold."""
+    return 2 * F.least(size, template_size) >= (threshold - 1e-9) * (size + template_size)

@@ -1,5 +1,6 @@
 import re
-from collections import Counter
+import textwrap
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -9,26 +10,47 @@ from halfhourly.llm.licences import scan_licences
 from tests.llm.corpus import documents, in_any_order, prose, replaced, sample_rows
 
 
-def bigrams(text):
-    words = re.findall(r"[^\W_]+", text.lower())
+def words_of(text):
+    plain = re.sub(r"(?<=\d)\.0(?!\.?\d)", " ", text.lower())
+    return re.findall(r"(?:[^\W_]|(?<=\d)\.(?=\d))+", plain)
+
+
+def bigrams(words):
     return Counter(zip(words, words[1:], strict=False))
 
 
+def passages(text, wordings):
+    """Lists of competing word sequences."""
+    parts = {text, *re.split(r"\n[^\w\n]*\n", text), *text.split("\n")}
+    words, runs = words_of(text), defaultdict(list)
+    for wording in wordings:
+        opening = wording[: min(max(len(wording) // 4, 3), 12)]
+        for at in (at for at, word in enumerate(words) if word == opening[0]):
+            if words[at : at + len(opening)] == opening:
+                runs[at].append(words[at : at + len(wording)])
+    return [*([words_of(part)] for part in parts), *runs.values()]
+
+
 def brute_force(rows, threshold=0.8):
-    """Compare every passage with every template, without size bounds."""
-    templates = [(licence, bigrams(wording)) for licence, wording in TEMPLATES]
-    known = set().union(*(wording for _, wording in templates))
+    """Compare every passage with every template, without any bound."""
+    wordings = [words_of(wording) for _, wording in TEMPLATES]
+    templates = [
+        (licence, bigrams(words), len(words) - 1, set(words_of(licence)) & set(words))
+        for (licence, _), words in zip(TEMPLATES, wordings, strict=True)
+    ]
+
+    def matches(words):
+        own, present = bigrams(words), set(words)
+        for licence, wording, size, names in templates:
+            if names <= present and (common := (own & wording).total()):
+                if (dice := 2 * common / (own.total() + size)) >= threshold:
+                    yield -dice, -common, licence
+
     for doc_id, text in rows:
-        text, matches = text or "", []
-        for own in map(bigrams, {text, *re.split(r"\n[^\w\n]*\n", text), *text.split("\n")}):
-            if not known.isdisjoint(own):
-                scores = (
-                    (-2 * (own & wording).total() / (own.total() + wording.total()), licence)
-                    for licence, wording in templates
-                )
-                matches += [best] if -(best := min(scores))[0] >= threshold else []
-        negated, licence = min(matches, default=(None, None))
-        yield doc_id, licence, negated and -negated, sorted({licence for _, licence in matches})
+        found = ([m for own in rivals for m in matches(own)] for rivals in passages(text, wordings))
+        closest = [min(each) for each in found if each]
+        negated, _, licence = min(closest, key=lambda m: (m[1], m), default=(None,) * 3)
+        yield doc_id, licence, negated and -negated, sorted({match[2] for match in closest})
 
 
 def longest(licence):
@@ -45,18 +67,43 @@ def test_the_sample_corpus_matches_brute_force(spark, small_tables):
 def test_size_bounds_lose_no_match(spark, threshold):
     words = longest("MIT").split()
     texts = [" ".join(words[:n]) for n in range(20, len(words), 7)]
-    texts += [f"{' '.join(words)} {prose(n, n)}" for n in range(0, 400, 20)]
+    texts += [f"{' '.join(words[n % 40 // 20 :])} {prose(n, n)}" for n in range(0, 400, 20)]
     rows = list(enumerate(texts))
     found = scan_licences(documents(spark, rows), threshold=threshold)
     assert in_any_order(found) == in_any_order(brute_force(rows, threshold))
 
 
+def test_notices_and_licences_as_they_stand_in_files(spark):
+    # The holders and the code are made up for the test.
+    bsd = longest("BSD-3-Clause").replace("Redistributions", "* Redistributions")
+    bsd = re.sub(r"(?i)copyright\sholders?", "Example College", bsd)
+    comment = textwrap.indent(longest("MIT").strip(), "// ")
+    cases = {
+        f"Copyright (c) Example College.\nAll rights reserved.\n\n{bsd}": "BSD-3-Clause",
+        f"{comment}\n" + "int total = add(total, next);\n" * 200: "MIT",
+        "Copyright 2024 Some Example and Friends Ltd. Released under the MIT License.": "MIT",
+        "/* SPDX-License-Identifier: MIT */\nint x;": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "SPDX-License-Identifier: LGPL-2.1": "LGPL-2.1",
+        "This work is licensed under CC BY-NC-SA 4.0, so share it.": "CC-BY-NC-SA-4.0",
+        "Licensed under a Creative Commons Attribution 3.0 International License.": None,
+        "This work is licensed under the Apache License, Version 1.1": None,
+        "This work is licensed under the\nExample License.": None,
+    }
+    for licence in ("GPL-1.0", "GPL-2.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "CC0-1.0"):
+        edited = textwrap.fill(replaced(longest(licence), *range(30, 900, 40)), 60)
+        cases[f"{prose(1, 4000)}\n{edited}\n{prose(2, 50)}"] = licence
+    found = scan_licences(documents(spark, enumerate(cases))).orderBy("doc_id").collect()
+    assert [row.licence for row in found] == list(cases.values())
+
+
 def test_files_paragraphs_lines_and_odd_rows(spark):
     comment = "\n".join(f"# {line}" for line in longest("BSD-3-Clause").splitlines())
     notices = "RELEASED under the *MIT* License\nLicensed under CC BY-NC 4.0."
     rows = [(1, None), (2, ""), (3, replaced(longest("ISC"), 4, 40)), (4, "all rights")]
     rows += [(5, f"{comment}\n\n{prose(1, 400)}"), (None, f"{prose(2, 100_000)}\n{notices}")]
-    rows += [(7, "All rights reserved here")] * 2
+    rows += [(7, "All rights reserved here")] * 2 + [(8, "Released under the MIT Licence")]
+    rows += [(9, "That work is licensed under the MIT License")]
     found = scan_licences(documents(spark, rows, ("licence", "size", "words"))).collect()
     assert {row.doc_id: (row.licence, row.licences) for row in found} == {
         1: (None, []),
@@ -66,8 +113,10 @@ def test_files_paragraphs_lines_and_odd_rows(spark):
         5: ("BSD-3-Clause", ["BSD-3-Clause"]),
         None: ("CC-BY-NC-4.0", ["CC-BY-NC-4.0", "MIT"]),
         7: ("LicenseRef-All-Rights-Reserved", ["LicenseRef-All-Rights-Reserved"]),
+        8: (None, []),
+        9: ("MIT", ["MIT"]),
     }
-    assert [row.dice for row in found if row.doc_id == 7] == [0.8]
+    assert {row.doc_id: row.dice for row in found if row.doc_id in (7, 9)} == {7: 1, 9: 6 / 7}
 
 
 def test_no_documents_or_no_templates(spark):
