@@ -6,6 +6,10 @@ zero, so the model that goes to the executors is small.
 
 Each feature is first scaled by how unevenly it falls between toxic and clean rows (Wang and
 Manning, "Baselines and Bigrams", 2012), so that a few telling words outweigh many common ones.
+
+A long text is judged by its worst window of words, since over a whole book the small weights of
+harmless features would add up to anything. The odds of that window are divided by the number of
+windows that the text is long, as among many one is bound to look bad by chance.
 """
 
 import math
@@ -18,7 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfhourly.llm.arrays import HashSet, distinct_per_row, in_portions, portions
+from halfhourly.llm.arrays import (
+    HashSet,
+    distinct_per_row,
+    in_portions,
+    offsets_of,
+    portions,
+    ranges,
+)
 from halfhourly.llm.frames import stored
 from halfhourly.llm.words import Words
 
@@ -41,6 +52,10 @@ class Features:
     stem_bytes: tuple[int, ...] = (4, 5, 6, 7)
     max_count: int = 2
 
+    @property
+    def per_word(self) -> int:
+        return len(self.shapes) + len(self.stem_bytes)
+
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit features of all texts end to end, and the offsets at which the texts begin."""
         words = Words.without_punctuation(texts)
@@ -105,11 +120,15 @@ def fit(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()
     return Model(settings.features, np.frombuffer(hashes, np.uint32), np.frombuffer(weights), bias)
 
 
-def with_toxicity(documents: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:
+def with_toxicity(
+    documents: DataFrame, model: Model, threshold: float = 0.3, window_words: int = 512
+) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, and ``predicted`` (0 or 1).
 
-    Rows are scored where they lie, repeated ones each. A null or empty text has no features and
-    gets the score of the bias. Other columns stay, except those of these two names.
+    A text of over ``window_words`` is scored in windows that overlap by half and cover all of it,
+    so that length alone makes nothing toxic. Rows are scored where they lie, repeated ones each. A
+    null or empty text has no features and gets the score of the bias. An empty table stays empty.
+    Other columns stay, except those of these two names.
     """
     features, bias = model.features, model.bias
     shared = documents.sparkSession.sparkContext.broadcast((model.hashes, model.weights))
@@ -119,19 +138,34 @@ def with_toxicity(documents: DataFrame, model: Model, threshold: float = 0.3) ->
         known, weights = HashSet(shared.value[0]), shared.value[1]
         for texts in batches:
             for rows in portions(texts, _PORTION_BYTES):
-                hashes, offsets = features.of(texts[rows])
-                found, places = known.find(hashes)
-                offsets = np.searchsorted(found, offsets)
-                places, offsets = distinct_per_row(places, offsets, features.max_count)
-                owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-                margins = bias + np.bincount(owners, weights[places], len(offsets) - 1)
-                yield pa.array(0.5 + 0.5 * np.tanh(margins / 2))
+                sums = _evidence(texts[rows], features, known, weights, window_words)
+                yield pa.array(0.5 + 0.5 * np.tanh((bias + sums) / 2))
 
     # Marked so that a filter on the score does not make Spark compute it a second time.
     scored = documents.withColumn("score", score.asNondeterministic()(F.make_valid_utf8("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _evidence(
+    texts: pa.Array, features: Features, known: HashSet, weights: np.ndarray, window_words: int
+) -> np.ndarray:
+    """What each text's worst window adds to its log odds. The last window ends with the text."""
+    hashes, offsets = features.of(texts)
+    width, stride = (features.per_word * n for n in (window_words, -(-window_words // 2)))
+    surplus = np.maximum(np.diff(offsets) - width, 0)
+    n_windows = 1 - (-surplus // stride)
+    owners = np.repeat(np.arange(len(texts)), n_windows)
+    starts = offsets[owners] + np.minimum(stride * ranges(0, n_windows), surplus[owners])
+
+    found, places = known.find(hashes)
+    first, end = np.searchsorted(found, [starts, np.minimum(starts + width, offsets[owners + 1])])
+    in_windows = places[ranges(first, end - first)], offsets_of(end - first)
+    places, bounds = distinct_per_row(*in_windows, features.max_count)
+    windows = np.repeat(np.arange(len(starts)), np.diff(bounds))
+    sums = np.bincount(windows, weights[places], len(starts))
+    return np.maximum.reduceat(sums, offsets_of(n_windows)[:-1]) - np.log1p(surplus / width)
+
+
 def _sample(documents: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
     """The bounded sample: ``text`` and ``toxic``, and the ``draw`` that put them in order."""
     drawn = (

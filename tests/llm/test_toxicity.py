@@ -1,8 +1,11 @@
+import math
 import os
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from halfhourly.llm import queries, toxicity
@@ -49,6 +52,76 @@ def test_odd_rows_are_scored_and_the_whole_text_counts(spark, model):
     assert [(row.predicted, row.draw) for row in scored if row.doc_id == 4] == [(1, "draw")] * 2
 
 
+def plain_ftrl(rows, labels, scales, chosen):
+    """Algorithm 1 of the paper, a coordinate at a time."""
+    z, n = [0.0] * len(scales), [0.0] * len(scales)
+    bias, bias_n = math.log((sum(labels) + 1) / (labels.count(0) + 9)), 0.0
+
+    def weight(i, passes):
+        if abs(z[i]) <= passes * chosen.l1:
+            return 0.0
+        rate = (chosen.beta + math.sqrt(n[i])) / chosen.alpha + passes * chosen.l2
+        return -(z[i] - math.copysign(passes * chosen.l1, z[i])) / rate
+
+    order = np.random.default_rng(0)
+    for passes in range(1, chosen.epochs + 1):
+        for number in order.permutation(len(rows)):
+            x = {i: scales[i] * count for i, count in zip(*rows[number], strict=True)}
+            w = {i: weight(i, passes) for i in x}
+            error = 1 / (1 + math.exp(-bias - sum(w[i] * x[i] for i in x))) - labels[number]
+            for i in x:
+                g = error * x[i]
+                z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / chosen.alpha * w[i]
+                n[i] += g * g
+            bias_n += error * error
+            bias -= chosen.alpha * error / (chosen.beta + math.sqrt(bias_n))
+    return [weight(i, chosen.epochs) for i in range(len(scales))], bias
+
+
+def test_the_weights_are_those_of_plain_ftrl():
+    draw, chosen = np.random.default_rng(1), toxicity.Settings(min_steps=0)
+    rows = [(draw.permutation(40)[:6], draw.integers(1, 3, 6)) for _ in range(150)]
+    marks, scales = [int(min(places) < 2) for places, _ in rows], draw.uniform(0.1, 1, 40)
+    weights, bias = toxicity._ftrl_proximal(rows, marks, scales, chosen)
+    expected_weights, expected_bias = plain_ftrl(rows, marks, scales, chosen)
+    assert [*weights, bias] == pytest.approx([*expected_weights, expected_bias])
+    assert 2 <= np.count_nonzero(weights) < 40
+
+
+def test_the_sample_corpus_is_scored_as_by_a_plain_sum_over_windows(spark, small_tables):
+    docs = queries.read(spark, small_tables, "documents")
+    fitted = queries.toxicity_model(spark, docs, small_tables)
+    weights = dict(zip(fitted.hashes.tolist(), fitted.weights, strict=True))
+
+    def score(text):
+        by_word = fitted.features.of(pa.array([text]))[0].reshape(-1, fitted.features.per_word)
+        surplus = max(len(by_word) - 512, 0)
+        windows = (by_word[at : at + 512] for at in [*range(0, surplus, 256), surplus])
+        counts = (Counter(window.ravel().tolist()) for window in windows)
+        worst = max(sum(weights.get(f, 0) * min(n, 2) for f, n in own.items()) for own in counts)
+        odds = math.exp(fitted.bias + worst) / (1 + surplus / 512)
+        return odds / (1 + odds)
+
+    found = dict(queries.toxicity_scores(spark, small_tables).select("doc_id", "score").collect())
+    assert found == pytest.approx({row.doc_id: score(row.text) for row in docs.collect()})
+
+
+def test_length_alone_makes_no_book_toxic_and_hides_no_toxic_passage(spark):
+    larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = queries.read(spark, larger, "documents")
+    unseen = docs.join(queries.read(spark, larger, "labels"), "doc_id").where(queries.is_held_out())
+    rows = sorted(unseen.select("doc_id", "toxic", "text").collect())
+    clean = [row.text for row in rows if not row.toxic]
+    passage = " ".join(sorted((row.text for row in rows if row.toxic), key=len)[:3])
+    books = ["\n".join(random.Random(n).sample(clean, 400))[:500_000] for n in range(20)]
+    books += [f"{book[:250_000]} {passage} {book[250_000:]}" for book in books]
+
+    fitted = queries.toxicity_model(spark, docs, larger)
+    scored = toxicity.with_toxicity(documents(spark, enumerate(books)), fitted)
+    flagged = {row.doc_id for row in scored.where("predicted = 1").select("doc_id").collect()}
+    assert len(flagged & {*range(20)}) <= 1 and flagged >= {*range(20, 40)}
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, prose(1, 20))])
     model = toxicity.fit(docs, labels(spark, []))
