@@ -5,8 +5,7 @@ The scheme is that of Fernandez de la Vega and Lueker (1981):
 1. Sort the large lengths, cut them into groups of equal cardinality, and round each up to the
    longest of its group.
 2. With so few sizes left, solve for how often to use each configuration of a bin.
-3. Put actual lengths in the place of the rounded ones. What that frees goes to each bin's shortest
-   slot, which is filled last, by best fit, so that the room lost to rounding is won back.
+3. Put actual lengths in the place of the rounded ones, in every slot.
 4. Add the small lengths, and the large ones that rounding the solution left over, by best fit.
 
 Bins with the same contents are handled as one run, so time and memory depend on the capacity and
@@ -47,9 +46,17 @@ class _Run(NamedTuple):
 
 
 def plan_bins(
-    histogram: Mapping[int, int], capacity: int, n_groups: int = 256, small_share: float = 0.125
+    histogram: Mapping[int, int],
+    capacity: int,
+    n_groups: int = 256,
+    small_share: float = 0.125,
+    refit_last_slot: bool = False,
 ) -> list[Placement]:
-    """Place all items. A length up to ``small_share`` of the capacity is small."""
+    """Place all items. A length up to ``small_share`` of the capacity is small.
+
+    Rounding costs about one bin in ``n_groups``. With few groups, ``refit_last_slot`` wins most of
+    that back, by leaving each configuration's shortest slot to best fit.
+    """
     if any(not 0 < length <= capacity for length in histogram):
         raise ValueError(f"lengths must be between 1 and {capacity}")
     large = {n: count for n, count in histogram.items() if small_share * capacity < n < capacity}
@@ -58,8 +65,8 @@ def plan_bins(
     demands = [sum(count for _, count in groups[size]) for size in sizes]
     runs = []
     for configuration, n_bins in _configurations(sizes, demands, capacity):
-        slots = [groups[size] for size in configuration[:-1] or configuration]
-        runs += _substituted(slots, n_bins, capacity)
+        slots = configuration[: max(len(configuration) - refit_last_slot, 1)]
+        runs += _substituted([groups[size] for size in slots], n_bins, capacity)
 
     left = Counter(histogram)
     for run in runs:

@@ -30,7 +30,8 @@ def token_pieces(
     ``ids`` as little-endian unsigned 32-bit numbers. All pieces but the first are full.
 
     A null or empty text is the one id ``end_id``. Ids may be null, and a repeated row is encoded
-    again. Bytes that are not UTF-8 are encoded as U+FFFD. Other columns are ignored.
+    again. Bytes that are not UTF-8 are encoded as U+FFFD. An empty table gives no pieces. Other
+    columns are ignored.
     """
     vocabulary = read_vocabulary(vocabulary_path)
     new_encoder = partial(Encoder, vocabulary, has_stable_positions(vocabulary))

@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from halfhourly.llm import packing, queries
+from halfhourly.llm import bin_plan, packing, queries
 from halfhourly.llm.bin_plan import linear_groups, plan_bins
 from halfhourly.llm.tokens import read_vocabulary
 from tests.llm.corpus import documents, in_any_order, prose, sample_rows
@@ -72,10 +73,41 @@ def test_mixed_lengths_come_within_half_a_percent_of_the_lower_bound():
 def test_room_lost_to_rounding_is_won_back_without_tiny_items():
     draw = random.Random(0)
     lengths = [draw.randint(40, 700) for _ in range(30_000)]
-    n_bins = count_valid_bins(planned(Counter(lengths), 1024, n_groups=64), 1024)
+    placed = planned(Counter(lengths), 1024, n_groups=64, refit_last_slot=True)
+    n_bins = count_valid_bins(placed, 1024)
     assert n_bins <= 1.005 * sum(lengths) / 1024
 
 
+def test_best_fit_sees_only_small_items_and_what_rounding_the_solution_left(monkeypatch):
+    seen, best_fit = Counter(), bin_plan._best_fit
+
+    def noting(runs, histogram, capacity):
+        seen.update(histogram)
+        return best_fit(runs, histogram, capacity)
+
+    monkeypatch.setattr(bin_plan, "_best_fit", noting)
+    plan_bins(dict.fromkeys(range(1, 96), 10_000), 96, n_groups=16)
+    assert all(seen[length] == 10_000 for length in range(1, 13))
+    # Each of the 16 configurations can lose one bin, which holds at most seven large items.
+    assert sum(seen[length] for length in range(13, 96)) <= 16 * 7
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(1, 30), max_size=10))
+def test_small_cases_come_within_one_bin_of_the_exhaustive_optimum(lengths):
+    @cache
+    def fewest(done: int, rooms: tuple) -> int:
+        if done == len(lengths):
+            return len(rooms)
+        length = lengths[done]
+        others = [rooms[:at] + rooms[at + 1 :] for at in range(len(rooms) + 1)]
+        choices = zip((*rooms, 30), others, strict=True)
+        after = {tuple(sorted((*rest, room - length))) for room, rest in choices if room >= length}
+        return min(fewest(done + 1, each) for each in after)
+
+    assert 0 <= count_valid_bins(planned(Counter(lengths), 30), 30) - fewest(0, ()) <= 1
+
+
 def test_the_size_of_a_plan_does_not_follow_the_number_of_items():
     assert len(plan_bins({length: 10**11 + length for length in range(1, 129)}, 128)) < 2000
 
