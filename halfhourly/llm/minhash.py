@@ -8,7 +8,8 @@ Buckets are never expanded into pairs. The buckets that have the same smallest m
 *circle*, whose texts meet in a task, where a search compares only documents that are not yet
 connected. A circle too large for a task is cut into blocks. A large family of near copies is then
 joined through a few members that go to every block, and documents that merely share a passage are
-ruled out by counting shingles. Only what remains has to meet every block.
+ruled out by counting shingles, as are whole families that stay under the threshold from each other.
+Only what remains has to meet every block.
 """
 
 import math
@@ -20,7 +21,7 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfhourly.llm.arrays import (
@@ -34,7 +35,7 @@ from halfhourly.llm.arrays import (
     ranges,
 )
 from halfhourly.llm.components import smallest_reachable
-from halfhourly.llm.frames import stored, unused_name, utf8
+from halfhourly.llm.frames import column_named, stored, unused_name, utf8
 from halfhourly.llm.words import Words
 from halfhourly.operators.lookup import salted_lookup
 
@@ -83,7 +84,7 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings()) -> Da
 
     A row without words (null or blank text) or without an id is linked with nothing, and is kept.
     A repeated row gets its result twice. Different texts under one id may be joined through that
-    id. Other columns are ignored.
+    id. Texts of any length count whole. An empty table gives no rows. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     signed = stored(texts.mapInArrow(partial(_sign, settings=settings), _SIGNATURES), "signatures")
@@ -110,7 +111,7 @@ def drop_near_duplicates(documents: DataFrame, settings: Settings = Settings())
     kept = documents.join(stored(dropped, "duplicates").hint("merge"), "doc_id", "anti")
     digest = unused_name(documents, "_digest")
     once = kept.withColumn(digest, F.xxhash64("text")).dropDuplicates(["doc_id", digest])
-    return once.select(*(f"`{name}`" for name in documents.columns))
+    return once.select(*map(column_named, documents.columns))
 
 
 def _table_keys(sets: DataFrame) -> DataFrame:
@@ -185,14 +186,52 @@ def _without_loners(members: DataFrame, settings: Settings) -> DataFrame:
     return stored(members.join(loners, "node", "anti"), "contenders")
 
 
-def _links_across_blocks(members: DataFrame, sizes: DataFrame, settings: Settings) -> DataFrame:
-    """Let the members outside a circle's main component meet each of its blocks."""
+def _without_strangers(members: DataFrame, sizes: DataFrame, settings: Settings) -> DataFrame:
+    """Drop the members that can't be similar enough to any of their circle with another label.
+
+    Two such sets have in common at most the shingles that occur under several labels, and their
+    union holds all others of both. That is decided on counts alone, before any text is copied.
+    """
+    members = members.withColumn("member", F.xxhash64("node", "text"))
+    texts = members.select("member", "label", "text").distinct()
+    listed = partial(_list_shingles, width=settings.shingle_words)
+    shingles = texts.mapInArrow(listed, "member long, label long, size long, shingle long")
+    shingles = stored(shingles, "shingles")
+    is_shared = (F.min("label") != F.max("label")).alias("is_shared")
+    counts = shingles.groupBy("shingle").agg(is_shared, F.count("*").alias("n_rows"))
+    counts = stored(counts.where("is_shared"), "shared-shingles")
+    shared = salted_lookup(shingles, counts[["shingle"]], "shingle", how="inner", counts=counts)
+    overlaps = shared.groupBy("member", "size").agg(F.count("*").alias("n_shared"))
+    members = members.join(stored(overlaps, "overlaps"), "member")
+
+    fewest = members.groupBy("leader", "label").agg(F.expr("min(size - n_shared) AS n_own"))
+    place = F.row_number().over(Window.partitionBy("leader").orderBy("n_own", "label"))
+    first_two = fewest.withColumn("place", place).where("place <= 2").groupBy("leader")
+    rivals = first_two.agg(F.collect_list(F.struct("n_own", "label")).alias("rivals"))
+    members = salted_lookup(members, rivals, "leader", _ROWS_PER_SHARE, "inner", sizes)
+    nearest = F.array_min(F.filter("rivals", lambda rival: rival["label"] != F.col("label")))
+    least_union = F.col("size") + nearest["n_own"]
+    kept = members.where(F.col("n_shared") >= (settings.threshold - 1e-9) * least_union)
+    return stored(kept.drop("member", "size", "n_shared", "rivals"), "contenders")
+
+
+def _main_components(members: DataFrame, settings: Settings) -> DataFrame:
+    """For each circle of several components, its ``main`` one and the blocks that the rest fill."""
     weights = members.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
     mains = weights.groupBy("leader").agg(
         F.max(F.struct("weight", "label"))["label"].alias("main"),
         F.ceil((F.sum("weight") - F.max("weight")) / settings.block_bytes).alias("n_loose"),
     )
-    mains = mains.where("n_loose > 0")
+    return stored(mains.where("n_loose > 0"), "main-components")
+
+
+def _links_across_blocks(members: DataFrame, sizes: DataFrame, settings: Settings) -> DataFrame:
+    """Let the members outside a circle's main component meet each of its blocks."""
+    mains = _main_components(members, settings)
+    # One block of them merely doubles what is shuffled. More would multiply it.
+    if not mains.where("n_loose > 1").isEmpty():
+        members = _without_strangers(members, sizes, settings)
+        mains = _main_components(members, settings)
     members = salted_lookup(members, mains, "leader", _ROWS_PER_SHARE, "inner", sizes)
     n_blocks, n_loose = F.col("n_blocks"), F.col("n_loose")
     as_host = F.transform(_all_blocks(n_loose), lambda row: row * n_blocks + _own_block(n_blocks))
@@ -230,8 +269,9 @@ def _list_shingles(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa
     for batch in in_portions(batches, "text", _PORTION_BYTES):
         shingles, offsets = _shingle_sets(batch["text"], width)
         sizes = np.diff(offsets)
-        columns = [np.repeat(each, sizes) for each in (batch["node"].to_numpy(), sizes)]
-        yield pa.record_batch([*columns, shingles.view(np.int64)], ["node", "size", "shingle"])
+        owners = batch.drop_columns("text").append_column("size", pa.array(sizes))
+        rows = owners.take(np.repeat(np.arange(len(batch)), sizes))
+        yield rows.append_column("shingle", pa.array(shingles.view(np.int64)))
 
 
 def _half_keys(shingles: np.ndarray, offsets: np.ndarray, settings: Settings) -> np.ndarray:
