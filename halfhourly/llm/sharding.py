@@ -52,7 +52,7 @@ def with_shards(rows: DataFrame, key: str, n_shards: int, row_id: str | None = N
     shard nor such a key has to fit in a task.
 
     Rows with equal or null keys share a shard. Those with equal ids too get adjacent slots in
-    either order. Other columns stay, except those of these two names.
+    either order. An empty table stays empty. Other columns stay, except those of these two names.
     """
     # The default is never used. It spares the join below a null filter that would hash again.
     sharded = rows.withColumn("shard", F.coalesce(shard_of(key, n_shards), F.lit(0)))

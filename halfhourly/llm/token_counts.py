@@ -42,8 +42,8 @@ def count_tokens(
     """One row per row of ``documents``: ``doc_id``, ``n_bytes`` and ``n_tokens``.
 
     The count is that of the whole text encoded at once, with no special tokens added. A null text
-    is empty. Bytes that are not UTF-8 are encoded as U+FFFD. Ids may be null or repeated, and
-    other columns are ignored.
+    is empty. Bytes that are not UTF-8 are encoded as U+FFFD. Ids may be null or repeated. An empty
+    table gives no rows, and other columns are ignored.
     """
     if min(chunk_bytes, overlap_bytes) < 4:
         raise ValueError("a chunk and an overlap must hold at least one character of four bytes")

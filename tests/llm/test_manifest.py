@@ -1,7 +1,6 @@
 import hashlib
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -23,7 +22,8 @@ def row(doc_id, source="web", text=None):
 
 
 def results(verified):
-    return in_any_order((*each[:4], [*map(tuple, each[4])], *each[5:]) for each in verified.collect())
+    rows = verified.collect()
+    return in_any_order((*each[:4], [*map(tuple, each.proof)], *each[5:]) for each in rows)
 
 
 def test_the_sample_corpus_matches_the_plain_rules(spark, small_tables):

@@ -7,9 +7,9 @@ import pytest
 import corpus_pipeline
 from halfhourly.llm import queries
 from halfhourly.llm.frames import stored
-from tests.llm.corpus import documents, prose, replaced
+from tests.llm.corpus import documents, in_any_order, prose, replaced
 
-EXTRA = ("row", "score", "kept", "repeats", "leaks", "length")
+EXTRA = ("row", "score", "kept", "repeats", "leaks", "length", "a.`b")
 
 
 def write_folder(folder, labels, items):
@@ -45,6 +45,21 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert tuple(outputs["decontamination"][100]) == (100, None, *EXTRA)
 
 
+def test_repeated_rows_null_ids_and_very_long_texts_pass_through(spark, tmp_path):
+    passage, book = prose(900, 60), prose(901, 100_000)
+    rows = [(1, prose(1, 70))] * 2 + [(None, prose(2, 70)), (None, None)]
+    rows += [(3, f"{book}\n{passage}"), (4, f"{passage} end")]
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    folder = write_folder(tmp_path, {}, [prose(902, 20)])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, folder), name)
+
+    left = [*rows[1:4], (3, f"{book}\n"), (4, " end")]
+    assert in_any_order(docs) == in_any_order((n, text, text and len(text)) for n, text in left)
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder)
+    assert pieces.where("piece = 0").count() == len(left)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     folder = write_folder(tmp_path, {}, [])
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")

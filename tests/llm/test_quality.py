@@ -110,7 +110,7 @@ def test_held_out_documents_are_judged_well_and_their_labels_unused(spark, mediu
     labels = pa.table({"doc_id": list(truth), "quality": flipped})
     pq.write_table(labels, tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(table_path(medium_tables, "documents"))
-    again = {row.doc_id: row.score for row in queries.quality_scores(spark, str(tmp_path)).collect()}
+    again = dict(queries.quality_scores(spark, str(tmp_path)).select("doc_id", "score").collect())
     assert again == pytest.approx({row.doc_id: row.score for row in rows}, abs=1e-6)
 
 
