@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever their names. Every stage reads texts
+of any length whole, accepts null ids and texts, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,24 +11,32 @@ from pyspark.sql import functions as F
 from halfhourly.llm import decontamination, minhash, queries, repeats, toxicity
 from halfhourly.llm.frames import stored
 
-PASSAGE_WORDS = 50
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted to the folder's labels, rejects. Rows without text stay."""
+    """Drop what a classifier, fitted to the folder's labels, rejects.
+
+    Rows without text stay. Repeated rows stay or go together, and a long one by its worst part.
+    """
     model = queries.toxicity_model(spark, docs, sf_dir)
     scored = toxicity.with_toxicity(docs.select("text", F.struct("*").alias("row")), model)
     return scored.where("predicted = 0 OR nvl(text, '') = ''").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id among texts whose five-word shingles are 80% alike. Blank rows stay."""
+    """Keep the smallest id among texts whose five-word shingles are 80% alike.
+
+    Blank rows and rows without an id are like no other, and stay. A repeated row stays once.
+    """
     return minhash.drop_near_duplicates(docs, minhash.Settings(shingle_words=5, threshold=0.8))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every occurrence of a repeated passage, and drop a document that had nothing else."""
-    cut = repeats.drop_repeated_passages(docs, PASSAGE_WORDS)
+    """Cut every occurrence of a repeated passage, and drop a document that had nothing else.
+
+    That includes both copies of a repeated row of enough words; shorter and null texts stay. Where
+    there is an ``n_chars`` greater than what is left, it is lowered to that.
+    """
+    cut = repeats.drop_repeated_passages(docs, queries.PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return cut
     n_chars = F.when(F.length("text") < F.col("n_chars"), F.length("text"))
@@ -35,12 +44,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Rows without text stay."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Rows without text stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece's token ids and place in a sequence. A row without text is one closing id."""
+    """Each piece's token ids and place in a sequence.
+
+    A row without text is one closing id, a long one several pieces, and a repeated one is packed
+    each time.
+    """
     return queries.pack_documents(docs, with_ids=True)
 
 

@@ -77,7 +77,7 @@ def outline(text: str) -> Value | None:
 
 
 def canonical(text: str, value: Value) -> str:
-    """A value of the text with sorted keys, no spacing, and one spelling of each string or number."""
+    """A value with sorted keys, no spacing, and one spelling of each string and number."""
     parts, pending = [], [value]
     while pending:
         if isinstance(item := pending.pop(), str):

@@ -92,7 +92,7 @@ def audit_runs(launches: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def overdue_closings(openings: DataFrame, fetched: DataFrame) -> DataFrame:
-    """From the requests that a broken-off pass completed, the records of the runs that had ended."""
+    """From the requests that a broken-off pass completed, the records of the runs that ended."""
     launches = openings.where(F.col("status") == INTERRUPTED)
     launches = launches.selectExpr(*LAUNCH_COLUMNS, "pass_no", "n_planned AS n_due")
     records = audit_runs(launches, stop_at_first_failure(fetched))

@@ -32,7 +32,7 @@ def filing_day(filed: str) -> Column:
 
 @dataclass(frozen=True)
 class Receipts:
-    """What one ``feed``, or any, sent from ``start`` until just before ``end``, if those are set."""
+    """What one ``feed``, or any, sent from ``start`` until just before ``end``, where given."""
 
     feed: Feed | None = None
     start: datetime | None = None

@@ -101,7 +101,8 @@ class AppendOnlyTable:
 
     def superseded(self, wanted: Wanted = None) -> list[str]:
         """The paths of the segments that compactions have replaced."""
-        return [f"{self.path}/{path}" for each in self._listings(wanted) for path in each.superseded]
+        listings = self._listings(wanted)
+        return [f"{self.path}/{path}" for each in listings for path in each.superseded]
 
     def expire(self, wanted: Wanted = None) -> list[str]:
         """Remove the superseded segments that this process wrote, once no reader still uses them.

@@ -119,7 +119,8 @@ def test_a_bloom_filter_keeps_its_size_and_misses_no_key(spark, n_keys, most_str
 
 def test_models_that_share_a_parse_keep_exactly_their_own_rows(spark):
     now = "2025-07-01T00:00Z"
-    members = [samples.region(1), samples.region(2, "?", wind=1), samples.region(3, wind="?", gas=1)]
+    region = samples.region
+    members = [region(1), region(2, "?", wind=1), region(3, wind="?", gas=1)]
     members += [None, {"regionid": 4, "generationmix": [None, None]}, {"generationmix": 7}]
     odd = (feeds.REGIONAL, now, data(samples.regions(now, *members), samples.regions(now)))
     stored = samples.snapshots(spark, odd, *awkward.RESPONSES)

@@ -39,9 +39,10 @@ def canonical_of(text: str) -> str:
 
 @given(VALUES)
 def test_the_canonical_text_is_the_same_value_however_it_was_spelled(value):
-    plain, other = json.dumps(value), json.dumps(value, indent=1, sort_keys=True, ensure_ascii=False)
+    plain = json.dumps(value)
+    other = json.dumps(value, indent=1, sort_keys=True, ensure_ascii=False)
     assert canonical_of(plain) == canonical_of(other)
-    again, original = (json.loads(text, parse_float=Decimal) for text in (canonical_of(plain), plain))
+    again, original = (json.loads(t, parse_float=Decimal) for t in (canonical_of(plain), plain))
     assert again == original
 
 
@@ -99,7 +100,8 @@ def test_contents_are_equal_exactly_if_they_are_the_same_value(spark):
 
 def test_records_come_back_whole_at_any_depth_and_with_every_digit(spark):
     spelled = [nested(1200, "1", " "), '{"b": 1.00000000000000001e0, "a": "]"}', "null", "2E400"]
-    payloads = [f'{{"x": [0], "data": [ {" , ".join(spelled)}\n]}}', '{"data": [{"b": 1.50, "a": 2}]}']
+    payloads = [f'{{"x": [0], "data": [ {" , ".join(spelled)}\n]}}']
+    payloads += ['{"data": [{"b": 1.50, "a": 2}]}']
     payloads += ['{"data": {"a": 1e0}}', '{"data": [1e0', "[1e0]"]
     table = stored(spark, payloads)
     assert rows(feed_records(table, feeds.IMBALANCE), "id", "record_no", "record") == [

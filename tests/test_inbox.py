@@ -13,7 +13,7 @@ from tests import samples
 from tests.samples import launch, rows
 from tests.test_transports import request_table
 
-FIRST_DAY = date(2024, 1, 1)
+FIRST_DAY, STARTED = date(2024, 1, 1), "2024-02-01T00:00Z"
 
 
 @pytest.fixture
@@ -60,7 +60,7 @@ def test_a_killed_job_loses_no_response_and_is_resumed_without_asking_twice(
 ):
     def days(run_id, first, last):
         bounds = f"2024-01-{first}", f"2024-01-{last}"
-        return launch(run_id, "elexon_range", *bounds, endpoint="imbalance", now="2024-02-01T00:00Z")
+        return launch(run_id, "elexon_range", *bounds, endpoint="imbalance", now=STARTED)
 
     launches = samples.launches(spark, days(1, 11, 15), days(2, 21, 22))
     with monkeypatch.context() as killed, pytest.raises(Exception, match="exited unexpectedly"):
@@ -72,7 +72,7 @@ def test_a_killed_job_loses_no_response_and_is_resumed_without_asking_twice(
     assert rows(restarted.resume(), "run_id", "seq") == [(1, 4), (1, 5)]
     restarted.recover()
     assert sorted(sent.read_text().split()) == ["11", "12", "13", "14", "15", "21", "22"]
-    assert rows(lake.log.read(), "run_id", "seq") == [*((1, n) for n in range(1, 6)), (2, 1), (2, 2)]
+    assert rows(lake.log.read(), "run_id", "seq") == [*zip([1] * 5, range(1, 6)), (2, 1), (2, 2)]
     assert rows(restarted.audit(), "run_id", "pass_no", "status", "n_planned") == [
         (1, 1, "interrupted", 5),
         (1, 2, "ok", 2),
