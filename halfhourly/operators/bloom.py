@@ -1,9 +1,7 @@
 """Testing rows against a set of keys of any size, through a filter whose size is fixed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,42 +19,45 @@ class BloomFilter:
     """A blocked Bloom filter: a key picks one block, and sets one bit in each of its eight words.
 
     The filter is a table with a row per block that has any bit set. So it is tiny while there are
-    few keys, and never has more than ``n_blocks`` rows per group, which makes it safe to broadcast.
+    few keys, and never has more than ``n_blocks`` rows, which makes it safe to broadcast.
     """
 
     blocks: DataFrame
     key: str
-    by: tuple[str, ...]
     n_blocks: int
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, key: str, by: Sequence[str] = (), n_blocks: int = N_BLOCKS
-    ) -> "BloomFilter":
-        """The filter of a column's values; ``by`` gives each of a few groups one of its own.
+    def per_group[Group](
+        cls, rows: DataFrame, key: str, groups: Mapping[Group, Column], n_blocks: int = N_BLOCKS
+    ) -> "dict[Group, BloomFilter]":
+        """For each of a few disjoint ``groups`` of rows, the filter of a column's values.
 
-        Each task sets the bits of its own keys, and only its blocks are shuffled.
+        All are built in one pass. Each task sets its own keys' bits, and shuffles only blocks.
         """
-        words = (F.bit_or(bit).alias(word) for word, bit in _bits(key).items())
-        blocks = rows.groupBy(*by, _block(key, n_blocks)).agg(*words)
-        return cls(checkpointed(blocks), key, tuple(by), n_blocks)
+        number = F.coalesce(*(F.when(is_own, n) for n, is_own in enumerate(groups.values())))
+        grouped = rows.withColumn("_group", number).where("_group IS NOT NULL")
+        words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in _bits(key).items())
+        blocks = checkpointed(grouped.groupBy("_group", _block(key, n_blocks)).agg(*words))
+        return {
+            group: cls(blocks.where(f"_group = {n}").drop("_group"), key, n_blocks)
+            for n, group in enumerate(groups)
+        }
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column that is true for all rows with a key of the set, and for a few others."""
         placed = rows.select("*", _block(self.key, self.n_blocks))
-        joined = placed.join(F.broadcast(self.blocks), [*self.by, "_block"], "left")
-        are_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(self.key).items())
-        is_member = F.coalesce(reduce(and_, are_set), F.lit(False))
-        return joined.select(*rows.columns, is_member.alias(name))
+        joined = placed.join(F.broadcast(self.blocks), "_block", "left")
+        are_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in _bits(self.key).items())
+        return joined.withColumn(name, F.expr(f"nvl({are_set}, false)")).drop("_block", *_WORDS)
 
 
 def _block(key: str, n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), n_blocks).alias("_block")
+    return F.expr(f"pmod(xxhash64(`{key}`), {n_blocks:d}) AS _block")
 
 
-def _bits(key: str) -> dict[str, Column]:
-    """The key's bit in each word, chosen by six bits of a second hash."""
+def _bits(key: str) -> dict[str, str]:
+    """SQL for the key's bit in each word, chosen by six bits of a second hash."""
     return {
-        word: F.expr(f"shiftleft(1L, int(shiftright(xxhash64(1, `{key}`), {6 * number}) & 63))")
+        word: f"shiftleft(1L, int(shiftright(xxhash64(1, `{key}`), {6 * number}) & 63))"
         for number, word in enumerate(_WORDS)
     }

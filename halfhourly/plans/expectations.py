@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfhourly import feeds
 from halfhourly.functions.clock import PERIODS_PER_DAY
@@ -24,6 +25,7 @@ from halfhourly.operators.checks import (
     UniqueCombination,
 )
 from halfhourly.operators.flatten import MAY_REPEAT
+from halfhourly.operators.frames import union_all
 from halfhourly.plans import staging
 from halfhourly.plans.calendar import CALENDAR, SPINE, SPINE_COLUMNS
 
@@ -87,12 +89,19 @@ def with_shared_receipts(snapshots: DataFrame, n_blocks: int = N_BLOCKS) -> Data
     Every grain includes that time, so the rows of any other snapshot can repeat only among
     themselves, which flattening sees without a shuffle. Shared times are found without reading
     payloads, and reach the scan as a Bloom filter per feed. So the plan is the same at any size,
-    and a snapshot that is marked in error only has its rows compared in vain.
+    and a snapshot that is marked in error only has its rows compared in vain. Snapshots of unknown
+    feeds, which no model reads, are left out.
     """
-    feed = ("source_name", "endpoint")
-    times = snapshots.where(feeds.any_of(feeds.FEEDS)).groupBy(*feed, "ingested_at").count()
-    shared = BloomFilter.of(times.where("count > 1"), "ingested_at", feed, n_blocks)
-    return shared.mark(snapshots, MAY_REPEAT)
+    times = snapshots.groupBy("source_name", "endpoint", "ingested_at").count().where("count > 1")
+    selectors = {feed: feed.selector for feed in feeds.FEEDS}
+    filters = BloomFilter.per_group(times, "ingested_at", selectors, n_blocks)
+
+    def marked(feed: feeds.Feed) -> DataFrame:
+        # As constants, these let Spark drop the other feeds' branches from a model's plan.
+        names = {"source_name": F.lit(feed.source), "endpoint": F.lit(feed.endpoint)}
+        return filters[feed].mark(snapshots.where(selectors[feed]), MAY_REPEAT).withColumns(names)
+
+    return union_all(map(marked, feeds.FEEDS))
 
 
 def _staging_checks(model: staging.StagingModel) -> Iterator[Check]:

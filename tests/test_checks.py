@@ -107,13 +107,14 @@ def test_repeats_are_found_within_and_across_snapshots(spark, n_blocks):
 
 @pytest.mark.parametrize("n_keys, most_strangers", [(0, 0), (3400, 0.02), (100_000, 1)])
 def test_a_bloom_filter_keeps_its_size_and_misses_no_key(spark, n_keys, most_strangers):
-    everyone = spark.range(n_keys + 20_000).selectExpr("id", "'a' AS kind")
-    bloom = BloomFilter.of(everyone.where(f"id < {n_keys}"), "id", ["kind"], n_blocks=64)
+    everyone = spark.range(n_keys + 20_000)
+    groups = {"first": everyone.id < n_keys, "others": everyone.id >= n_keys}
+    bloom = BloomFilter.per_group(everyone, "id", groups, n_blocks=64)["first"]
     assert bloom.blocks.count() == min(n_keys, 64)
-    marked = bloom.mark(everyone.union(everyone.replace("a", "b")), "is_known").where("is_known")
-    tallies = [f"count_if(id < {n_keys})", f"count_if(id >= {n_keys})", "count_if(kind = 'b')"]
-    n_members, n_strangers, n_of_other_kind = marked.selectExpr(*tallies).first()
-    assert (n_members, n_of_other_kind) == (n_keys, 0)
+    marked = bloom.mark(everyone, "is_known").where("is_known")
+    tallies = [f"count_if(id < {n_keys})", f"count_if(id >= {n_keys})"]
+    n_members, n_strangers = marked.selectExpr(*tallies).first()
+    assert n_members == n_keys
     assert n_strangers <= most_strangers * 20_000
 
 

@@ -102,8 +102,8 @@ def test_a_model_is_sent_only_its_own_feeds_bloom_filter(spark, several_files, p
     screened = expectations.with_shared_receipts(scan_snapshots(spark, several_files))
     for model in (staging.REGIONAL, staging.PORTAL_DEMAND):
         plan = plan_of(model.stage(screened, keep=["may_repeat"]))
-        assert re.search(rf"_word7.*\nCondition : .*endpoint#\d+ = {model.feed.endpoint}", plan)
-        assert "Exchange" not in operators(plan)
+        assert re.findall(r"_group#\d+ = (\d+)", plan) == [str(feeds.FEEDS.index(model.feed))]
+        assert [step for step in operators(plan) if "Exchange" in step] == ["BroadcastExchange"]
 
 
 def test_a_report_parses_only_the_feeds_that_it_needs(spark, small_tables, plan_of):
