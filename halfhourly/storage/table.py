@@ -7,7 +7,7 @@ manifest, which lists the current folder of each part, is published.
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +32,13 @@ class Table:
     """A table in a folder, with one writer at a time and any number of readers.
 
     A writer that goes on for long, such as a stream, removes what it wrote itself once fifty
-    versions have gone without it.
+    versions have gone without it. ``options`` are those of Spark's Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, object] | None = None):
         self.spark = spark
         self.path = path
+        self._options = options or {}
         self._manifests = Folder(spark, f"{path}/manifests")
 
     def exists(self) -> bool:
@@ -80,7 +81,7 @@ class Table:
     ) -> "Table":
         """Put ``rows`` in the place of all parts whose name passes a test, as theirs must."""
         version = self._version()
-        current = self._manifest(version)["parts"]
+        current = self._manifest(version)["parts"] if version else {}
         untouched = {name: folder for name, folder in current.items() if not is_replaced(name)}
         self._publish(version + 1, rows.schema, untouched | self._write(rows, part, gather))
         return self
@@ -100,13 +101,13 @@ class Table:
         folder = own_name("data")
         target = f"{self.path}/{folder}"
         if part is None:
-            rows.write.parquet(target)
+            rows.write.options(**self._options).parquet(target)
             return {_WHOLE: folder}
         rows = rows.withColumn(PART, part)
         if gather:
             cores = self.spark.sparkContext.defaultParallelism
             rows = rows.repartition(min(cores, _MAX_PART_WRITERS), PART)
-        rows.write.partitionBy(PART).parquet(target)
+        rows.write.options(**self._options).partitionBy(PART).parquet(target)
         names = [name for name in Folder(self.spark, target).names() if name.startswith(PART)]
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 

@@ -9,7 +9,8 @@ from halfhourly.jobs.landing import land_envelopes
 from halfhourly.plans.audits.snapshots import FEED, feed_health
 from halfhourly.session import scoped_setting
 from halfhourly.sources.snapshot_log import SnapshotLog
-from halfhourly.storage.folder import Folder
+from halfhourly.storage.seen_keys import DIGEST, SeenKeys, key_digest
+from halfhourly.storage.segments import SEGMENT, AppendOnlyTable
 from halfhourly.storage.table import Table
 from halfhourly.storage.upsert import upsert
 from halfhourly.streaming.control import for_each_batch, for_each_named_batch, read_once, resumable
@@ -22,8 +23,6 @@ _DISTINCT_SCHEMA = (
     "source_name string, endpoint string, payload_sha256 string, payload_bytes bigint, "
     "id bigint, ingested_at timestamp, payload string"
 )
-# Part of the stored layout of distinct snapshots.
-_CONTENT_BUCKETS = 128
 
 
 def start_landing(
@@ -42,39 +41,38 @@ def start_distinct_snapshots(
 ) -> list[StreamingQuery]:
     """Append each feed's payloads to a table the first time that they are seen.
 
-    The table's own hashes are the memory, so a copy is recognised however late it comes, no state
-    store grows without end, and a replayed batch adds only what it had not yet written.
-    It is filed in buckets by feed and hash, and a batch opens only those that it could match.
+    The memory is a stored set of digests beside the table. So a copy is recognised however late it
+    comes, no state store grows without end, and a batch opens no earlier payload's file. Digests
+    are noted only after their payloads' append, which a replayed batch completes under its name.
     """
-    table = f"{path}/table"
 
-    def append_unseen(batch: DataFrame) -> None:
+    def append_unseen(batch: DataFrame, name: str) -> None:
+        seen = SeenKeys(batch.sparkSession, f"{path}/seen")
         hashed = batch.withColumn("payload_sha256", F.sha2("payload", 256))
-        hashed = hashed.withColumn("bucket", F.pmod(F.xxhash64(*_CONTENT), _CONTENT_BUCKETS))
-        with read_once(hashed):
-            # An aggregate drops copies before the shuffle, where dropDuplicates on a stream would
-            # send every copy of a hot payload to one task.
-            first = F.min(F.struct("ingested_at", "id", "payload")).alias("first")
-            distinct = hashed.groupBy(*_CONTENT).agg(first, F.min("bucket").alias("bucket"))
-            unseen = distinct.join(_could_match(hashed, table), _CONTENT, "left_anti")
+        # An aggregate drops copies before the shuffle, where dropDuplicates on a stream would
+        # send every copy of a hot payload to one task.
+        first = F.min(F.struct("ingested_at", "id", *_CONTENT, "payload")).alias("first")
+        distinct = hashed.groupBy(key_digest(_CONTENT)).agg(first)
+        with read_once(distinct):
+            unseen = seen.unseen(distinct)
+            if unseen.isEmpty():
+                return
             size = "bigint(octet_length(first.payload)) AS payload_bytes"
-            rows = unseen.selectExpr(*_CONTENT, size, "first.*", "bucket")
-            rows.hint("rebalance", "bucket").write.parquet(table, "append", "bucket")
+            rows = distinct.join(unseen, DIGEST, "semi").selectExpr("first.*", size)
+            distinct_snapshots(batch.sparkSession, path).append(rows, name)
+            seen.add(unseen)
 
-    return [for_each_batch(resumable(snapshots, f"{path}/checkpoint", interval), append_unseen)]
+    return [for_each_named_batch(snapshots, f"{path}/checkpoint", interval, append_unseen)]
 
 
-def read_distinct_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """The table that ``start_distinct_snapshots`` appends to."""
-    return spark.read.schema(_DISTINCT_SCHEMA).parquet(f"{path}/table").drop("bucket")
+def distinct_snapshots(spark: SparkSession, path: str) -> AppendOnlyTable:
+    """The table of ``start_distinct_snapshots``, which others may stream or compact meanwhile."""
+    return AppendOnlyTable(spark, f"{path}/table", _DISTINCT_SCHEMA)
 
 
-def _could_match(batch: DataFrame, table: str) -> DataFrame:
-    """The stored contents in the buckets of a batch."""
-    spark = batch.sparkSession
-    buckets = {f"bucket={row.bucket}" for row in batch.select("bucket").distinct().collect()}
-    folders = [f"{table}/{name}" for name in Folder(spark, table).names() if name in buckets]
-    return spark.read.schema(_DISTINCT_SCHEMA).parquet(*folders).select(*_CONTENT)
+def read_distinct_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``start_distinct_snapshots`` has appended so far."""
+    return distinct_snapshots(spark, path).read().drop(SEGMENT)
 
 
 def start_feed_health(

@@ -14,6 +14,7 @@ from halfhourly.plans.envelopes import accepted_snapshots, refused_envelopes, va
 from halfhourly.plans.latest import latest_from
 from halfhourly.sources.raw import scan_snapshots, stream_snapshots
 from halfhourly.sources.tables import read_table, stream_table
+from halfhourly.storage.seen_keys import SeenKeys
 from halfhourly.streaming import landing
 from halfhourly.streaming.control import await_all, for_each_batch, resumable
 from halfhourly.streaming.marts import start_latest, start_marts
@@ -102,18 +103,38 @@ def test_distinct_snapshots(spark, inbox, path):
     assert stored.select(everything.columns).exceptAll(everything).isEmpty()
 
 
-def test_a_small_batch_of_snapshots_opens_only_its_own_bucket(spark, inbox, path):
+def test_a_batch_of_snapshots_opens_no_earlier_payloads(spark, inbox, path):
     def add(*responses):
         samples.add_responses(inbox, responses)
         await_all(landing.start_distinct_snapshots(stream_snapshots(spark, inbox), path))
         return set(Path(path).glob("table/*/*.parquet"))
 
-    (own,) = add(awkward.RESPONSES[0])
     stored = add(*awkward.RESPONSES)
     for file in stored:
-        if file.parent != own.parent:
-            file.write_text("damaged for the test, so that reading it would fail")
-    assert add(awkward.RESPONSES[0]) == stored
+        file.write_text("damaged for the test, so that reading it would fail")
+    assert stored and add(awkward.RESPONSES[0]) == stored
+    assert add(awkward.RESPONSES[0], (feeds.NATIONAL, awkward.LATE, "new")) > stored
+
+
+def test_a_stop_before_the_digests_are_noted_repeats_no_snapshot(spark, inbox, path, monkeypatch):
+    def catch_up():
+        await_all(landing.start_distinct_snapshots(stream_snapshots(spark, inbox), path))
+
+    def stop(*_):
+        raise InterruptedError("stopped")
+
+    samples.add_responses(inbox, awkward.RESPONSES[:25])
+    catch_up()
+    samples.add_responses(inbox, awkward.RESPONSES[20:], first_id=100)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(SeenKeys, "add", stop)
+        catch_up()
+    assert landing.distinct_snapshots(spark, path).compact() > 0
+    samples.add_responses(inbox, awkward.RESPONSES, first_id=200)
+    catch_up()
+    content = ["source_name", "endpoint", "payload"]
+    stored = landing.read_distinct_snapshots(spark, path)
+    assert_same_rows(stored[content], scan_snapshots(spark, inbox)[content].distinct())
 
 
 def test_landing(spark, inbox, lake):
