@@ -1,12 +1,15 @@
 """The stored staging layer: nine models, the calendar, and the report of their checks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfhourly.feeds import Feed
 from halfhourly.functions import clock
 from halfhourly.jobs.quality import CheckReport, run_checks
 from halfhourly.operators.checks import ERROR, PASS, WARN
-from halfhourly.operators.flatten import MAY_REPEAT
+from halfhourly.operators.flatten import LAYOUT, MAY_REPEAT
 from halfhourly.operators.frames import union_all
 from halfhourly.plans import staging
 from halfhourly.plans.calendar import CALENDAR, SPINE
@@ -15,7 +18,7 @@ from halfhourly.plans.latest import Resolution
 from halfhourly.plans.staging import StagingModel
 from halfhourly.session import concurrently
 from halfhourly.sources.snapshot_log import BY_DATE, Receipts, SnapshotLog, filing_day
-from halfhourly.storage.table import UNDATED, Table
+from halfhourly.storage.table import UNDATED, Share, Table
 
 KEPT = "kept"
 REJECTED = "rejected"
@@ -32,9 +35,9 @@ def staging_part() -> Column:
 class Warehouse:
     """A folder of tables, each named after its model.
 
-    Payloads are parsed once, when it is built. Checks and marts then read typed columns. Rows are
-    ``filed`` by their receipt as the log's snapshots are, so staging a log needs no shuffle, and a
-    span of receipts can be staged anew on its own.
+    Each payload is parsed once, when it is built, also where its feed has several models. Checks
+    and marts then read typed columns. Rows are ``filed`` by their receipt as the log's snapshots
+    are, so staging a log needs no shuffle, and a span of receipts can be staged anew on its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, filed: str = BY_DATE):
@@ -62,11 +65,10 @@ class Warehouse:
     def stage(self, snapshots: DataFrame) -> None:
         """Replace the nine models' tables by the rows of the snapshots, without checking them."""
 
-        def write(model: StagingModel) -> None:
-            rows = _stored_form(model, snapshots, is_replayed=False)
-            self._table(model.name).replace(rows, self._part(), gather=False)
+        def write(feed: Feed) -> None:
+            self._replace(feed, _stored_form(feed, snapshots, is_replayed=False), lambda _: True)
 
-        concurrently(write, staging.MODELS)
+        concurrently(write, staging.STAGED_FEEDS)
 
     def replay(self, log: SnapshotLog, receipts: Receipts) -> None:
         """Replace the stored rows of some receipts, rejected ones too, by staging the log's anew.
@@ -76,22 +78,26 @@ class Warehouse:
         the span are rewritten; their rows from outside it are carried over. Each table changes in
         one step and to the same rows every time, so after a stop, simply replay again.
         """
-        models = [model for model in staging.MODELS if receipts.feed in (None, model.feed)]
-        if not models:
+        feeds = [feed for feed in staging.STAGED_FEEDS if receipts.feed in (None, feed)]
+        if not feeds:
             raise ValueError(f"no staging model reads {receipts.feed}")
         snapshots = log.read(receipts)
 
         def is_touched(part: str) -> bool:
             return receipts.touches(part.partition("-")[2], self.filed)
 
-        def rewrite(model: StagingModel) -> None:
+        def carried_over(model: StagingModel) -> DataFrame:
             table = self._table(model.name)
             touched = table.read(set(filter(is_touched, table.parts())))
             outside = touched.where(~receipts.in_span | F.isnull("ingested_at"))
-            rows = outside.unionByName(_stored_form(model, snapshots, is_replayed=True))
-            table.replace_where(rows, self._part(), is_touched, gather=False)
+            return outside.withColumn(LAYOUT, F.lit(model.name))
+
+        def rewrite(feed: Feed) -> None:
+            replayed = _stored_form(feed, snapshots, is_replayed=True)
+            rows = union_all([replayed, *map(carried_over, staging.models_of(feed))])
+            self._replace(feed, rows, is_touched)
 
-        concurrently(rewrite, models)
+        concurrently(rewrite, feeds)
 
     def staged(self, model: StagingModel) -> DataFrame:
         """A model's stored rows."""
@@ -163,6 +169,14 @@ class Warehouse:
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
 
+    def _replace(self, feed: Feed, rows: DataFrame, is_replaced: Callable[[str], bool]) -> None:
+        def share(model: StagingModel) -> Share:
+            columns = "id", MAY_REPEAT, *model.columns, "rejected", "unreadable", _IS_REPLAYED
+            return Share(self._table(model.name), F.col(LAYOUT) == model.name, columns)
+
+        shares = [share(model) for model in staging.models_of(feed)]
+        Table.replace_together(shares, rows, self._part(), is_replaced)
+
     def _part(self) -> Column:
         """A name such as ``kept-2025-07-01``."""
         day = F.coalesce(filing_day(self.filed).cast("string"), F.lit(UNDATED))
@@ -173,9 +187,9 @@ class Warehouse:
         return table.read({part for part in table.parts() if part.startswith(kind)})
 
 
-def _stored_form(model: StagingModel, snapshots: DataFrame, is_replayed: bool) -> DataFrame:
+def _stored_form(feed: Feed, snapshots: DataFrame, is_replayed: bool) -> DataFrame:
     if MAY_REPEAT in snapshots.columns:
-        rows = model.flatten(snapshots, ("id", MAY_REPEAT))
+        rows = staging.flatten_feed(snapshots, feed, ("id", MAY_REPEAT))
     else:
-        rows = model.flatten(snapshots).withColumn(MAY_REPEAT, F.lit(True))
+        rows = staging.flatten_feed(snapshots, feed).withColumn(MAY_REPEAT, F.lit(True))
     return rows.withColumn(_IS_REPLAYED, F.lit(is_replayed))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import starmap
 from operator import getitem, or_
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from halfhourly.session import built_once
 KeyParts = Callable[[Mapping[str, Column]], list[Column]]
 
 MAY_REPEAT = "may_repeat"
+LAYOUT = "layout"
 
 # With more conversions than this, Spark generates a method too long for the JVM to compile.
 _MAX_GENERATED_CONVERSIONS = 6
@@ -161,15 +163,8 @@ def flatten(
     key as another row of their snapshot. ``key_parts`` picks it from the values of each level.
     """
     rows = _unnested(snapshots, records, key_parts if MAY_REPEAT in keep else None)
-    converted = [field for level in records.levels for field in level.converted]
-    rejected = _has_offence(records)
-    offences = ", ".join(f"{field.offence} AS `{field.key}`" for field in converted)
-    return rows.selectExpr(
-        *keep,
-        *(field.column for level in records.levels for field in level.fields),
-        f"{rejected} AS rejected",
-        f"IF({rejected}, to_json(struct({offences})), NULL) AS unreadable",
-    )
+    fields = (field.column for level in records.levels for field in level.fields)
+    return rows.selectExpr(*keep, *fields, *_verdict(records))
 
 
 def flatten_together(
@@ -189,11 +184,7 @@ def flatten_together(
     n_shared = min(len(layout.levels) for layout in layouts.values())
 
     def is_own(layout: Records) -> str:
-        tests = [f"NOT ({_has_offence(layout)})"]
-        for depth in range(n_shared, len(records.levels)):
-            is_read = depth < len(layout.levels)
-            tests.append(f"_place{depth} IS NOT NULL" if is_read else f"nvl(_place{depth}, 0) = 0")
-        return " AND ".join(tests)
+        return f"NOT ({_has_offence(layout)}) AND {_reaches(layout, records, n_shared)}"
 
     rows = _unnested(snapshots, records, key_parts if MAY_REPEAT in keep else None, n_shared)
     return rows.selectExpr(
@@ -203,6 +194,30 @@ def flatten_together(
     )
 
 
+def flatten_stacked(
+    snapshots: DataFrame,
+    layouts: Mapping[str, Records],
+    keep: Sequence[str],
+    key_parts: KeyParts | None = None,
+) -> DataFrame:
+    """All that ``flatten`` gives for each of several layouts of the same arrays, from one parse.
+
+    ``LAYOUT`` names the one that a row belongs to, and by whose fields alone it is ``rejected``.
+    Its other fields mean nothing. ``MAY_REPEAT`` is as in ``flatten_together``.
+    """
+    records = reduce(Records.merged, layouts.values())
+    n_shared = min(len(layout.levels) for layout in layouts.values())
+
+    def claim(name: str, layout: Records) -> str:
+        owner = f"IF({_reaches(layout, records, n_shared)}, '{name}', NULL) AS {LAYOUT}"
+        return f"struct({', '.join([owner, *_verdict(layout)])})"
+
+    rows = _unnested(snapshots, records, key_parts if MAY_REPEAT in keep else None, n_shared)
+    fields = (field.column for level in records.levels for field in level.fields)
+    claims = f"inline(array({', '.join(starmap(claim, layouts.items()))}))"
+    return rows.selectExpr(*keep, *fields, claims).where(F.isnotnull(LAYOUT))
+
+
 def _unnested(
     snapshots: DataFrame, records: Records, key_parts: KeyParts | None, n_needed: int | None = None
 ) -> DataFrame:
@@ -222,6 +237,24 @@ def _unnested(
     return rows
 
 
+def _reaches(layout: Records, merged: Records, n_shared: int) -> str:
+    """SQL for whether a row of the merged layouts stands for a row of this one."""
+    tests = (
+        f"_place{depth} IS NOT NULL" if depth < len(layout.levels) else f"nvl(_place{depth}, 0) = 0"
+        for depth in range(n_shared, len(merged.levels))
+    )
+    return " AND ".join(tests) or "true"
+
+
+def _verdict(records: Records) -> tuple[str, str]:
+    """SQL for the columns ``rejected`` and ``unreadable``."""
+    converted = (field for level in records.levels for field in level.converted)
+    offences = ", ".join(f"{field.offence} AS `{field.key}`" for field in converted)
+    rejected = _has_offence(records)
+    unreadable = f"IF({rejected}, to_json(struct({offences})), NULL)"
+    return f"{rejected} AS rejected", f"{unreadable} AS unreadable"
+
+
 def _has_offence(records: Records) -> str:
     converted = (field for level in records.levels for field in level.converted)
     return " OR ".join(f"{field.offence} IS NOT NULL" for field in converted) or "false"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfhourly import feeds
 from halfhourly.functions import clock, documents, exact_json
 from halfhourly.functions.documents import DOCUMENT
+from halfhourly.operators.flatten import LAYOUT
 from halfhourly.operators.frames import union_all
 from halfhourly.operators.series import OrderedSeries, max_before
 from halfhourly.plans import staging
@@ -125,14 +126,17 @@ def staging_outcomes(snapshots: DataFrame) -> DataFrame:
     ``unreadable`` texts and, as JSON, its ``readable`` values.
     """
 
-    def lines(model: staging.StagingModel) -> DataFrame:
-        values = ", ".join(column for column in model.columns if column != "ingested_at")
-        readable = f"IF(rejected, to_json(struct({values}), map('timeZone', 'UTC')), NULL)"
-        return model.flatten(snapshots).selectExpr(
-            f"'{model.name}' AS model", "id", "ingested_at", "unreadable", f"{readable} AS readable"
-        )
+    def readable(model: staging.StagingModel) -> Column:
+        values = F.struct(*(column for column in model.columns if column != "ingested_at"))
+        is_own_reject = F.col("rejected") & (F.col(LAYOUT) == model.name)
+        return F.when(is_own_reject, F.to_json(values, {"timeZone": "UTC"}))
+
+    def lines(feed: feeds.Feed) -> DataFrame:
+        values = F.coalesce(*map(readable, staging.models_of(feed))).alias("readable")
+        rows = staging.flatten_feed(snapshots, feed)
+        return rows.select(F.col(LAYOUT).alias("model"), "id", "ingested_at", "unreadable", values)
 
-    rows = union_all(concurrently(lines, staging.MODELS))
+    rows = union_all(concurrently(lines, staging.STAGED_FEEDS))
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
 
 

@@ -15,12 +15,14 @@ from halfhourly.functions import clock
 from halfhourly.operators.flatten import (
     INSTANT,
     INTEGER,
+    LAYOUT,
     NUMBER,
     PORTAL_DATE,
     TEXT,
     Field,
     Records,
     flatten,
+    flatten_stacked,
     flatten_together,
 )
 from halfhourly.session import concurrently
@@ -288,6 +290,34 @@ MODELS = (
     DEMAND_OUTTURN,
     PORTAL_DEMAND,
 )
+STAGED_FEEDS = tuple(dict.fromkeys(model.feed for model in MODELS))
+
+
+def models_of(feed: feeds.Feed) -> list[StagingModel]:
+    """The models that read a feed, from the one with the fewest levels to the deepest."""
+    models = (model for model in MODELS if model.feed == feed)
+    return sorted(models, key=lambda model: len(model.records.levels))
+
+
+def flatten_feed(
+    snapshots: DataFrame, feed: feeds.Feed, keep: Sequence[str] = ("id",)
+) -> DataFrame:
+    """What ``flatten`` gives for each of a feed's models, stacked, from one parse of each payload.
+
+    ``LAYOUT`` is the name of a row's model. The columns that this model lacks are null.
+    """
+    models = models_of(feed)
+    if len(models) == 1:
+        return models[0].flatten(snapshots, keep).withColumn(LAYOUT, F.lit(models[0].name))
+
+    def where_published(column: str) -> Column:
+        owners = [model.name for model in models if column in model.columns]
+        return F.when(F.col(LAYOUT).isin(owners), F.col(column)).alias(column)
+
+    own, layouts = snapshots.where(feed.selector), {each.name: each.records for each in models}
+    rows = flatten_stacked(own, layouts, (*keep, "ingested_at"), models[-1].key_parts)
+    columns = map(where_published, dict.fromkeys(name for each in models for name in each.columns))
+    return _derived(rows, models).select(*keep, *columns, "rejected", "unreadable", LAYOUT)
 
 
 def stage_all(
@@ -305,13 +335,13 @@ def stage_by_feed(snapshots: DataFrame, keep: Sequence[str] = ()) -> dict[str, D
     """
 
     def stage(feed: feeds.Feed) -> dict[str, DataFrame]:
-        models = [model for model in MODELS if model.feed == feed]
-        deepest = max(models, key=lambda model: len(model.records.levels))
+        models = models_of(feed)
+        deepest = models[-1]
         if len(models) == 1:
             return {deepest.name: deepest.stage(snapshots, keep=keep)}
         own, layouts = snapshots.where(feed.selector), {each.name: each.records for each in models}
         rows = flatten_together(own, layouts, (*keep, "ingested_at"), deepest.key_parts)
         return dict.fromkeys(layouts, _derived(rows, models))
 
-    staged = concurrently(stage, dict.fromkeys(model.feed for model in MODELS))
+    staged = concurrently(stage, STAGED_FEEDS)
     return {name: rows for of_feed in staged for name, rows in of_feed.items()}

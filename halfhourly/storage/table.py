@@ -7,7 +7,8 @@ manifest, which lists the current folder of each part, is published.
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from halfhourly.storage.folder import Folder, own_name
 PART = "part"
 UNDATED = "undated"
 _WHOLE = "whole"
+_SHARE = "share"
 _MAX_PART_WRITERS = 64
 _KEPT_VERSIONS = 50
 
@@ -28,6 +30,14 @@ def month_part(day: Column | str) -> Column:
     return F.coalesce(month, F.lit(UNDATED))
 
 
+class Share(NamedTuple):
+    """The rows and columns that one table takes of those that are written together."""
+
+    table: "Table"
+    is_own: Column
+    columns: Sequence[str]
+
+
 class Table:
     """A table in a folder, with one writer at a time and any number of readers.
 
@@ -81,11 +91,34 @@ class Table:
     ) -> "Table":
         """Put ``rows`` in the place of all parts whose name passes a test, as theirs must."""
         version = self._version()
-        current = self._manifest(version)["parts"] if version else {}
-        untouched = {name: folder for name, folder in current.items() if not is_replaced(name)}
+        untouched = self._untouched(version, is_replaced)
         self._publish(version + 1, rows.schema, untouched | self._write(rows, part, gather))
         return self
 
+    @staticmethod
+    def replace_together(
+        shares: Sequence["Share"], rows: DataFrame, part: Column, is_replaced: Callable[[str], bool]
+    ) -> None:
+        """``replace_where`` in several tables, from one pass over the rows and without a shuffle.
+
+        No table changes before all rows are written; then each does, in a step of its own.
+        """
+        first, draft = shares[0].table, own_name("data")
+        versions = [share.table._version() for share in shares]
+        number = F.coalesce(*(F.when(share.is_own, n) for n, share in enumerate(shares)))
+        writer = rows.withColumns({_SHARE: number, PART: part}).write.options(**first._options)
+        writer.partitionBy(_SHARE, PART).parquet(f"{first.path}/{draft}")
+
+        written = Folder(first.spark, f"{first.path}/{draft}")
+        for n, ((table, _, columns), version) in enumerate(zip(shares, versions, strict=True)):
+            home, folder = Folder(table.spark, table.path), own_name("data")
+            if written.has(f"{_SHARE}={n}"):
+                home.create()
+                written.move(f"{_SHARE}={n}", f"{home.uri}/{folder}")
+            parts = table._untouched(version, is_replaced) | table._parts_in(folder)
+            table._publish(version + 1, StructType([rows.schema[name] for name in columns]), parts)
+        Folder(first.spark, first.path).remove_if_own(draft)
+
     def superseded(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire between writes."""
         return [f"{self.path}/{name}" for name in self._unused(n_versions=1)]
@@ -108,8 +141,16 @@ class Table:
             cores = self.spark.sparkContext.defaultParallelism
             rows = rows.repartition(min(cores, _MAX_PART_WRITERS), PART)
         rows.write.options(**self._options).partitionBy(PART).parquet(target)
-        names = [name for name in Folder(self.spark, target).names() if name.startswith(PART)]
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        return self._parts_in(folder)
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
+        names = Folder(self.spark, self.path).names(folder)
+        parts = (name for name in names if name.startswith(PART))
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in parts}
+
+    def _untouched(self, version: int, is_replaced: Callable[[str], bool]) -> dict[str, str]:
+        current = self._manifest(version)["parts"] if version else {}
+        return {name: folder for name, folder in current.items() if not is_replaced(name)}
 
     def _version(self) -> int:
         """The number of the newest manifest, found by bisection as a stream leaves many."""
