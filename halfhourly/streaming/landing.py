@@ -59,7 +59,7 @@ def start_distinct_snapshots(
                 return
             size = "bigint(octet_length(first.payload)) AS payload_bytes"
             rows = distinct.join(unseen, DIGEST, "semi").selectExpr("first.*", size)
-            distinct_snapshots(batch.sparkSession, path).append(rows, name)
+            distinct_snapshots(batch.sparkSession, path).append(rows.hint("rebalance"), name)
             seen.add(unseen)
 
     return [for_each_named_batch(snapshots, f"{path}/checkpoint", interval, append_unseen)]
