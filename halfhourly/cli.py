@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -136,7 +136,7 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> int:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Bring the lake's marts up to date with the snapshots that landed since the last refresh."""
     lake = Lake(spark, options.lake)
-    snapshots = lake.log.stream(with_merged=True)
+    snapshots = lake.log.stream(with_merged=True, since=options.since)
     await_all(start_marts(snapshots, lake.marts.path, interval=options.interval))
     return 0
 
@@ -226,7 +226,9 @@ def _parser() -> argparse.ArgumentParser:
     build = command(_build, "lake")
     build.add_argument("--warn-only", nargs="*", default=(), metavar="MODEL.CHECK.COLUMN")
     build.add_argument("--warn-limit", type=int, help="failures above which a warning is an error")
-    for streaming in (command(_land, "data", "lake"), command(_refresh, "lake")):
+    refresh = command(_refresh, "lake")
+    refresh.add_argument("--since", type=date.fromisoformat, help="list no earlier date of receipt")
+    for streaming in (command(_land, "data", "lake"), refresh):
         streaming.add_argument("--interval", help="keep running, such as '1 minute'")
     replay, compact = command(_replay, "lake"), command(_compact, "lake")
     compact.add_argument("--target-mb", type=int, default=TARGET_BYTES >> 20)

@@ -3,7 +3,7 @@
 import hashlib
 import re
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,19 @@ def filing_day(filed: str) -> Column:
     return {BY_DATE: clock.utc_date, BY_MONTH: clock.utc_month}[filed]("ingested_at")
 
 
+def dates_from(first: date) -> str:
+    """A glob of an ISO date and all later ones, which are greater in the first digit to differ."""
+    text = first.strftime("%Y-%m-%d")
+    later = [f"{text[:at]}[{int(own) + 1}-9]*" for at, own in enumerate(text) if own not in "9-"]
+    return "{" + ",".join([text, *later]) + "}"
+
+
+def _folder_names(feed: Feed) -> dict[str, str]:
+    odd = _ODD_FOLDER + hashlib.sha256(feed.endpoint.encode()).hexdigest()
+    endpoint = feed.endpoint if re.fullmatch(_FOLDER_SAFE, feed.endpoint) else odd
+    return {"source_name": feed.source, "endpoint": endpoint}
+
+
 @dataclass(frozen=True)
 class Receipts:
     """What one ``feed``, or any, sent from ``start`` until just before ``end``, where given."""
@@ -87,13 +100,22 @@ class SnapshotLog:
         """All snapshots, or exactly those of some receipts, each with its ``file``."""
         return self._as_snapshots(self._table.read(self._wanted(receipts))).where(receipts.in_span)
 
-    def stream(self, with_merged: bool = False) -> DataFrame:
+    def stream(
+        self, with_merged: bool = False, feed: Feed | None = None, since: date | None = None
+    ) -> DataFrame:
         """The snapshots that were and will be appended, each once, as a stream.
 
         It must have read an append before that is expired. A job that doesn't mind repeats can ask
         for the merged files as well, and may then start or fall behind at any time.
+
+        Given a ``feed`` or a UTC date ``since``, a trigger lists only that feed's folders, or those
+        from the date's own on. Others stay unread until the stream is restarted without the bound.
         """
-        return self._as_snapshots(self._table.stream(with_merged))
+        globs = _folder_names(feed) if feed else {}
+        if since:
+            first = since if self.filed == BY_DATE else since.replace(day=1)
+            globs[self.filed] = dates_from(first)
+        return self._as_snapshots(self._table.stream(with_merged, globs))
 
     def compact(self, target_bytes: int = TARGET_BYTES, receipts: Receipts = Receipts()) -> int:
         """Merge each folder's files into one per ``target_bytes`` of payloads, if they are more.
@@ -132,10 +154,8 @@ class SnapshotLog:
 
     def _wanted(self, receipts: Receipts) -> Wanted:
         wanted = {self.filed: lambda day: receipts.touches(day, self.filed)}
-        if feed := receipts.feed:
-            odd = _ODD_FOLDER + hashlib.sha256(feed.endpoint.encode()).hexdigest()
-            folder = feed.endpoint if re.fullmatch(_FOLDER_SAFE, feed.endpoint) else odd
-            wanted |= {"source_name": feed.source.__eq__, "endpoint": folder.__eq__}
+        if receipts.feed:
+            wanted |= {column: name.__eq__ for column, name in _folder_names(receipts.feed).items()}
         return wanted
 
     def _as_snapshots(self, stored: DataFrame) -> DataFrame:

@@ -28,10 +28,13 @@ TARGET_BYTES = 128 << 20
 
 # For some of the columns that name folders, which of their values are wanted.
 Wanted = Mapping[str, Callable[[str], bool]] | None
+Globs = Mapping[str, str] | None
 
 _MERGED = "merged-"
 _REPLACED = "_replaced.txt"
 _FILE_SYSTEM_THREADS = 8
+# Left alone, a stream ignores a file that is a week older than the newest one that it has read.
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -60,14 +63,21 @@ class AppendOnlyTable:
         """The rows that the wanted folders hold now, each with the name of its ``SEGMENT``."""
         return self._scan(self._listings(wanted))
 
-    def stream(self, with_merged: bool = False) -> DataFrame:
+    def stream(self, with_merged: bool = False, globs: Globs = None) -> DataFrame:
         """The rows that were and will be appended, each once, as a stream.
 
         It must have read an append before that is expired. A job that doesn't mind repeats can ask
         for the compactions as well, and may then start or fall behind at any time.
+
+        With ``globs``, a trigger lists only the folders that match. They may change between
+        restarts, and wider ones then bring what the narrower ones have passed over.
         """
         Folder(self.spark, self.path).create()
-        rows = self.spark.readStream.schema(self._stored_schema).parquet(self.path)
+        source = self.path
+        if globs:
+            source += "".join(f"/{column}={globs.get(column, '*')}" for column in self.folders)
+        reader = self.spark.readStream.options(basePath=self.path, maxFileAge=_ANY_AGE)
+        rows = reader.schema(self._stored_schema).parquet(source)
         return rows if with_merged else rows.where(~F.col(SEGMENT).startswith(_MERGED))
 
     def compact(
