@@ -34,6 +34,7 @@ _TILE = ["tree", "tile"]
 _STEPS = "array<struct<left: string, right: string>>"
 _ARROW_STEP = pa.struct({"left": pa.string(), "right": pa.string()})
 _SETTINGS_FILE = "settings.json"
+_DIGESTS = r"\A(?:[0-9a-f]{64})*+\z"
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ def build(documents: DataFrame, settings: Settings = Settings()) -> Manifest:
     return Manifest(leaves, stored(placed, "tiles"), settings)
 
 
-def verify(manifest: Manifest, documents: DataFrame) -> DataFrame:
+def verify(manifest: Manifest, documents: DataFrame, published: str | None = None) -> DataFrame:
     """Hold a copy of a data set against its manifest: a row for each document that either has.
 
     - ``doc_id``, ``leaf``, ``subroot`` and ``root`` are as the manifest has them.
@@ -116,6 +117,9 @@ def verify(manifest: Manifest, documents: DataFrame) -> DataFrame:
     - ``folded_root`` is what the copy's row and those siblings come to.
     - ``verified`` says whether that is the root. No other row's change has any bearing on it.
 
+    Whoever can alter the copy may also have altered a manifest that lies beside it. Given the
+    ``published`` root, rows are held against that, and the manifest need not be trusted.
+
     A row that the copy lacks has no ``folded_root``, and one that the manifest lacks has only its
     id; neither is verified. Rows with the same id, or with none, are paired in the order of their
     leaves. Two empty sides give no rows. Other columns are ignored.
@@ -123,6 +127,7 @@ def verify(manifest: Manifest, documents: DataFrame) -> DataFrame:
     presented = documents.select("doc_id", _leaf(manifest.settings).alias("claim"))
     paired = _paired(manifest.leaves, stored(presented, "digests"))
     folded = _with_proofs(paired.where("node IS NOT NULL"), manifest.tiles, manifest.settings)
+    root = F.col("root") if published is None else F.lit(published)
     return union_all([folded, paired.where("node IS NULL")]).select(
         "doc_id",
         F.col("node").alias("leaf"),
@@ -130,10 +135,26 @@ def verify(manifest: Manifest, documents: DataFrame) -> DataFrame:
         "root",
         "proof",
         "folded_root",
-        F.expr("nvl(folded_root = root, false) AS verified"),
+        F.coalesce(F.col("folded_root") == root, F.lit(False)).alias("verified"),
     )
 
 
+def is_proven(published: str, settings: Settings = Settings()) -> Column:
+    """Whether a row's fields and its own ``proof``, from ``verify``, come to the published root.
+
+    This is for whoever gets only an excerpt or a stream of the rows. It needs neither the manifest
+    nor a shuffle. A null or malformed proof is false. Siblings must be whole digests, or else a
+    committed text that quotes a digest could pose as the parent of a row that was never committed.
+    """
+
+    def climb(node: Column, step: Column) -> Column:
+        left, right = step["left"], step["right"]
+        are_digests = left.rlike(_DIGESTS) & right.rlike(_DIGESTS)
+        return F.when(are_digests, F.sha2(F.concat(left, node, right), 256))
+
+    return F.coalesce(F.aggregate("proof", _leaf(settings), climb) == published, F.lit(False))
+
+
 def _leaf(settings: Settings) -> Column:
     def framed(field: str) -> Column:
         value = column_named(field).cast("string")

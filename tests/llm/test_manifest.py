@@ -74,6 +74,39 @@ def test_a_stored_manifest_tells_altered_missing_and_added_rows(spark, tmp_path)
     ]
 
 
+def test_a_manifest_forged_along_with_the_copy_fails_against_the_published_root(spark):
+    rows = [row(1, "a"), row(2, "b")]
+    copy = table(spark, [rows[0], row(2, "b", "edited")])
+    honest, rebuilt = manifest.build(table(spark, rows)), manifest.build(copy)
+
+    def spliced(part):
+        own, forged = getattr(honest, part), getattr(rebuilt, part)
+        return own.where("tree = '=a'").unionByName(forged.where("tree = '=b'"))
+
+    forged = Manifest(spliced("leaves"), spliced("tiles"), Settings())
+    found = manifest.verify(forged, copy, published=honest.root())
+    states = found.selectExpr("doc_id", "folded_root = root", "verified")
+    assert in_any_order(states) == [(1, True, True), (2, True, False)]
+
+
+def test_rows_are_proven_without_the_manifest_and_false_proofs_are_not(spark):
+    stranger = row(99)
+    quoted = plain_merkle.leaf(stranger)
+    rows = [(None,) * 5, *map(row, range(1, 7)), row(7, text=quoted)]
+    committed = list(plain_merkle.verified(rows, tuple))
+    root, proofs = committed[0][3], [each[4] for each in committed]
+    # Forgeries made up for the test. This one does hash to the root, through the quoting row.
+    posing = [("1:73:web2:en1:564:", ""), *proofs[-1]]
+    assert plain_merkle.folded(quoted, posing) == root
+
+    cases = [(*own, proof, True) for own, proof in zip(rows, proofs, strict=True)]
+    cases += [(*stranger, posing, False), (*row(1, text="edited"), proofs[1], False)]
+    cases += [(*rows[1], proof, False) for proof in (None, [], [None], proofs[1][1:], proofs[2])]
+    schema = f"{SCHEMA}, proof array<struct<left: string, right: string>>, expected boolean"
+    found = literal_table(spark, cases, schema).select("expected", manifest.is_proven(root))
+    assert in_any_order(found) == in_any_order((case[-1], case[-1]) for case in cases)
+
+
 def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark):
     leaf, lone, empty = plain_merkle.leaf(row(1)), table(spark, [row(1)]), table(spark, [])
     found = queries.verified_copy(lone, lone)
