@@ -9,6 +9,7 @@ The fit needs only sums of products, which each task adds up on its own, so it l
 labelled row and draws no sample.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,16 +17,18 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfhourly.llm.frames import stored, utf8
 from halfhourly.llm.text_statistics import STATISTICS, describe
+from halfhourly.storage.folder import Folder
 
 # A class's moments are the sums of products of a leading 1 and the statistics.
 _WIDTH = 1 + len(STATISTICS)
 # No statistic is trusted more finely than this, so a constant one leaves a covariance invertible.
 _LEAST_VARIANCE = 1e-6
+_MODEL_FILE = "model.json"
 
 
 @dataclass(frozen=True)
@@ -46,11 +49,10 @@ class Settings:
 
 
 class Gaussian:
-    """A normal distribution that keeps the inverse of its covariance's Cholesky factor."""
+    """A normal distribution, given by its covariance's Cholesky factor, whose inverse it keeps."""
 
-    def __init__(self, mean: np.ndarray, covariance: np.ndarray):
-        factor = np.linalg.cholesky(covariance)
-        self.mean, self._whitening = mean, np.linalg.inv(factor).T
+    def __init__(self, mean: np.ndarray, factor: np.ndarray):
+        self.mean, self.factor, self._whitening = mean, factor, np.linalg.inv(factor).T
         self._log_spread = np.log(factor.diagonal()).sum()
 
     def log_density(self, points: np.ndarray) -> np.ndarray:
@@ -58,6 +60,11 @@ class Gaussian:
         squared_distances = np.square((points - self.mean) @ self._whitening).sum(axis=1)
         return -squared_distances / 2 - self._log_spread
 
+    def distance_terms(self, points: np.ndarray) -> np.ndarray:
+        """Each statistic's share of the squared distance. A pair splits its cross term evenly."""
+        offsets = points - self.mean
+        return offsets * (offsets @ self._whitening @ self._whitening.T)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -82,11 +89,31 @@ class Model:
         def shrunk(mean: np.ndarray, covariance: np.ndarray) -> Gaussian:
             covariance = (1 - pooling) * covariance + pooling * pooled
             sphere = np.diag(variances) * np.mean(covariance.diagonal() / variances)
-            return Gaussian(mean, (1 - sphering) * covariance + sphering * sphere)
+            covariance = (1 - sphering) * covariance + sphering * sphere
+            return Gaussian(mean, np.linalg.cholesky(covariance))
 
         prior = float(np.log((n_good + 1) / (n_poor + 1)))
         return cls(shrunk(*classes[0]), shrunk(*classes[1]), prior, pooling, sphering)
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "Model":
+        """A stored model. One that was fitted to other statistics than today's is refused."""
+        saved = json.loads(Folder(spark, path).read_text(_MODEL_FILE))
+        if tuple(saved.pop("statistics")) != STATISTICS:
+            raise ValueError(f"the model at {path} was fitted to other statistics")
+        return cls(*(Gaussian(*map(np.array, each)) for each in saved.pop("classes")), **saved)
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the model with its factors, so that later batches and streams are scored alike."""
+        classes = [(each.mean.tolist(), each.factor.tolist()) for each in (self.poor, self.good)]
+        numbers = {"prior": self.prior, "pooling": self.pooling, "sphering": self.sphering}
+        saved = {"statistics": STATISTICS, "classes": classes, **numbers}
+        Folder(spark, path).publish_text(_MODEL_FILE, json.dumps(saved))
+
+    def objections(self, points: np.ndarray) -> np.ndarray:
+        """By how much each statistic lowers each row's log odds of being good."""
+        return (self.good.distance_terms(points) - self.poor.distance_terms(points)) / 2
+
     def scores(self, points: np.ndarray) -> np.ndarray:
         """The probability that each row of statistics is that of a good text."""
         log_odds = self.prior + self.good.log_density(points) - self.poor.log_density(points)
@@ -149,6 +176,22 @@ def with_quality(described: DataFrame, model: Model, threshold: float = 0.3) ->
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def with_reason(described: DataFrame, model: Model) -> DataFrame:
+    """Add ``reason``, the name of the statistic that counts most against a described row.
+
+    Counting the reasons of rejected rows, say by source, shows what a filter is really removing.
+    It is null where no statistic counts against the row. Odd rows are as in ``with_quality``.
+    """
+
+    @F.arrow_udf("string")
+    def reason(statistics: pa.Array) -> pa.Array:
+        objections = model.objections(_points(statistics))
+        strongest = pa.array(objections.argmax(axis=1), mask=objections.max(axis=1) <= 0)
+        return pa.array(STATISTICS).take(strongest)
+
+    return described.withColumn("reason", reason("statistics"))
+
+
 def _points(statistics: pa.Array) -> np.ndarray:
     return statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
 

@@ -132,6 +132,43 @@ def test_odd_rows_all_get_a_score(spark, model):
     assert quality.with_quality(quality.with_statistics(documents(spark, [])), model).isEmpty()
 
 
+def test_a_stored_model_scores_a_stream_as_the_fitted_one_does(spark, model, tmp_path, monkeypatch):
+    folder, source, sink, checkpoint = (str(tmp_path / name) for name in "abcd")
+    texts = [None, sentences(300, 40), junk(1, 50), sentences(301, 9) + junk(3, 4)]
+    documents(spark, enumerate(texts)).write.parquet(source)
+    model.write(spark, folder)
+
+    arriving = spark.readStream.schema("doc_id long, text string").parquet(source)
+    stored = quality.Model.read(spark, folder)
+    writer = quality.with_quality(quality.with_statistics(arriving), stored).writeStream
+    writer.trigger(availableNow=True).start(sink, checkpointLocation=checkpoint).awaitTermination()
+    found = [row.score for row in spark.read.parquet(sink).orderBy("doc_id").collect()]
+    assert found == pytest.approx(scores_of(model, *texts))
+
+    with pytest.raises(FileExistsError):
+        model.write(spark, folder)
+    monkeypatch.setattr(quality, "STATISTICS", STATISTICS[::-1])
+    with pytest.raises(ValueError, match="other statistics"):
+        quality.Model.read(spark, folder)
+
+
+def test_objections_account_for_all_that_tells_two_texts_odds_apart(model):
+    points = describe(pa.array([text for _, text, _ in TRAINING]))
+    log_odds = model.good.log_density(points) - model.poor.log_density(points)
+    assert np.ptp(log_odds + model.objections(points).sum(axis=1)) < 1e-4
+
+
+def test_the_reason_names_what_is_wrong_with_a_text(spark, model):
+    good = sentences(300, 40)
+    texts = [good.upper(), good.replace(".", ". $$$|"), None, ""]
+    described = quality.with_statistics(documents(spark, enumerate(texts), ("reason",)))
+    reasons = dict(quality.with_reason(described, model).select("doc_id", "reason").collect())
+    assert [reasons[0], reasons[1]] == ["capitals", "symbols"]
+    assert reasons[2] == reasons[3] in STATISTICS
+    undecided = quality.Model(model.good, model.good, 0, 0, 0)
+    assert quality.with_reason(described, undecided).where("reason IS NOT NULL").isEmpty()
+
+
 def test_odd_labels_and_repeated_rows_change_no_model(spark, model):
     odd = [(0, 1), (1, None), (2, 7), (None, 0), (999, 0), (150, 1)]
     again = fitted(spark, [*TRAINING, *TRAINING[:9], (None, junk(1, 50), 1)], odd)
