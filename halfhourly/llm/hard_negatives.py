@@ -154,9 +154,9 @@ def _scan(
     """The k best of one task's rows in each band of each anchor."""
     if not len(block):
         return
-    anchors = Anchors(Vectors.of(block["vector"]), settings.n_focus)
     ids, known_labels = block["anchor_id"].to_numpy(), block["label"].unique()
     labels = pc.index_in(block["label"], known_labels).to_numpy()
+    anchors = Anchors(Vectors.of(block["vector"]), settings.n_focus, labels if same_label else None)
     leaders = _Leaders(block["lows"].combine_chunks(), block["highs"].combine_chunks(), k)
 
     for batch in batches:
@@ -187,15 +187,20 @@ def _length_buckets(lengths: np.ndarray, settings: Settings) -> Iterator[np.ndar
 
 
 class Anchors:
-    """Anchors with their ``focus`` coordinates, and the ``values`` of their directions there."""
+    """Anchors with their ``focus`` coordinates, and the ``values`` of their directions there.
 
-    def __init__(self, vectors: Vectors, n_focus: int):
+    If they seek rows of their own ``labels``, those of one label are verified together, so that the
+    rows of most other labels are not scored for them at all.
+    """
+
+    def __init__(self, vectors: Vectors, n_focus: int, labels: np.ndarray | None = None):
         directions = vectors.directions()
         self.vectors = vectors
         self.focus = np.argsort(-np.abs(directions), axis=1)[:, :n_focus]
         self.values = np.take_along_axis(directions, self.focus, axis=1)
         # Anchors that point alike have like candidates, so they are best verified together.
-        self.order = np.lexsort((self.values[:, 0], self.focus[:, 0]))
+        pointing = self.values[:, 0], self.focus[:, 0]
+        self.order = np.lexsort(pointing if labels is None else (*pointing, labels))
 
 
 class Bucket:

@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from halfhourly.llm import queries
-from halfhourly.llm.hard_negatives import Anchors, Bucket, Settings, hard_negatives
-from halfhourly.llm.vectors import Vectors
+from halfhourly.llm.hard_negatives import Anchors, Bucket, Settings, _scan, hard_negatives
+from halfhourly.llm.vectors import BEYOND, Vectors
 from halfhourly.operators.frames import literal_table
 from tests.llm.corpus import in_any_order, sample_rows
 
@@ -91,6 +91,26 @@ def test_an_empty_table_gives_no_triplets(spark, n_anchors, n_rows):
     assert hard_negatives(table(spark, rows[:n_anchors]), table(spark, rows[:n_rows])).isEmpty()
 
 
+def test_positives_are_found_without_scoring_most_rows_of_other_labels(monkeypatch):
+    vectors, ids = np.random.default_rng(4).integers(-50, 50, (1280, 32)), np.arange(1280)
+    rows = pa.table({"vec_id": ids, "label": (ids % 10).astype(str), "vector": vectors.tolist()})
+    bands = {"lows": [[-BEYOND]] * len(ids), "highs": [[BEYOND]] * len(ids)}
+    anchors = pa.table({"anchor_id": ids, "label": rows["label"], "vector": rows["vector"]} | bands)
+    n_scored, score = [], Vectors.scores
+
+    def counting(own, others):
+        n_scored.append(len(own.lengths) * len(others.lengths))
+        return score(own, others)
+
+    monkeypatch.setattr(Vectors, "scores", counting)
+    (hits,) = _scan(rows.to_batches(), anchors, same_label=True, k=1, settings=Settings())
+    is_positive = (ids[:, None] % 10 == ids % 10) & (ids[:, None] != ids)
+    best = np.where(is_positive, vectors @ vectors.T, -BEYOND).argmax(axis=1)
+    assert hits["vec_id"].to_pylist() == best.tolist()
+    # The anchors that are verified together span at most two of the ten labels.
+    assert sum(n_scored) <= len(ids) ** 2 * 2 / 10
+
+
 def candidates(anchors, members, bars):
     anchors, members = (Vectors.of(pa.array(list(each))) for each in (anchors, members))
     found = np.zeros((len(bars), len(members.lengths)), bool)
