@@ -7,7 +7,7 @@ from halfhourly import feeds
 from halfhourly.functions import clock
 from halfhourly.functions.values import as_decimal
 from halfhourly.operators.flatten import Records, flatten
-from halfhourly.operators.frames import literal_table, union_all
+from halfhourly.operators.frames import literal_table
 from halfhourly.operators.gaps import missing_runs
 from halfhourly.operators.ranges import chunk_ranges
 from halfhourly.plans import requests, staging
@@ -82,10 +82,7 @@ def refetch_plan(gaps: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def off_calendar(snapshots: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """Per model, each ``start_time`` that the facts ignore, why, and how many rows have it."""
-    staged = staging.stage_all(snapshots)
-    starts = union_all(
-        rows.selectExpr(f"'{name}' AS model", "start_time") for name, rows in staged.items()
-    )
+    starts = staging.staged_times(snapshots)
     on_the_half_hour = F.col("start_time") == clock.half_hour_start("start_time")
     reason = F.when(on_the_half_hour, "outside_calendar").otherwise("off_half_hour")
     return (

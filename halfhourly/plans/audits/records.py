@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfhourly import feeds
 from halfhourly.functions import clock, documents, exact_json
 from halfhourly.functions.documents import DOCUMENT
+from halfhourly.operators.flatten import LAYOUT
 from halfhourly.operators.frames import union_all
 from halfhourly.plans import staging
 from halfhourly.session import concurrently
@@ -59,11 +60,11 @@ def regional_breadth(regional_mix: DataFrame) -> DataFrame:
 def unreadable_values(snapshots: DataFrame) -> DataFrame:
     """Each text that a model couldn't read at a key, with the rows that it cost and when."""
 
-    def rejects(model: staging.StagingModel) -> DataFrame:
-        rows = model.rejects(snapshots)
-        return rows.selectExpr(f"'{model.name}' AS model", "ingested_at", "unreadable")
+    def rejects(feed: feeds.Feed) -> DataFrame:
+        rows = staging.flatten_feed(snapshots, feed, keep=()).where("rejected")
+        return rows.selectExpr(f"{LAYOUT} AS model", "ingested_at", "unreadable")
 
-    offences = union_all(concurrently(rejects, staging.MODELS)).selectExpr(
+    offences = union_all(concurrently(rejects, staging.STAGED_FEEDS)).selectExpr(
         "*", "explode(from_json(unreadable, 'map<string, string>')) AS (record_key, bad_value)"
     )
     return offences.groupBy("model", "record_key", "bad_value").agg(

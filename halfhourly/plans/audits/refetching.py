@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfhourly.feeds import Feed
 from halfhourly.functions import clock
+from halfhourly.operators.flatten import LAYOUT
 from halfhourly.operators.frames import union_all
 from halfhourly.plans import staging
 from halfhourly.session import concurrently
@@ -16,8 +18,12 @@ _SKETCH_BITS = 16
 
 def fetches_per_day(staged: Mapping[str, DataFrame]) -> DataFrame:
     """Per model and settlement date: its rows, its half hours and the fetches behind them."""
+    times = union_all(
+        rows.selectExpr(f"'{name}' AS model", "start_time", "ingested_at")
+        for name, rows in staged.items()
+    )
     return (
-        _fetches(staged)
+        _fetches(times)
         .groupBy("model", clock.utc_date("start_time").alias("settlement_date"))
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -28,10 +34,10 @@ def fetches_per_day(staged: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def most_refetched(staged: Mapping[str, DataFrame], top: int = 10) -> DataFrame:
+def most_refetched(snapshots: DataFrame, top: int = 10) -> DataFrame:
     """Each model's half hours with the most distinct times of receipt; the earlier wins a tie."""
     periods = (
-        _fetches(staged)
+        _fetches(staging.staged_times(snapshots))
         .where("start_time IS NOT NULL")
         .groupBy("model", "start_time")
         .agg(
@@ -51,16 +57,15 @@ def redundancy(snapshots: DataFrame) -> DataFrame:
     Each task sends one small sketch per model, so no staged rows are shuffled.
     """
 
-    def hashed(model: staging.StagingModel) -> DataFrame:
-        content = [column for column in model.columns if column != "ingested_at"]
+    def hashed(feed: Feed) -> DataFrame:
+        rows = staging.flatten_feed(snapshots, feed, keep=()).where("NOT rejected")
+        content = rows.drop("ingested_at", "rejected", "unreadable", LAYOUT).columns
         # The hash skips nulls, so it must also be told where they are.
         inputs = ", ".join(f"{column}, {column} IS NULL" for column in content)
-        return model.stage(snapshots).selectExpr(
-            f"'{model.name}' AS model", f"xxhash64({inputs}) AS content"
-        )
+        return rows.selectExpr(f"{LAYOUT} AS model", f"xxhash64({inputs}) AS content")
 
     sketched = (
-        union_all(concurrently(hashed, staging.MODELS))
+        union_all(concurrently(hashed, staging.STAGED_FEEDS))
         .groupBy("model")
         .agg(
             F.count("*").alias("n_rows"),
@@ -72,10 +77,6 @@ def redundancy(snapshots: DataFrame) -> DataFrame:
     ).selectExpr("*", "1 - distinct_rows / n_rows AS redundancy")
 
 
-def _fetches(staged: Mapping[str, DataFrame]) -> DataFrame:
+def _fetches(times: DataFrame) -> DataFrame:
     """One row per model, half hour and time of receipt, with the number of rows behind it."""
-    rows = union_all(
-        rows.selectExpr(f"'{name}' AS model", "start_time", "ingested_at")
-        for name, rows in staged.items()
-    )
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
+    return times.groupBy(*times.columns).agg(F.count("*").alias("n_rows"))

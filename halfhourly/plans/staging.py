@@ -25,6 +25,7 @@ from halfhourly.operators.flatten import (
     flatten_stacked,
     flatten_together,
 )
+from halfhourly.operators.frames import union_all
 from halfhourly.session import concurrently
 
 # The ten interconnectors, in MW with imports positive. The Scottish transfer is internal.
@@ -320,6 +321,16 @@ def flatten_feed(
     return _derived(rows, models).select(*keep, *columns, "rejected", "unreadable", LAYOUT)
 
 
+def staged_times(snapshots: DataFrame) -> DataFrame:
+    """The ``model``, ``start_time`` and ``ingested_at`` of every staged row, from one parse."""
+
+    def times(feed: feeds.Feed) -> DataFrame:
+        rows = flatten_feed(snapshots, feed, keep=()).where("NOT rejected")
+        return rows.selectExpr(f"{LAYOUT} AS model", "start_time", "ingested_at")
+
+    return union_all(concurrently(times, STAGED_FEEDS))
+
+
 def stage_all(
     snapshots: DataFrame, models: Collection[StagingModel] = MODELS, keep: Sequence[str] = ()
 ) -> dict[str, DataFrame]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfhourly import feeds
-from halfhourly.plans import facts, latest, staging
+from halfhourly.plans import facts, latest
 from halfhourly.plans.audits import coverage, refetching, timeliness
 from halfhourly.queries import revisions
 from halfhourly.queries.inputs import imbalance_revisions, latest_values, measures
@@ -72,7 +72,7 @@ def sweep_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_refetched_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ten most fetched half hours, which reveal a stuck source or collector."""
-    return refetching.most_refetched(staging.stage_all(read_snapshots(spark, data_dir)))
+    return refetching.most_refetched(read_snapshots(spark, data_dir))
 
 
 def approx_refetch_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:

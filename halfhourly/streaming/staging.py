@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from halfhourly import feeds
-from halfhourly.jobs.warehouse import REJECTED, staging_part
+from halfhourly.jobs.warehouse import KEPT, REJECTED, staging_part
+from halfhourly.operators.flatten import LAYOUT
 from halfhourly.operators.frames import literal_table
 from halfhourly.plans import staging
 from halfhourly.session import concurrently
 from halfhourly.sources.raw import SNAPSHOT_SCHEMA
-from halfhourly.storage.segments import SEGMENT, TARGET_BYTES, AppendOnlyTable
+from halfhourly.storage.segments import TARGET_BYTES, AppendOnlyTable
 from halfhourly.storage.table import PART
 from halfhourly.streaming.control import for_each_named_batch, read_once
 
@@ -19,22 +20,22 @@ from halfhourly.streaming.control import for_each_named_batch, read_once
 def start_staging(
     snapshots_by_source: Mapping[str, DataFrame], path: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append every model's rows to its own table exactly once, setting unreadable ones aside.
+    """Append every model's rows to its own folder exactly once, setting unreadable ones aside.
 
     Staging holds no state, so no row is ever too late. Each source is one stream, whose files are
-    read once for all its models.
+    read once for all its feeds, and each payload is parsed once for all the models of its feed.
     """
 
     def start(source: str) -> StreamingQuery:
-        models = [model for model in staging.MODELS if model.feed.source == source]
+        own_feeds = [feed for feed in staging.STAGED_FEEDS if feed.source == source]
 
         def stage(batch: DataFrame, name: str) -> None:
-            def append(model: staging.StagingModel) -> None:
-                rows = _filed(model, batch)
-                _table(path, model, rows).append(rows, name)
+            def append(feed: feeds.Feed) -> None:
+                rows = _filed(feed, batch)
+                _table(path, feed, rows).append(rows, name)
 
             with read_once(batch):
-                concurrently(append, models)
+                concurrently(append, own_feeds)
 
         checkpoint = f"{path}/checkpoints/{source}"
         return for_each_named_batch(snapshots_by_source[source], checkpoint, interval, stage)
@@ -45,34 +46,35 @@ def start_staging(
 def read_staged(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The rows that the streams have published so far, by model name."""
     return {
-        model.name: _read(spark, path, model).where(f"{PART} != '{REJECTED}'")[list(model.columns)]
+        model.name: _read(spark, path, model, KEPT).select(*model.columns)
         for model in staging.MODELS
     }
 
 
 def read_rejected(spark: SparkSession, path: str, model: staging.StagingModel) -> DataFrame:
     """The rows that a model's stream set aside, with snapshot ``id`` and ``unreadable`` texts."""
-    return _read(spark, path, model).where(f"{PART} = '{REJECTED}'").drop(PART, "rejected")
+    return _read(spark, path, model, REJECTED).select("id", *model.columns, "unreadable")
 
 
 def compact_staged(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) -> int:
     """Merge the small files that the streams leave, while they run; returns the number replaced."""
-    tables = [_stored(spark, path, model) for model in staging.MODELS]
+    tables = [_stored(spark, path, feed) for feed in staging.STAGED_FEEDS]
     return sum(concurrently(lambda table: table.compact(target_bytes), tables))
 
 
-def _filed(model: staging.StagingModel, snapshots: DataFrame) -> DataFrame:
-    return model.flatten(snapshots).withColumn(PART, staging_part())
+def _filed(feed: feeds.Feed, snapshots: DataFrame) -> DataFrame:
+    return staging.flatten_feed(snapshots, feed).withColumn(PART, staging_part())
 
 
-def _table(path: str, model: staging.StagingModel, like: DataFrame) -> AppendOnlyTable:
+def _table(path: str, feed: feeds.Feed, like: DataFrame) -> AppendOnlyTable:
     schema = ", ".join(map(" ".join, like.dtypes))
-    return AppendOnlyTable(like.sparkSession, f"{path}/{model.name}", schema, (PART,))
+    own_path = f"{path}/{feed.source}/{feed.endpoint}"
+    return AppendOnlyTable(like.sparkSession, own_path, schema, (LAYOUT, PART))
 
 
-def _stored(spark: SparkSession, path: str, model: staging.StagingModel) -> AppendOnlyTable:
-    return _table(path, model, _filed(model, literal_table(spark, [], SNAPSHOT_SCHEMA)))
+def _stored(spark: SparkSession, path: str, feed: feeds.Feed) -> AppendOnlyTable:
+    return _table(path, feed, _filed(feed, literal_table(spark, [], SNAPSHOT_SCHEMA)))
 
 
-def _read(spark: SparkSession, path: str, model: staging.StagingModel) -> DataFrame:
-    return _stored(spark, path, model).read().drop(SEGMENT)
+def _read(spark: SparkSession, path: str, model: staging.StagingModel, part: str) -> DataFrame:
+    return _stored(spark, path, model.feed).read({LAYOUT: model.name.__eq__, PART: part.__eq__})

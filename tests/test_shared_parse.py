@@ -6,8 +6,12 @@ import pytest
 
 from halfhourly import feeds
 from halfhourly.plans import staging
+from halfhourly.plans.audits import coverage, records, refetching
 from halfhourly.storage.scratch import written_down
+from halfhourly.storage.segments import AppendOnlyTable
 from halfhourly.storage.table import Table
+from halfhourly.streaming.control import await_all
+from halfhourly.streaming.staging import read_rejected, read_staged, start_staging
 from tests import awkward, samples
 from tests.comparison import assert_same_rows
 from tests.samples import data, region, regions
@@ -20,6 +24,10 @@ def regional(*periods):
     return feeds.REGIONAL, awkward.LATE, data(*periods)
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture
 def snapshots(spark):
     # Made up so that a value is unreadable for one model, for the other, and for both.
@@ -41,7 +49,7 @@ def test_each_table_holds_its_own_models_rows_and_rejects(lake, snapshots, monke
     plans, write = [], Table.replace_together
 
     def noting(shares, rows, *rest):
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        plans.append(plan_of(rows))
         write(shares, rows, *rest)
 
     monkeypatch.setattr(Table, "replace_together", noting)
@@ -61,3 +69,36 @@ def test_a_model_without_rows_is_emptied_beside_one_that_has_some(spark, lake):
     assert stored == [[(2,)], []]
     replaced = [Path(path).parent.name for path in lake.superseded()]
     assert replaced == [model.name for model in REGIONAL_MODELS]
+
+
+def test_the_stream_parses_each_feed_once_for_all_its_models(
+    spark, snapshots, tmp_path, monkeypatch
+):
+    n_parses, append, path = [], AppendOnlyTable.append, f"{tmp_path}/staged"
+
+    def noting(table, rows, name):
+        n_parses.append(parses(plan_of(rows)))
+        append(table, rows, name)
+
+    monkeypatch.setattr(AppendOnlyTable, "append", noting)
+    snapshots.write.parquet(f"{tmp_path}/raw")
+    stream = spark.readStream.schema(snapshots.schema).parquet(f"{tmp_path}/raw")
+    await_all(start_staging(dict.fromkeys(feeds.SOURCES, stream), path))
+    assert n_parses == [1] * len(feeds.FEEDS)
+    stored = read_staged(spark, path)
+    for model in REGIONAL_MODELS:
+        assert_same_rows(stored[model.name], model.stage(snapshots))
+        assert_same_rows(read_rejected(spark, path, model), model.rejects(snapshots))
+
+
+@pytest.mark.parametrize(
+    "audit",
+    [
+        coverage.off_calendar,
+        records.unreadable_values,
+        refetching.most_refetched,
+        refetching.redundancy,
+    ],
+)
+def test_an_audit_of_all_models_parses_each_feed_once(snapshots, audit):
+    assert parses(plan_of(audit(snapshots))) == len(feeds.FEEDS)
