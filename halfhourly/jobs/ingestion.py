@@ -25,6 +25,7 @@ from halfhourly.storage.segments import SEGMENT, AppendOnlyTable
 
 Bound = date | datetime | str | None
 
+_RERUN_DELAY = timedelta(minutes=30)
 _AS_UNSENT = (*REQUEST_COLUMNS, f"'{NOT_SENT}' AS result", "0 AS attempts", "0 AS wait_seconds")
 
 
@@ -70,35 +71,35 @@ class Ingestion:
         unknown = ~F.coalesce(job.isin(known), F.lit(False))
         concurrently(self.run, map(launches.where, [*(job == name for name in known), unknown]))
 
-    def rerun_failed(self, delay: timedelta = timedelta(minutes=30)) -> DataFrame:
+    def rerun_failed(
+        self, delay: timedelta = _RERUN_DELAY, quiet_since: datetime | None = None
+    ) -> DataFrame:
         """Repeat, whole and with the same urls, each run whose last pass failed or never ended.
 
         A recorded transport replays it ``delay`` after the run's start; a live one fetches now.
-        A run that is still under way is repeated too, which only adds copies to the log.
+
+        A run that never ended may still be under way, and repeating it adds copies to the log. With
+        ``quiet_since``, it is left alone if it has started or received anything from that time on.
         """
-        return Pass(self, self._unfinished(), delay).finish()
+        return Pass(self, self._unfinished(quiet_since), delay).finish()
 
-    def resume(self, delay: timedelta = timedelta(minutes=30)) -> DataFrame:
+    def resume(
+        self, delay: timedelta = _RERUN_DELAY, quiet_since: datetime | None = None
+    ) -> DataFrame:
         """Like ``rerun_failed``, but ask only for what the log doesn't have of each run.
 
         A backfill that died at its 900th request of 1,000 then costs 100 more. The new pass's
         record counts only those. The log is read from the earliest of the runs' starts on.
         """
-        repeats = self._unfinished()
+        repeats = self._unfinished(quiet_since)
         since = repeats.agg(F.min("started_at")).toArrow()[0][0].as_py() or datetime.now(UTC)
         logged = self.lake.log.read(Receipts(start=since)).select("run_id", "seq")
         landed = checkpointed(logged.join(repeats, "run_id", "semi"))
         return Pass(self, repeats, delay, landed=landed).finish()
 
     def recover(self) -> None:
-        """Land what dead jobs had received, and close the records of the runs that they had ended.
-
-        It does no harm to jobs that are still under way, and stores nothing twice.
-        """
-        for inbox in Inbox.all_of(self.lake.log):
-            if not inbox.is_settled():
-                with inbox.settling() as replies:
-                    self.records.append(runs.overdue_closings(_openings(inbox).read(), replies))
+        """Land what the lake's dead jobs have left, as every repeat does first."""
+        recover(self.lake)
 
     def audit(self) -> DataFrame:
         """The stored record of every pass of every run: its closing one, or else its opening."""
@@ -195,13 +196,31 @@ class Ingestion:
         """One feed between two bounds, without cutting the range into chunks."""
         return self.launch(requests.RANGE_JOB, endpoint=endpoint, start=start, end=end)
 
-    def _unfinished(self) -> DataFrame:
+    def _unfinished(self, quiet_since: datetime | None) -> DataFrame:
         """The launches whose last pass failed or never ended, with the number of their next."""
         self.recover()
         unfinished = self.last_passes().where(F.col("status").isin("failed", runs.INTERRUPTED))
+        if quiet_since:
+            recent = self.lake.log.read(Receipts(start=quiet_since))
+            heard = recent.selectExpr("run_id", "true AS is_heard").distinct()
+            is_quiet = F.isnull("is_heard") & (F.col("started_at") < quiet_since)
+            has_failed = F.col("status") == "failed"
+            unfinished = unfinished.join(heard, "run_id", "left").where(has_failed | is_quiet)
         return checkpointed(unfinished.selectExpr(*LAUNCH_COLUMNS, "pass_no + 1 AS pass_no"))
 
 
+def recover(lake: Lake) -> None:
+    """Land what dead jobs had received, and close the records of the runs that they had ended.
+
+    It does no harm to jobs that are still under way, and stores nothing twice.
+    """
+    lake.log.recover()
+    for inbox in Inbox.all_of(lake.log):
+        if not inbox.is_settled():
+            with inbox.settling() as replies:
+                lake.run_audit.append(runs.overdue_closings(_openings(inbox).read(), replies))
+
+
 def _openings(inbox: Inbox) -> AppendOnlyTable:
     """A copy of a pass's opening records, which tells a restart whose replies the inbox holds."""
     return AppendOnlyTable(inbox.log.spark, f"{inbox.path}/openings", runs.AUDIT_SCHEMA)

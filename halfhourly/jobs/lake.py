@@ -50,7 +50,7 @@ class Lake:
     def superseded(self) -> list[str]:
         """The folders that no table reads any more. Ask while nothing is writing."""
         tables = self.log, self.run_audit, quarantine(self.log)
-        paths = [path for table in tables for path in table.superseded()]
+        paths = [path for table in tables for path in table.superseded() + table.abandoned()]
         paths += [inbox.path for inbox in Inbox.all_of(self.log) if inbox.is_settled()]
         for layer in (self.warehouse.path, self.marts.path):
             for name in Folder(self.spark, layer).names():

@@ -67,6 +67,8 @@ class Inbox:
         times = responses.agg(F.min("ingested_at"), F.max("ingested_at")).toArrow()
         first, last = (column[0].as_py() for column in times.columns)
         if first:
+            # What an earlier attempt still owes the log must show first, or it would come twice.
+            self.log.recover()
             logged = self.log.read(Receipts(start=first, end=last + timedelta.resolution))
             self.log.append(responses.join(logged, "id", "anti"), FETCHED, name)
 

@@ -96,6 +96,14 @@ class SnapshotLog:
         """
         self._table.append(self._stored_form(snapshots, origin), name)
 
+    def recover(self) -> int:
+        """Finish the appends that had reached only some of their folders; returns their number."""
+        return self._table.recover()
+
+    def abandoned(self) -> list[str]:
+        """The paths of the drafts that stopped jobs have left. Ask while nothing is writing."""
+        return self._table.abandoned()
+
     def read(self, receipts: Receipts = Receipts()) -> DataFrame:
         """All snapshots, or exactly those of some receipts, each with its ``file``."""
         return self._as_snapshots(self._table.read(self._wanted(receipts))).where(receipts.in_span)

@@ -4,6 +4,7 @@ import uuid
 from functools import cached_property
 from posixpath import basename
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # The folders that this process has made, and where it published them. No others are removed.
@@ -52,7 +53,12 @@ class Folder:
         return self._file_system.exists(self._at(name))
 
     def read_text(self, name: str) -> str:
-        stream = self._file_system.open(self._at(name))
+        try:
+            stream = self._file_system.open(self._at(name))
+        except Py4JJavaError as error:
+            if self.has(name):
+                raise
+            raise FileNotFoundError(f"{self.uri}/{name}") from error
         try:
             return stream.readAllBytes().decode()
         finally:
@@ -69,16 +75,22 @@ class Folder:
         if self.has(name) or not self._file_system.rename(draft, self._at(name)):
             raise FileExistsError(f"another writer has published {self.uri}/{name}")
 
-    def move(self, draft: str, name: str) -> None:
-        """Rename something that is not published yet."""
-        if not self._file_system.rename(self._at(draft), self._at(name)):
-            raise OSError(f"could not move a draft to {self.uri}/{name}")
+    def move(self, draft: str, name: str) -> bool:
+        """Rename something that is not published yet; false if it is no longer there."""
+        cause = None
+        try:
+            if self._file_system.rename(self._at(draft), self._at(name)):
+                return True
+        except Py4JJavaError as error:
+            cause = error
+        if self.has(draft):
+            raise OSError(f"could not move a draft to {self.uri}/{name}") from cause
+        return False
 
     def publish_folder(self, draft: str, name: str) -> bool:
         """Give a finished folder its name in one step; false if another writer has taken it."""
-        if self.has(name):
+        if self.has(name) or not self.move(draft, name):
             return False
-        self.move(draft, name)
         # A rename that lost a race has put the draft inside the winner, where it stays hidden.
         if self.has(f"{name}/{basename(draft)}"):
             return False

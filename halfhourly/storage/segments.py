@@ -8,12 +8,16 @@ append writes a hidden draft, and moves its share of every folder there by one r
 
 A compaction is a segment too, which holds the names of those that it replaces. So all that there is
 to know about a folder lies inside it, and no job lists or reads a folder that it doesn't want.
+
+Before an append to several folders shows in any, it notes in its draft which they are. From then on
+any job can finish it.
 """
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -30,6 +34,9 @@ TARGET_BYTES = 128 << 20
 Wanted = Mapping[str, Callable[[str], bool]] | None
 Globs = Mapping[str, str] | None
 
+_DRAFT = "_draft"
+_DUE = "_due.txt"
+_DELIVERED = "_delivered"
 _MERGED = "merged-"
 _REPLACED = "_replaced.txt"
 _FILE_SYSTEM_THREADS = 8
@@ -50,15 +57,41 @@ class AppendOnlyTable:
         """Add rows. None shows before all are written, and a folder's show all at once.
 
         An append with a ``name`` reaches each folder only once, also after compactions, so a job
-        that has stopped at any point can simply repeat it.
+        that has stopped at any point can simply repeat it. For any other, see ``recover``.
         """
 
-        def publish(root: Folder, draft: str, folder: str) -> None:
-            if not (name and _Listing.of(root, folder).has_had(name)):
-                _publish(root, draft, folder, name or draft.removeprefix("_draft-"))
+        def publish(root: Folder, draft: str, folders: list[str]) -> None:
+            segment = name or draft.removeprefix(f"{_DRAFT}-")
+            if len(folders) > 1:
+                root.publish_text(f"{draft}/{_DUE}", "\n".join([segment, *folders]))
+            _for_each(partial(_deliver, root, draft, segment, is_new=not name), folders)
 
         self._write(rows, publish)
 
+    def recover(self) -> int:
+        """Finish the appends that stopped between two folders, and return their number.
+
+        Every append that has stopped then shows wholly or not at all. No rows are read, and it does
+        no harm to a writer that is still under way, or to another recovery.
+        """
+        root = Folder(self.spark, self.path)
+        due = [draft for draft in _drafts(root) if _is_due(root, draft)]
+        for draft in due:
+            try:
+                segment, *folders = root.read_text(f"{draft}/{_DUE}").split("\n")
+            except FileNotFoundError:
+                continue
+            _for_each(partial(_deliver, root, draft, segment), folders)
+            if root.has(draft) and not root.remove_if_own(draft):
+                with suppress(FileExistsError):
+                    root.publish_text(f"{draft}/{_DELIVERED}", "")
+        return len(due)
+
+    def abandoned(self) -> list[str]:
+        """The paths of the drafts that ``recover`` has no use for. Ask while nothing is writing."""
+        root = Folder(self.spark, self.path)
+        return [f"{self.path}/{draft}" for draft in _drafts(root) if not _is_due(root, draft)]
+
     def read(self, wanted: Wanted = None) -> DataFrame:
         """The rows that the wanted folders hold now, each with the name of its ``SEGMENT``."""
         return self._scan(self._listings(wanted))
@@ -98,16 +131,19 @@ class AppendOnlyTable:
         if not scattered:
             return 0
 
-        def publish(root: Folder, draft: str, folder: str) -> int:
+        def replace(root: Folder, draft: str, folder: str) -> int:
             listing = split[folder]
             replaced = "\n".join(sorted({*listing.segments, *listing.replaced}))
             root.publish_text(f"{draft}/{folder}{_REPLACED}", replaced)
             is_first = _publish(root, draft, folder, f"{_MERGED}{listing.n_compactions + 1}")
             return is_first * n_files[folder]
 
+        def publish(root: Folder, draft: str, folders: list[str]) -> int:
+            return sum(_for_each(partial(replace, root, draft), folders))
+
         n_files = {folder: n for folder, n, _ in scattered}
         rows = self._scan(split[folder] for folder in n_files)
-        return sum(self._write(self._gathered(rows, scattered, target_bytes), publish))
+        return self._write(self._gathered(rows, scattered, target_bytes), publish)
 
     def superseded(self, wanted: Wanted = None) -> list[str]:
         """The paths of the segments that compactions have replaced."""
@@ -149,12 +185,12 @@ class AppendOnlyTable:
         reader = self.spark.read.schema(self._stored_schema)
         return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
 
-    def _write(self, rows: DataFrame, publish: Callable[[Folder, str, str], object]) -> list:
-        root, draft = Folder(self.spark, self.path), own_name("_draft")
+    def _write[T](self, rows: DataFrame, publish: Callable[[Folder, str, list[str]], T]) -> T:
+        root, draft = Folder(self.spark, self.path), own_name(_DRAFT)
         rows.write.partitionBy(*self.folders).parquet(f"{self.path}/{draft}")
-        results = _for_each(lambda folder: publish(root, draft, folder), self._find(root, draft))
+        result = publish(root, draft, self._find(root, draft))
         root.remove_if_own(draft)
-        return results
+        return result
 
     def _folder_of_row(self) -> Column:
         ending = rf"((?:[^/]+/){{{len(self.folders)}}}){SEGMENT}=[^/]+/[^/]+$"
@@ -238,6 +274,26 @@ class _Listing:
         return f"{self.folder}{SEGMENT}={segment}"
 
 
+def _drafts(root: Folder) -> list[str]:
+    return [name for name in root.names() if name.startswith(_DRAFT)]
+
+
+def _is_due(root: Folder, draft: str) -> bool:
+    return root.has(f"{draft}/{_DUE}") and not root.has(f"{draft}/{_DELIVERED}")
+
+
+def _deliver(root: Folder, draft: str, segment: str, folder: str, is_new: bool = False) -> None:
+    """See to it that a folder has had a segment. One that ``is_new`` is not looked for first."""
+
+    def has_arrived() -> bool:
+        return _Listing.of(root, folder).has_had(segment)
+
+    if not is_new and has_arrived():
+        return
+    if not _publish(root, draft, folder, segment) and not has_arrived():
+        raise FileNotFoundError(f"{root.uri}/{draft} has lost its rows for {folder}")
+
+
 def _publish(root: Folder, draft: str, folder: str, segment: str) -> bool:
     """Make a draft's share of a folder a segment there; false if that name has been taken."""
     if folder:
