@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfhourly.operators import checks
+from halfhourly.operators.frames import union_all
 from halfhourly.plans import expectations
 from halfhourly.plans.audits import snapshots as snapshot_audits
 from halfhourly.storage.scratch import checkpointed
@@ -30,16 +31,28 @@ def run_checks(
     severities: expectations.Severities | None = None,
     warn_limit: int | None = None,
 ) -> CheckReport:
-    """Evaluate all assertions and store the report. A failed one stops none of the others.
+    """Evaluate the models' assertions and store the report. A failed one stops no other.
 
     ``severities`` overrides those of some checks. With ``warn_limit``, a warning that has more
     failures than that becomes an error, as a sudden rise suggests a fault rather than a known gap.
     """
-    verdicts = checks.evaluate(models, expectations.all_checks(severities), warn_limit)
+    assertions = [check for check in expectations.all_checks(severities) if check.model in models]
+    verdicts = checks.evaluate(models, assertions, warn_limit)
     report.replace(verdicts.select("model", "check_name", "column_name", "failures", "status"))
     return CheckReport(report.read())
 
 
+def failing_receipts(offenders: Mapping[str, DataFrame]) -> DataFrame:
+    """Per check and time of receipt, how many rows offend and which half hours they span."""
+    key = "model", "check_name", "column_name", "severity", "ingested_at"
+    rows = union_all(each.select(*key, "start_time") for each in offenders.values())
+    return rows.groupBy(*key).agg(
+        F.count("*").alias("n_rows"),
+        F.min("start_time").alias("first_start"),
+        F.max("start_time").alias("last_start"),
+    )
+
+
 def quarantine_invalid_snapshots(snapshots: DataFrame, quarantine: Table) -> DataFrame:
     """Copy the snapshots that aren't valid to a table; returns the labels of all of them."""
     invalid = F.col("status") != snapshot_audits.VALID

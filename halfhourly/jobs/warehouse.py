@@ -1,6 +1,7 @@
 """The stored staging layer: nine models, the calendar, and the report of their checks."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from halfhourly.feeds import Feed
 from halfhourly.functions import clock
 from halfhourly.jobs.quality import CheckReport, run_checks
-from halfhourly.operators.checks import ERROR, PASS, WARN
+from halfhourly.operators.checks import ERROR, PASS, WARN, offending_rows
 from halfhourly.operators.flatten import LAYOUT, MAY_REPEAT
 from halfhourly.operators.frames import union_all
 from halfhourly.plans import staging
 from halfhourly.plans.calendar import CALENDAR, SPINE
-from halfhourly.plans.expectations import Severities, with_shared_receipts
+from halfhourly.plans.expectations import Severities, all_checks, with_shared_receipts
 from halfhourly.plans.latest import Resolution
 from halfhourly.plans.staging import StagingModel
 from halfhourly.session import concurrently
@@ -23,6 +24,7 @@ from halfhourly.storage.table import UNDATED, Share, Table
 KEPT = "kept"
 REJECTED = "rejected"
 CHECK_REPORT = "check_report"
+RECHECK_REPORT = "recheck_report"
 
 _IS_REPLAYED = "is_replayed"
 
@@ -58,8 +60,7 @@ class Warehouse:
         """
         self.stage(with_shared_receipts(snapshots))
         self._table(SPINE).replace(CALENDAR.spine(self.spark))
-        screened = dict(concurrently(lambda m: (m.name, self._read(m, KEPT)), staging.MODELS))
-        models = self.register_views() | screened
+        models = self.register_views() | self._screened(Receipts())
         return run_checks(models, self._table(CHECK_REPORT), severities, warn_limit)
 
     def stage(self, snapshots: DataFrame) -> None:
@@ -78,13 +79,8 @@ class Warehouse:
         the span are rewritten; their rows from outside it are carried over. Each table changes in
         one step and to the same rows every time, so after a stop, simply replay again.
         """
-        feeds = [feed for feed in staging.STAGED_FEEDS if receipts.feed in (None, feed)]
-        if not feeds:
-            raise ValueError(f"no staging model reads {receipts.feed}")
-        snapshots = log.read(receipts)
-
-        def is_touched(part: str) -> bool:
-            return receipts.touches(part.partition("-")[2], self.filed)
+        feeds, snapshots = _feeds_of(receipts), log.read(receipts)
+        is_touched = partial(self._touches, receipts)
 
         def carried_over(model: StagingModel) -> DataFrame:
             table = self._table(model.name)
@@ -99,6 +95,31 @@ class Warehouse:
 
         concurrently(rewrite, feeds)
 
+    def check(
+        self,
+        receipts: Receipts = Receipts(),
+        severities: Severities | None = None,
+        warn_limit: int | None = None,
+    ) -> CheckReport:
+        """Check the stored rows of some receipts as if there were no others, as after a replay.
+
+        Only their feed's models and their dates are opened, and no payload is parsed. Every grain
+        includes the time of receipt, so no repeat can straddle the span's ends. A model without
+        rows in the span fails. The report is stored beside that of the build, which stays.
+        """
+        report = self._table(RECHECK_REPORT)
+        return run_checks(self._screened(receipts), report, severities, warn_limit)
+
+    def offenders(
+        self, receipts: Receipts = Receipts(), severities: Severities | None = None
+    ) -> dict[str, DataFrame]:
+        """By model, the stored rows of some receipts that break a check, with snapshot ids."""
+        assertions = all_checks(severities)
+        return {
+            name: offending_rows(rows, [check for check in assertions if check.model == name])
+            for name, rows in self._screened(receipts).items()
+        }
+
     def staged(self, model: StagingModel) -> DataFrame:
         """A model's stored rows."""
         return self._read(model, KEPT).selectExpr(*model.columns)
@@ -182,9 +203,31 @@ class Warehouse:
         day = F.coalesce(filing_day(self.filed).cast("string"), F.lit(UNDATED))
         return F.concat_ws("-", staging_part(), day)
 
-    def _read(self, model: StagingModel, kind: str) -> DataFrame:
+    def _touches(self, receipts: Receipts, part: str) -> bool:
+        return receipts.touches(part.partition("-")[2], self.filed)
+
+    def _read(self, model: StagingModel, kind: str, receipts: Receipts = Receipts()) -> DataFrame:
         table = self._table(model.name)
-        return table.read({part for part in table.parts() if part.startswith(kind)})
+        parts = {each for each in table.parts() if each.startswith(kind)}
+        touched = {each for each in parts if self._touches(receipts, each)}
+        return table.read(touched).where(receipts.in_span)
+
+    def _screened(self, receipts: Receipts) -> dict[str, DataFrame]:
+        """By model, the rows of some receipts, with the marks that spare the grain checks work."""
+
+        def read(model: StagingModel) -> tuple[str, DataFrame]:
+            rows = self._read(model, KEPT, receipts)
+            return model.name, rows.select("id", MAY_REPEAT, *model.columns)
+
+        models = [model for feed in _feeds_of(receipts) for model in staging.models_of(feed)]
+        return dict(concurrently(read, models))
+
+
+def _feeds_of(receipts: Receipts) -> list[Feed]:
+    feeds = [feed for feed in staging.STAGED_FEEDS if receipts.feed in (None, feed)]
+    if not feeds:
+        raise ValueError(f"no staging model reads {receipts.feed}")
+    return feeds
 
 
 def _stored_form(feed: Feed, snapshots: DataFrame, is_replayed: bool) -> DataFrame:

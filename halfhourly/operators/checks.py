@@ -14,6 +14,8 @@ rows. All their checks then share its one pass.
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,8 @@ PASS = "pass"
 WARN = "warn"
 ERROR = "error"
 
+_LABEL = "model string, check_name string, column_name string, severity string"
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -180,11 +184,40 @@ def evaluate(
     )
 
 
+def offending_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The whole rows of one model that break its checks, once for each check that they break.
+
+    They are led by ``model``, ``check_name``, ``column_name`` and ``severity``. All rows with a
+    repeated key offend, and none is to blame for an empty column. The checks that a row breaks on
+    its own share one scan without a shuffle.
+    """
+    columns = rows.drop(MAY_REPEAT).columns
+    if MAY_REPEAT not in rows.columns:
+        rows = rows.withColumn(MAY_REPEAT, F.lit(True))
+
+    def label(check: Check) -> Column:
+        return F.struct(*map(F.lit, (*check.identity, check.severity))).cast(f"struct<{_LABEL}>")
+
+    def repeats(check: Check) -> DataFrame:
+        suspects = rows.where(check.counted())
+        suspects = suspects.withColumn("_key", F.struct(*check.details().values()))
+        repeated = suspects.groupBy("_key").count().where("count > 1")
+        found = suspects.join(repeated, "_key", "semi")
+        return found.select(F.inline(F.array(label(check))), *columns)
+
+    alone = [each for each in checks if isinstance(each, NotNull | AcceptedRange | AcceptedValues)]
+    broken = F.array(*(F.when(check.counted(), label(check)) for check in alone))
+    offenders = rows.where(reduce(or_, (check.counted() for check in alone), F.lit(False)))
+    labels = F.inline(F.array_compact(broken.cast(f"array<struct<{_LABEL}>>")))
+    keys = (each for each in checks if isinstance(each, Unique | UniqueCombination))
+    return union_all([offenders.select(labels, *columns), *map(repeats, keys)])
+
+
 def _describe(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     return literal_table(
         tables[checks[0].model].sparkSession,
         [(number, *check.identity, check.severity) for number, check in enumerate(checks)],
-        "check_no int, model string, check_name string, column_name string, severity string",
+        f"check_no int, {_LABEL}",
     )
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfhourly import feeds
-from halfhourly.jobs.quality import run_checks
+from halfhourly.jobs.quality import failing_receipts, run_checks
 from halfhourly.operators import checks
 from halfhourly.plans import expectations
 from halfhourly.plans.calendar import CALENDAR, SPINE
-from halfhourly.queries.inputs import scratch_table
+from halfhourly.queries.inputs import scratch_lake, scratch_table
 from halfhourly.sources.raw import raw_table_name, read_snapshots
 from halfhourly.sources.tables import read_table
 
@@ -23,6 +23,13 @@ def check_suite(
     return run_checks(_screened_models(spark, data_dir), report, severities, warn_limit).rows
 
 
+def check_failing_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetches that brought the rows behind each failed check, and the half hours to refetch."""
+    warehouse = scratch_lake(spark).warehouse
+    warehouse.stage(expectations.with_shared_receipts(read_snapshots(spark, data_dir)))
+    return failing_receipts(warehouse.offenders())
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in each column that ought to be filled."""
     assertions = expectations.checks_of(checks.NotNull)

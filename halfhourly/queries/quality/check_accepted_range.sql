@@ -1,14 +1,4 @@
 -- Values under and over their physical range.
-WITH bounds (model, column_name, low, high) AS (
-    SELECT model, 'settlement_period', 1, 48 FROM check_at_least_one
-    UNION ALL
-    VALUES
-        ('stg_ci_national', 'intensity_forecast', 0, 937),
-        ('stg_ci_national', 'intensity_actual', 0, 937),
-        ('stg_ci_regional', 'intensity_forecast', 0, 937),
-        ('stg_ci_national_generation', 'fuel_perc', 0, 100),
-        ('stg_ci_regional_generation', 'fuel_perc', 0, 100)
-)
 SELECT
     model, column_name,
     count(*) FILTER (amount < low) AS n_below,
@@ -21,6 +11,6 @@ FROM (
         WHEN 'intensity_actual' THEN intensity_actual
         WHEN 'fuel_perc' THEN fuel_perc
     END AS amount
-    FROM bounds LEFT JOIN staged_rows USING (model)
+    FROM accepted_bounds AS bounds LEFT JOIN staged_rows USING (model)
 )
 GROUP BY model, column_name
