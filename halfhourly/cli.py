@@ -3,16 +3,18 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfhourly.feeds import FEEDS
 from halfhourly.jobs import landing
-from halfhourly.jobs.ingestion import Ingestion
+from halfhourly.jobs.ingestion import Ingestion, recover
 from halfhourly.jobs.lake import Lake
+from halfhourly.jobs.quality import CheckReport
 from halfhourly.operators.checks import PASS, WARN
 from halfhourly.plans.audits.timeliness import summarise_runs
+from halfhourly.plans.expectations import Severities
 from halfhourly.plans.requests import JOBS
 from halfhourly.queries import (
     audits,
@@ -94,12 +96,20 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
 def _rerun(spark: SparkSession, options: argparse.Namespace) -> int:
     """Repeat the ingestion runs that the lake's audit table has as failed or unfinished."""
     restarted = _ingestion(spark, options)
-    outcomes = restarted.resume() if options.resume else restarted.rerun_failed()
+    repeat = restarted.resume if options.resume else restarted.rerun_failed
+    silence = timedelta(minutes=options.quiet_minutes)
+    outcomes = repeat(quiet_since=datetime.now(UTC) - silence if silence else None)
     counts = dict(outcomes.groupBy("outcome").count().collect())
     print(f"landed {counts.get('landed', 0)} responses; {counts.get('failed', 0)} runs still fail")
     return int("failed" in counts)
 
 
+def _recover(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Land what stopped jobs had received or begun to append, without fetching anything."""
+    recover(Lake(spark, options.lake))
+    return 0
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> int:
     """Append the three raw tables of a data folder to the lake's snapshot log."""
     snapshots = scan_snapshots(spark, options.data)
@@ -117,15 +127,24 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> int:
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild the lake's staging models and calendar, and run all data checks."""
     lake = Lake(spark, options.lake)
-    severities = {tuple(check.split(".")): WARN for check in options.warn_only}
-    report = lake.warehouse.build(lake.log.read(), severities, options.warn_limit)
-    noteworthy = report.rows.where(f"status != '{PASS}'").orderBy("status", "model", "check_name")
-    for row in noteworthy.collect():
-        print(f"{row.status:5} {row.model}.{row.check_name}.{row.column_name}: {row.failures}")
+    report = lake.warehouse.build(lake.log.read(), _severities(options), options.warn_limit)
+    _print_failures(report)
     lake.warehouse.summary().orderBy("model").show(truncate=False)
     return int(report.has_errors())
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run the data checks on the staged rows of a feed's span of receipts, and read no others."""
+    warehouse = Lake(spark, options.lake).warehouse
+    receipts, severities = _receipts(options), _severities(options)
+    report = warehouse.check(receipts, severities, options.warn_limit)
+    _print_failures(report)
+    if options.offenders:
+        for name, rows in warehouse.offenders(receipts, severities).items():
+            rows.write.parquet(f"{options.offenders}/{name}")
+    return int(report.has_errors())
+
+
 def _replay(spark: SparkSession, options: argparse.Namespace) -> int:
     """Stage a feed's span of receipts anew from the lake's log, and leave the rest as it is."""
     lake = Lake(spark, options.lake)
@@ -190,6 +209,16 @@ def _receipts(options: argparse.Namespace) -> Receipts:
     return Receipts(_FEEDS.get(options.feed), options.start, options.end)
 
 
+def _severities(options: argparse.Namespace) -> Severities:
+    return {tuple(check.split(".")): WARN for check in options.warn_only}
+
+
+def _print_failures(report: CheckReport) -> None:
+    noteworthy = report.rows.where(f"status != '{PASS}'").orderBy("status", "model", "check_name")
+    for row in noteworthy.collect():
+        print(f"{row.status:5} {row.model}.{row.check_name}.{row.column_name}: {row.failures}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("halfhourly", description=__doc__)
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
@@ -221,18 +250,22 @@ def _parser() -> argparse.ArgumentParser:
         fetching.add_argument("--max-concurrent", type=int, default=LiveTransport.max_concurrent)
         fetching.add_argument("--slices", type=int, help="store a run in so many steps")
     rerun.add_argument("--resume", action="store_true", help="skip the requests that have landed")
+    rerun.add_argument("--quiet-minutes", type=int, default=0, help="spare runs heard from since")
+    command(_recover, "lake")
 
     command(_import, "data", "lake").add_argument("--name", help="makes it safe to repeat")
-    build = command(_build, "lake")
-    build.add_argument("--warn-only", nargs="*", default=(), metavar="MODEL.CHECK.COLUMN")
-    build.add_argument("--warn-limit", type=int, help="failures above which a warning is an error")
+    build, check = command(_build, "lake"), command(_check, "lake")
+    check.add_argument("--offenders", metavar="PATH", help="a new folder for the rows at fault")
+    for checking in (build, check):
+        checking.add_argument("--warn-only", nargs="*", default=(), metavar="MODEL.CHECK.COLUMN")
+        checking.add_argument("--warn-limit", type=int, help="above this, a warning is an error")
     refresh = command(_refresh, "lake")
     refresh.add_argument("--since", type=date.fromisoformat, help="list no earlier date of receipt")
     for streaming in (command(_land, "data", "lake"), refresh):
         streaming.add_argument("--interval", help="keep running, such as '1 minute'")
     replay, compact = command(_replay, "lake"), command(_compact, "lake")
     compact.add_argument("--target-mb", type=int, default=TARGET_BYTES >> 20)
-    for partial in (replay, compact):
+    for partial in (check, replay, compact):
         partial.add_argument("--feed", choices=_FEEDS, help="by default all")
         partial.add_argument("--from", dest="start", type=datetime.fromisoformat, help="a receipt")
         partial.add_argument("--to", dest="end", type=datetime.fromisoformat, help="excluded")
