@@ -4,9 +4,14 @@ A text is cut into equal pages, everything is counted page by page, and the coun
 all of a text counts, working memory is bounded, and a long text doesn't seem repetitive merely for
 being long. Shares go through the arcsine of their root and sizes through a logarithm, which brings
 their distributions nearer to normal.
+
+Characters beyond ASCII are told apart by their Unicode category and name, so shouting in Greek, a
+Chinese full stop and a row of emoji count as their ASCII counterparts do.
 """
 
 import string
+import sys
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,18 @@ _KINDS_OF_CHARACTER = {
     "pauses": ",;:",
     "symbols": "#$%&*+/<=>@[\\]^_`{|}~",
 }
+# The kinds of the other characters: by general category, and for punctuation by part of the name.
+_CATEGORIES = {"Lu": "capitals", "Nd": "digits", "Z": "blanks", "S": "symbols"}
+_MARKS = {
+    "FULL STOP": "full_stops",
+    "DANDA": "full_stops",
+    "EXCLAMATION": "exclamations",
+    "QUESTION": "exclamations",
+    "COMMA": "pauses",
+    "COLON": "pauses",
+}
+_KINDS = (None, *_KINDS_OF_CHARACTER)
+
 # Each share, and what it is a share of.
 _SHARES = {
     **dict.fromkeys(_KINDS_OF_CHARACTER, "characters"),
@@ -68,14 +85,58 @@ def _counts(texts: pa.Array) -> dict[str, np.ndarray]:
     edges = np.append(starts, len(data))
 
     totals = {name: np.zeros(len(sizes)) for name in _COUNTS}
+    wide, kinds = np.zeros((len(sizes), len(_KINDS)), np.int64), _Kinds()
     for first in range(0, len(owners), _PAGES_AT_ONCE):
         own = edges[first : first + _PAGES_AT_ONCE + 1]
         pages = data[own[0] : own[-1]], own - own[0]
         for name, counts in (_byte_counts(*pages) | _word_counts(*pages)).items():
             np.add.at(totals[name], owners[first : first + _PAGES_AT_ONCE], counts)
+        rows, points = _wide_characters(data, offsets, own[0], own[-1])
+        np.add.at(wide.ravel(), rows * len(_KINDS) + kinds.of(points), 1)
+    for number, kind in enumerate(_KINDS_OF_CHARACTER, 1):
+        totals[kind] += wide[:, number]
     return totals
 
 
+def _wide_characters(
+    data: np.ndarray, offsets: np.ndarray, first: int, end: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text and code point of each character of several bytes that starts in a span of the data.
+
+    One that is cut short or broken gets the code point 0.
+    """
+    starts = first + np.flatnonzero(data[first:end] >= 0xC0)
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
+    leads = data[starts].astype(np.int32)
+    sizes = 2 + (leads >= 0xE0).astype(np.int32) + (leads >= 0xF0)
+    points, is_whole = leads & 0x7F >> sizes, starts + sizes <= offsets[rows + 1]
+    for place in range(1, sizes.max(initial=0)):
+        following, is_own = data.take(starts + place, mode="clip"), place < sizes
+        points = np.where(is_own, points << 6 | following & 0x3F, points)
+        is_whole &= ~is_own | (following >> 6 == 2)
+    return rows, points * (is_whole & (points <= sys.maxunicode))
+
+
+class _Kinds:
+    """The number in ``_KINDS`` of code points beyond ASCII, each looked up when it is first met."""
+
+    def __init__(self):
+        self._known = np.full(sys.maxunicode + 1, -1, np.int8)
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        new = np.unique(points[self._known[points] < 0])
+        self._known[new] = [_KINDS.index(_kind(chr(point))) for point in new.tolist()]
+        return self._known[points]
+
+
+def _kind(character: str) -> str | None:
+    category = unicodedata.category(character)
+    if category != "Po":
+        return _CATEGORIES.get(category) or _CATEGORIES.get(category[0])
+    name = unicodedata.name(character)
+    return next((kind for part, kind in _MARKS.items() if part in name), None)
+
+
 def _byte_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     sizes = np.diff(offsets)
     pages = np.repeat(np.arange(len(sizes)), sizes)

@@ -58,7 +58,7 @@ def test_statistics_match_a_plain_count_page_by_page(monkeypatch):
         tallies = [Counter(page.lower().split()) for page in pages]
         every = [word for tally in tallies for word in tally.elements()]
         shares = {
-            "capitals": sum("A" <= c <= "Z" for c in text) / len(text),
+            "capitals": sum(map(str.isupper, text)) / len(text),
             "symbols": sum(c in "$|" for c in text) / len(text),
             "short_words": sum(len(word) <= 3 for word in every) / len(every),
             "long_words": sum(len(word) >= 8 for word in every) / len(every),
@@ -69,6 +69,33 @@ def test_statistics_match_a_plain_count_page_by_page(monkeypatch):
         assert found["page_words"] == pytest.approx(math.log1p(len(every) / n))
 
 
+def characters_of_each_kind(text: str | bytes, *others) -> dict[str, int]:
+    counts = text_statistics._counts(pa.array([text, *others], pa.binary()))
+    kinds = text_statistics._KINDS_OF_CHARACTER
+    return {kind: counts[kind][0] for kind in kinds if counts[kind][0]}
+
+
+@pytest.mark.parametrize(
+    "text, counterpart",
+    [
+        ("ΠΡΟΣΟΧΉ, Привет É", "PROSOCH, Privet E"),
+        ("你好，世界。好吗？好！一、二；", "ab,cd.ef?g!h,i;"),
+        ("¿qué\u00a0٣٤؟ नमस्ते।", "?que 34? namaste."),
+        ("😀€→█\ufffd𝐀", "*$>#&A"),
+    ],
+)
+def test_other_scripts_count_as_their_ascii_counterparts(text, counterpart):
+    assert characters_of_each_kind(text) == characters_of_each_kind(counterpart)
+
+
+def test_a_character_counts_once_across_pages_and_a_broken_one_not_at_all(monkeypatch):
+    monkeypatch.setattr(text_statistics, "_PAGES_AT_ONCE", 2)
+    expected = {"capitals": 5000, "full_stops": 5000, "symbols": 5000}
+    assert characters_of_each_kind("Ж。😀" * 5000) == expected
+    # Bytes made up for the test: a lone lead, one past Unicode, and half a character.
+    assert characters_of_each_kind(b"\xd0a\xf7\xbf\xbf\xbf\xd0", b"\x96", None) == {}
+
+
 def test_scores_match_the_textbook_formula(spark):
     pooling, sphering = 0.3, 0.2
     settings = quality.Settings((pooling,), (sphering,))
