@@ -95,17 +95,47 @@ def build(documents: DataFrame, settings: Settings = Settings()) -> Manifest:
     The last parent of a level may have a single child, but a lone leaf is its own subroot, and a
     lone subroot the root. An empty table gives an empty manifest. Other columns are ignored.
     """
-    tree = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    hashed = documents.select(tree.alias("tree"), "doc_id", _leaf(settings).alias("node"))
-    leaves = _in_order(stored(hashed, "digests"), "doc_id", "node")
-    tiles = _tiles(leaves, settings).withColumnRenamed("root", "subroot")
+    return _grown(_digests(documents, settings), settings)
 
-    subroots = tiles.where("tile = 0").selectExpr("tree AS source", "'' AS tree", "subroot AS node")
-    subroots = _in_order(subroots, "source")
-    crown = _with_proofs(subroots, _tiles(subroots, settings), settings)
-    placed = salted_lookup(tiles, crown.selectExpr("source AS tree", "root", "proof"), "tree")
-    placed = placed.withColumn("path", F.concat("path", "proof")).drop("proof")
-    return Manifest(leaves, stored(placed, "tiles"), settings)
+
+def revised(manifest: Manifest, documents: DataFrame, removed: DataFrame | None = None) -> Manifest:
+    """The manifest of a data set's next release, as ``build`` gives it, from the changes alone.
+
+    ``documents`` are added, and take the place of all rows with their ids. The rows with a
+    ``doc_id`` of ``removed`` go. No other text is needed, as the trees are grown from the leaves.
+    A null or unknown id displaces nothing, and without changes the root stays the same.
+    """
+    digests = _digests(documents, manifest.settings)
+    displaced = union_all(each.select("doc_id") for each in (digests, removed) if each is not None)
+    kept = manifest.leaves.join(displaced.distinct(), "doc_id", "anti")
+    return _grown(digests.unionByName(kept.drop("position")), manifest.settings)
+
+
+def differences(old: Manifest, new: Manifest) -> DataFrame:
+    """Each ``doc_id`` that differs between two releases, and its ``change``, without any texts.
+
+    That is ``added``, ``removed`` or ``changed``, which includes moving to another source and being
+    repeated more or less often. Only the leaves of sources whose subroots differ are compared, and
+    an id that several sources share is judged within those. Rows without an id count as one id.
+    """
+    if tuple(old.settings.fields) != tuple(new.settings.fields):
+        raise ValueError("the two manifests commit to different fields")
+    subroots = union_all(each.tiles.where("tile = 0")["tree", "subroot"] for each in (old, new))
+    unmatched = subroots.groupBy("tree", "subroot").count().where("count = 1")
+    differing = stored(unmatched.select("tree").distinct(), "sources")
+
+    sides = (each.leaves.withColumn("is_new", F.lit(bool(n))) for n, each in enumerate((old, new)))
+    # While few sources differ Spark broadcasts them, and otherwise it splits the large ones.
+    suspects = union_all(sides).join(differing, "tree", "semi")
+    copies = suspects.groupBy("doc_id", "node").agg(
+        F.expr("count_if(NOT is_new) AS n_old"), F.expr("count_if(is_new) AS n_new")
+    )
+    change = F.expr("""CASE
+        WHEN sum(n_old) = 0 THEN 'added'
+        WHEN sum(n_new) = 0 THEN 'removed'
+        WHEN bool_or(n_old != n_new) THEN 'changed'
+    END AS change""")
+    return copies.groupBy("doc_id").agg(change).where("change IS NOT NULL")
 
 
 def verify(manifest: Manifest, documents: DataFrame, published: str | None = None) -> DataFrame:
@@ -155,6 +185,24 @@ def is_proven(published: str, settings: Settings = Settings()) -> Column:
     return F.coalesce(F.aggregate("proof", _leaf(settings), climb) == published, F.lit(False))
 
 
+def _digests(documents: DataFrame, settings: Settings) -> DataFrame:
+    tree = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    hashed = documents.select(tree.alias("tree"), "doc_id", _leaf(settings).alias("node"))
+    return stored(hashed, "digests")
+
+
+def _grown(digests: DataFrame, settings: Settings) -> Manifest:
+    leaves = _in_order(digests, "doc_id", "node")
+    tiles = _tiles(leaves, settings).withColumnRenamed("root", "subroot")
+
+    subroots = tiles.where("tile = 0").selectExpr("tree AS source", "'' AS tree", "subroot AS node")
+    subroots = _in_order(subroots, "source")
+    crown = _with_proofs(subroots, _tiles(subroots, settings), settings)
+    placed = salted_lookup(tiles, crown.selectExpr("source AS tree", "root", "proof"), "tree")
+    placed = placed.withColumn("path", F.concat("path", "proof")).drop("proof")
+    return Manifest(leaves, stored(placed, "tiles"), settings)
+
+
 def _leaf(settings: Settings) -> Column:
     def framed(field: str) -> Column:
         value = column_named(field).cast("string")

@@ -1,6 +1,7 @@
 import hashlib
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -131,3 +132,37 @@ def test_folding_starts_no_hash_anew(monkeypatch):
     tile = Tile(nodes, Settings(), is_top=True)
     monkeypatch.delattr(hashlib, "sha256")
     assert set(tile.fold(nodes).to_pylist()) == {tile.top}
+
+
+def test_a_release_is_revised_from_its_changes_alone_and_tells_them_back(spark):
+    untouched = [row(n, "archive") for n in range(20, 24)]
+    same = [*untouched, row(0), row(4), row(None), row(7, None)]
+    old = manifest.build(table(spark, [*same, row(1), row(2), row(3, "gone"), row(5), row(5)]))
+    given = [row(1, text="edited"), row(2, "moved"), row(5), row(6, None), (8, *[None] * 4)]
+    removed = literal_table(spark, [(3,), (3,), (99,), (None,)], "doc_id long")
+    new = manifest.revised(old, table(spark, given), removed)
+
+    found = manifest.verify(new, table(spark, same + given))
+    assert results(found) == in_any_order(plain_merkle.verified(same + given, tuple))
+    assert dict(manifest.differences(old, new).collect()) == {
+        1: "changed",
+        2: "changed",
+        3: "removed",
+        5: "changed",
+        6: "added",
+        8: "added",
+    }
+    assert manifest.differences(new, new).isEmpty()
+
+    # Where the subroots agree, the leaves are not consulted.
+    blinded = Manifest(new.leaves.where("doc_id IS NULL OR doc_id < 20"), new.tiles, new.settings)
+    assert manifest.differences(old, blinded).count() == 6
+    with pytest.raises(ValueError, match="different fields"):
+        manifest.differences(old, Manifest(new.leaves, new.tiles, Settings(fields=["text"])))
+
+
+def test_a_release_can_be_revised_to_nothing(spark):
+    old = manifest.build(table(spark, [row(1)]))
+    new = manifest.revised(old, table(spark, []), old.leaves)
+    assert new.root() is None
+    assert in_any_order(manifest.differences(old, new)) == [(1, "removed")]
