@@ -94,5 +94,5 @@ class Inbox:
         return Folder(self.log.spark, f"{self.path}/replies")
 
     def _n_replies(self) -> int:
-        """Replies are only ever added, so their number identifies them."""
+        """Replies are only ever added, so the number of their files identifies them."""
         return sum(name.endswith(".parquet") for name in self._replies.names())

@@ -1,17 +1,16 @@
 """Fetching from the publishers' web services, from the executors."""
 
+import hashlib
 import sys
-import threading
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 from http.client import HTTPException, InvalidURL
-from itertools import batched, groupby
+from itertools import batched, count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -47,7 +46,9 @@ Get = Callable[[str, float], tuple[int, bytes]]
 
 _TIMEOUT_SECONDS = 30
 _SLOW_SOURCE_TIMEOUTS = {feeds.NESO: 120}
-_REQUESTS_IN_HAND = 64
+# A waiting request is little more than its url, while a reply can be megabytes long.
+_REQUESTS_IN_HAND = 1 << 16
+_REPLIES_IN_HAND = 64
 
 # The public addresses of the three services, and the portal's ids of its demand data sets.
 _CARBON = "https://api.carbonintensity.org.uk"
@@ -127,7 +128,11 @@ class LiveTransport:
     is_repeatable = False
 
     def keeping_in(self, inbox: TaskFolder) -> "LiveTransport":
-        """The same, but each reply is stored as it arrives and is never asked for again."""
+        """The same, but what has been stored in the inbox is never asked for again.
+
+        Each response is stored as it arrives. Failures, which have no body to lose, are stored
+        together after each round of attempts, so that an outage leaves few files.
+        """
         return replace(self, inbox=inbox)
 
     def fetch(self, requests: DataFrame, stop_runs: bool = False) -> DataFrame:
@@ -154,44 +159,74 @@ class _Lane:
     ) -> Iterator[pa.RecordBatch]:
         """Advance a task's runs in step, so that one run's waits hold up none of the others'."""
         requests = (request for batch in batches for request in batch.to_pylist())
-        connection = threading.Lock()
-        stopped = set()
+        for replies in batched(self._replies(requests, schema, stop_runs), _REPLIES_IN_HAND):
+            yield pa.RecordBatch.from_pylist(replies, schema)
 
-        def fetch_unless_stopped(request: dict) -> dict:
-            if request["run_id"] in stopped:
-                return request | self._ending(NOT_SENT, 0)
-            name = f"run-{request['run_id']}-{request['seq']}.parquet"
-            if self.inbox and (kept := self.inbox.get(name)):
-                return kept.to_pylist()[0]
-            reply = request | self._fetch_one(request, connection)
-            if self.inbox:
-                self.inbox.put(name, pa.Table.from_pylist([reply], schema))
-            return reply
-
-        with ThreadPoolExecutor(_REQUESTS_IN_HAND) as pool:
-            for _, step in groupby(requests, itemgetter("seq")):
-                for handful in batched(step, _REQUESTS_IN_HAND):
-                    fetched = list(pool.map(fetch_unless_stopped, handful))
-                    if stop_runs:
-                        stopped.update(row["run_id"] for row in fetched if row["result"] != OK)
-                    yield pa.RecordBatch.from_pylist(fetched, schema)
-
-    def _fetch_one(self, request: dict, connection: threading.Lock) -> dict:
+    def _replies(
+        self, requests: Iterable[dict], schema: pa.Schema, stop_runs: bool
+    ) -> Iterator[dict]:
+        stopped = set()
+        for _, step in groupby(requests, itemgetter("seq")):
+            for handful in batched(step, _REQUESTS_IN_HAND):
+                unsent = self._ending(NOT_SENT, 0)
+                yield from (request | unsent for request in handful if request["run_id"] in stopped)
+                due = [request for request in handful if request["run_id"] not in stopped]
+                for reply in self._fetch_together(due, schema):
+                    if stop_runs and reply["result"] != OK:
+                        stopped.add(reply["run_id"])
+                    yield reply
+
+    def _fetch_together(self, requests: Sequence[dict], schema: pa.Schema) -> Iterator[dict]:
+        """Make a round of attempts, then one wait for all that need another, and so on."""
+        digest = hashlib.sha256(repr([*map(_identity, requests)]).encode()).hexdigest()
+        names = (f"failed-{digest}-{number}.parquet" for number in count())
+        name, known = next(names), {}
+        while self.inbox and requests and (kept := self.inbox.get(name)):
+            known |= {_identity(reply): reply for reply in kept.to_pylist()}
+            name = next(names)
+        yield from (known[key] for key in map(_identity, requests) if key in known)
+
+        waiting = [request for request in requests if _identity(request) not in known]
+        for attempt, wait in enumerate((0, *self.policy.waits), start=1):
+            if wait and waiting:
+                self.sleep(wait)
+            due, waiting, failed = waiting, [], []
+            for request in due:
+                reply = self._kept_or_attempted(request, attempt, schema)
+                if reply is None:
+                    waiting.append(request)
+                elif reply["result"] == OK:
+                    yield reply
+                else:
+                    failed.append(reply)
+            if self.inbox and failed:
+                self.inbox.put(name, pa.Table.from_pylist(failed, schema))
+                name = next(names)
+            yield from failed
+
+    def _kept_or_attempted(self, request: dict, attempt: int, schema: pa.Schema) -> dict | None:
+        """The request's reply, or none if it is to be tried again."""
+        name = f"run-{request['run_id']}-{request['seq']}.parquet"
+        if self.inbox and attempt == 1 and (kept := self.inbox.get(name)):
+            return kept.to_pylist()[0]
+        ending = self._attempt(request, attempt)
+        if ending is None:
+            return None
+        if self.inbox and ending["result"] == OK:
+            self.inbox.put(name, pa.Table.from_pylist([request | ending], schema))
+        return request | ending
+
+    def _attempt(self, request: dict, attempt: int) -> dict | None:
         if request["url"] is None:
             return self._ending(NO_ROUTE, 0)
         timeout = _SLOW_SOURCE_TIMEOUTS.get(request["source_name"], _TIMEOUT_SECONDS)
-        for attempt, wait in enumerate((0, *self.policy.waits), start=1):
-            if wait:
-                self.sleep(wait)
-            with connection:
-                status, body = self.get(request["url"], timeout)
-            if self.policy.is_transient(status):
-                continue
-            if status >= FIRST_CLIENT_ERROR:
-                return self._ending(REFUSED, attempt)
-            payload = _json_text(body)
-            return self._ending(NOT_JSON if payload is None else OK, attempt, payload)
-        return self._ending(EXHAUSTED, self.policy.max_attempts)
+        status, body = self.get(request["url"], timeout)
+        if self.policy.is_transient(status):
+            return self._ending(EXHAUSTED, attempt) if attempt == self.policy.max_attempts else None
+        if status >= FIRST_CLIENT_ERROR:
+            return self._ending(REFUSED, attempt)
+        payload = _json_text(body)
+        return self._ending(NOT_JSON if payload is None else OK, attempt, payload)
 
     def _ending(self, result: str, attempts: int, payload: str | None = None) -> dict:
         return {
@@ -203,6 +238,10 @@ class _Lane:
         }
 
 
+def _identity(request: dict) -> tuple:
+    return tuple(request[column] for column in REQUEST_COLUMNS)
+
+
 def _json_text(body: bytes) -> str | None:
     """The body as text, if it is standard JSON."""
     try:

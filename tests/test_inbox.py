@@ -94,6 +94,16 @@ def test_a_repeated_task_or_publication_fetches_and_stores_nothing_twice(spark,
     assert rows(lake.log.read(), "seq", "payload") == [(seq, f'"{url}"') for _, seq, url in asked]
 
 
+def test_failures_share_files_and_are_not_asked_for_again(spark, lake, sent):
+    inbox = Inbox.create(lake.log)
+    down = LiveTransport(1, get=lambda url, _: (int(url), b""), sleep=lambda _: None)
+    asked = request_table(spark, *((n, 1, url) for n, url in enumerate(["404", "503"] * 100)))
+    first = rows(down.keeping_in(inbox.for_tasks).fetch(asked, stop_runs=True))
+    assert len(inbox.replies().inputFiles()) == 2
+    assert rows(service(sent).keeping_in(inbox.for_tasks).fetch(asked, stop_runs=True)) == first
+    assert (rows(inbox.replies()), len(first), sent.read_text()) == (first, 200, "")
+
+
 def test_a_lake_that_tasks_cannot_reach_stores_request_by_request(lake, sent, monkeypatch):
     assert not TaskFolder("unknown://host/lake").is_reachable()
     monkeypatch.setattr(TaskFolder, "is_reachable", lambda _: False)

@@ -111,6 +111,14 @@ def test_a_dead_source_gets_all_attempts_of_every_request(spark):
     assert rows(fetched, "result", "attempts") == [("exhausted", 4)] * 30
 
 
+def test_the_waits_of_an_outage_do_not_add_up_over_many_runs(spark, tmp_path):
+    transport = LiveTransport(1, get=lambda *_: (0, b""), sleep=journal(tmp_path / "waits"))
+    asked = request_table(spark, *((run_id, seq, "url") for run_id in range(500) for seq in (1, 2)))
+    found = rows(transport.fetch(asked, stop_runs=True), "result", "attempts", "wait_seconds")
+    assert found == [("exhausted", 4, 7)] * 500 + [("not_sent", 0, 0)] * 500
+    assert (tmp_path / "waits").read_text().split() == ["1", "2", "4"]
+
+
 def test_live_bodies_beyond_pythons_limits_are_judged_like_stored_ones(spark):
     deep = "[" * 200_000
     bodies = {"a": "7" * 5000, "b": deep + "]" * len(deep), "c": deep}
