@@ -271,6 +271,6 @@ def _parser() -> argparse.ArgumentParser:
         partial.add_argument("--to", dest="end", type=datetime.fromisoformat, help="excluded")
     command(_superseded, "lake")
     command(_run_log, "logs", "lake")
-    command(_dump, "data", "dump").add_argument("--compression", default="none")
+    command(_dump, "data", "dump").add_argument("--compression", default=dump.COMPRESSION)
     command(_restore, "dump", "data").add_argument("--verify-against", metavar="PATH")
     return parser

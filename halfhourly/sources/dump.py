@@ -10,6 +10,8 @@ from halfhourly.sources.raw import raw_table_name, read_snapshots
 from halfhourly.sources.tables import SCHEMAS, read_table, table_path
 from halfhourly.storage.scratch import checkpointed
 
+COMPRESSION = "gzip"
+
 _TABLES = tuple(raw_table_name(source) for source in feeds.SOURCES)
 _TEXT_FORMAT = {
     "encoding": "UTF-8",
@@ -25,8 +27,14 @@ class RestoreMismatch(Exception):
     """The restored raw tables differ from the originals."""
 
 
-def dump_raw(spark: SparkSession, data_dir: str, dump_dir: str, compression: str = "none") -> None:
-    """Write each raw table to a new folder of text files, one snapshot per line."""
+def dump_raw(
+    spark: SparkSession, data_dir: str, dump_dir: str, compression: str = COMPRESSION
+) -> None:
+    """Write each raw table to a new folder of text files, one snapshot per line.
+
+    Without ``compression``, the text takes some twenty times the space of the tables. Each split of
+    a table becomes a file, so a restore runs in parallel although a gzip file can't be split.
+    """
     starts = F.sequence(F.lit(1), F.length("payload") + 1, F.lit(_PIECE_LENGTH))
     pieces = F.transform(starts, lambda start: F.substring("payload", start, _PIECE_LENGTH))
 

@@ -1,5 +1,7 @@
 """The snapshot log, dumps and the run log. The damaged inputs are made up for the tests."""
 
+import gzip
+import json
 from pathlib import Path
 
 import pytest
@@ -70,6 +72,17 @@ def test_any_feed_can_be_scanned(spark, awkward_tables):
         feed_history(spark, awkward_tables, "weather", "demand")
 
 
+def test_a_dump_is_json_lines_in_a_fraction_of_the_payloads_bytes(spark, tmp_path):
+    received = "2025-07-01T00:00Z"
+    payload = samples.text_of(samples.data(*(samples.trade(received, n) for n in range(200))))
+    samples.add_responses(tmp_path / "raw", [(feeds.MARKET_INDEX, received, payload)] * 20)
+    dump.dump_raw(spark, str(tmp_path / "raw"), str(tmp_path / "dump"))
+    files = [file.read_bytes() for file in tmp_path.glob("dump/*/part-*")]
+    assert sum(map(len, files)) < 20 * len(payload) / 5
+    lines = [line for file in files for line in gzip.decompress(file).splitlines()]
+    assert [json.loads(line)["payload"] for line in lines] == [[payload]] * 20
+
+
 def test_a_dump_restores_exactly_and_a_changed_one_is_noticed(spark, tmp_path):
     original, text, restored, altered = (str(tmp_path / name) for name in "abcd")
     payloads = ["", " padded\t", 'a "quote" and \\ \r\n\x00\u2028', "Tŵr 🌬", "null"]
