@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from halfhourly.functions.documents import DOCUMENT, with_document
 from halfhourly.operators.as_of import as_of_match
+from halfhourly.operators.bloom import BloomFilter
 from halfhourly.operators.lookup import salted_lookup
 from halfhourly.sources import transport
 from halfhourly.sources.transport import RetryPolicy
 
 _NOT_FOUND = 404
+# 4 MiB of bits, which let one other url in 100 through when 3 million are asked for.
+_URL_BLOCKS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -57,9 +60,10 @@ class RecordedTransport:
         )
 
     def _with_replies(self, requests: DataFrame) -> DataFrame:
+        replies = self._replies_at_urls_of(requests)
         matched = as_of_match(
             requests.select(*transport.REQUEST_COLUMNS, "due_at"),
-            self.replies,
+            replies,
             key="url",
             asked_at="due_at",
             valid_from="served_from",
@@ -67,5 +71,13 @@ class RecordedTransport:
         )
         # Parsed before the join, so once per reply rather than once per request that meets it.
         json_body = F.when(F.isnotnull(DOCUMENT), F.col("body")).alias("json_body")
-        answers = with_document(self.replies, "body").select("reply_id", "statuses", json_body)
+        answers = with_document(replies, "body").select("reply_id", "statuses", json_body)
         return salted_lookup(matched, answers, "reply_id")
+
+    def _replies_at_urls_of(self, requests: DataFrame) -> DataFrame:
+        """All replies at the requests' urls, and a few others, picked as they are scanned.
+
+        So jobs that share a table of replies don't each parse and shuffle all of it.
+        """
+        asked = BloomFilter.per_group(requests, "url", {"all": F.lit(True)}, _URL_BLOCKS)["all"]
+        return asked.mark(self.replies, "_is_asked").where("_is_asked").drop("_is_asked")

@@ -12,6 +12,7 @@ from pathlib import Path
 import pytest
 
 from halfhourly.operators.frames import literal_table
+from halfhourly.operators.lookup import salted_lookup
 from halfhourly.sources.live import LiveTransport, http_get
 from halfhourly.sources.recorded import RecordedTransport
 from tests import samples
@@ -65,6 +66,20 @@ def test_recorded_replies(spark):
     assert scripted_endings(spark, RecordedTransport(samples.replies(spark, *recorded))) == EXPECTED
 
 
+def test_only_the_replies_at_requested_urls_reach_the_join(spark, monkeypatch):
+    joined = []
+
+    def noted(matched, answers, key):
+        joined.extend(rows(answers, key))
+        return salted_lookup(matched, answers, key)
+
+    monkeypatch.setattr("halfhourly.sources.recorded.salted_lookup", noted)
+    replies = samples.replies(spark, *(samples.reply(n, str(n), body=[n]) for n in range(300)))
+    fetched = RecordedTransport(replies).fetch(request_table(spark, (1, 1, "7"), (1, 2, "none")))
+    assert rows(fetched, "seq", "result", "payload") == [(1, "ok", "[7]"), (2, "refused", None)]
+    assert joined == [(7,)]
+
+
 def test_live_requests(spark, tmp_path):
     remaining = [(iter(statuses), body.encode()) for statuses, body, *_ in SCRIPTS]
 
