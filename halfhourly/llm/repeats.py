@@ -9,8 +9,8 @@ together as one *segment*.
 2. A segment whose anchor occurs once holds no repeat. Copies of the others are counted.
 3. The distinct segments of an anchor are suffix-sorted together, and neighbours with a long enough
    common prefix are repeats.
-4. An anchor with too much text for one sort goes through the same steps with longer anchors,
-   which part its segments further. In the end an anchor is a whole window.
+4. An anchor with too much distinct text for one sort goes through the same steps with longer
+   anchors, which part its segments further. In the end an anchor is a whole window.
 
 Passages of so many words are found by the same steps, with each word spelled as a fixed-width code.
 """
@@ -219,14 +219,14 @@ def _repeated_spans(
     anchors = stored(anchors.where("weight > 1").drop("weight"), "anchors")
     candidates = salted_lookup(segments, anchors, "anchor", _ROWS_PER_SHARE, "inner", anchors)
     most_rows = settings.bucket_bytes // (2 * window)
-    crowded = F.col("n_rows") > most_rows if longer else F.lit(False)
-    candidates = stored(candidates.withColumn("crowded", crowded).drop("n_rows"), "candidates")
+    frequent = F.col("n_rows") > most_rows if longer else F.lit(False)
+    candidates = stored(candidates.withColumn("frequent", frequent).drop("n_rows"), "candidates")
 
     distinct = candidates.groupBy(*_SEGMENT).agg(
-        F.min(F.struct(*_NAME, "start", "size", "crowded")).alias("first"),
-        F.count("*").alias("n_rows"),
+        F.min(F.struct(*_NAME, "start", "size")).alias("first"), F.count("*").alias("n_rows")
     )
-    distinct = distinct.select(*_SEGMENT, "n_rows", "first.*")
+    distinct = distinct.join(_crowded(candidates, settings.bucket_bytes), "anchor", "left")
+    distinct = distinct.selectExpr(*_SEGMENT, "n_rows", "first.*", "nvl(crowded, false) AS crowded")
     pieces = stored(_with_bytes(distinct, strings, spell), "segment-bytes")
 
     buckets = pieces.where("NOT crowded").repartition("major").sortWithinPartitions("major")
@@ -246,6 +246,16 @@ def _repeated_spans(
     )
 
 
+def _crowded(candidates: DataFrame, bucket_bytes: int) -> DataFrame:
+    """The anchors with too much text for one sort. Copies add none, as only one of them is sorted.
+
+    Each stands for over ``bucket_bytes`` of distinct segments, so they are few enough to broadcast.
+    """
+    distinct = candidates.where("frequent").select(*_SEGMENT, "size").distinct()
+    anchors = distinct.groupBy("anchor").agg((F.sum("size") > bucket_bytes).alias("crowded"))
+    return F.broadcast(anchors.where("crowded"))
+
+
 def _with_bytes(distinct: DataFrame, strings: DataFrame, spell: Spelling) -> DataFrame:
     """The distinct segments as strings of their own, each cut from where it first occurs."""
     wanted = F.collect_list(F.struct(*_SEGMENT, "n_rows", "crowded", "start", "size"))

@@ -82,6 +82,20 @@ def test_odd_rows_and_crowded_anchors_match_brute_force(
     assert in_any_order(actual) == in_any_order(brute_force(rows, 64))
 
 
+def test_many_copies_of_a_few_texts_are_cut_into_segments_only_once(spark, monkeypatch):
+    stored, purposes = repeats.stored, []
+
+    def noted(frame, purpose):
+        purposes.append(purpose)
+        return stored(frame, purpose)
+
+    monkeypatch.setattr(repeats, "stored", noted)
+    rows = [(n, replaced(prose(1, 60), 10 * (n % 3))) for n in range(300)]
+    actual = found(spark, rows, repeats.Settings(64, 4000))
+    assert in_any_order(actual) == in_any_order(brute_force(rows, 64))
+    assert purposes.count("segments") == 1
+
+
 def test_a_match_never_crosses_documents(spark):
     whole = prose(1, 40).encode().hex()[:100]
     rows = [(1, whole[:50]), (2, whole[50:]), (3, whole)]
