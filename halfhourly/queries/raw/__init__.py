@@ -18,6 +18,7 @@ from halfhourly.sources.snapshot_log import BY_DATE
 from halfhourly.sources.tables import read_table
 from halfhourly.storage.scratch import checkpointed, fresh_folder
 from halfhourly.storage.segments import TARGET_BYTES
+from halfhourly.storage.small_files import packing_small_files
 
 
 def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +36,15 @@ def raw_log_compaction(
     log, snapshots = scratch_lake(spark, BY_DATE).log, scan_snapshots(spark, data_dir)
     quarter = F.pmod(clock.slot_number("ingested_at", 6 * clock.HOUR), 4)
     concurrently(lambda n: log.append(snapshots.where(quarter == n), landing.IMPORTED), range(4))
-    before = checkpointed(landing.files_per_folder(log, "files_before"))
+    with packing_small_files(spark):
+        before = checkpointed(landing.files_per_folder(log, "files_before"))
     log.compact(target_bytes)
     log.expire()
     folder = ["source_name", "endpoint", BY_DATE]
     inventory = landing.log_inventory(log).drop("n_appended")
-    return inventory.join(before, folder).join(landing.files_per_folder(log, "files_after"), folder)
+    after = landing.files_per_folder(log, "files_after")
+    with packing_small_files(spark):
+        return checkpointed(inventory.join(before, folder).join(after, folder))
 
 
 def raw_scan(

@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate
+from itertools import accumulate, batched, chain
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from halfhourly.operators.frames import literal_table
 from halfhourly.storage.folder import Folder, own_name
+from halfhourly.storage.small_files import packing_small_files
 
 SEGMENT = "segment"
 TARGET_BYTES = 128 << 20
@@ -40,6 +41,7 @@ _DELIVERED = "_delivered"
 _MERGED = "merged-"
 _REPLACED = "_replaced.txt"
 _FILE_SYSTEM_THREADS = 8
+_FOLDERS_PER_CALL = 128
 # Left alone, a stream ignores a file that is a week older than the newest one that it has read.
 _ANY_AGE = "36500d"
 
@@ -125,9 +127,12 @@ class AppendOnlyTable:
         if target_bytes < 1:
             raise ValueError("the target size must be positive")
         listings = self._listings(wanted)
-        are_split = _for_each(_Listing.has_several_files, listings)
-        split = {each.folder: each for each, yes in zip(listings, are_split, strict=True) if yes}
-        scattered = self._scattered(split.values(), target_bytes, size) if split else []
+        firsts = chain.from_iterable(_for_each(lambda each: each.current[:2], listings))
+        names = _names_in(Folder(self.spark, self.path), ".", list(firsts))
+        split = {each.folder: each for each in listings if each.has_several_files(names)}
+        with packing_small_files(self.spark):
+            rows = self._scan(split.values())
+            scattered = self._scattered(rows, target_bytes, size) if split else []
         if not scattered:
             return 0
 
@@ -141,9 +146,11 @@ class AppendOnlyTable:
         def publish(root: Folder, draft: str, folders: list[str]) -> int:
             return sum(_for_each(partial(replace, root, draft), folders))
 
-        n_files = {folder: n for folder, n, _ in scattered}
-        rows = self._scan(split[folder] for folder in n_files)
-        return self._write(self._gathered(rows, scattered, target_bytes), publish)
+        n_files = {folder: n for folder, _, n, _ in scattered}
+        if len(n_files) < len(split):
+            rows = self._scan(split[folder] for folder in n_files)
+        with packing_small_files(self.spark):
+            return self._write(self._gathered(rows, scattered, target_bytes), publish)
 
     def superseded(self, wanted: Wanted = None) -> list[str]:
         """The paths of the segments that compactions have replaced."""
@@ -170,20 +177,24 @@ class AppendOnlyTable:
             is_wanted, prefix = (wanted or {}).get(column, lambda _: True), f"{column}="
             found = [
                 f"{parent}{name}/"
-                for parent in found
-                for name in root.names(f"{top}/{parent}")
+                for parent, names in _names_in(root, top, found).items()
+                for name in names
                 if name.startswith(prefix) and is_wanted(unquote(name.removeprefix(prefix)))
             ]
         return found
 
     def _listings(self, wanted: Wanted) -> list["_Listing"]:
         root = Folder(self.spark, self.path)
-        return _for_each(lambda folder: _Listing.of(root, folder), self._find(root, ".", wanted))
+        listed = _names_in(root, ".", self._find(root, ".", wanted))
+        return [_Listing.of(root, folder, names) for folder, names in listed.items()]
 
     def _scan(self, listings: Iterable["_Listing"]) -> DataFrame:
         paths = [f"{self.path}/{path}" for each in listings for path in each.current]
         reader = self.spark.read.schema(self._stored_schema)
-        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
+        if not paths:
+            return reader.parquet()
+        with packing_small_files(self.spark):
+            return reader.option("basePath", self.path).parquet(*paths)
 
     def _write[T](self, rows: DataFrame, publish: Callable[[Folder, str, list[str]], T]) -> T:
         root, draft = Folder(self.spark, self.path), own_name(_DRAFT)
@@ -192,39 +203,38 @@ class AppendOnlyTable:
         root.remove_if_own(draft)
         return result
 
-    def _folder_of_row(self) -> Column:
-        ending = rf"((?:[^/]+/){{{len(self.folders)}}}){SEGMENT}=[^/]+/[^/]+$"
-        escaped = F.regexp_extract("_metadata.file_path", f"/{ending}", 1)
-        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("_folder")
-
     def _scattered(
-        self, listings: Iterable["_Listing"], target_bytes: int, size: Column | None
-    ) -> list[tuple[str, int, int]]:
-        """The folders with more files than their bytes need, and both those numbers."""
+        self, rows: DataFrame, target_bytes: int, size: Column | None
+    ) -> list[tuple[str, str, int, int]]:
+        """The folders with more files than their bytes need: name, uri, and both those numbers."""
         n_bytes = F.max("_metadata.file_size") if size is None else F.zeroifnull(F.sum(size))
+        ending = rf"/((?:[^/]+/){{{len(self.folders)}}})$"
+        escaped = F.regexp_extract("_uri", ending, 1)
+        folder = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
         return sorted(
-            self._scan(listings)
-            .groupBy(self._folder_of_row(), "_metadata.file_path")
+            rows.groupBy("_metadata.file_path")
             .agg(n_bytes.alias("n_bytes"))
-            .groupBy("_folder")
+            .groupBy(_folder_uri("file_path"))
             .agg(F.expr("count(*) AS n_files"), F.expr("greatest(sum(n_bytes), 1) AS n_bytes"))
             .where(F.col("n_files") > F.ceil(F.col("n_bytes") / target_bytes))
+            .select(folder, "_uri", "n_files", "n_bytes")
             .collect()
         )
 
     def _gathered(self, rows: DataFrame, scattered: list[tuple], target_bytes: int) -> DataFrame:
         """Give each new file one writer. Small folders share one, and a large one has several."""
-        folders, _, sizes = zip(*scattered, strict=True)
+        _, uris, _, sizes = zip(*scattered, strict=True)
         task_bytes = min(target_bytes, sum(sizes) // self.spark.sparkContext.defaultParallelism + 1)
         plan = [
-            (folder, (end - size) // task_bytes, -(-size // target_bytes))
-            for folder, size, end in zip(folders, sizes, accumulate(sizes), strict=True)
+            (uri, (end - size) // task_bytes, -(-size // target_bytes))
+            for uri, size, end in zip(uris, sizes, accumulate(sizes), strict=True)
         ]
         # The plan has a row per folder, however many files and rows those hold.
-        writers = F.broadcast(literal_table(self.spark, plan, "_folder string, _first int, _n int"))
+        writers = F.broadcast(literal_table(self.spark, plan, "_uri string, _first int, _n int"))
         columns = rows.drop(SEGMENT).columns
-        writer = F.col("_first") + F.pmod(F.hash(*columns), F.col("_n"))
-        planned = rows.select(*columns, self._folder_of_row()).join(writers, "_folder")
+        share = F.when(F.col("_n") > 1, F.pmod(F.hash(*columns), F.col("_n"))).otherwise(0)
+        writer = F.col("_first") + share
+        planned = rows.select(*columns, _folder_uri("_metadata.file_path")).join(writers, "_uri")
         return planned.repartitionById(max(first + n for _, first, n in plan), writer)[columns]
 
 
@@ -237,9 +247,9 @@ class _Listing:
     segments: list[str]
 
     @classmethod
-    def of(cls, root: Folder, folder: str) -> "_Listing":
-        names = (name.partition("=") for name in root.names(f"./{folder}"))
-        return cls(root, folder, [segment for column, _, segment in names if column == SEGMENT])
+    def of(cls, root: Folder, folder: str, names: Iterable[str]) -> "_Listing":
+        parts = (name.partition("=") for name in names)
+        return cls(root, folder, [segment for column, _, segment in parts if column == SEGMENT])
 
     @property
     def n_compactions(self) -> int:
@@ -263,8 +273,8 @@ class _Listing:
     def has_had(self, segment: str) -> bool:
         return segment in self.segments or segment in self.replaced
 
-    def has_several_files(self) -> bool:
-        files = (name for path in self.current[:2] for name in self.root.names(path))
+    def has_several_files(self, names: Mapping[str, list[str]]) -> bool:
+        files = (name for path in self.current[:2] for name in names[path])
         return sum(name.endswith(".parquet") for name in files) > 1
 
     def _is_replaced(self, segment: str) -> bool:
@@ -274,6 +284,12 @@ class _Listing:
         return f"{self.folder}{SEGMENT}={segment}"
 
 
+def _folder_uri(file: str) -> Column:
+    """A file's path up to its segment. It is cut as bytes, which is cheap enough for every row."""
+    length = F.octet_length(file) - F.octet_length(F.substring_index(file, "/", -2))
+    return F.substring(F.col(file).cast("binary"), 1, length).cast("string").alias("_uri")
+
+
 def _drafts(root: Folder) -> list[str]:
     return [name for name in root.names() if name.startswith(_DRAFT)]
 
@@ -286,7 +302,7 @@ def _deliver(root: Folder, draft: str, segment: str, folder: str, is_new: bool =
     """See to it that a folder has had a segment. One that ``is_new`` is not looked for first."""
 
     def has_arrived() -> bool:
-        return _Listing.of(root, folder).has_had(segment)
+        return _Listing.of(root, folder, root.names(f"./{folder}")).has_had(segment)
 
     if not is_new and has_arrived():
         return
@@ -302,6 +318,12 @@ def _publish(root: Folder, draft: str, folder: str, segment: str) -> bool:
     return root.publish_folder(f"{folder}{draft}", f"{folder}{SEGMENT}={segment}")
 
 
+def _names_in(root: Folder, top: str, folders: list[str]) -> dict[str, list[str]]:
+    """The names in each of some equally deep folders below ``top``."""
+    lots = batched((f"{top}/{folder}" for folder in folders), _FOLDERS_PER_CALL)
+    return dict(zip(folders, chain.from_iterable(_for_each(root.names_in_each, lots)), strict=True))
+
+
 def _for_each(ask: Callable, items: Iterable) -> list:
     """Calls to the file system mostly wait, so a few are made at a time."""
     with ThreadPoolExecutor(_FILE_SYSTEM_THREADS) as pool:
