@@ -5,13 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from halfhourly.operators.frames import literal_table
 from halfhourly.session import scoped_setting
 from halfhourly.storage.folder import Folder
 from halfhourly.storage.scratch import checkpointed, fresh_folder, shared_folder
-from halfhourly.storage.table import Table
+from halfhourly.storage.table import Share, Table
 from tests.samples import rows
 
 
@@ -55,6 +56,23 @@ def test_replacing_parts_leaves_the_others_unwritten(spark, table):
     assert rows(table.read({"a", "c"})) == [("a", 1)]
 
 
+def test_tables_replaced_together_store_only_their_columns_and_need_no_sort(
+    spark, table, monkeypatch
+):
+    write, n_open = DataFrameWriter.parquet, []
+
+    def noted(*arguments):
+        n_open.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    numbers = spark.range(0, 210, numPartitions=1).selectExpr("id", "string(id % 70) AS day")
+    Table.replace_together([Share(table, F.lit(True), ["id"])], numbers, F.col("day"), bool)
+    assert 0 < n_open[0] < len(table.parts()) == 70
+    assert rows(spark.read.parquet(*table.read().inputFiles())) == list(zip(range(210)))
+    assert rows(table.read(["69"])) == [(69,), (139,), (209,)]
+
+
 def test_an_empty_table_keeps_its_columns(spark, table):
     empty = table.replace(lettered(spark), F.col("letter")).read()
     assert empty.dtypes == [("letter", "string"), ("value", "int")]
