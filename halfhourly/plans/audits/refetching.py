@@ -22,13 +22,17 @@ def fetches_per_day(staged: Mapping[str, DataFrame]) -> DataFrame:
         rows.selectExpr(f"'{name}' AS model", "start_time", "ingested_at")
         for name, rows in staged.items()
     )
+    # Counted apart, both shrink in the scan; their pairs would be shuffled nearly row by row.
+    day = clock.utc_date("start_time").alias("settlement_date")
+    fetches = times.groupBy("model", day, "ingested_at").agg(F.count("*").alias("n_rows"))
+    periods = times.select("model", "start_time").distinct().select("*", day)
     return (
-        _fetches(times)
-        .groupBy("model", clock.utc_date("start_time").alias("settlement_date"))
+        union_all([fetches, periods])
+        .groupBy("model", "settlement_date")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("start_time").alias("n_periods"),
-            F.count_distinct("ingested_at").alias("n_fetches"),
+            F.count("start_time").alias("n_periods"),
+            F.count("ingested_at").alias("n_fetches"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
     )

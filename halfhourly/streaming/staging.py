@@ -1,8 +1,10 @@
 """Keeping the nine staging tables current as snapshots land."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfhourly import feeds
@@ -12,9 +14,10 @@ from halfhourly.operators.frames import literal_table
 from halfhourly.plans import staging
 from halfhourly.session import concurrently
 from halfhourly.sources.raw import SNAPSHOT_SCHEMA
+from halfhourly.storage.folder import Folder, own_name
 from halfhourly.storage.segments import TARGET_BYTES, AppendOnlyTable
-from halfhourly.storage.table import PART
-from halfhourly.streaming.control import for_each_named_batch, read_once
+from halfhourly.storage.table import PART, writing_unsorted
+from halfhourly.streaming.control import for_each_named_batch
 
 
 def start_staging(
@@ -31,10 +34,13 @@ def start_staging(
 
         def stage(batch: DataFrame, name: str) -> None:
             def append(feed: feeds.Feed) -> None:
-                rows = _filed(feed, batch)
+                rows = _filed(feed, snapshots[feed])
                 _table(path, feed, rows).append(rows, name)
 
-            with read_once(batch):
+            with (
+                writing_unsorted(batch.sparkSession),
+                _by_feed(batch, own_feeds, f"{path}/batches") as snapshots,
+            ):
                 concurrently(append, own_feeds)
 
         checkpoint = f"{path}/checkpoints/{source}"
@@ -62,6 +68,29 @@ def compact_staged(spark: SparkSession, path: str, target_bytes: int = TARGET_BY
     return sum(concurrently(lambda table: table.compact(target_bytes), tables))
 
 
+@contextmanager
+def _by_feed(
+    batch: DataFrame, wanted: Sequence[feeds.Feed], path: str
+) -> Iterator[dict[feeds.Feed, DataFrame]]:
+    """Read a batch once, and keep each feed's snapshots in compressed files while they are used.
+
+    A first batch can be a source's whole history. Cached, it would lie unpacked on the executors,
+    and each feed's tasks would read every split as one block, the other feeds' payloads included.
+    """
+    if len(wanted) == 1:
+        yield {wanted[0]: batch}
+        return
+    spark, name = batch.sparkSession, own_name("batch")
+    number = F.coalesce(*(F.when(feed.selector, n) for n, feed in enumerate(wanted)), F.lit(-1))
+    numbered = batch.withColumn("feed_no", number)
+    try:
+        numbered.write.partitionBy("feed_no").parquet(f"{path}/{name}", compression="zstd")
+        kept = spark.read.schema(numbered.schema).parquet(f"{path}/{name}")
+        yield {feed: kept.where(F.col("feed_no") == n) for n, feed in enumerate(wanted)}
+    finally:
+        Folder(spark, path).remove_if_own(name)
+
+
 def _filed(feed: feeds.Feed, snapshots: DataFrame) -> DataFrame:
     return staging.flatten_feed(snapshots, feed).withColumn(PART, staging_part())
 

@@ -15,6 +15,7 @@ from halfhourly.plans.latest import latest_from
 from halfhourly.sources.raw import scan_snapshots, stream_snapshots
 from halfhourly.sources.tables import read_table, stream_table
 from halfhourly.storage.seen_keys import SeenKeys
+from halfhourly.storage.segments import AppendOnlyTable
 from halfhourly.streaming import landing
 from halfhourly.streaming.control import await_all, for_each_batch, resumable
 from halfhourly.streaming.marts import start_latest, start_marts
@@ -89,6 +90,22 @@ def test_staging_reads_each_snapshot_once_for_all_its_models(spark, inbox, path)
     assert n_read == len(awkward.RESPONSES)
 
 
+def test_staging_caches_no_payloads_and_leaves_no_copy_of_a_batch(spark, inbox, path, monkeypatch):
+    append, plans = AppendOnlyTable.append, []
+
+    def noted(table, staged, name):
+        plans.append(staged._jdf.queryExecution().withCachedData().toString())
+        append(table, staged, name)
+
+    monkeypatch.setattr(AppendOnlyTable, "append", noted)
+    received = "2025-07-01T00:00Z"
+    samples.add_responses(inbox, [(feeds.NATIONAL, received, data(samples.intensity(received)))])
+    await_all(start_staging({s: stream(spark, inbox, s) for s in feeds.SOURCES}, path))
+    assert plans and not any("InMemoryRelation" in plan for plan in plans)
+    assert read_staged(spark, path)[staging.NATIONAL.name].count() == 1
+    assert list(Path(path).glob("batches/*")) == []
+
+
 def test_feed_health(spark, inbox, path):
     deliver(inbox, lambda: landing.start_feed_health(stream(spark, inbox), path))
     expected = feed_health(scan_snapshots(spark, inbox))
