@@ -18,6 +18,7 @@ from halfhourly.sources.raw import read_snapshots, scan_snapshots
 from halfhourly.sources.snapshot_log import BY_DATE, Receipts
 from halfhourly.sources.tables import read_table
 from halfhourly.storage.scratch import checkpointed
+from halfhourly.storage.small_files import packing_small_files
 
 
 def stg_ci_national(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -116,13 +117,15 @@ def staging_replay(
     lake = scratch_lake(spark, BY_DATE)
     log, warehouse, key = lake.log, lake.warehouse, ["model", BY_DATE]
     log.append(scan_snapshots(spark, data_dir), landing.IMPORTED)
-    warehouse.stage(log.read())
-    before = checkpointed(warehouse.inventory().selectExpr(*key, "n_rows AS n_before"))
+    with packing_small_files(spark):
+        warehouse.stage(log.read())
+        before = checkpointed(warehouse.inventory().selectExpr(*key, "n_rows AS n_before"))
 
     landing.land_envelopes(spread(read_table(spark, data_dir, "fetch_envelopes")), log)
-    for feed in replayed:
-        warehouse.replay(log, Receipts(feed, start, end))
-    after = warehouse.inventory().join(before, key, "left").fillna(0)
+    with packing_small_files(spark):
+        for feed in replayed:
+            warehouse.replay(log, Receipts(feed, start, end))
+        after = checkpointed(warehouse.inventory().join(before, key, "left").fillna(0))
     return after.select(*key, "n_rows", "n_periods", "n_before", "n_replayed")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfhourly.session import scoped_setting
 from halfhourly.storage.folder import Folder
 from halfhourly.storage.segments import AppendOnlyTable
+from halfhourly.storage.table import Table
 from tests.samples import rows
 
 N_DAYS = 100
@@ -55,3 +56,9 @@ def test_folders_listed_together_give_what_each_gives_alone(spark, tmp_path, mis
             (tmp_path / folder / f"{n}-{name}").touch()
     root, asked = Folder(spark, str(tmp_path)), folders + missing
     assert root.names_in_each(asked) == [root.names(folder) for folder in asked]
+
+
+def test_a_table_of_many_dates_is_opened_without_a_task_for_each(spark, tmp_path):
+    table = Table(spark, str(tmp_path)).replace(spark.range(N_DAYS), F.col("id").cast("string"))
+    assert most_tasks_in_a_stage(spark, table.read) < N_DAYS
+    assert rows(table.read()) == list(zip(range(N_DAYS)))
