@@ -27,6 +27,7 @@ CHECK_REPORT = "check_report"
 RECHECK_REPORT = "recheck_report"
 
 _IS_REPLAYED = "is_replayed"
+_DAY = "_day"
 
 
 def staging_part() -> Column:
@@ -65,9 +66,10 @@ class Warehouse:
 
     def stage(self, snapshots: DataFrame) -> None:
         """Replace the nine models' tables by the rows of the snapshots, without checking them."""
+        dated = self._dated(snapshots)
 
         def write(feed: Feed) -> None:
-            self._replace(feed, _stored_form(feed, snapshots, is_replayed=False), lambda _: True)
+            self._replace(feed, _stored_form(feed, dated, is_replayed=False), lambda _: True)
 
         concurrently(write, staging.STAGED_FEEDS)
 
@@ -79,14 +81,14 @@ class Warehouse:
         the span are rewritten; their rows from outside it are carried over. Each table changes in
         one step and to the same rows every time, so after a stop, simply replay again.
         """
-        feeds, snapshots = _feeds_of(receipts), log.read(receipts)
+        feeds, snapshots = _feeds_of(receipts), self._dated(log.read(receipts))
         is_touched = partial(self._touches, receipts)
 
         def carried_over(model: StagingModel) -> DataFrame:
             table = self._table(model.name)
             touched = table.read(set(filter(is_touched, table.parts())))
             outside = touched.where(~receipts.in_span | F.isnull("ingested_at"))
-            return outside.withColumn(LAYOUT, F.lit(model.name))
+            return self._dated(outside).withColumn(LAYOUT, F.lit(model.name))
 
         def rewrite(feed: Feed) -> None:
             replayed = _stored_form(feed, snapshots, is_replayed=True)
@@ -196,12 +198,13 @@ class Warehouse:
             return Share(self._table(model.name), F.col(LAYOUT) == model.name, columns)
 
         shares = [share(model) for model in staging.models_of(feed)]
-        Table.replace_together(shares, rows, self._part(), is_replaced)
+        part = F.concat_ws("-", staging_part(), _DAY)
+        Table.replace_together(shares, rows, part, is_replaced)
 
-    def _part(self) -> Column:
-        """A name such as ``kept-2025-07-01``."""
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        """Add the day in a part's name, as in ``kept-2025-07-01``: once for a whole snapshot."""
         day = F.coalesce(filing_day(self.filed).cast("string"), F.lit(UNDATED))
-        return F.concat_ws("-", staging_part(), day)
+        return rows.withColumn(_DAY, day)
 
     def _touches(self, receipts: Receipts, part: str) -> bool:
         return receipts.touches(part.partition("-")[2], self.filed)
@@ -232,7 +235,8 @@ def _feeds_of(receipts: Receipts) -> list[Feed]:
 
 def _stored_form(feed: Feed, snapshots: DataFrame, is_replayed: bool) -> DataFrame:
     if MAY_REPEAT in snapshots.columns:
-        rows = staging.flatten_feed(snapshots, feed, ("id", MAY_REPEAT))
+        rows = staging.flatten_feed(snapshots, feed, ("id", _DAY, MAY_REPEAT))
     else:
-        rows = staging.flatten_feed(snapshots, feed).withColumn(MAY_REPEAT, F.lit(True))
+        rows = staging.flatten_feed(snapshots, feed, ("id", _DAY))
+        rows = rows.withColumn(MAY_REPEAT, F.lit(True))
     return rows.withColumn(_IS_REPLAYED, F.lit(is_replayed))

@@ -62,6 +62,18 @@ def test_each_table_holds_its_own_models_rows_and_rejects(lake, snapshots, monke
     assert lake.superseded() == []
 
 
+def test_a_snapshot_is_dated_once_and_not_for_each_of_its_rows(lake, snapshots, monkeypatch):
+    plans = []
+
+    def noting(_shares, rows, part, _is_replaced):
+        plans.append(plan_of(rows.select(part.alias("part"))))
+
+    monkeypatch.setattr(Table, "replace_together", noting)
+    lake.warehouse.stage(snapshots)
+    assert len(plans) == len(feeds.FEEDS)
+    assert all(plan.index("undated") > plan.rindex("Generate") for plan in plans)
+
+
 def test_a_model_without_rows_is_emptied_beside_one_that_has_some(spark, lake):
     for member in (region(1, wind=1), region(2)):
         lake.warehouse.stage(samples.snapshots(spark, regional(regions(awkward.T0, member))))
